@@ -4,6 +4,9 @@ from collections.abc import Iterable
 
 MONEY = "DECIMAL(18, 4)"
 
+# Sums of doubles this close to 0 are floating-point noise.
+NOISE = 1e-9
+
 
 def money(amount: str) -> str:
     """Bring a sum, which Spark widens, back to the stored money type."""

@@ -11,9 +11,9 @@ def date_literal(day: date) -> str:
     return f"DATE '{day.isoformat()}'"
 
 
-def day_list(days: Iterable[int]) -> str:
-    """Ages as the body of an ``IN (...)`` list or an ``array(...)``."""
-    return ", ".join(f"{day:d}" for day in days)
+def int_list(numbers: Iterable[int]) -> str:
+    """Ages or other whole numbers as the body of an ``IN (...)`` list or an ``array(...)``."""
+    return ", ".join(f"{number:d}" for number in numbers)
 
 
 def week_start(day: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions.amounts import add_up
-from recoup.functions.dates import date_literal, day_list
+from recoup.functions.dates import date_literal, int_list
 from recoup.settings import Settings, WeekRange
 from recoup.sources.schemas import REVENUE_MEASURES
 
@@ -21,13 +21,14 @@ PROVIDER_NAMES = {
 }
 
 
+def is_in_scope(settings: Settings, app: str = "app_name") -> Column:
+    """Rows of the listed apps and platforms. Text compares exactly."""
+    return F.col(app).isin(*settings.apps) & F.col("platform").isin(*settings.platforms)
+
+
 def is_paid(settings: Settings, app: str = "app_name", source: str = "source") -> Column:
-    """Apps and platforms in scope, from a known source other than organic. Text compares exactly."""
-    return (
-        F.col(app).isin(*settings.apps)
-        & F.col("platform").isin(*settings.platforms)
-        & (F.col(source) != settings.organic_label)
-    )
+    """Rows in scope that come from a known source other than organic."""
+    return is_in_scope(settings, app) & (F.col(source) != settings.organic_label)
 
 
 def paid_installs(installs: DataFrame, settings: Settings) -> DataFrame:
@@ -56,10 +57,14 @@ def installed_within(days: int, run_date: date) -> Column:
     return F.expr(f"install_date >= {date_literal(run_date - timedelta(days))}")
 
 
+def is_mature_app(settings: Settings) -> Column:
+    """Rows of the mature apps."""
+    return F.col("app_name").isin(*settings.mature_apps)
+
+
 def is_mature(settings: Settings) -> Column:
     """Installs of the mature apps that have been observed through the horizon."""
-    observed = installed_between(settings.history_start, settings.last_mature_install)
-    return F.col("app_name").isin(*settings.mature_apps) & observed
+    return is_mature_app(settings) & installed_between(settings.history_start, settings.last_mature_install)
 
 
 def is_young(settings: Settings) -> Column:
@@ -87,4 +92,4 @@ def in_weeks(weeks: WeekRange) -> Column:
 
 def on_days(days: Sequence[int]) -> Column:
     """Rows at one of the listed ages."""
-    return F.expr(f"day IN ({day_list(days)})")
+    return F.expr(f"day IN ({int_list(days)})")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from recoup.functions import named
 from recoup.functions.amounts import positive, ratio
-from recoup.functions.dates import date_literal, day_list, season_week
+from recoup.functions.dates import date_literal, int_list, season_week
 from recoup.functions.labels import DAY_LABEL, MEASURE_LABELS
 from recoup.keys import CAMPAIGN_COHORT, TARGET
 from recoup.operators.reshape import cells_by_day, stack_days
@@ -65,7 +65,7 @@ def with_forecast(matched: DataFrame) -> DataFrame:
 
 def score_days(matched: DataFrame, settings: Settings) -> DataFrame:
     """One row per season-matched cohort and report day, with the three measures."""
-    days = matched.selectExpr("*", f"explode(array({day_list(settings.report_days)})) AS day")
+    days = matched.selectExpr("*", f"explode(array({int_list(settings.report_days)})) AS day")
     return days.select(*CAMPAIGN_COHORT, "day", *named(**measures_on("day", settings.horizon)))
 
 

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -61,6 +62,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent frames concurrently."""
+    return run_together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions concurrently; return their results or raise the first failure."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -1,5 +1,6 @@
 """Plain Parquet tables, and the little that the report load asks of any table."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -58,8 +59,8 @@ class ParquetTable:
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
 
-def publish(frame: DataFrame, folder: str, name: str) -> DataFrame:
+def publish(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``frame`` as the table ``name``, replacing its earlier version, and return the stored rows."""
     path = f"{folder}/{name}"
-    frame.write.parquet(path, mode="overwrite")
+    frame.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
