@@ -48,7 +48,7 @@ def stack_days(wide: DataFrame, keys: Sequence[str], days: Sequence[int], labels
     return wide.selectExpr(*keys, f"inline(array({', '.join(rows)}))")
 
 
-def unpivot_measures(wide: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def melt(wide: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per key and listed column, as ``label`` and ``value``, nulls kept."""
     return wide.unpivot(list(keys), list(columns), "label", "value")
 

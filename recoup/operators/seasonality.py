@@ -36,13 +36,20 @@ def seasonal_index(shifts: DataFrame) -> DataFrame:
 
 def platform_growth(growth: DataFrame) -> DataFrame:
     """Mean growth over weeks, per platform and checkpoint."""
-    return growth.groupBy("platform", "day").agg(*named(growth="avg(growth)"))
+    return growth.groupBy("platform", "day").agg(*named(platform_growth="avg(growth)"))
+
+
+def with_platform_growth(index: DataFrame, own_growth: DataFrame) -> DataFrame:
+    """Spread the ``platform_growth`` of an app's weekly curves over every week and tier of the index."""
+    return index.join(platform_growth(own_growth), ["platform", "day"], "left").selectExpr(
+        *index.columns, "platform_growth"
+    )
 
 
 def transfer_growth(index: DataFrame, own_growth: DataFrame, app: str) -> DataFrame:
-    """Targets for ``app``: its ``platform_growth`` moved by the index, in every week and tier of the index."""
+    """Targets for ``app``: its own growth moved by the index. The weeks and tiers are those of the index."""
     return (
-        index.join(own_growth, ["platform", "day"], "left")
+        with_platform_growth(index, own_growth)
         .withColumn("app_name", F.lit(app))
-        .selectExpr(*TARGET, "day", "growth * seasonal_index AS growth")
+        .selectExpr(*TARGET, "day", "platform_growth * seasonal_index AS growth")
     )

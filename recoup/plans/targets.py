@@ -112,9 +112,8 @@ class GrowthModel:
     @cached_property
     def young_targets(self) -> DataFrame:
         """The young app's growth in every week and tier for which the mature apps have a season."""
-        own_growth = seasonality.platform_growth(self.baseline_growth)
         index = seasonality.seasonal_index(self.shifts)
-        return seasonality.transfer_growth(index, own_growth, self.settings.young_app)
+        return seasonality.transfer_growth(index, self.baseline_growth, self.settings.young_app)
 
     @cached_property
     def targets(self) -> DataFrame:

@@ -3,7 +3,9 @@
 On a cluster, set ``spark.sql.streaming.stateStore.providerClass`` to RocksDB to keep that state off the heap.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 
 from recoup.functions import named
 from recoup.functions.amounts import MONEY, money_total
@@ -13,10 +15,8 @@ from recoup.operators.cohorts import recent_checkpoint_rows
 from recoup.plans.restatements import SERIES_DAY, winning_restatements
 from recoup.plans.targets import GrowthModel
 from recoup.runtime import materialize
-from recoup.settings import DEFAULTS, Settings
 from recoup.sources.batches import KeyedTable
 from recoup.sources.schemas import BUY_COLUMNS, RESTATEMENTS
-from recoup.sources.warehouse import Source, Warehouse
 from recoup.streaming.job import AggregateJob
 
 
@@ -28,10 +28,11 @@ class CurrentRestatements(AggregateJob):
 
     feeds = ("attribution_restatements",)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    @property
+    def table(self) -> KeyedTable:
+        """The corrections in force."""
         schema = {column: RESTATEMENTS[column] for column in (*SERIES_DAY, *RESTATEMENTS) if column != "withdrawn"}
-        self.table = KeyedTable(spark, f"{folder}/corrections", schema, SERIES_DAY)
+        return KeyedTable(self.spark, f"{self.folder}/corrections", schema, SERIES_DAY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Keep the winner of each key."""
@@ -39,18 +40,21 @@ class CurrentRestatements(AggregateJob):
 
 
 class PaybackAlerts(AggregateJob):
-    """A live list of the buys that are behind. Growth is learned once, when the job is created."""
+    """A live list of the buys that are behind."""
 
     feeds = ("attribution",)
 
-    def __init__(self, spark: SparkSession, folder: str, source: Source, settings: Settings = DEFAULTS) -> None:
-        super().__init__(spark, folder)
+    @property
+    def table(self) -> KeyedTable:
+        """The open alerts."""
         standing = {"latest_day": "INT", "cost": MONEY, "latest_revenue": MONEY}
         schema = {**BUY_COLUMNS, **standing, "predicted_revenue": "DOUBLE", "target_revenue": "DOUBLE"}
-        self.table = KeyedTable(spark, f"{folder}/alerts", schema, BUY)
-        self.tables = Warehouse.open(spark, source)
-        self.settings = settings
-        self.growth = materialize(GrowthModel.learn(spark, self.tables, settings).by_season)
+        return KeyedTable(self.spark, f"{self.folder}/alerts", schema, BUY)
+
+    @cached_property
+    def growth(self) -> DataFrame:
+        """The growth of each season, learned once from the static tables."""
+        return materialize(GrowthModel.learn(self.spark, self.static, self.settings).by_season)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Sum every checkpoint of a buy, since any may turn out to be its latest, and report that one."""
@@ -60,7 +64,7 @@ class PaybackAlerts(AggregateJob):
             return f"CASE max(day) {' '.join(sums)} END"
 
         days = self.settings.checkpoints
-        buys = recent_checkpoint_rows(stream, self.tables["country_tier"], self.settings).groupBy(*BUY)
+        buys = recent_checkpoint_rows(stream, self.static["country_tier"], self.settings).groupBy(*BUY)
         return buys.agg(
             *named(latest_day="max(day)", cost=at_latest_day("cost"), latest_revenue=at_latest_day("revenue"))
         )

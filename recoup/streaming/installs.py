@@ -4,9 +4,7 @@ Every batch is summed per install and date before anything is keyed by install a
 a large share of the rows never lands in one task.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions import named
@@ -15,7 +13,6 @@ from recoup.functions.dates import cohort_age, int_list
 from recoup.functions.windows import in_order
 from recoup.operators.scope import is_paid
 from recoup.runtime import materialize
-from recoup.settings import DEFAULTS, Settings
 from recoup.sources.batches import BatchTable, KeyedTable
 from recoup.sources.schemas import INSTALLS
 from recoup.streaming.job import StreamJob
@@ -40,13 +37,21 @@ class FirstWeekRevenue(StreamJob):
 
     feeds = ("installs", "user_revenue")
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
-        super().__init__(spark, folder)
-        self.settings = settings
-        self.installs = BatchTable(spark, f"{folder}/installs", INSTALLS)
-        waiting, key = {**INSTALL_DAY, "batch": "STRING"}, ("install_pk", "date", "batch")
-        self.waiting = KeyedTable(spark, f"{folder}/waiting_revenue", waiting, key)
-        self.matches = BatchTable(spark, f"{folder}/matches", {**INSTALLS, **INSTALL_DAY})
+    @property
+    def installs(self) -> BatchTable:
+        """Every install that has arrived, paid or not."""
+        return BatchTable(self.spark, f"{self.folder}/installs", INSTALLS)
+
+    @property
+    def waiting(self) -> KeyedTable:
+        """Daily revenue whose install has not arrived, by the batch that brought it."""
+        schema, key = {**INSTALL_DAY, "batch": "STRING"}, ("install_pk", "date", "batch")
+        return KeyedTable(self.spark, f"{self.folder}/waiting_revenue", schema, key)
+
+    @property
+    def matches(self) -> BatchTable:
+        """First-week revenue beside its paid install."""
+        return BatchTable(self.spark, f"{self.folder}/matches", {**INSTALLS, **INSTALL_DAY})
 
     def prepare(self, installs: DataFrame, revenue: DataFrame) -> DataFrame:
         """Both feeds as one stream, so that they share one saved position."""
@@ -84,13 +89,18 @@ class ValueMilestones(StreamJob):
     """
 
     feeds = ("user_revenue",)
+    milestones = (1, 5, 20)
+
+    @property
+    def ledger(self) -> BatchTable:
+        """Revenue per install and date."""
+        return BatchTable(self.spark, f"{self.folder}/ledger", INSTALL_DAY, condense=_install_days)
 
-    def __init__(self, spark: SparkSession, folder: str, milestones: Sequence[int] = (1, 5, 20)) -> None:
-        super().__init__(spark, folder)
-        self.milestones = tuple(milestones)
-        self.ledger = BatchTable(spark, f"{folder}/ledger", INSTALL_DAY, condense=_install_days)
+    @property
+    def table(self) -> KeyedTable:
+        """The milestones reached."""
         schema = {"install_pk": "BIGINT", "milestone": "INT", "reached_date": "DATE", "revenue_to_date": MONEY}
-        self.table = KeyedTable(spark, f"{folder}/milestones", schema, ("install_pk", "milestone"))
+        return KeyedTable(self.spark, f"{self.folder}/milestones", schema, ("install_pk", "milestone"))
 
     def apply(self, name: str, batch: DataFrame) -> None:
         """Book the batch, then upsert the milestones that changed and withdraw those that no longer hold."""

@@ -2,12 +2,15 @@
 
 import uuid
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from recoup.settings import DEFAULTS, Settings
 from recoup.sources.batches import KeyedTable
 from recoup.sources.schemas import SOURCE_TABLES, ddl
+from recoup.sources.warehouse import Source, Warehouse
 
 
 def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -18,15 +21,29 @@ def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int
 
 
 class StreamJob(ABC):
-    """A streaming job that owns ``folder``. Its tables and saved progress there belong together."""
+    """A streaming job that owns ``folder``. Its tables and saved progress there belong together.
+
+    ``source`` holds the static tables, for the jobs that look something up.
+    """
 
     # The source tables that the job reads as streams, in the order ``start`` takes them.
     feeds: tuple[str, ...]
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, source: Source | None = None, settings: Settings = DEFAULTS
+    ) -> None:
         self.spark = spark
         self.folder = folder
+        self.source = source
+        self.settings = settings
+
+    @cached_property
+    def static(self) -> Warehouse:
+        """The static tables, as they were when the job first used them."""
+        if self.source is None:
+            raise ValueError(f"{type(self).__name__} needs a source for its static tables")
+        return Warehouse.open(self.spark, self.source)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: at intervals such as ``"5 minutes"``, or else until caught up."""

@@ -1,6 +1,6 @@
 """Jobs on the revenue feed as a whole: landing it, watching it, and summing it by cohort."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions import named
@@ -8,37 +8,33 @@ from recoup.functions.amounts import MONEY, money_total
 from recoup.functions.dates import date_literal, month_start, utc_date
 from recoup.operators.joins import join_nulls_equal
 from recoup.plans.incremental import COHORT_DAY, cohort_rows
-from recoup.settings import DEFAULTS, Settings
 from recoup.sources.batches import KeyedTable
 from recoup.sources.schemas import COHORT_COLUMNS, USER_REVENUE
 from recoup.sources.tables import ParquetTable
-from recoup.sources.warehouse import Source, Warehouse
 from recoup.streaming.job import AggregateJob, StreamJob
 
 
 class CohortRevenue(StreamJob):
     """Revenue per daily cohort and age, so that curves need no full recomputation.
 
-    Each batch goes through the same skew-safe join as the batch jobs. Installs and tiers are static, and are
-    looked up as they were when the job was created.
+    Each batch goes through the same skew-safe join as the batch jobs. Installs and tiers are static.
     """
 
     feeds = ("user_revenue",)
 
-    def __init__(self, spark: SparkSession, folder: str, source: Source, settings: Settings = DEFAULTS) -> None:
-        super().__init__(spark, folder)
+    @property
+    def table(self) -> KeyedTable:
+        """The cells, by cohort and age."""
         measures = {"revenue_on_day": MONEY, "revenue_rows": "BIGINT", "last_loaded_at": "TIMESTAMP"}
         schema = {**COHORT_COLUMNS, "day": "INT", **measures}
-        self.table = KeyedTable(spark, f"{folder}/cohort_revenue", schema, COHORT_DAY)
-        self.tables = Warehouse.open(spark, source)
-        self.settings = settings
+        return KeyedTable(self.spark, f"{self.folder}/cohort_revenue", schema, COHORT_DAY)
 
     def apply(self, name: str, batch: DataFrame) -> None:
         """Add the batch to the cells that it touches."""
         measures = named(
             revenue_on_day=money_total("revenue"), revenue_rows="sum(revenue_rows)", last_loaded_at="max(last_loaded_at)"
         )
-        cells = cohort_rows(batch, self.tables, self.settings).groupBy(*COHORT_DAY).agg(*measures)
+        cells = cohort_rows(batch, self.static, self.settings).groupBy(*COHORT_DAY).agg(*measures)
         self.table.accumulate(name, cells, keep_greatest=["last_loaded_at"])
 
     def read(self) -> DataFrame:
@@ -55,10 +51,11 @@ class RevenueLanding(StreamJob):
 
     feeds = ("user_revenue",)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    @property
+    def table(self) -> ParquetTable:
+        """The rows in monthly folders, sorted so that a filter on the load date skips most of a month."""
         schema = {**USER_REVENUE, "load_date": "DATE", "load_month": "DATE"}
-        self.table = ParquetTable(spark, f"{folder}/user_revenue", schema, partition_by="load_month")
+        return ParquetTable(self.spark, f"{self.folder}/user_revenue", schema, partition_by="load_month")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Add the columns by which stored rows are found again."""
@@ -92,11 +89,12 @@ class LoadMonitor(AggregateJob):
 
     feeds = ("user_revenue",)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    @property
+    def table(self) -> KeyedTable:
+        """The windows, by their start."""
         counts = dict.fromkeys(("revenue_rows", "late_rows", "broken_rows"), "BIGINT")
         schema = {"window_start": "TIMESTAMP", **counts, "revenue": MONEY}
-        self.table = KeyedTable(spark, f"{folder}/load_windows", schema, ["window_start"])
+        return KeyedTable(self.spark, f"{self.folder}/load_windows", schema, ["window_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Count per window. The state grows by only four rows a day, so no window is ever closed."""
