@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recoup.functions import named
 from recoup.functions.amounts import NOISE, money_total, positive, ratio
+from recoup.functions.by_day import cells_by_day
 from recoup.functions.dates import int_list, season_week
 from recoup.keys import CAMPAIGN_COHORT, CURVE
 from recoup.operators.completion import complete_curves
-from recoup.operators.curves import accumulate, fill_days, growth_ratios
+from recoup.operators.curves import densify, with_growth
 from recoup.operators.lookups import with_tier
-from recoup.operators.reshape import cells_by_day
+from recoup.operators.reshape import pack_curves, unpack_days
 from recoup.operators.scope import installed_between, is_mature, is_mature_app, on_days, paid_attribution
 from recoup.operators.scoring import match_season
 from recoup.plans.extracts import campaign_checkpoint_actuals, sized_cohort_revenue
@@ -90,15 +91,15 @@ def decay_start_sensitivity(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, starts: Sequence[int] = (0, 10, 20, 30, 40)
 ) -> DataFrame:
     """The young app's decay and growth for several choices of ``decay_start``, all computed in one plan."""
-    curves = GrowthModel.learn_young(spark, source, settings).young_curves
+    curves = pack_curves(GrowthModel.young_half(spark, source, settings).young_curves, CURVE)
     variants = curves.selectExpr("*", f"explode(array({int_list(starts)})) AS decay_start")
-    keys = (*CURVE, "decay_start")
-    completed = complete_curves(variants, keys, "decay_start", pool=(*DECAY_POOL, "decay_start"))
-    completed = completed.selectExpr(*keys, "day", "decay", "completed_revenue AS revenue_cumulative")
+    pool = (*DECAY_POOL, "decay_start")
+    completed = with_growth(complete_curves(variants, "decay_start", pool), "completed", settings)
     return (
-        growth_ratios(completed, keys, settings)
-        .groupBy("decay_start", "platform", "day")
+        unpack_days(completed, (*pool, "platform"), settings.checkpoints, decay="decay", growth="growth[day]")
+        .groupBy(*pool, "platform", "day")
         .agg(*named(decay="max(decay)", growth="avg(growth)"))
+        .drop(*DECAY_POOL)
     )
 
 
@@ -107,16 +108,14 @@ def decay_completion_backtest(
 ) -> DataFrame:
     """The young app's extrapolation tried on mature weekly curves cut short, beside their real revenue."""
     cohorts = sized_cohort_revenue(spark, source, settings).where(is_mature(settings)).where("tier IS NOT NULL")
-    curves = materialize(accumulate(fill_days(cohorts, CURVE, "revenue_on_day", settings.horizon), CURVE))
-    cut_short = curves.selectExpr(
-        *CURVE,
-        "day",
-        "revenue_cumulative AS actual_revenue",
-        f"IF(day <= {known_days:d}, revenue_cumulative, NULL) AS revenue_cumulative",
-    )
-    return (
-        complete_curves(cut_short, CURVE, settings.decay_start)
-        .where(on_days(settings.report_days))
-        .where(f"day > {known_days:d}")
-        .selectExpr("install_week", "app_name", "platform", "day", "decay", "actual_revenue", "completed_revenue")
+    weekly = cohorts.groupBy(*CURVE, "day").agg(*named(revenue_on_day=money_total("revenue_on_day")))
+    curves = materialize(pack_curves(densify(weekly, CURVE, settings.horizon), CURVE))
+    known = f"transform(curve, (amount, age) -> IF(age <= {known_days:d}, amount, NULL))"
+    return unpack_days(
+        complete_curves(curves.selectExpr(*CURVE, "curve AS actual", f"{known} AS curve"), settings.decay_start),
+        ("install_week", "app_name", "platform"),
+        [day for day in settings.report_days if day > known_days],
+        decay="decay",
+        actual_revenue="actual[day]",
+        completed_revenue="completed[day]",
     )

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from recoup.functions import named
 from recoup.functions.amounts import money_total, positive, ratio, total
+from recoup.functions.by_day import by_day
 from recoup.functions.dates import date_literal, last_observed_day, next_checkpoint, week_start
 from recoup.functions.windows import running
 from recoup.keys import COHORT, TARGET
-from recoup.operators.curves import checkpoint_totals, day_spine, growth_ratios
+from recoup.operators.curves import checkpoint_totals, day_spine, with_growth
 from recoup.operators.joins import shuffle_width
+from recoup.operators.reshape import unpack_days
 from recoup.operators.revenue import install_revenue, per_install
 from recoup.operators.scope import is_mature, paid_installs
 from recoup.plans.targets import growth_history
@@ -35,14 +37,15 @@ def source_country_growth(spark: SparkSession, source: Source, settings: Setting
         .agg(*named(revenue_on_day="sum(revenue)", installs="sum(installs)"))
     )
     totals = checkpoint_totals(cells, keys, settings.report_days, installs="sum(installs)")
-    return growth_ratios(totals.where(f"installs > {settings.min_installs:d}"), keys, settings).selectExpr(
-        *keys,
-        "day",
-        "installs",
-        "revenue_cumulative",
-        "revenue_at_horizon",
-        "growth",
-        f"{ratio('revenue_cumulative', 'installs')} AS revenue_per_install",
+    return unpack_days(
+        with_growth(totals.where(f"installs > {settings.min_installs:d}"), "curve", settings),
+        keys,
+        settings.checkpoints,
+        installs="installs",
+        revenue_cumulative="curve[day]",
+        revenue_at_horizon=f"curve[{settings.horizon:d}]",
+        growth="growth[day]",
+        revenue_per_install=ratio("curve[day]", "installs"),
     )
 
 
@@ -54,15 +57,18 @@ def smoothed_growth_targets(
     cohorts = checkpoint_totals(
         history.where("tier IS NOT NULL"), (*COHORT, "install_week", "installs"), settings.report_days
     )
-    first_week, last_week = (week_start(date_literal(d)) for d in (settings.history_start, settings.last_mature_install))
+    first_week = week_start(date_literal(settings.history_start))
+    last_week = week_start(date_literal(settings.last_mature_install))
+    pooled = by_day(settings.report_days, lambda day: f"sum(curve[{day}])")
     pools = (
         cohorts.selectExpr("*", f"explode(sequence(-{weeks_around:d}, {weeks_around:d})) AS weeks_away")
         .withColumn("install_week", F.expr("date_add(install_week, 7 * weeks_away)"))
         .where(f"install_week BETWEEN {first_week} AND {last_week}")
-        .groupBy(*TARGET, "day")
-        .agg(*named(cohorts="count(*)", installs="sum(installs)", revenue_cumulative="sum(revenue_cumulative)"))
+        .groupBy(*TARGET)
+        .agg(*named(cohorts="count(*)", installs="sum(installs)", curve=pooled))
     )
-    return growth_ratios(pools, TARGET, settings).selectExpr(*TARGET, "day", "cohorts", "installs", "growth")
+    values = {"cohorts": "cohorts", "installs": "installs", "growth": "growth[day]"}
+    return unpack_days(with_growth(pools, "curve", settings), TARGET, settings.checkpoints, **values)
 
 
 def chained_growth_factors(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

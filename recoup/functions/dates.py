@@ -3,6 +3,8 @@
 from collections.abc import Iterable, Sequence
 from datetime import date
 
+from recoup.settings import WeekRange
+
 SECONDS_PER_DAY = 86_400
 
 
@@ -21,6 +23,11 @@ def week_start(day: str) -> str:
     return f"trunc({day}, 'week')"
 
 
+def is_week_in(weeks: WeekRange, week: str = "install_week") -> str:
+    """Whether a week's Monday lies in the range."""
+    return f"({week} >= {date_literal(weeks.start)} AND {week} < {date_literal(weeks.end)})"
+
+
 def month_start(day: str) -> str:
     """The first day of a date's month."""
     return f"trunc({day}, 'month')"

@@ -18,9 +18,10 @@ from recoup.functions.dates import int_list, next_checkpoint, season_week
 from recoup.functions.pooling import pooled_ratio
 from recoup.functions.windows import whole
 from recoup.keys import CAMPAIGN_COHORT, COHORT
-from recoup.operators.curves import checkpoint_totals, growth_ratios
+from recoup.operators.curves import checkpoint_totals
 from recoup.operators.joins import join_nulls_equal
 from recoup.operators.lookups import with_tier
+from recoup.operators.reshape import unpack_days
 from recoup.operators.revenue import install_revenue
 from recoup.operators.scope import is_mature, paid_installs
 from recoup.plans.extracts import campaign_checkpoint_actuals
@@ -87,10 +88,9 @@ def _past(tables: Warehouse, settings: Settings) -> DataFrame:
         .agg(*named(revenue_on_day="sum(revenue)", installs="sum(installs)"))
     )
     totals = checkpoint_totals(cells, keys, settings.report_days, installs="sum(installs)")
-    remaining = "double(greatest(revenue_at_horizon - revenue_cumulative, 0))"
-    return growth_ratios(totals, keys, settings).selectExpr(
-        *keys, "day", "installs", "revenue_cumulative", f"{remaining} AS remaining", "true AS is_past"
-    )
+    remaining = f"double(greatest(curve[{settings.horizon:d}] - curve[day], 0))"
+    values = {"revenue_cumulative": "curve[day]", "remaining": remaining, "is_past": "true"}
+    return unpack_days(totals, (*keys, "installs"), settings.checkpoints, **values)
 
 
 def _observations(cohorts: DataFrame, settings: Settings) -> DataFrame:

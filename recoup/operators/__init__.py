@@ -1,4 +1,5 @@
 """The steps of the forecast as lazy functions from DataFrames to a DataFrame.
 
-Curves stay in long form, one row per key and ``day``; wide tables are made only for export.
+Rows are summed in long form, one per key and ``day``. From there on a curve is a single row whose columns
+hold all its days (see ``recoup.functions.by_day``); long and wide results are projections of that.
 """

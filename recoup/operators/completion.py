@@ -1,79 +1,66 @@
 """Extending short revenue curves to the horizon by geometric decay.
 
-The input has one row per curve and ``day``, from 0 without gaps, with ``revenue_cumulative``.
+The input has one row per curve, whose ``curve`` is the array of its cumulative revenue from day 0 on. Each
+step adds another array over the same days.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from recoup.functions import named
 from recoup.functions.amounts import money, positive, ratio
-from recoup.functions.windows import in_order, running
+from recoup.functions.by_day import array_mean, recurrence
+from recoup.functions.windows import whole
 
 
-def with_increments(curves: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each day's ``increment``; null unless positive, as a flat or falling day may just be unobserved."""
-    return (
-        curves.selectExpr("*", f"revenue_cumulative - lag(revenue_cumulative) {in_order(keys)} AS change")
-        .selectExpr("*", f"{money(positive('change'))} AS increment")
-        .drop("change")
-    )
+def with_increments(curves: DataFrame) -> DataFrame:
+    """Add the daily ``increments``; null unless positive, as a flat or falling day may just be unobserved."""
+    increment = money(positive("(today - get(curve, age - 1))"))
+    return curves.selectExpr("*", f"transform(curve, (today, age) -> {increment}) AS increments")
 
 
-def with_decay_ratios(increments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the ``ratio`` of each increment to that of the day directly before. Gaps are not bridged."""
-    return increments.selectExpr("*", f"{ratio('increment', f'lag(increment) {in_order(keys)}')} AS ratio")
+def with_decay_ratios(curves: DataFrame) -> DataFrame:
+    """Add the ``ratios`` of each increment to that of the day directly before. Gaps are not bridged."""
+    day_on_day = ratio("today", "get(increments, age - 1)")
+    return curves.selectExpr("*", f"transform(increments, (today, age) -> {day_on_day}) AS ratios")
 
 
-def curve_decay(ratios: DataFrame, keys: Sequence[str], decay_start: int | str) -> DataFrame:
-    """Each curve's mean ratio, ``curve_decay``, and the number of ``ratios_used``.
+def with_curve_decay(curves: DataFrame, decay_start: int | str) -> DataFrame:
+    """Add each curve's mean ratio, ``curve_decay``, and the number of ``ratios_used``.
 
     The first ratio belongs to day 2, and the first ``decay_start`` of them (a number or a column) are left
     out because early revenue falls faster than the tail does.
     """
-    in_tail = f"FILTER (WHERE day >= {decay_start} + 2)"
-    return ratios.groupBy(*keys).agg(
-        *named(ratios_used=f"count(ratio) {in_tail}", curve_decay=f"avg(ratio) {in_tail}")
-    )
-
+    tail = f"filter(ratios, (today, age) -> age >= {decay_start} + 2 AND today IS NOT NULL)"
+    return curves.selectExpr("*", f"bigint(array_size({tail})) AS ratios_used", f"{array_mean(tail)} AS curve_decay")
 
-def shared_decay(decays: DataFrame, pool: Sequence[str]) -> DataFrame:
-    """One ``decay`` per pool of curves: the unweighted mean of those that have one. It is not capped."""
-    return decays.groupBy(*pool).agg(*named(decay="avg(curve_decay)"))
 
+def with_shared_decay(curves: DataFrame, pool: Sequence[str] = ()) -> DataFrame:
+    """Add ``decay``: the unweighted, uncapped mean over the curves that agree in ``pool``, by default over all."""
+    if pool:
+        return curves.selectExpr("*", f"avg(curve_decay) {whole(pool)} AS decay")
+    return curves.withColumn("decay", curves.selectExpr("avg(curve_decay)").scalar())
 
-def with_decay(
-    increments: DataFrame, keys: Sequence[str], decay_start: int | str, pool: Sequence[str] = ()
-) -> DataFrame:
-    """Add the ``decay`` shared by the curves that agree in ``pool``, by default by all of them."""
-    decay = shared_decay(curve_decay(with_decay_ratios(increments, keys), keys, decay_start), pool)
-    return increments.join(decay, list(pool), "left") if pool else increments.withColumn("decay", decay.scalar())
 
+def fill_increments(curves: DataFrame) -> DataFrame:
+    """Add ``filled``, where a missing increment is ``decay`` times the day before's. Day 1 is never filled."""
+    filled = recurrence("increments", on_day_0="NULL", step="coalesce(today, yesterday * decay)")
+    return curves.selectExpr("*", f"{filled} AS filled")
 
-def fill_increments(increments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``filled_increment``: the last known increment, shrunk by ``decay`` once for each day since."""
-    last_known = f"double(last(increment, true) {running(keys)})"
-    days_since = f"day - max(IF(increment IS NULL, NULL, day)) {running(keys)}"
-    return increments.selectExpr(
-        "*", f"coalesce(double(increment), {last_known} * pow(decay, {days_since})) AS filled_increment"
-    )
 
+def rebuild_curves(curves: DataFrame) -> DataFrame:
+    """Add ``completed``: day 0 plus the filled increments, null from the first one that stayed missing."""
+    completed = recurrence("filled", on_day_0="curve[0]", step="yesterday + today")
+    return curves.selectExpr("*", f"{completed} AS completed")
 
-def rebuild_curves(filled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``completed_revenue``: day 0 plus the filled increments, null from the first one left unfilled.
 
-    Observed amounts are added as decimals, so a curve without gaps comes back exactly.
-    """
-    observed = f"double(sum(IF(day = 0, revenue_cumulative, increment)) {running(keys)})"
-    estimated = f"coalesce(sum(IF(increment IS NULL, filled_increment, NULL)) {running(keys)}, 0)"
-    broken = f"bool_or(day > 0 AND filled_increment IS NULL) {running(keys)}"
-    return filled.selectExpr("*", f"IF({broken}, NULL, {observed} + {estimated}) AS completed_revenue")
-
-
-def complete_curves(
-    curves: DataFrame, keys: Sequence[str], decay_start: int | str, pool: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``completed_revenue`` and the ``decay`` behind it. ``pool`` is a subset of ``keys``."""
-    increments = with_decay(with_increments(curves, keys), keys, decay_start, pool)
-    return rebuild_curves(fill_increments(increments, keys), keys).drop("increment", "filled_increment")
+def complete_curves(curves: DataFrame, decay_start: int | str, pool: Sequence[str] = ()) -> DataFrame:
+    """Add ``completed`` and all the columns that lead to it. Spark computes only those that are used."""
+    return (
+        curves.transform(with_increments)
+        .transform(with_decay_ratios)
+        .transform(with_curve_decay, decay_start)
+        .transform(with_shared_decay, pool)
+        .transform(fill_increments)
+        .transform(rebuild_curves)
+    )

@@ -1,6 +1,6 @@
 """Cumulative revenue curves and the growth measured on them.
 
-Every window here spans one curve, which has at most one row per day up to the horizon.
+All inputs are already summed per key and day, so no window or list here spans more rows than the calendar has.
 """
 
 from collections.abc import Sequence
@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 
 from recoup.functions import named
 from recoup.functions.amounts import money, money_total, ratio
-from recoup.functions.dates import is_observed
+from recoup.functions.by_day import by_day
+from recoup.functions.dates import is_observed, last_observed_day
 from recoup.functions.windows import in_order, running, whole
 from recoup.keys import COHORT
-from recoup.operators.scope import on_days
 from recoup.settings import Settings
 
 SIZED_COHORT = (*COHORT, "install_week", "installs")
@@ -23,78 +23,77 @@ def day_spine(cohorts: DataFrame, last_day: int) -> DataFrame:
     return cohorts.selectExpr("*", f"explode(sequence(0, {last_day:d})) AS day")
 
 
-def fill_days(sparse: DataFrame, keys: Sequence[str], amount: str, last_day: int) -> DataFrame:
-    """Give every key one ``amount`` for each ``day`` from 0 through ``last_day``, 0 where it has none.
+def accumulate(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``revenue_cumulative``, the running total of ``revenue_on_day``."""
+    return daily.selectExpr("*", f"{money(f'sum(revenue_on_day) {running(keys)}')} AS revenue_cumulative")
+
+
+def densify(sparse: DataFrame, keys: Sequence[str], last_day: int) -> DataFrame:
+    """``revenue_on_day`` and ``revenue_cumulative`` for every key and ``day`` from 0 through ``last_day``.
 
-    Amounts on other days are ignored, but their key still gets its rows. Each known day generates the gap
-    before it, and the last one the rest, so the input is read once and joined to nothing.
+    Absent days earn 0. Amounts on other days are ignored, but their key still gets its rows. Each known day
+    generates the gap before it, and the last one the rest, so only the sparse rows are shuffled and sorted.
     """
     in_range = f"day BETWEEN 0 AND {last_day:d}"
+    known = sparse.selectExpr(
+        *keys, f"IF({in_range}, day, -1) AS day", f"IF({in_range}, coalesce(revenue_on_day, 0), 0) AS revenue_on_day"
+    )
     return (
-        sparse.groupBy(*keys, *named(known_day=f"IF({in_range}, day, 0)"))
-        .agg(*named(known_amount=money_total(amount, where=in_range)))
+        accumulate(known, keys)
         .selectExpr(
             "*",
-            f"lag(known_day, 1, -1) {in_order(keys, 'known_day')} + 1 AS from_day",
-            f"IF(lead(known_day) {in_order(keys, 'known_day')} IS NULL, {last_day:d}, known_day) AS to_day",
+            f"lag(day, 1, -1) {in_order(keys)} + 1 AS from_day",
+            f"IF(lead(day) {in_order(keys)} IS NULL, {last_day:d}, day) AS to_day",
+        )
+        .where("from_day <= to_day")
+        .selectExpr("*", "explode(sequence(from_day, to_day)) AS age")
+        .selectExpr(
+            *keys,
+            "age AS day",
+            "IF(age = day, revenue_on_day, 0) AS revenue_on_day",
+            f"IF(age < day, {money('revenue_cumulative - revenue_on_day')}, revenue_cumulative) AS revenue_cumulative",
         )
-        .selectExpr("*", "explode(sequence(from_day, to_day)) AS day")
-        .selectExpr(*keys, "day", f"IF(day = known_day, known_amount, 0) AS {amount}")
     )
 
 
-def accumulate(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``revenue_cumulative``, the running total of ``revenue_on_day``."""
-    return daily.selectExpr("*", f"{money(f'sum(revenue_on_day) {running(keys)}')} AS revenue_cumulative")
-
-
 def daily_curves(sized: DataFrame, settings: Settings) -> DataFrame:
     """A gap-free cumulative curve per daily cohort of known tier, up to its last finished day."""
-    filled = fill_days(sized.where("tier IS NOT NULL"), SIZED_COHORT, "revenue_on_day", settings.horizon)
-    observed = filled.where(is_observed("day", settings.run_date))
-    return accumulate(observed, SIZED_COHORT).selectExpr(
-        *COHORT, "day", "install_week", "installs", "revenue_cumulative"
+    return (
+        densify(sized.where("tier IS NOT NULL"), SIZED_COHORT, settings.horizon)
+        .where(is_observed("day", settings.run_date))
+        .selectExpr(*COHORT, "day", "install_week", "installs", "revenue_cumulative")
     )
 
 
 def weekly_curves(sized: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
-    """Sum daily curves and their installs per ``keys``, on the full grid of days up to the horizon.
+    """The sum of the daily curves, and of their installs, per ``keys`` and ``day`` up to the horizon.
 
     A cohort adds revenue only on days it has finished, so a young curve falls as its cohorts run out and
-    ends at 0. Cohorts of unknown tier add installs but no revenue.
+    ends at 0. Cohorts of unknown tier add installs but no revenue. The daily curves are never built: each
+    amount enters the sum at its age and leaves it on its cohort's first unfinished day.
     """
-    # One shuffle by curve serves the per-cohort windows, this sum and the completion that follows.
-    filled = fill_days(sized.repartition(*keys), SIZED_COHORT, "revenue_on_day", settings.horizon)
-    counts = f"tier IS NOT NULL AND {is_observed('day', settings.run_date)}"
-    return (
-        accumulate(filled, SIZED_COHORT)
-        .groupBy(*keys, "day")
-        .agg(*named(installs="sum(installs)", revenue_cumulative=money_total("revenue_cumulative", counts)))
+    cohorts = f"collect_set(struct({', '.join(COHORT)}, installs)) {whole(keys)}"
+    last_day = last_observed_day(settings.run_date)
+    amount = f"IF(tier IS NOT NULL AND day BETWEEN 0 AND {last_day}, revenue_on_day, NULL)"
+    changes = (
+        sized.selectExpr("*", f"aggregate({cohorts}, 0L, (so_far, cohort) -> so_far + cohort.installs) AS size")
+        .selectExpr(*keys, "size AS installs", f"stack(2, day, {amount}, {last_day} + 1, -{amount}) AS (day, change)")
+        .groupBy(*keys, "installs", "day")
+        .agg(*named(revenue_on_day=money_total("change")))
     )
+    return densify(changes, (*keys, "installs"), settings.horizon).drop("revenue_on_day")
 
 
 def checkpoint_totals(sparse: DataFrame, keys: Sequence[str], days: Sequence[int], **extras: str) -> DataFrame:
-    """``revenue_cumulative`` per key at the listed days only, without building the days between.
+    """One row per key, whose ``curve`` has the cumulative revenue at the listed days only.
 
-    ``extras`` are further aggregates over the whole key, repeated on each of its rows.
+    ``extras`` are further aggregates over the key's rows.
     """
-    points = ", ".join(
-        f"struct({day:d} AS day, {money_total('revenue_on_day', f'day BETWEEN 0 AND {day:d}')} AS amount)"
-        for day in days
-    )
-    return (
-        sparse.groupBy(*keys)
-        .agg(*named(points=f"array({points})", **extras))
-        .selectExpr(*keys, *extras, "inline(points) AS (day, revenue_cumulative)")
-    )
+    curve = by_day(days, lambda day: money_total("revenue_on_day", f"day BETWEEN 0 AND {day:d}"))
+    return sparse.groupBy(*keys).agg(*named(curve=curve, **extras))
 
 
-def growth_ratios(curves: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
-    """The checkpoint rows of each curve, with ``revenue_at_horizon`` and the ``growth`` up to it."""
-    at_horizon = f"max(IF(day = {settings.horizon:d}, revenue_cumulative, NULL)) {whole(keys)}"
-    return (
-        curves.where(on_days(settings.report_days))
-        .selectExpr("*", f"{at_horizon} AS revenue_at_horizon")
-        .where(f"day < {settings.horizon:d}")
-        .selectExpr("*", f"{ratio('revenue_at_horizon', 'revenue_cumulative')} AS growth")
-    )
+def with_growth(curves: DataFrame, curve: str, settings: Settings) -> DataFrame:
+    """Add ``growth``: per checkpoint, the multiple by which the column ``curve`` rises up to the horizon."""
+    growth = by_day(settings.checkpoints, lambda day: ratio(f"{curve}[{settings.horizon:d}]", f"{curve}[{day:d}]"))
+    return curves.selectExpr("*", f"{growth} AS growth")

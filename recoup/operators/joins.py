@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 50_000
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
@@ -12,6 +14,14 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def broadcast_if_few(materialized: DataFrame) -> DataFrame:
+    """Mark a materialized frame of narrow rows for broadcast, if counting shows that it has few.
+
+    A checkpoint inherits the size estimate of the joins that made it, so Spark would shuffle the other side.
+    """
+    return F.broadcast(materialized) if materialized.count() <= MAX_BROADCAST_ROWS else materialized
+
+
 def shuffle_width(frame: DataFrame) -> int:
     """The number of partitions that a shuffle starts from."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,51 +1,48 @@
-"""Moving between one row per day and one column per day. The days are always given, so the columns never
-depend on the data and no job runs to discover them."""
+"""Moving between one row per day, one row per curve and one column per day.
+
+The days are always given, so the columns never depend on the data and no job runs to discover them.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from recoup.functions import named
+from recoup.functions.by_day import cell
+from recoup.functions.dates import int_list
 from recoup.functions.labels import label_day, label_measure
 
 
-def cell(value: str, day: int) -> str:
-    """Aggregate giving a group's ``value`` at ``day``, null if absent. Two rows for one day fail the job."""
-    on_day = f"FILTER (WHERE day = {day:d})"
-    clash = f"raise_error('several rows claim day {day:d} of one key')"
-    return f"IF(count(*) {on_day} > 1, {clash}, max({value}) {on_day})"
+def pack_curves(dense: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per gap-free curve, with its ``revenue_cumulative`` from day 0 on as the array ``curve``."""
+    in_order = "sort_array(collect_list(struct(day, revenue_cumulative)))"
+    return dense.groupBy(*keys).agg(*named(curve=f"{in_order}.revenue_cumulative"))
 
 
-def cells_by_day(value: str, days: Sequence[int]) -> str:
-    """Aggregate giving a map from each day to its ``cell``."""
-    return "map(" + ", ".join(f"{day:d}, {cell(value, day)}" for day in days) + ")"
+def unpack_days(packed: DataFrame, keys: Sequence[str], days: Sequence[int], **values: str) -> DataFrame:
+    """One row per input row and ``day``: the keys, the day, and named expressions such as ``growth[day]``."""
+    listed = f"sequence({days[0]:d}, {days[-1]:d}, {days.step:d})" if isinstance(days, range) else f"array({int_list(days)})"
+    each_day = packed.selectExpr("*", f"explode({listed}) AS day")
+    return each_day.selectExpr(*keys, "day", *(f"{value} AS {name}" for name, value in values.items()))
 
 
-def pivot_days(long: DataFrame, keys: Sequence[str], days: Sequence[int], labels: Mapping[str, str]) -> DataFrame:
-    """One row per key. ``labels`` maps each value column to the pattern that names its per-day columns."""
-    columns = {label.format(day): cell(value, day) for value, label in labels.items() for day in days}
-    return long.groupBy(*keys).agg(*named(**columns))
+def day_columns(curve: str, days: Sequence[int], label: str) -> list[str]:
+    """Expressions that spread a packed column over one column per day, named by the pattern ``label``."""
+    return [f"{curve}[{day:d}] AS {label.format(day)}" for day in days]
 
 
-def pivot_curves(curves: DataFrame, keys: Sequence[str], value: str, last_day: int, label: str) -> DataFrame:
-    """``pivot_days`` for gap-free curves, where hundreds of separate aggregates would be slow to compile."""
-    in_order = f"sort_array(collect_list(struct(day, {value} AS value)))"
-    check = f"IF(points.day = sequence(0, {last_day:d}), points.value, raise_error('a curve lacks or repeats a day'))"
-    return (
-        curves.groupBy(*keys)
-        .agg(*named(points=in_order))
-        .selectExpr(*keys, f"{check} AS curve")
-        .selectExpr(*keys, *(f"curve[{day}] AS {label.format(day)}" for day in range(last_day + 1)))
-    )
+def pivot_days(long: DataFrame, keys: Sequence[str], days: Sequence[int], value: str, label: str) -> DataFrame:
+    """One row per key, with ``value`` in one column per day. Fails if two rows claim one cell."""
+    return long.groupBy(*keys).agg(*named(**{label.format(day): cell(value, day) for day in days}))
 
 
 def stack_days(wide: DataFrame, keys: Sequence[str], days: Sequence[int], labels: Mapping[str, str]) -> DataFrame:
-    """The inverse of ``pivot_days``: one row per key and day, nulls kept. Needs no shuffle."""
-    rows = (
-        f"struct({day:d} AS day, " + ", ".join(f"{label.format(day)} AS {v}" for v, label in labels.items()) + ")"
-        for day in days
-    )
-    return wide.selectExpr(*keys, f"inline(array({', '.join(rows)}))")
+    """Gather per-day columns into one row per key and day, nulls kept, without a shuffle.
+
+    ``labels`` maps each resulting column to the pattern that names its per-day columns.
+    """
+    rows = ", ".join(", ".join([f"{day:d}", *(label.format(day) for label in labels.values())]) for day in days)
+    return wide.selectExpr(*keys, f"stack({len(days)}, {rows}) AS (day, {', '.join(labels)})")
 
 
 def melt(wide: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

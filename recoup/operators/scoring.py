@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 
 from recoup.functions import named
 from recoup.functions.amounts import positive, ratio
-from recoup.functions.dates import date_literal, int_list, season_week
+from recoup.functions.by_day import cells_by_day
+from recoup.functions.dates import date_literal, season_week
 from recoup.functions.labels import DAY_LABEL, MEASURE_LABELS
-from recoup.keys import CAMPAIGN_COHORT, TARGET
-from recoup.operators.reshape import cells_by_day, stack_days
+from recoup.keys import CAMPAIGN_COHORT
+from recoup.operators.reshape import stack_days, unpack_days
 from recoup.settings import Settings
 from recoup.sources.schemas import CAMPAIGN_COHORT_COLUMNS, Schema
 
@@ -31,8 +32,8 @@ def campaign_cohorts(actuals: DataFrame, settings: Settings) -> DataFrame:
 
 def season_growth(targets: DataFrame, settings: Settings) -> DataFrame:
     """One row per season week, app, platform and tier, with ``growth`` by day. It is 1 at the horizon."""
-    by_day = f"map_concat({cells_by_day('growth', settings.checkpoints)}, map({settings.horizon:d}, 1D))"
-    return targets.groupBy(*TARGET).agg(*named(growth=by_day)).withColumnRenamed("install_week", "season_week")
+    growth = f"map_concat(growth, map({settings.horizon:d}, 1D))"
+    return targets.selectExpr("install_week AS season_week", *SEASON_MATCH[1:], f"{growth} AS growth")
 
 
 def match_season(cohorts: DataFrame, growth: DataFrame, settings: Settings, how: str = "inner") -> DataFrame:
@@ -65,8 +66,7 @@ def with_forecast(matched: DataFrame) -> DataFrame:
 
 def score_days(matched: DataFrame, settings: Settings) -> DataFrame:
     """One row per season-matched cohort and report day, with the three measures."""
-    days = matched.selectExpr("*", f"explode(array({int_list(settings.report_days)})) AS day")
-    return days.select(*CAMPAIGN_COHORT, "day", *named(**measures_on("day", settings.horizon)))
+    return unpack_days(matched, CAMPAIGN_COHORT, settings.report_days, **measures_on("day", settings.horizon))
 
 
 def score_wide(matched: DataFrame, settings: Settings) -> DataFrame:

@@ -1,55 +1,53 @@
-"""Lending the mature apps' seasons to the young app. All means are unweighted and skip nulls."""
+"""Lending the mature apps' seasons to the young app.
+
+Growth and everything derived from it are maps by checkpoint. All means are unweighted and skip nulls.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions import named
 from recoup.functions.amounts import ratio
+from recoup.functions.by_day import by_day
+from recoup.functions.dates import is_week_in
+from recoup.functions.windows import whole
 from recoup.keys import TARGET
-from recoup.operators.scope import in_weeks
-from recoup.settings import WeekRange
+from recoup.settings import Settings
 
-BASELINE = ("platform", "tier", "day")
+BASELINE = ("platform", "tier")
 SEASON = ("install_week", *BASELINE)
 
 
-def baseline_growth(growth: DataFrame, weeks: WeekRange) -> DataFrame:
-    """Mean growth over the baseline weeks and all apps, per platform, tier and checkpoint."""
-    return growth.where(in_weeks(weeks)).groupBy(*BASELINE).agg(*named(baseline_growth="avg(growth)"))
-
-
-def with_baseline(growth: DataFrame, weeks: WeekRange) -> DataFrame:
-    """Each week's growth beside its ``baseline_growth``."""
-    joined = growth.join(baseline_growth(growth, weeks), list(BASELINE), "left")
-    return joined.selectExpr(*TARGET, "day", "growth", "baseline_growth")
+def with_baseline(targets: DataFrame, settings: Settings) -> DataFrame:
+    """Add ``baseline_growth``: the mean growth of the platform and tier over the baseline weeks and all apps."""
+    in_baseline = is_week_in(settings.mature_baseline)
+    baseline = by_day(settings.checkpoints, lambda day: f"avg(IF({in_baseline}, growth[{day}], NULL)) {whole(BASELINE)}")
+    return targets.selectExpr("*", f"{baseline} AS baseline_growth")
 
 
-def seasonal_shift(growth: DataFrame, weeks: WeekRange) -> DataFrame:
+def seasonal_shift(targets: DataFrame, settings: Settings) -> DataFrame:
     """``with_baseline``, and the ``shift``: growth as a multiple of the baseline."""
-    return with_baseline(growth, weeks).selectExpr("*", f"{ratio('growth', 'baseline_growth')} AS shift")
+    shift = f"transform_values(growth, (age, own) -> {ratio('own', 'baseline_growth[age]')})"
+    return with_baseline(targets, settings).selectExpr("*", f"{shift} AS shift")
 
 
-def seasonal_index(shifts: DataFrame) -> DataFrame:
-    """The mean shift over apps, per week, platform, tier and checkpoint."""
-    return shifts.groupBy(*SEASON).agg(*named(seasonal_index="avg(shift)"))
+def seasonal_index(shifts: DataFrame, settings: Settings) -> DataFrame:
+    """The mean shift over apps, per week, platform and tier."""
+    index = by_day(settings.checkpoints, lambda day: f"avg(shift[{day}])")
+    return shifts.groupBy(*SEASON).agg(*named(seasonal_index=index))
 
 
-def platform_growth(growth: DataFrame) -> DataFrame:
-    """Mean growth over weeks, per platform and checkpoint."""
-    return growth.groupBy("platform", "day").agg(*named(platform_growth="avg(growth)"))
-
-
-def with_platform_growth(index: DataFrame, own_growth: DataFrame) -> DataFrame:
-    """Spread the ``platform_growth`` of an app's weekly curves over every week and tier of the index."""
-    return index.join(platform_growth(own_growth), ["platform", "day"], "left").selectExpr(
-        *index.columns, "platform_growth"
-    )
+def platform_growth(curves: DataFrame, settings: Settings) -> DataFrame:
+    """The mean growth over weeks, per app and platform."""
+    mean = by_day(settings.checkpoints, lambda day: f"avg(growth[{day}])")
+    return curves.groupBy("app_name", "platform").agg(*named(platform_growth=mean))
 
 
 def transfer_growth(index: DataFrame, own_growth: DataFrame, app: str) -> DataFrame:
-    """Targets for ``app``: its own growth moved by the index. The weeks and tiers are those of the index."""
+    """Targets for ``app``: its ``platform_growth`` moved by the index, in every week and tier of the index."""
+    growth = "transform_values(seasonal_index, (age, season) -> season * platform_growth[age])"
     return (
-        with_platform_growth(index, own_growth)
+        index.join(own_growth.drop("app_name"), "platform", "left")
         .withColumn("app_name", F.lit(app))
-        .selectExpr(*TARGET, "day", "platform_growth * seasonal_index AS growth")
+        .selectExpr(*TARGET, f"{growth} AS growth", "seasonal_index", "platform_growth")
     )

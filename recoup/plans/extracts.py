@@ -60,4 +60,4 @@ def campaign_actuals_wide(spark: SparkSession, source: Source, settings: Setting
     """One row per recent campaign cohort, with its revenue at every checkpoint side by side."""
     actuals = campaign_checkpoint_actuals(spark, source, settings)
     keys = (*CAMPAIGN_COHORT, "install_week")
-    return pivot_days(actuals, keys, settings.checkpoints, {"revenue_cumulative": DAY_LABEL})
+    return pivot_days(actuals, keys, settings.checkpoints, "revenue_cumulative", DAY_LABEL)

@@ -1,10 +1,9 @@
 """The payback report: actual, predicted and break-even revenue for every recent paid campaign cohort."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from recoup.operators import scoring
+from recoup.operators.joins import broadcast_if_few
 from recoup.plans.extracts import campaign_checkpoint_actuals
 from recoup.plans.loading import ReportStore
 from recoup.plans.targets import GROWTH_SNAPSHOTS, GrowthModel
@@ -47,18 +46,19 @@ def payback_report(
     tables = Warehouse.open(spark, source).checked(*REPORT_INPUTS)
     folder = output_folder(spark, output)
     store = store or ReportStore.in_folder(spark, folder, settings)
-    model = GrowthModel.learn(spark, tables, settings)
-    growth_writes = model.snapshot_writes(folder, GROWTH_SNAPSHOTS)
-
-    def score_and_load() -> None:
-        matched = materialize(scoring.match_season(recent_cohorts(tables, settings), model.by_season, settings))
-        run_together(
-            spark,
-            partial(write_csv, scoring.score_wide(matched, settings), folder, SCORED_SNAPSHOT),
-            partial(store.reload if replace else store.load, scoring.report_rows(matched, settings), settings),
-        )
-
-    run_together(spark, score_and_load, *growth_writes)
+    model, cohorts = run_together(
+        spark,
+        lambda: GrowthModel.learn(spark, tables, settings).keep("shifts", "completed").keep("targets"),
+        lambda: materialize(recent_cohorts(tables, settings)),
+    )
+    matched = scoring.match_season(cohorts, broadcast_if_few(model.by_season), settings)
+    load = store.reload if replace else store.load
+    run_together(
+        spark,
+        lambda: load(scoring.report_rows(matched, settings), settings),
+        lambda: write_csv(scoring.score_wide(matched, settings), folder, SCORED_SNAPSHOT),
+        lambda: model.publish(folder, *GROWTH_SNAPSHOTS),
+    )
     return store.snapshot(settings)
 
 

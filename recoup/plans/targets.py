@@ -6,9 +6,8 @@ are extended by geometric decay, and the mature apps lend it their seasons.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +17,11 @@ from recoup.functions.dates import next_checkpoint
 from recoup.functions.labels import DAY_LABEL, growth_label
 from recoup.functions.windows import whole
 from recoup.keys import CURVE, TARGET
-from recoup.operators import completion, seasonality
+from recoup.operators import seasonality
 from recoup.operators.cohorts import cohort_revenue, large_cohorts
-from recoup.operators.curves import checkpoint_totals, daily_curves, growth_ratios, weekly_curves
-from recoup.operators.reshape import pivot_curves, pivot_days
+from recoup.operators.completion import complete_curves
+from recoup.operators.curves import checkpoint_totals, daily_curves, weekly_curves, with_growth
+from recoup.operators.reshape import day_columns, pack_curves, unpack_days
 from recoup.operators.revenue import install_revenue
 from recoup.operators.scope import is_mature, is_young_baseline, paid_installs
 from recoup.operators.scoring import season_growth
@@ -31,7 +31,7 @@ from recoup.settings import DEFAULTS, Settings
 from recoup.sources.snapshots import read_csv, write_csv
 from recoup.sources.warehouse import Source, Warehouse
 
-CURVE_DAY = ("install_week", "platform", "day")
+YOUNG_CURVE = ("install_week", "platform")
 
 # All of the young app's curves, on every platform, share one decay.
 DECAY_POOL = ("app_name",)
@@ -56,102 +56,111 @@ def growth_history(tables: Warehouse, settings: Settings, selection: Column, **b
     return large_cohorts(cohort_revenue(revenue, tables["country_tier"], list(by)), sizes, settings)
 
 
-@dataclass(frozen=True)
 class GrowthModel:
-    """Every stage from a ``growth_history`` to the targets, each a lazy DataFrame."""
+    """Every stage from a ``growth_history`` to the targets, each a lazy DataFrame with one row per curve."""
 
-    history: DataFrame
-    settings: Settings
+    def __init__(self, history: DataFrame, settings: Settings) -> None:
+        self.history = history
+        self.settings = settings
 
     @classmethod
     def learn(cls, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> GrowthModel:
-        """The whole model. The large tables are read once, here, and all stages share the result."""
+        """The whole model. The large tables are read once, here, and both halves share the result."""
         selection = is_mature(settings) | is_young_baseline(settings)
         return cls(materialize(growth_history(Warehouse.open(spark, source), settings, selection)), settings)
 
     @classmethod
-    def learn_young(cls, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> GrowthModel:
-        """Only the young app's own stages, up to ``baseline_growth``."""
-        selection = is_young_baseline(settings)
-        return cls(materialize(growth_history(Warehouse.open(spark, source), settings, selection)), settings)
+    def mature_half(cls, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> GrowthModel:
+        """A model for ``mature`` and ``shifts`` alone, which reads nothing until one of them is used."""
+        return cls(growth_history(Warehouse.open(spark, source), settings, is_mature(settings)), settings)
 
     @classmethod
-    def learn_mature(cls, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> GrowthModel:
-        """Only the mature apps' stages, up to ``shifts``."""
-        selection = is_mature(settings)
-        return cls(materialize(growth_history(Warehouse.open(spark, source), settings, selection)), settings)
+    def young_half(cls, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> GrowthModel:
+        """A model for ``young_curves`` and ``completed`` alone, which reads nothing until one of them is used."""
+        return cls(growth_history(Warehouse.open(spark, source), settings, is_young_baseline(settings)), settings)
 
     @cached_property
-    def mature_targets(self) -> DataFrame:
-        """Measured growth per install week, app, platform and known tier: a ratio of weekly sums."""
+    def mature(self) -> DataFrame:
+        """Measured ``growth`` per install week, app, platform and known tier: a ratio of weekly sums."""
         cohorts = self.history.where(is_mature(self.settings)).where("tier IS NOT NULL")
         totals = checkpoint_totals(cohorts, TARGET, self.settings.report_days)
-        return growth_ratios(totals, TARGET, self.settings).selectExpr(*TARGET, "day", "growth")
+        return with_growth(totals, "curve", self.settings).drop("curve")
 
     @cached_property
     def shifts(self) -> DataFrame:
-        """Mature growth relative to the baseline weeks."""
-        return seasonality.seasonal_shift(self.mature_targets, self.settings.mature_baseline)
+        """``mature`` with its ``baseline_growth`` and its ``shift`` against that."""
+        return seasonality.seasonal_shift(self.mature, self.settings)
 
     @cached_property
     def young_curves(self) -> DataFrame:
-        """The young app's weekly curves in its baseline weeks, as far as observed."""
+        """The young app's weekly curves in its baseline weeks, as far as observed; one row per day."""
         return weekly_curves(self.history.where(is_young_baseline(self.settings)), CURVE, self.settings)
 
     @cached_property
-    def completed_curves(self) -> DataFrame:
-        """``young_curves`` extended to the horizon."""
-        completed = completion.complete_curves(self.young_curves, CURVE, self.settings.decay_start, DECAY_POOL)
-        return completed.selectExpr(*CURVE_DAY, "app_name", "installs", "completed_revenue AS revenue_cumulative")
-
-    @cached_property
-    def baseline_growth(self) -> DataFrame:
-        """Growth on the ``completed_curves``."""
-        return growth_ratios(self.completed_curves.drop("installs"), CURVE, self.settings)
+    def completed(self) -> DataFrame:
+        """``young_curves`` with the columns of ``complete_curves``, and their ``growth`` once completed."""
+        curves = pack_curves(self.young_curves, (*CURVE, "installs"))
+        return with_growth(complete_curves(curves, self.settings.decay_start, DECAY_POOL), "completed", self.settings)
 
     @cached_property
-    def young_targets(self) -> DataFrame:
-        """The young app's growth in every week and tier for which the mature apps have a season."""
-        index = seasonality.seasonal_index(self.shifts)
-        return seasonality.transfer_growth(index, self.baseline_growth, self.settings.young_app)
+    def young(self) -> DataFrame:
+        """The young app's ``growth`` in every week and tier for which the mature apps have a season."""
+        index = seasonality.seasonal_index(self.shifts, self.settings)
+        own_growth = seasonality.platform_growth(self.completed, self.settings)
+        return seasonality.transfer_growth(index, own_growth, self.settings.young_app)
 
     @cached_property
     def targets(self) -> DataFrame:
-        """The targets of all apps."""
-        return self.mature_targets.unionByName(self.young_targets)
+        """The ``growth`` of all apps."""
+        return self.shifts.selectExpr(*TARGET, "growth").unionByName(self.young.selectExpr(*TARGET, "growth"))
 
-    @cached_property
+    @property
     def by_season(self) -> DataFrame:
         """``targets`` in the form that ``match_season`` takes."""
         return season_growth(self.targets, self.settings)
 
+    def keep(self, *stages: str) -> GrowthModel:
+        """Compute the named stages now, side by side, so that several outputs can share them."""
+
+        def keeper(stage: str) -> Callable[[], None]:
+            return lambda: setattr(self, stage, materialize(getattr(self, stage)))
+
+        run_together(self.history.sparkSession, *map(keeper, stages))
+        return self
+
     def snapshot(self, name: str) -> DataFrame:
-        """One of the ``GROWTH_SNAPSHOTS``: a stage in wide form, for people to inspect."""
-        days, horizon = self.settings.checkpoints, self.settings.horizon
-        growth = {"growth": growth_label(horizon)}
+        """One of the ``GROWTH_SNAPSHOTS``: a stage with one column per day, for people to inspect."""
+        days, label = self.settings.checkpoints, growth_label(self.settings.horizon)
+        growth = day_columns("growth", days, label)
         match name:
             case "growth_targets":
-                return pivot_days(self.targets, TARGET, days, growth)
+                return self.targets.selectExpr(*TARGET, *growth)
             case "completed_curves":
-                keys = (*CURVE, "installs")
-                return pivot_curves(self.completed_curves, keys, "revenue_cumulative", horizon, DAY_LABEL)
+                every_day = day_columns("completed", self.settings.curve_days, DAY_LABEL)
+                return self.completed.selectExpr(*CURVE, "installs", *every_day)
             case "young_growth":
-                at_horizon = DAY_LABEL.format(horizon)
-                rows = self.baseline_growth.withColumnRenamed("revenue_at_horizon", at_horizon)
-                return pivot_days(rows, (*CURVE, at_horizon), days, {"revenue_cumulative": DAY_LABEL, **growth})
+                revenue = day_columns("completed", self.settings.report_days, DAY_LABEL)
+                return self.completed.selectExpr(*CURVE, *revenue, *growth)
             case "baseline_join":
-                baseline = {"baseline_growth": f"baseline_{growth_label(horizon)}"}
-                return pivot_days(self.shifts, TARGET, days, {**growth, **baseline})
+                baseline = day_columns("baseline_growth", days, f"baseline_{label}")
+                return self.shifts.selectExpr(*TARGET, *growth, *baseline)
         raise ValueError(f"unknown snapshot {name!r}; choose from {GROWTH_SNAPSHOTS}")
 
-    def snapshot_writes(self, folder: str, names: Sequence[str]) -> list[Callable[[], str]]:
-        """One action per named snapshot, which publishes it as CSV in ``folder`` and returns its path."""
-        return [partial(write_csv, self.snapshot(name), folder, name) for name in names]
-
-    def publish(self, output: str | None, *names: str) -> list[str]:
-        """Write the named snapshots side by side and return their paths."""
+    def publish(self, output: str | None, *names: str) -> GrowthModel:
+        """Write the named snapshots side by side, as CSV folders in ``output``."""
         spark = self.history.sparkSession
-        return run_together(spark, *self.snapshot_writes(output_folder(spark, output), names))
+        folder = output_folder(spark, output)
+
+        def writer(name: str) -> Callable[[], str]:
+            return lambda: write_csv(self.snapshot(name), folder, name)
+
+        run_together(spark, *map(writer, names))
+        return self
+
+
+def growth_rows(targets: DataFrame, settings: Settings) -> DataFrame:
+    """Targets with one row per checkpoint."""
+    return unpack_days(targets, TARGET, settings.checkpoints, growth="growth[day]")
 
 
 def daily_cohort_curves(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -161,24 +170,23 @@ def daily_cohort_curves(spark: SparkSession, source: Source, settings: Settings
 
 def mature_growth_targets(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Growth from each checkpoint to the horizon for the mature apps, per install week, platform and tier."""
-    history = growth_history(Warehouse.open(spark, source), settings, is_mature(settings))
-    return GrowthModel(history, settings).mature_targets
+    return growth_rows(GrowthModel.mature_half(spark, source, settings).mature, settings)
 
 
 def mature_seasonal_shift(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Each week's mature growth against the baseline, with the seasonal index. Publishes ``baseline_join``."""
-    model = GrowthModel.learn_mature(spark, source, settings)
-    model.publish(output, "baseline_join")
-    return model.shifts.selectExpr("*", f"avg(shift) {whole(seasonality.SEASON)} AS seasonal_index")
+    model = GrowthModel.mature_half(spark, source, settings).keep("shifts").publish(output, "baseline_join")
+    values = {column: f"{column}[day]" for column in ("growth", "baseline_growth", "shift")}
+    rows = unpack_days(model.shifts, TARGET, settings.checkpoints, **values)
+    return rows.selectExpr("*", f"avg(shift) {whole((*seasonality.SEASON, 'day'))} AS seasonal_index")
 
 
 def young_weekly_curves(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The young app's daily curves of unequal length, summed per baseline week and platform."""
-    history = growth_history(Warehouse.open(spark, source), settings, is_young_baseline(settings))
-    curves = GrowthModel(history, settings).young_curves
-    return curves.selectExpr(*CURVE_DAY, "app_name", "installs", "revenue_cumulative")
+    curves = GrowthModel.young_half(spark, source, settings).young_curves
+    return curves.selectExpr(*YOUNG_CURVE, "day", "app_name", "installs", "revenue_cumulative")
 
 
 def curve_decay_diagnostics(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -186,14 +194,15 @@ def curve_decay_diagnostics(spark: SparkSession, source: Source, settings: Setti
 
     The decay is a mean of noisy ratios. Above 1, the extrapolated tail grows instead of fading.
     """
-    curves = GrowthModel.learn_young(spark, source, settings).young_curves
-    ratios = completion.with_decay_ratios(completion.with_increments(curves, CURVE), CURVE)
-    decays = completion.curve_decay(ratios, CURVE, settings.decay_start)
-    means = decays.join(completion.shared_decay(decays, DECAY_POOL), list(DECAY_POOL))
-    return (
-        ratios.where("day > 0")
-        .join(means, list(CURVE))
-        .selectExpr(*CURVE_DAY, "increment", "ratio", "ratios_used", "curve_decay", "decay AS overall_decay")
+    return unpack_days(
+        GrowthModel.young_half(spark, source, settings).completed,
+        YOUNG_CURVE,
+        settings.curve_days[1:],
+        increment="increments[day]",
+        ratio="ratios[day]",
+        ratios_used="ratios_used",
+        curve_decay="curve_decay",
+        overall_decay="decay",
     )
 
 
@@ -201,27 +210,33 @@ def young_completed_curves(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """The young app's weekly curves extended to the horizon. Publishes ``completed_curves``."""
-    model = GrowthModel.learn_young(spark, source, settings)
-    model.publish(output, "completed_curves")
-    return model.completed_curves
+    model = GrowthModel.young_half(spark, source, settings).keep("completed").publish(output, "completed_curves")
+    values = {"app_name": "app_name", "installs": "installs", "revenue_cumulative": "completed[day]"}
+    return unpack_days(model.completed, YOUNG_CURVE, settings.curve_days, **values)
 
 
 def young_baseline_growth(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Growth to the horizon on the young app's completed curves. Publishes ``young_growth``."""
-    model = GrowthModel.learn_young(spark, source, settings)
-    model.publish(output, "young_growth")
-    return model.baseline_growth
+    model = GrowthModel.young_half(spark, source, settings).keep("completed").publish(output, "young_growth")
+    return unpack_days(
+        model.completed,
+        YOUNG_CURVE,
+        settings.checkpoints,
+        app_name="app_name",
+        revenue_cumulative="completed[day]",
+        revenue_at_horizon=f"completed[{settings.horizon:d}]",
+        growth="growth[day]",
+    )
 
 
 def young_growth_targets(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """The young app's extrapolated growth, moved by the mature apps' seasons. Publishes the steps between."""
-    model = GrowthModel.learn(spark, source, settings)
-    model.publish(output, *YOUNG_SNAPSHOTS)
-    return model.young_targets
+    model = GrowthModel.learn(spark, source, settings).keep("shifts", "completed")
+    return growth_rows(model.publish(output, *YOUNG_SNAPSHOTS).young, settings)
 
 
 def growth_targets_export(

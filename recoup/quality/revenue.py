@@ -17,7 +17,7 @@ from recoup.functions.dates import (
 )
 from recoup.functions.windows import in_order, running, whole
 from recoup.keys import NETWORK_COHORT
-from recoup.operators.curves import fill_days
+from recoup.operators.curves import densify
 from recoup.operators.joins import left_join_skewed
 from recoup.operators.scope import paid_attribution, paid_installs
 from recoup.plans.extracts import paid_revenue
@@ -95,11 +95,14 @@ def daily_revenue_anomalies(
     revenue = paid_revenue(Warehouse.open(spark, source), settings).where(
         f"date BETWEEN {date_literal(origin)} AND {date_literal(settings.last_finished_date)}"
     )
-    calendar = revenue.selectExpr(*MARKET, f"{cohort_age('date', date_literal(origin))} AS day", "revenue")
+    calendar = revenue.groupBy(*MARKET, *named(day=cohort_age("date", date_literal(origin)))).agg(
+        *named(revenue_on_day=money_total("revenue"))
+    )
     before = in_order(MARKET, "day", f"ROWS BETWEEN {usual_days:d} PRECEDING AND 1 PRECEDING")
     middle_two = f"(earlier[{(usual_days - 1) // 2}] + earlier[{usual_days // 2}])"
     return (
-        fill_days(calendar, MARKET, "revenue", max((settings.last_finished_date - origin).days, 0))
+        densify(calendar, MARKET, (settings.last_finished_date - origin).days)
+        .withColumnRenamed("revenue_on_day", "revenue")
         .selectExpr("*", f"sort_array(collect_list(revenue) {before}) AS earlier")
         .where(f"day >= {usual_days:d}")
         .selectExpr("*", f"IF(size(earlier) = {usual_days:d}, {middle_two} * 0.5, NULL) AS usual")

@@ -26,6 +26,9 @@ SESSION_DEFAULTS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every expression costs more than planning the jobs does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let repeated plans, as in streams and backfills, reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

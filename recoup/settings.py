@@ -91,6 +91,11 @@ class Settings:
         """The checkpoints followed by the horizon."""
         return (*self.checkpoints, self.horizon)
 
+    @property
+    def curve_days(self) -> range:
+        """Every age from 0 through the horizon."""
+        return range(self.horizon + 1)
+
     @property
     def last_finished_date(self) -> date:
         """The latest date whose revenue is complete."""

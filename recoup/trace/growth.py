@@ -1,19 +1,30 @@
 """From sparse cohort revenue to growth targets, one step at a time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from recoup.functions.dates import is_observed
-from recoup.keys import CURVE
-from recoup.operators import completion, seasonality
+from recoup.functions.dates import is_observed, is_week_in
+from recoup.keys import CURVE, TARGET
+from recoup.operators import seasonality
 from recoup.operators.cohorts import with_cohort_size
-from recoup.operators.curves import SIZED_COHORT, accumulate, day_spine, fill_days
-from recoup.operators.scope import in_weeks
+from recoup.operators.curves import SIZED_COHORT, day_spine, densify
+from recoup.operators.reshape import unpack_days
 from recoup.plans.extracts import all_cohort_revenue, cohort_install_counts, sized_cohort_revenue
-from recoup.plans.targets import DECAY_POOL, GrowthModel, mature_growth_targets, young_weekly_curves
+from recoup.plans.targets import YOUNG_CURVE, GrowthModel, growth_rows, mature_growth_targets
 from recoup.settings import DEFAULTS, Settings
 from recoup.sources.warehouse import Source, Warehouse
 
 
+def _completion_steps(spark: SparkSession, source: Source, settings: Settings, **values: str) -> DataFrame:
+    curves = GrowthModel.young_half(spark, source, settings).completed
+    return unpack_days(curves, YOUNG_CURVE, settings.curve_days, revenue_cumulative="curve[day]", **values)
+
+
+def _by_checkpoint(packed: DataFrame, keys: Sequence[str], settings: Settings, *columns: str) -> DataFrame:
+    return unpack_days(packed, keys, settings.checkpoints, **{column: f"{column}[day]" for column in columns})
+
+
 def join_cohort_installs(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Cohort revenue with cohort sizes, before the small cohorts are dropped."""
     tables = Warehouse.open(spark, source)
@@ -37,77 +48,79 @@ def date_observed_cutoff(spark: SparkSession, source: Source, settings: Settings
 
 def join_spine_revenue(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue on every cohort day, 0 where there was none."""
-    return fill_days(sized_cohort_revenue(spark, source, settings), SIZED_COHORT, "revenue_on_day", settings.horizon)
+    return window_cumulative_revenue(spark, source, settings).drop("revenue_cumulative")
 
 
 def window_cumulative_revenue(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each cohort day's revenue beside the running total."""
-    return accumulate(join_spine_revenue(spark, source, settings), SIZED_COHORT)
+    return densify(sized_cohort_revenue(spark, source, settings), SIZED_COHORT, settings.horizon)
 
 
 def window_increments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The young app's weekly curves with the daily increments that are trusted."""
-    return completion.with_increments(young_weekly_curves(spark, source, settings), CURVE)
+    return _completion_steps(spark, source, settings, increment="increments[day]")
 
 
 def window_decay_ratios(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each of those increments as a share of the day before's."""
-    return completion.with_decay_ratios(window_increments(spark, source, settings), CURVE)
+    return _completion_steps(spark, source, settings, increment="increments[day]", ratio="ratios[day]")
 
 
 def agg_curve_decay(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The mean decay of each weekly curve."""
-    return completion.curve_decay(window_decay_ratios(spark, source, settings), CURVE, settings.decay_start)
+    return GrowthModel.young_half(spark, source, settings).completed.selectExpr(*CURVE, "ratios_used", "curve_decay")
 
 
 def agg_global_decay(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The one decay by which all of the young app's curves are extended."""
-    return completion.shared_decay(agg_curve_decay(spark, source, settings), DECAY_POOL)
+    return GrowthModel.young_half(spark, source, settings).completed.selectExpr("app_name", "decay").distinct()
 
 
 def window_decay_fill(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The young app's daily increments, observed and filled in."""
-    increments = completion.with_increments(GrowthModel.learn_young(spark, source, settings).young_curves, CURVE)
-    filled = completion.fill_increments(completion.with_decay(increments, CURVE, settings.decay_start, DECAY_POOL), CURVE)
-    return filled.selectExpr(*CURVE, "day", "revenue_cumulative", "increment", "filled_increment")
+    return _completion_steps(spark, source, settings, increment="increments[day]", filled_increment="filled[day]")
 
 
 def window_rebuild_curve(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The young app's curves as observed and as rebuilt from the filled increments."""
-    return completion.rebuild_curves(window_decay_fill(spark, source, settings), CURVE)
+    return _completion_steps(spark, source, settings, completed_revenue="completed[day]")
 
 
 def agg_platform_growth(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The young app's own growth per platform, before seasons are applied."""
-    return seasonality.platform_growth(GrowthModel.learn_young(spark, source, settings).baseline_growth)
+    means = seasonality.platform_growth(GrowthModel.young_half(spark, source, settings).completed, settings)
+    return _by_checkpoint(means, ["platform"], settings, "platform_growth")
 
 
 def filter_baseline_weeks(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The mature targets that make up the baseline."""
-    return mature_growth_targets(spark, source, settings).where(in_weeks(settings.mature_baseline))
+    return mature_growth_targets(spark, source, settings).where(is_week_in(settings.mature_baseline))
 
 
 def agg_baseline_growth(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The baseline per platform, tier and checkpoint."""
-    return seasonality.baseline_growth(mature_growth_targets(spark, source, settings), settings.mature_baseline)
+    rows = join_baseline(spark, source, settings).where(is_week_in(settings.mature_baseline))
+    return rows.selectExpr(*seasonality.BASELINE, "day", "baseline_growth").distinct()
 
 
 def join_baseline(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each mature target beside its baseline."""
-    return GrowthModel.learn_mature(spark, source, settings).shifts.drop("shift")
+    shifts = GrowthModel.mature_half(spark, source, settings).shifts
+    return _by_checkpoint(shifts, TARGET, settings, "growth", "baseline_growth")
 
 
 def agg_seasonal_index(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The seasonal index per week, platform, tier and checkpoint."""
-    return seasonality.seasonal_index(GrowthModel.learn_mature(spark, source, settings).shifts)
+    index = seasonality.seasonal_index(GrowthModel.mature_half(spark, source, settings).shifts, settings)
+    return _by_checkpoint(index, seasonality.SEASON, settings, "seasonal_index")
 
 
 def join_platform_growth(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The two factors of each young target: the seasonal index and the app's own growth."""
-    model = GrowthModel.learn(spark, source, settings)
-    return seasonality.with_platform_growth(seasonality.seasonal_index(model.shifts), model.baseline_growth)
+    young = GrowthModel.learn(spark, source, settings).young
+    return _by_checkpoint(young, seasonality.SEASON, settings, "seasonal_index", "platform_growth")
 
 
 def union_targets(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The growth targets of all apps, one row per checkpoint."""
-    return GrowthModel.learn(spark, source, settings).targets
+    return growth_rows(GrowthModel.learn(spark, source, settings).targets, settings)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from recoup.functions import named
-from recoup.functions.dates import int_list
 from recoup.keys import CAMPAIGN_COHORT
 from recoup.operators import reshape, scoring
 from recoup.plans.report import matched_cohorts, recent_cohorts
@@ -19,11 +18,8 @@ def agg_latest_actual(spark: SparkSession, source: Source, settings: Settings =
 
 def join_seasonal_targets(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each season-matched cohort with its season's growth at every checkpoint."""
-    return (
-        matched_cohorts(spark, source, settings)
-        .selectExpr("*", f"explode(array({int_list(settings.checkpoints)})) AS day")
-        .selectExpr(*CAMPAIGN_COHORT, "season_week", "day", "growth[day] AS growth")
-    )
+    matched = matched_cohorts(spark, source, settings)
+    return reshape.unpack_days(matched, (*CAMPAIGN_COHORT, "season_week"), settings.checkpoints, growth="growth[day]")
 
 
 def filter_has_forecast(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,2 +1,3 @@
--- uses: window_rebuild_curve
-SELECT * EXCLUDE (completed_revenue) FROM window_rebuild_curve
+-- uses: window_increments, young_curve_walk
+SELECT i.*, step AS filled_increment
+FROM window_increments i JOIN young_curve_walk USING (install_week, platform, day)

@@ -1,3 +1,3 @@
 -- uses: curve_decay_diagnostics
-SELECT c.*, increment, ratio
-FROM young_weekly_curves c LEFT JOIN curve_decay_diagnostics USING (install_week, platform, day)
+SELECT install_week, platform, day, revenue_cumulative, increment, ratio
+FROM young_weekly_curves LEFT JOIN curve_decay_diagnostics USING (install_week, platform, day)

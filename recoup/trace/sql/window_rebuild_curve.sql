@@ -1,6 +1,3 @@
--- uses: young_curve_walk
-SELECT install_week, platform, c.app_name, day, c.revenue_cumulative, increment, step AS filled_increment,
-       w.revenue_cumulative AS completed_revenue
-FROM young_weekly_curves c
-JOIN young_curve_walk w USING (install_week, platform, day)
-LEFT JOIN curve_decay_diagnostics USING (install_week, platform, day)
+-- uses: young_completed_curves
+SELECT install_week, platform, day, observed.revenue_cumulative, completed.revenue_cumulative AS completed_revenue
+FROM young_weekly_curves observed JOIN young_completed_curves completed USING (install_week, platform, day)
