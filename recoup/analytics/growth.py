@@ -14,7 +14,7 @@ from recoup.keys import COHORT, TARGET
 from recoup.operators.curves import checkpoint_totals, day_spine, with_growth
 from recoup.operators.joins import shuffle_width
 from recoup.operators.reshape import unpack_days
-from recoup.operators.revenue import install_revenue, per_install
+from recoup.operators.revenue import install_revenue, installs_and_revenue, per_install
 from recoup.operators.scope import is_mature, paid_installs
 from recoup.plans.targets import growth_history
 from recoup.settings import DEFAULTS, Settings
@@ -28,12 +28,9 @@ def source_country_growth(spark: SparkSession, source: Source, settings: Setting
     tables = Warehouse.open(spark, source)
     keys = (*APP_PLATFORM, "source", "country_code")
     installs = paid_installs(tables["installs"], settings).where(is_mature(settings))
-    revenue = install_revenue(installs, tables["user_revenue"]).selectExpr(
-        *keys, f"{next_checkpoint('day', settings.report_days)} AS day", "revenue"
-    )
     cells = (
-        revenue.unionByName(installs.selectExpr(*keys, "1 AS installs"), allowMissingColumns=True)
-        .groupBy(*keys, "day")
+        installs_and_revenue(installs, tables["user_revenue"])
+        .groupBy(*keys, *named(day=next_checkpoint("day", settings.report_days)))
         .agg(*named(revenue_on_day="sum(revenue)", installs="sum(installs)"))
     )
     totals = checkpoint_totals(cells, keys, settings.report_days, installs="sum(installs)")

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recoup.functions import named
 from recoup.functions.amounts import clip, money, money_total, ratio
-from recoup.functions.dates import date_literal, is_observed
+from recoup.functions.dates import is_observed
 from recoup.keys import NETWORK_COHORT
 from recoup.operators.cohorts import cohort_cost
 from recoup.operators.ordered import ranges_by_magnitude, ranges_by_quantile, running_totals
-from recoup.operators.revenue import install_days, per_install
-from recoup.operators.scope import paid_installs
+from recoup.operators.revenue import AGE, daily_revenue, per_install
+from recoup.operators.scope import is_finished, paid_installs
 from recoup.runtime import output_folder
 from recoup.settings import DEFAULTS, Settings
 from recoup.sources.tables import publish
@@ -21,11 +21,6 @@ VALUE_DAYS = (1, 7, 30, 90, 180, 270)
 UNITS_PER_CURRENCY = 10_000
 
 
-def finished_revenue(tables: Warehouse, settings: Settings) -> DataFrame:
-    """The revenue rows dated before the run date, which is itself incomplete."""
-    return tables["user_revenue"].where(f"date < {date_literal(settings.run_date)}")
-
-
 def install_checkpoint_values(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
@@ -36,9 +31,11 @@ def install_checkpoint_values(
         f"revenue_{day}": f"IF({is_observed(day, settings.run_date)}, {money_total('revenue', f'day BETWEEN 0 AND {day}')}, NULL)"
         for day in VALUE_DAYS
     }
-    earning = "FILTER (WHERE day >= 0 AND earned > 0)"
+    earning = "FILTER (WHERE day >= 0 AND has_earned)"
+    days = daily_revenue(tables["user_revenue"].where(is_finished(settings)), has_earned="bool_or(revenue > 0)")
     rows = (
-        install_days(installs, finished_revenue(tables, settings), keep_idle=True)
+        installs.join(days.hint("merge"), "install_pk", "left")
+        .selectExpr("*", AGE)
         .groupBy("install_pk", *NETWORK_COHORT)
         .agg(*named(**values, earning_days=f"count(*) {earning}", last_earning_day=f"max(day) {earning}"))
     )
@@ -59,7 +56,7 @@ def install_cost_allocation(spark: SparkSession, source: Source, settings: Setti
     share = "units DIV place_overall + IF(place <= units % place_overall, 1, 0)"
     earnings = per_install(
         installs.selectExpr("install_pk", "install_date"),
-        finished_revenue(tables, settings),
+        tables["user_revenue"].where(is_finished(settings)),
         revenue=money_total("revenue", f"day BETWEEN 0 AND {settings.horizon:d}"),
     )
     return (

@@ -7,9 +7,9 @@ from recoup.functions import named
 from recoup.functions.amounts import money, money_total, ratio
 from recoup.functions.dates import date_literal, is_observed, last_observed_day, month_start, week_start
 from recoup.functions.windows import in_order, running, whole
-from recoup.operators.joins import fits_broadcast
+from recoup.operators.joins import join_skewed
 from recoup.operators.revenue import daily_revenue
-from recoup.operators.scope import paid_installs
+from recoup.operators.scope import is_finished, paid_installs
 from recoup.plans.extracts import paid_revenue
 from recoup.settings import DEFAULTS, Settings
 from recoup.sources.warehouse import Source, Warehouse
@@ -37,7 +37,7 @@ def cohort_retention_triangle(spark: SparkSession, source: Source, settings: Set
         .selectExpr("*", install_week, "int(day DIV 7) AS life_week")
         .where(is_observed("7 * life_week + 6", settings.run_date))
         .groupBy(*cell, "install_pk")
-        .agg(*named(earns="count(earned) > 0", revenue="sum(revenue)"))
+        .agg(*named(earns="bool_or(revenue > 0)", revenue="sum(revenue)"))
         .groupBy(*cell)
         .agg(*named(earners="count_if(earns)", revenue="sum(revenue)"))
     )
@@ -54,7 +54,7 @@ def install_earning_spells(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, max_gap: int = 7
 ) -> DataFrame:
     """Each install's earning days, cut into spells wherever more than ``max_gap`` days lie between two."""
-    earning = Warehouse.open(spark, source)["user_revenue"].where("revenue > 0").dropna(subset=["install_pk", "date"])
+    earning = Warehouse.open(spark, source)["user_revenue"].where("revenue > 0")
     install = ["install_pk"]
     starts_spell = f"(gap IS NULL OR gap > {max_gap:d})"
     return (
@@ -85,8 +85,8 @@ def earning_survival_curves(
     has_ended = f"datediff({date_literal(settings.run_date)}, last_date) > {active_days:d}"
     so_far = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        paid_revenue(Warehouse.open(spark, source), settings)
-        .where(f"earned > 0 AND day >= 0 AND date < {date_literal(settings.run_date)}")
+        paid_revenue(Warehouse.open(spark, source), settings, rows=f"revenue > 0 AND {is_finished(settings)}")
+        .where("day >= 0")
         .groupBy("install_pk", *keys)
         .agg(*named(day="max(day)", last_date="max(date)"))
         .groupBy(*keys, "day")
@@ -105,16 +105,11 @@ def revenue_by_vintage(spark: SparkSession, source: Source, settings: Settings =
     installs = tables["installs"].select(
         "install_pk", "app_name", origin.alias("origin"), *named(install_month=month_start("install_date"))
     )
-    sums = named(revenue_rows="sum(revenue_rows)", revenue=money_total("revenue"))
-    revenue = tables["user_revenue"].selectExpr(
-        "install_pk", f"{month_start('date')} AS revenue_month", "revenue", "1L AS revenue_rows"
-    )
-    if not fits_broadcast(installs):
-        revenue = revenue.groupBy("install_pk", "revenue_month").agg(*sums)
     month_total = f"sum(revenue) {whole(('revenue_month', 'app_name'))}"
     return (
-        revenue.join(installs, "install_pk", "left")
-        .groupBy("revenue_month", "app_name", *named(channel="coalesce(origin, 'no_install')"), "install_month")
-        .agg(*sums)
+        join_skewed(tables["user_revenue"], installs, "install_pk", spread_by="date", keep_unmatched=True)
+        .select("*", *named(revenue_month=month_start("date"), channel="coalesce(origin, 'no_install')"))
+        .groupBy("revenue_month", "app_name", "channel", "install_month")
+        .agg(*named(revenue_rows="count(*)", revenue=money_total("revenue")))
         .selectExpr("*", f"{ratio('revenue', month_total)} AS month_share")
     )

@@ -31,10 +31,9 @@ def approx_cohort_earners(spark: SparkSession, source: Source, settings: Setting
     """Distinct earning installs per app, network and month, with totals that count an install once."""
     levels = ("app_name", "source", "revenue_month")
     return (
-        paid_revenue(Warehouse.open(spark, source), settings)
-        .where("earned > 0 AND date IS NOT NULL")
+        paid_revenue(Warehouse.open(spark, source), settings, rows="revenue > 0 AND date IS NOT NULL")
         .groupBy("app_name", "source", *named(revenue_month=month_start("date")))
-        .agg(*named(revenue="sum(earned)", sketch=EARNERS_SKETCH))
+        .agg(*named(revenue="sum(revenue)", sketch=EARNERS_SKETCH))
         .rollup(*levels)
         .agg(*named(level=rollup_level(levels), revenue=money_total("revenue"), sketch="hll_union_agg(sketch)"))
         .selectExpr("level", *levels, "revenue", "hll_sketch_estimate(sketch) AS earners")
@@ -50,8 +49,7 @@ def approx_rolling_earners(spark: SparkSession, source: Source, settings: Settin
 
     first, last = date_literal(settings.history_start - timedelta(27)), date_literal(settings.last_finished_date)
     return (
-        paid_revenue(Warehouse.open(spark, source), settings)
-        .where(f"earned > 0 AND date BETWEEN {first} AND {last}")
+        paid_revenue(Warehouse.open(spark, source), settings, rows=f"revenue > 0 AND date BETWEEN {first} AND {last}")
         .groupBy(*keys, "date")
         .agg(*named(sketch=EARNERS_SKETCH))
         .selectExpr(*keys, "date", "hll_sketch_estimate(sketch) AS earners_1", earners(7), earners(28))

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recoup.functions import named
 from recoup.functions.amounts import add_up, money, money_total, positive, ratio, total
-from recoup.functions.dates import date_literal, is_observed
+from recoup.functions.dates import is_observed
 from recoup.functions.windows import running, trailing_days
 from recoup.keys import CAMPAIGN, NETWORK_COHORT
 from recoup.operators.cohorts import cohort_cost
 from recoup.operators.curves import accumulate
 from recoup.operators.lookups import with_campaign_label
-from recoup.operators.scope import on_days, paid_attribution
+from recoup.operators.scope import is_finished, on_days, paid_attribution
 from recoup.plans.extracts import paid_revenue
 from recoup.settings import DEFAULTS, Settings
 from recoup.sources.schemas import REVENUE_MEASURES
@@ -62,8 +62,8 @@ def cohort_payback_day(spark: SparkSession, source: Source, settings: Settings =
     """
     tables = Warehouse.open(spark, source)
     daily = (
-        paid_revenue(tables, settings)
-        .where(f"day >= 0 AND date < {date_literal(settings.run_date)}")
+        paid_revenue(tables, settings, rows=is_finished(settings))
+        .where("day >= 0")
         .groupBy(*NETWORK_COHORT, "day")
         .agg(*named(revenue_on_day=money_total("revenue")))
     )

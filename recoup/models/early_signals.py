@@ -47,8 +47,8 @@ def _first_week_signals() -> list[str]:
 
 def _first_weeks(tables: Warehouse, settings: Settings, used: str, **outcome: str) -> DataFrame:
     """One row per paid install matching ``used``: its tier, its first week's earnings and an outcome."""
-    earned = {f"earned_{day}": f"double({total('earned', f'day = {day}')})" for day in FIRST_WEEK}
-    last_day = f"max(day) FILTER (WHERE earned > 0 AND day BETWEEN 0 AND {FIRST_WEEK[-1]})"
+    earned = {f"earned_{day}": f"double({total('revenue', f'revenue > 0 AND day = {day}')})" for day in FIRST_WEEK}
+    last_day = f"max(day) FILTER (WHERE revenue > 0 AND day BETWEEN 0 AND {FIRST_WEEK[-1]})"
     installs = paid_installs(tables["installs"], settings).where(used)
     rows = per_install(installs, tables["user_revenue"], **earned, last_earning_day=last_day, **outcome)
     one_tier_each = tables["country_tier"].groupBy("country_code").agg(*named(tier="min(tier)"))
@@ -87,7 +87,7 @@ def install_lapse_model(
     known = is_observed(through_day, settings.run_date)
     train_on = f"install_date < {date_literal(train_before)} AND {known}"
     score = f"install_date >= {date_literal(score_from)} AND {known}"
-    lapsed = f"count_if(earned > 0 AND day BETWEEN {len(FIRST_WEEK)} AND {through_day:d}) = 0"
+    lapsed = f"count_if(revenue > 0 AND day BETWEEN {len(FIRST_WEEK)} AND {through_day:d}) = 0"
     examples = _first_weeks(Warehouse.open(spark, source), settings, f"{train_on} OR {score}", lapsed=lapsed)
     learner = Learner("binomial", "lapsed", _first_week_signals(), INSTALL_LABELS)
     scored = learner.predict(examples.where("last_earning_day IS NOT NULL"), train_on, score)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recoup.functions import named
 from recoup.functions.amounts import money_total
-from recoup.functions.dates import date_literal, is_observed, week_start
+from recoup.functions.dates import is_observed, week_start
 from recoup.operators.curves import day_spine
-from recoup.operators.scope import paid_installs
+from recoup.operators.scope import is_finished, paid_installs
 from recoup.plans.extracts import paid_revenue
 from recoup.settings import DEFAULTS, Settings
 from recoup.sources.schemas import ddl
@@ -38,14 +38,14 @@ def age_calendar_factors(spark: SparkSession, source: Source, settings: Settings
         .selectExpr("app_name", "day", "date_add(install_date, day) AS date", "exposures")
     )
     earnings = (
-        paid_revenue(tables, settings)
-        .where(f"day BETWEEN 0 AND {settings.horizon:d} AND date < {date_literal(settings.run_date)}")
-        .selectExpr("app_name", "day", "date", "earned")
+        paid_revenue(tables, settings, rows=f"revenue > 0 AND {is_finished(settings)}")
+        .where(f"day BETWEEN 0 AND {settings.horizon:d}")
+        .selectExpr("app_name", "day", "date", "revenue")
     )
     cells = (
         exposures.unionByName(earnings, allowMissingColumns=True)
         .groupBy("app_name", "day", *named(calendar_week=week_start("date")))
-        .agg(*named(exposures="sum(exposures)", revenue=money_total("earned")))
+        .agg(*named(exposures="sum(exposures)", revenue=money_total("revenue")))
     )
     schema = ddl({**dict(cells.dtypes), "age_factor": "DOUBLE", "week_factor": "DOUBLE"})
     fitted = cells.groupBy("app_name").applyInArrow(_with_factors, schema)

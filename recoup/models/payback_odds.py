@@ -22,7 +22,7 @@ from recoup.operators.curves import checkpoint_totals
 from recoup.operators.joins import join_nulls_equal
 from recoup.operators.lookups import with_tier
 from recoup.operators.reshape import unpack_days
-from recoup.operators.revenue import install_revenue
+from recoup.operators.revenue import installs_and_revenue
 from recoup.operators.scope import is_mature, paid_installs
 from recoup.plans.extracts import campaign_checkpoint_actuals
 from recoup.runtime import materialize, materialize_together
@@ -79,11 +79,8 @@ def _past(tables: Warehouse, settings: Settings) -> DataFrame:
     """Fully observed cohorts per network at each checkpoint, with the revenue that was still to come."""
     keys = (*COHORT, "source")
     installs = paid_installs(tables["installs"], settings).where(is_mature(settings))
-    rows = install_revenue(installs, tables["user_revenue"]).unionByName(
-        installs.selectExpr("*", "1 AS installs"), allowMissingColumns=True
-    )
     cells = (
-        with_tier(rows, tables["country_tier"])
+        with_tier(installs_and_revenue(installs, tables["user_revenue"]), tables["country_tier"])
         .groupBy(*keys, *named(day=next_checkpoint("day", settings.report_days)))
         .agg(*named(revenue_on_day="sum(revenue)", installs="sum(installs)"))
     )

@@ -1,25 +1,38 @@
-"""Joins for keys that may be null, repeated or very unevenly used."""
+"""Joins for keys that may be null, repeated or very unevenly used. Nothing is broadcast unmeasured."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 50_000
+from recoup.functions import named
 
+# A table of short labels or growth targets is always broadcast if it is within either of these bounds.
+FEW_BYTES = 256 * 1024
+FEW_ROWS = 50_000
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+# What one field of a row is taken to occupy when a row count is compared with a limit in bytes.
+BYTES_PER_FIELD = 16
 
+# Hot keys are estimated from this share of the rows. The estimate only balances the work; it drops nothing.
+PROBE_FRACTION = 0.01
 
-def broadcast_if_few(materialized: DataFrame) -> DataFrame:
-    """Mark a materialized frame of narrow rows for broadcast, if counting shows that it has few.
+# This bounds the list of hot keys. Spark's adaptive skew join splits what lighter keys still pile up.
+MIN_HOT_SHARE = 0.001
+
+# A hot key is cut into pieces this many times smaller than a partition, so that hashing spreads them evenly.
+PIECES_PER_PARTITION = 16
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's size estimate, which comes from file sizes and ignores filters. Runs no job."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
-    A checkpoint inherits the size estimate of the joins that made it, so Spark would shuffle the other side.
-    """
-    return F.broadcast(materialized) if materialized.count() <= MAX_BROADCAST_ROWS else materialized
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def shuffle_width(frame: DataFrame) -> int:
@@ -27,6 +40,15 @@ def shuffle_width(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_if_few(frame: DataFrame) -> DataFrame:
+    """Mark a small stored table for broadcast once its size is confirmed, and leave a large one as it is.
+
+    Spark cannot size a database table or a checkpoint, and would shuffle the other side by a handful of keys.
+    """
+    is_few = estimated_bytes(frame) <= FEW_BYTES or frame.count() <= FEW_ROWS
+    return F.broadcast(frame) if is_few else frame
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which a null key matches a null key."""
     right_keys = {key: f"_right_{key}" for key in keys}
@@ -34,20 +56,48 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(right_keys), matches, how).drop(*right_keys.values())
 
 
-def left_join_skewed(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Left-join facts that must stay single rows, although one key may hold a large share of them.
+def join_skewed(
+    facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, keep_unmatched: bool = False
+) -> DataFrame:
+    """Join facts to a lookup on a whole-number key in at most one shuffle, though one key may hold most facts.
 
-    A lookup within the broadcast limit needs no shuffle. Beyond it, one pass over the key column finds the
-    keys that would fill more than a partition; there cannot be more of those than partitions. Their facts
-    are dealt over all partitions and their lookup rows are repeated to meet them.
+    A lookup within the broadcast limit, by estimate or by count, needs no shuffle. Beyond it, the facts of hot
+    keys are dealt over many partitions, by the column ``spread_by`` and their input split, and only those keys'
+    lookup rows are repeated to meet them. Facts outside the lookup's range of keys are skipped at the scan,
+    which pays when keys are issued in time order. Filter the facts first: later filters stop short of the scan.
     """
-    if fits_broadcast(lookup):
-        return facts.join(lookup, key, "left")
+    how = "left" if keep_unmatched else "inner"
+    limit = broadcast_limit(facts.sparkSession)
+    if estimated_bytes(lookup) <= limit:
+        return facts.join(lookup, key, how)
+    rows, lowest, highest = lookup.selectExpr("count(*)", f"min({key})", f"max({key})").first()
+    if not keep_unmatched:
+        facts = facts.where(F.col(key).between(lowest, highest))
+    if rows * len(lookup.columns) * BYTES_PER_FIELD <= limit:
+        return facts.join(F.broadcast(lookup), key, how)
+    if not (hot := hot_key_pieces(facts, key)):
+        return facts.join(lookup, key, how)
+    pieces = _pieces_of(F.col(key), hot)
+    # The split parts even exact copies of a row and, unlike a random salt, is the same when a lost task reruns.
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by, F.spark_partition_id()), pieces))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def hot_key_pieces(facts: DataFrame, key: str) -> dict[int | None, int]:
+    """The keys, null included, that would fill half a partition or more, and into how many pieces to cut each."""
     width = shuffle_width(facts)
-    frequent = facts.freqItems([key], support=max(0.5 / width, 1e-4)).first()[0]
-    hot = F.col(key).isNull() | F.col(key).isin([value for value in frequent if value is not None])
-    # The input split is part of the salt so that even exact copies of one row are dealt out.
-    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), width)
-    dealt = facts.withColumn("_salt", F.when(hot, salt).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, width - 1).otherwise(0))))
-    return dealt.join(repeated, [key, "_salt"], "left").drop("_salt")
+    hot_share = max(0.5 / width, MIN_HOT_SHARE)
+    counts = facts.select(key).sample(PROBE_FRACTION, seed=0).rollup(key)
+    counts = counts.agg(*named(is_total=f"grouping({key})", seen="count(*)"))
+    heaviest = counts.orderBy("is_total", "seen", ascending=False).take(math.ceil(1 / hot_share) + 1)
+    shares = {row[key]: row.seen / heaviest[0].seen for row in heaviest[1:]}
+    return {k: math.ceil(share * width * PIECES_PER_PARTITION) for k, share in shares.items() if share >= hot_share}
+
+
+def _pieces_of(key: Column, hot: dict[int | None, int]) -> Column:
+    pieces = F.when(key.isNull(), hot.get(None, 1))
+    if known := {value: count for value, count in hot.items() if value is not None}:
+        by_key = F.map_from_arrays(F.lit(list(known)).cast("array<bigint>"), F.lit(list(known.values())))
+        pieces = pieces.when(key.isin(list(known)), by_key[key])
+    return pieces.otherwise(1)

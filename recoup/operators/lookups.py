@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions import named
+from recoup.operators.joins import broadcast_if_few
 
 
 def with_tier(rows: DataFrame, country_tier: DataFrame) -> DataFrame:
     """Add the market ``tier`` of each row's ``country_code``."""
-    return rows.join(country_tier, "country_code", "left")
+    return rows.join(broadcast_if_few(country_tier), "country_code", "left")
 
 
 def with_campaign_label(totals: DataFrame, sheet: DataFrame, label: str, measures: Sequence[str]) -> DataFrame:

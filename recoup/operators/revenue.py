@@ -1,70 +1,39 @@
 """The one large join: revenue rows to the installs that earned them.
 
-A single install, such as a catch-all id, can hold a large share of all revenue rows. Raw rows are therefore
-never shuffled by install: either the installs are small enough to broadcast, or the rows are first summed
-per install and date, which leaves every install at most one row per calendar day.
+A single install, such as a catch-all id, can hold a large share of all revenue rows, so the rows are never
+shuffled by install alone.
 """
 
 from pyspark.sql import DataFrame
 
 from recoup.functions import named
-from recoup.functions.amounts import money, positive
+from recoup.functions.amounts import money_total
 from recoup.functions.dates import cohort_age
-from recoup.operators.joins import fits_broadcast
+from recoup.operators.joins import join_skewed
 
 AGE = f"{cohort_age()} AS day"
 
 
-def daily_revenue(revenue: DataFrame) -> DataFrame:
-    """One row per install and date, and per value of any column added to the revenue table.
-
-    ``revenue`` is the net amount and ``earned`` the positive amounts only; each is null if there are none.
-    ``revenue_rows`` counts the rows and ``last_loaded_at`` is their latest arrival.
-    """
-    return revenue.groupBy(*_grain(revenue)).agg(
-        *named(
-            earned=money("sum(revenue) FILTER (WHERE revenue > 0)"),
-            revenue=money("sum(revenue)"),
-            revenue_rows="count(*)",
-            last_loaded_at="max(loaded_at)",
-        )
-    )
-
-
-def install_days(installs: DataFrame, revenue: DataFrame, keep_idle: bool = False) -> DataFrame:
-    """The installs' columns beside their ``daily_revenue`` and its age, ``day``.
-
-    With ``keep_idle``, an install without revenue keeps one row whose measures are null.
-    """
-    # Size estimates after an aggregation are unreliable, so they are not allowed to choose a broadcast.
-    days = daily_revenue(revenue).hint("merge") if keep_idle else daily_revenue(revenue)
-    return installs.join(days, "install_pk", "left" if keep_idle else "inner").selectExpr("*", AGE)
+def install_revenue(installs: DataFrame, user_revenue: DataFrame) -> DataFrame:
+    """Every revenue row of the given installs, with the install's columns and the row's age, ``day``."""
+    return join_skewed(user_revenue, installs, "install_pk", spread_by="date").selectExpr("*", AGE)
 
 
-def install_revenue(installs: DataFrame, revenue: DataFrame, keep_idle: bool = False) -> DataFrame:
-    """Like ``install_days``, but an install and date may have several rows, to be summed by the caller.
+def installs_and_revenue(installs: DataFrame, user_revenue: DataFrame) -> DataFrame:
+    """``install_revenue`` plus one row for each install itself, which has ``installs`` 1 and no ``day``.
 
-    That freedom saves every shuffle when the installs are within the broadcast limit. With ``keep_idle``,
-    any install may have a further row whose measures are null, and those without revenue always do.
+    One aggregation can then count installs, earning or not, and sum their revenue.
     """
-    if not fits_broadcast(installs):
-        return install_days(installs, revenue, keep_idle)
-    rows = revenue.selectExpr(
-        *_grain(revenue),
-        f"{positive('revenue')} AS earned",
-        "revenue",
-        "1L AS revenue_rows",
-        "loaded_at AS last_loaded_at",
-    )
-    joined = installs.join(rows, "install_pk").selectExpr("*", AGE)
-    return joined.unionByName(installs, allowMissingColumns=True) if keep_idle else joined
+    counted = installs.selectExpr("*", "1 AS installs")
+    return install_revenue(installs, user_revenue).unionByName(counted, allowMissingColumns=True)
 
 
 def per_install(installs: DataFrame, user_revenue: DataFrame, **measures: str) -> DataFrame:
-    """One row per install, earning or not, with aggregates over its ``install_revenue``."""
-    rows = install_revenue(installs, user_revenue, keep_idle=True)
-    return rows.groupBy(*installs.columns).agg(*named(**measures))
+    """One row per install, earning or not, with aggregates over its ``installs_and_revenue``."""
+    return installs_and_revenue(installs, user_revenue).groupBy(*installs.columns).agg(*named(**measures))
 
 
-def _grain(revenue: DataFrame) -> list[str]:
-    return [column for column in revenue.columns if column not in ("revenue", "loaded_at")]
+def daily_revenue(user_revenue: DataFrame, **extras: str) -> DataFrame:
+    """Net ``revenue`` per known install and date, which leaves an install at most one row per calendar day."""
+    dated = user_revenue.where("install_pk IS NOT NULL AND date IS NOT NULL")
+    return dated.groupBy("install_pk", "date").agg(*named(**extras, revenue=money_total("revenue")))

@@ -85,6 +85,11 @@ def is_recent_campaign(settings: Settings) -> Column:
     return installed_within(settings.campaign_lookback, settings.run_date)
 
 
+def is_finished(settings: Settings) -> str:
+    """Revenue dated before the run date, which is itself incomplete."""
+    return f"date < {date_literal(settings.run_date)}"
+
+
 def on_days(days: Sequence[int]) -> Column:
     """Rows at one of the listed ages."""
     return F.expr(f"day IN ({int_list(days)})")

@@ -12,10 +12,10 @@ from recoup.settings import DEFAULTS, Settings
 from recoup.sources.warehouse import Source, Warehouse
 
 
-def paid_revenue(tables: Warehouse, settings: Settings, selection: Column | None = None) -> DataFrame:
-    """``install_revenue`` of the paid installs, or of those among them that match ``selection``."""
-    installs = paid_installs(tables["installs"], settings)
-    return install_revenue(installs if selection is None else installs.where(selection), tables["user_revenue"])
+def paid_revenue(tables: Warehouse, settings: Settings, installs: Column | str = "true", rows: str = "true") -> DataFrame:
+    """``install_revenue`` of the paid installs, narrowed by a condition on ``installs`` and one on revenue ``rows``."""
+    selected = paid_installs(tables["installs"], settings).where(installs)
+    return install_revenue(selected, tables["user_revenue"].where(rows))
 
 
 def mature_cohort_revenue(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

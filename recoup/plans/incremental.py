@@ -38,7 +38,7 @@ def merge_revenue_load(table: KeyedTable, name: str, load: DataFrame, tables: Wa
     between_checkpoints = (
         cohort_rows(load, tables, settings)
         .groupBy(*COHORT, *named(counts_from=next_checkpoint("day", settings.report_days)))
-        .agg(*named(revenue=money_total("revenue"), revenue_rows="sum(revenue_rows)"))
+        .agg(*named(revenue=money_total("revenue"), revenue_rows="count(*)"))
     )
     reached = "counts_from <= day"
     totals = (

@@ -22,10 +22,9 @@ from recoup.operators.cohorts import cohort_revenue, large_cohorts
 from recoup.operators.completion import complete_curves
 from recoup.operators.curves import checkpoint_totals, daily_curves, weekly_curves, with_growth
 from recoup.operators.reshape import day_columns, pack_curves, unpack_days
-from recoup.operators.revenue import install_revenue
-from recoup.operators.scope import is_mature, is_young_baseline, paid_installs
+from recoup.operators.scope import is_mature, is_young_baseline
 from recoup.operators.scoring import season_growth
-from recoup.plans.extracts import cohort_install_counts, sized_cohort_revenue
+from recoup.plans.extracts import cohort_install_counts, paid_revenue, sized_cohort_revenue
 from recoup.runtime import materialize, output_folder, run_together
 from recoup.settings import DEFAULTS, Settings
 from recoup.sources.snapshots import read_csv, write_csv
@@ -50,8 +49,7 @@ def growth_history(tables: Warehouse, settings: Settings, selection: Column, **b
     coarse_day = F.expr(next_checkpoint("day", settings.report_days))
     fine_day = F.expr(f"IF(day BETWEEN 0 AND {settings.horizon:d}, day, NULL)")
     day = F.when(F.col("app_name") == settings.young_app, fine_day).otherwise(coarse_day)
-    installs = paid_installs(tables["installs"], settings).where(selection)
-    revenue = install_revenue(installs, tables["user_revenue"].select("*", *named(**by))).withColumn("day", day)
+    revenue = paid_revenue(tables, settings, selection).withColumn("day", day).select("*", *named(**by))
     sizes = cohort_install_counts(tables.spark, tables, settings)
     return large_cohorts(cohort_revenue(revenue, tables["country_tier"], list(by)), sizes, settings)
 

@@ -18,7 +18,7 @@ from recoup.functions.dates import (
 from recoup.functions.windows import in_order, running, whole
 from recoup.keys import NETWORK_COHORT
 from recoup.operators.curves import densify
-from recoup.operators.joins import left_join_skewed
+from recoup.operators.joins import join_skewed
 from recoup.operators.scope import paid_attribution, paid_installs
 from recoup.plans.extracts import paid_revenue
 from recoup.runtime import output_folder
@@ -44,7 +44,8 @@ def with_rejection_reason(user_revenue: DataFrame, installs: DataFrame) -> DataF
              WHEN date < install_date THEN 'before_install'
              WHEN date > {utc_date("loaded_at")} THEN 'future_date' END"""
     known = installs.selectExpr("install_pk", "install_date", "true AS is_known")
-    return left_join_skewed(user_revenue, known, "install_pk").selectExpr(*USER_REVENUE, f"{reason} AS reason")
+    joined = join_skewed(user_revenue, known, "install_pk", spread_by="loaded_at", keep_unmatched=True)
+    return joined.selectExpr(*USER_REVENUE, f"{reason} AS reason")
 
 
 def revenue_quarantine(
@@ -92,9 +93,8 @@ def daily_revenue_anomalies(
     """
     first_date = first_date or settings.history_start + timedelta(30)
     origin = first_date - timedelta(usual_days)
-    revenue = paid_revenue(Warehouse.open(spark, source), settings).where(
-        f"date BETWEEN {date_literal(origin)} AND {date_literal(settings.last_finished_date)}"
-    )
+    in_period = f"date BETWEEN {date_literal(origin)} AND {date_literal(settings.last_finished_date)}"
+    revenue = paid_revenue(Warehouse.open(spark, source), settings, rows=in_period)
     calendar = revenue.groupBy(*MARKET, *named(day=cohort_age("date", date_literal(origin)))).agg(
         *named(revenue_on_day=money_total("revenue"))
     )

@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     # Keeps exact sizes of outsized shuffle blocks, so that skewed joins are still seen and split
     # when a shuffle has thousands of partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Hash-join instead of sorting wherever the measured partitions of one side are this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every expression costs more than planning the jobs does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Let repeated plans, as in streams and backfills, reuse their compiled code.

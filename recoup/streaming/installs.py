@@ -11,23 +11,18 @@ from recoup.functions import named
 from recoup.functions.amounts import MONEY, money, money_total
 from recoup.functions.dates import cohort_age, int_list
 from recoup.functions.windows import in_order
+from recoup.operators.revenue import daily_revenue
 from recoup.operators.scope import is_paid
 from recoup.runtime import materialize
 from recoup.sources.batches import BatchTable, KeyedTable
 from recoup.sources.schemas import INSTALLS
 from recoup.streaming.job import StreamJob
 
-INSTALL_DAY = {"install_pk": "BIGINT", "date": "DATE", "revenue": MONEY, "revenue_rows": "BIGINT"}
+INSTALL_DAY = {"install_pk": "BIGINT", "date": "DATE", "revenue": MONEY}
+COUNTED_INSTALL_DAY = {**INSTALL_DAY, "revenue_rows": "BIGINT"}
 FIRST_WEEK_DAYS = (1, 3, 7)
 
 
-def _install_days(rows: DataFrame) -> DataFrame:
-    """Sum revenue rows, or earlier such sums, per install and date."""
-    count = "sum(revenue_rows)" if "revenue_rows" in rows.columns else "count(*)"
-    dated = rows.where("install_pk IS NOT NULL AND date IS NOT NULL")
-    return dated.groupBy("install_pk", "date").agg(*named(revenue=money_total("revenue"), revenue_rows=count))
-
-
 class FirstWeekRevenue(StreamJob):
     """Joins the install feed with the revenue feed to give each paid install's first-week revenue.
 
@@ -45,13 +40,13 @@ class FirstWeekRevenue(StreamJob):
     @property
     def waiting(self) -> KeyedTable:
         """Daily revenue whose install has not arrived, by the batch that brought it."""
-        schema, key = {**INSTALL_DAY, "batch": "STRING"}, ("install_pk", "date", "batch")
+        schema, key = {**COUNTED_INSTALL_DAY, "batch": "STRING"}, ("install_pk", "date", "batch")
         return KeyedTable(self.spark, f"{self.folder}/waiting_revenue", schema, key)
 
     @property
     def matches(self) -> BatchTable:
         """First-week revenue beside its paid install."""
-        return BatchTable(self.spark, f"{self.folder}/matches", {**INSTALLS, **INSTALL_DAY})
+        return BatchTable(self.spark, f"{self.folder}/matches", {**INSTALLS, **COUNTED_INSTALL_DAY})
 
     def prepare(self, installs: DataFrame, revenue: DataFrame) -> DataFrame:
         """Both feeds as one stream, so that they share one saved position."""
@@ -61,7 +56,7 @@ class FirstWeekRevenue(StreamJob):
     def apply(self, name: str, batch: DataFrame) -> None:
         """Store new installs, then new matches, then who still waits; a replay resumes at the first one missing."""
         self.installs.apply(name, batch.where("is_install"))
-        arrived = _install_days(batch.where("NOT is_install")).selectExpr("*", f"'{name}' AS batch")
+        arrived = daily_revenue(batch.where("NOT is_install"), revenue_rows="count(*)", batch=f"'{name}'")
         known = self.installs.read().selectExpr("*", "true AS is_known")
         is_match = is_paid(self.settings) & F.expr(f"{cohort_age()} BETWEEN 0 AND {FIRST_WEEK_DAYS[-1]}")
         # A row changes the waiting table if it is new and unknown, or was waiting and is now known.
@@ -94,7 +89,7 @@ class ValueMilestones(StreamJob):
     @property
     def ledger(self) -> BatchTable:
         """Revenue per install and date."""
-        return BatchTable(self.spark, f"{self.folder}/ledger", INSTALL_DAY, condense=_install_days)
+        return BatchTable(self.spark, f"{self.folder}/ledger", INSTALL_DAY, condense=daily_revenue)
 
     @property
     def table(self) -> KeyedTable:
@@ -104,7 +99,7 @@ class ValueMilestones(StreamJob):
 
     def apply(self, name: str, batch: DataFrame) -> None:
         """Book the batch, then upsert the milestones that changed and withdraw those that no longer hold."""
-        self.ledger.apply(name, _install_days(batch))
+        self.ledger.apply(name, daily_revenue(batch))
         touched = self.ledger.read_batch(name).select("install_pk")
         reached = self._reached(self.ledger.read().join(touched, "install_pk", "semi"))
         stored = self.table.read().join(touched, "install_pk", "semi")

@@ -31,9 +31,7 @@ class CohortRevenue(StreamJob):
 
     def apply(self, name: str, batch: DataFrame) -> None:
         """Add the batch to the cells that it touches."""
-        measures = named(
-            revenue_on_day=money_total("revenue"), revenue_rows="sum(revenue_rows)", last_loaded_at="max(last_loaded_at)"
-        )
+        measures = named(revenue_on_day=money_total("revenue"), revenue_rows="count(*)", last_loaded_at="max(loaded_at)")
         cells = cohort_rows(batch, self.static, self.settings).groupBy(*COHORT_DAY).agg(*measures)
         self.table.accumulate(name, cells, keep_greatest=["last_loaded_at"])
 

@@ -10,9 +10,9 @@ from recoup.functions.dates import align_year, season_week, week_start
 from recoup.keys import BUY, SERIES
 from recoup.operators import scope
 from recoup.operators.lookups import with_tier
-from recoup.operators.revenue import install_days
 from recoup.plans.extracts import campaign_checkpoint_actuals, paid_revenue
 from recoup.settings import DEFAULTS, Settings
+from recoup.sources.schemas import INSTALLS
 from recoup.sources.warehouse import Source, Warehouse
 
 CHECKPOINT_VOLUME = """
@@ -68,9 +68,8 @@ def join_country_tier(spark: SparkSession, source: Source, settings: Settings =
 
 
 def join_revenue_installs(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """What each paid install earned on each date."""
-    tables = Warehouse.open(spark, source)
-    return install_days(filter_paid_scope(spark, tables, settings), tables["user_revenue"]).drop("last_loaded_at")
+    """Every revenue row of a paid install, with that install and the row's age."""
+    return paid_revenue(Warehouse.open(spark, source), settings).selectExpr(*INSTALLS, "date", "revenue", "day")
 
 
 def join_campaign_dims(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -88,7 +87,7 @@ def date_week_start(spark: SparkSession, source: Source, settings: Settings = DE
 def date_cohort_age(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Paid revenue by app and age, including the negative, late and unknown ages that curves leave out."""
     ages = paid_revenue(Warehouse.open(spark, source), settings).groupBy("app_name", "day")
-    return ages.agg(*named(revenue_rows="sum(revenue_rows)", revenue=money_total("revenue")))
+    return ages.agg(*named(revenue_rows="count(*)", revenue=money_total("revenue")))
 
 
 def date_align_year(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

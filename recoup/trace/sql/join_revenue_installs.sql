@@ -1,6 +1,2 @@
 -- uses: paid_revenue
-SELECT install_pk, install_date, app_name, platform, country_code, source, date,
-       (sum(r.revenue) FILTER (r.revenue > 0))::DECIMAL(18, 4) AS earned, sum(r.revenue)::DECIMAL(18, 4) AS revenue,
-       count(*) AS revenue_rows, day
-FROM paid_revenue r
-GROUP BY ALL
+SELECT * EXCLUDE (loaded_at) FROM paid_revenue
