@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recoup.functions.windows import in_order
 from recoup.operators.joins import join_nulls_equal
-from recoup.sources.files import find
+from recoup.sources.files import find, literal
 from recoup.sources.schemas import Schema, ddl, empty_frame
 
 BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]+")
@@ -103,7 +103,7 @@ class BatchTable:
     def _scan(self, commits: Sequence[Commit], schema: Schema) -> DataFrame:
         if not commits:
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(*(commit.path for commit in commits))
+        return self.spark.read.schema(ddl(schema)).parquet(*(literal(commit.path) for commit in commits))
 
     def _write(self, version: int, kind: str, name: str, rows: DataFrame) -> None:
         if not BATCH_NAME.fullmatch(name):

@@ -5,9 +5,13 @@ import re
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """A path for Spark's readers, which unlike its writers take brackets, braces and stars for patterns."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Paths under ``folder`` that match a glob pattern; none if the folder does not exist."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/{pattern}")
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal(folder)}/{pattern}")
     file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])

@@ -9,6 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recoup.sources.files import literal
 from recoup.sources.schemas import Schema, SchemaError, ddl, match_columns, quoted
 
 DIALECT = {
@@ -40,7 +41,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     A missing column fails at once. A value of the wrong type, or a file whose header differs from the
     first one's, fails when it is read.
     """
-    first_line = spark.read.text(path, lineSep="\n").first()
+    first_line = spark.read.text(literal(path), lineSep="\n").first()
     if first_line is None:
         raise SchemaError(f"{path} has no header")
     header = next(csv.reader([first_line.value]))
@@ -55,5 +56,5 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
         # Empty fields are read as this marker and then as null. Spark's default marker, the empty
         # string, would turn quoted empty text into null as well.
         nullValue=uuid.uuid4().hex,
-    ).csv(path, schema=ddl(in_file))
+    ).csv(literal(path), schema=ddl(in_file))
     return rows.selectExpr(*(f"{quoted(spelling[name])} AS {quoted(name)}" for name in schema))

@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from recoup.sources.files import find
+from recoup.sources.files import find, literal
 from recoup.sources.schemas import Schema, ddl, empty_frame
 
 
@@ -37,7 +37,7 @@ class ParquetTable:
         """The rows stored now; none before the first write."""
         if not find(self.spark, self.path, ""):
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(self.path).selectExpr(*self.schema)
+        return self.spark.read.schema(ddl(self.schema)).parquet(literal(self.path)).selectExpr(*self.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. They appear when the job commits, so a lost task leaves nothing behind."""
@@ -63,4 +63,4 @@ def publish(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str
     """Store ``frame`` as the table ``name``, replacing its earlier version, and return the stored rows."""
     path = f"{folder}/{name}"
     frame.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal(path))
