@@ -36,7 +36,7 @@ def forecast_backtest(spark: SparkSession, source: Source, settings: Settings =
     )
     usable = f"filter(array({int_list(settings.checkpoints)}), day -> actuals[day] IS NOT NULL AND growth[day] > 0)"
     cases = (
-        match_season(cohorts, GrowthModel.learn(spark, tables, settings).by_season, settings)
+        match_season(cohorts, GrowthModel.learn(spark, tables, settings).by_season(), settings)
         .selectExpr("app_name", "platform", "actuals", "growth", f"{usable} AS days")
         .selectExpr("*", "posexplode(days) AS (earlier_days, to_day)")
         .selectExpr("*", "explode(slice(days, 1, earlier_days)) AS from_day")

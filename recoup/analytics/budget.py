@@ -1,6 +1,7 @@
 """Moving spend between campaigns under diminishing returns."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recoup.analytics.payback import campaign_forecasts, campaign_payback_status
 from recoup.functions import named
@@ -23,8 +24,9 @@ def allocate_budget(campaigns: DataFrame, floor: float = 0.5, ceiling: float = 2
         raise ValueError("the budget bounds must satisfy 0 < floor < 1 < ceiling")
     low, high = f"{floor}D", f"{ceiling}D"
     rated = materialize(campaigns.selectExpr("*", f"pow({ratio('predicted_revenue', 'cost')}, 2) AS appeal"))
+    one_row_per_app = F.broadcast(_thresholds(rated, low, high))
     return (
-        rated.join(_thresholds(rated, low, high), "app_name")
+        rated.join(one_row_per_app, "app_name")
         .selectExpr("*", f"{clip('appeal / threshold', low, high)} AS multiple")
         .selectExpr(
             *CAMPAIGN, "cost", "cost * multiple AS budget", "predicted_revenue * sqrt(multiple) AS expected_revenue"

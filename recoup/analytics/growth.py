@@ -10,18 +10,16 @@ from recoup.functions.amounts import money_total, positive, ratio, total
 from recoup.functions.by_day import by_day
 from recoup.functions.dates import date_literal, last_observed_day, next_checkpoint, week_start
 from recoup.functions.windows import running
-from recoup.keys import COHORT, TARGET
+from recoup.keys import APP_PLATFORM, COHORT, TARGET
 from recoup.operators.curves import checkpoint_totals, day_spine, with_growth
 from recoup.operators.joins import shuffle_width
 from recoup.operators.reshape import unpack_days
-from recoup.operators.revenue import install_revenue, installs_and_revenue, per_install
+from recoup.operators.revenue import install_revenue, installs_and_revenue, per_install, revenue_through
 from recoup.operators.scope import is_mature, paid_installs
 from recoup.plans.targets import growth_history
 from recoup.settings import DEFAULTS, Settings
 from recoup.sources.warehouse import Source, Warehouse
 
-APP_PLATFORM = ("app_name", "platform")
-
 
 def source_country_growth(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Mature growth and revenue per install by network and country, for groups above the minimum size."""
@@ -129,8 +127,9 @@ def growth_bootstrap_intervals(
     """
     tables = Warehouse.open(spark, source)
     installs = paid_installs(tables["installs"], settings).where(is_mature(settings))
-    through = {f"through_{day}": f"double({total('revenue', f'day BETWEEN 0 AND {day:d}')})" for day in settings.report_days}
-    values = per_install(installs.selectExpr("install_pk", "install_date", *APP_PLATFORM), tables["user_revenue"], **through)
+    installs = installs.selectExpr("install_pk", "install_date", *APP_PLATFORM)
+    through = {f"through_{day}": f"double({revenue_through(day)})" for day in settings.report_days}
+    values = per_install(installs, tables["user_revenue"], **through)
     # Resample 0 is the data as it is. Installs that earned nothing cannot change the other resamples.
     earns = " OR ".join(f"{column} != 0" for column in through)
     sums = (

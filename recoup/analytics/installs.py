@@ -8,7 +8,7 @@ from recoup.functions.dates import is_observed
 from recoup.keys import NETWORK_COHORT
 from recoup.operators.cohorts import cohort_cost
 from recoup.operators.ordered import ranges_by_magnitude, ranges_by_quantile, running_totals
-from recoup.operators.revenue import AGE, daily_revenue, per_install
+from recoup.operators.revenue import AGE, daily_revenue, per_install, revenue_through
 from recoup.operators.scope import is_finished, paid_installs
 from recoup.runtime import output_folder
 from recoup.settings import DEFAULTS, Settings
@@ -28,7 +28,7 @@ def install_checkpoint_values(
     tables = Warehouse.open(spark, source)
     installs = paid_installs(tables["installs"], settings).where("install_date IS NOT NULL")
     values = {
-        f"revenue_{day}": f"IF({is_observed(day, settings.run_date)}, {money_total('revenue', f'day BETWEEN 0 AND {day}')}, NULL)"
+        f"revenue_{day}": f"IF({is_observed(day, settings.run_date)}, {revenue_through(day)}, NULL)"
         for day in VALUE_DAYS
     }
     earning = "FILTER (WHERE day >= 0 AND has_earned)"
@@ -57,7 +57,7 @@ def install_cost_allocation(spark: SparkSession, source: Source, settings: Setti
     earnings = per_install(
         installs.selectExpr("install_pk", "install_date"),
         tables["user_revenue"].where(is_finished(settings)),
-        revenue=money_total("revenue", f"day BETWEEN 0 AND {settings.horizon:d}"),
+        revenue=revenue_through(settings.horizon),
     )
     return (
         placed.selectExpr("install_pk", f"{money(f'({share}) * {1 / UNITS_PER_CURRENCY}BD')} AS allocated_cost")

@@ -101,7 +101,8 @@ def earning_survival_curves(
 def revenue_by_vintage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """All revenue by calendar month, app, paid or organic origin, and the month its earners installed in."""
     tables = Warehouse.open(spark, source)
-    origin = F.when(F.col("source") == settings.organic_label, "organic").otherwise(F.expr("nvl2(source, 'paid', 'unknown')"))
+    is_organic = F.col("source") == settings.organic_label
+    origin = F.when(is_organic, "organic").otherwise(F.expr("nvl2(source, 'paid', 'unknown')"))
     installs = tables["installs"].select(
         "install_pk", "app_name", origin.alias("origin"), *named(install_month=month_start("install_date"))
     )

@@ -27,7 +27,7 @@ def campaign_latest_actuals(spark: SparkSession, source: Source, settings: Setti
 def campaign_payback_status(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each recent buy has paid back, is on track for the horizon, or is behind."""
     tables = Warehouse.open(spark, source)
-    growth = GrowthModel.learn(spark, tables, settings).by_season
+    growth = GrowthModel.learn(spark, tables, settings).by_season()
     return payback_status(campaign_latest_actuals(spark, tables, settings), growth, settings)
 
 
@@ -117,7 +117,7 @@ def monthly_revenue_projection(spark: SparkSession, source: Source, settings: Se
     daily = f"({at_horizon} / growth[stop] - {at_horizon} / growth[start]) / (stop - start)"
     enters_month = "age = latest_day + 1 OR dayofmonth(date) = 1"
     return (
-        match_season(cohorts, GrowthModel.learn(spark, tables, settings).by_season, settings)
+        match_season(cohorts, GrowthModel.learn(spark, tables, settings).by_season(), settings)
         .where(f"forall(array({int_list(days)}), day -> day < latest_day OR growth[day] > 0)")
         .selectExpr("*", f"inline(array({spans}))")
         .where("start >= latest_day")

@@ -11,7 +11,7 @@ from recoup.functions.dates import date_literal, int_list, is_observed, month_st
 from recoup.functions.grouping import rollup_level
 from recoup.functions.windows import trailing_days
 from recoup.keys import NETWORK_COHORT
-from recoup.operators.revenue import per_install
+from recoup.operators.revenue import per_install, revenue_through
 from recoup.operators.scope import paid_installs
 from recoup.plans.extracts import paid_revenue
 from recoup.settings import DEFAULTS, Settings
@@ -61,9 +61,10 @@ def approx_install_value_quantiles(spark: SparkSession, source: Source, settings
     """Percentiles of install value at four ages, per app, platform and network, non-earners included."""
     tables = Warehouse.open(spark, source)
     installs = paid_installs(tables["installs"], settings).selectExpr("install_pk", *NETWORK_COHORT)
-    through = {f"through_{day}": money_total("revenue", f"day BETWEEN 0 AND {day}") for day in QUANTILE_DAYS}
+    through = {f"through_{day}": revenue_through(day) for day in QUANTILE_DAYS}
     by_day = ", ".join(f"{day}, through_{day}" for day in QUANTILE_DAYS)
     shares = ", ".join(f"{percentile / 100}D" for percentile in PERCENTILES)
+    labelled = f"arrays_zip(array({int_list(PERCENTILES)}), quantiles)"
     keys = ("app_name", "platform", "source", "day")
     return (
         per_install(installs, tables["user_revenue"], **through)
@@ -71,7 +72,7 @@ def approx_install_value_quantiles(spark: SparkSession, source: Source, settings
         .where(is_observed("day", settings.run_date))
         .groupBy(*keys)
         .agg(*named(installs="count(*)", quantiles=f"percentile_approx(value, array({shares}), {RANK_ACCURACY})"))
-        .selectExpr("*", f"inline(arrays_zip(array({int_list(PERCENTILES)}), quantiles)) AS (percentile, install_value)")
+        .selectExpr("*", f"inline({labelled}) AS (percentile, install_value)")
         .selectExpr(*keys, "percentile", "installs", "install_value")
     )
 

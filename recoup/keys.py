@@ -1,5 +1,8 @@
 """The columns that identify each kind of thing the jobs talk about."""
 
+# One app in one store.
+APP_PLATFORM = ("app_name", "platform")
+
 # Installs of one day in one market tier; the unit in which history is learned.
 COHORT = ("install_date", "app_name", "platform", "tier")
 

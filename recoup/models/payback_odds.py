@@ -11,6 +11,7 @@ The young app has no past, so it gets the growth of the mature apps on its platf
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recoup.functions import named
 from recoup.functions.amounts import ratio, total
@@ -19,7 +20,7 @@ from recoup.functions.pooling import pooled_ratio
 from recoup.functions.windows import whole
 from recoup.keys import CAMPAIGN_COHORT, COHORT
 from recoup.operators.curves import checkpoint_totals
-from recoup.operators.joins import join_nulls_equal
+from recoup.operators.joins import broadcast_if_few, join_nulls_equal, shuffle_width
 from recoup.operators.lookups import with_tier
 from recoup.operators.reshape import unpack_days
 from recoup.operators.revenue import installs_and_revenue
@@ -52,16 +53,18 @@ def pooled_payback_probability(spark: SparkSession, source: Source, settings: Se
     tables = Warehouse.open(spark, source)
     recent = campaign_checkpoint_actuals(spark, tables, settings).selectExpr("*", "0D AS remaining", "false AS is_past")
     past, recent = materialize_together(*(_observations(rows, settings) for rows in (_past(tables, settings), recent)))
-    pools = materialize(_pools(past.unionByName(recent, allowMissingColumns=True)))
+    pools = broadcast_if_few(materialize(_pools(past.unionByName(recent, allowMissingColumns=True))))
     past = join_nulls_equal(past, pools, POOL_CELL)
     latest = recent.selectExpr("*", f"max(day) {whole(CAMPAIGN_COHORT)} AS latest_day").where("day = latest_day")
-    belief = materialize(_half_belief(past))
+    # Both have one row per checkpoint.
+    belief = F.broadcast(materialize(_half_belief(past)))
+    spreads = F.broadcast(_spreads(_with_expected_rest(past.join(belief, "day"))))
     outcome = "revenue_cumulative + expected_rest * {}".format
     return (
         join_nulls_equal(latest, pools, POOL_CELL)
         .join(belief, "day", "left")
         .transform(_with_expected_rest)
-        .join(_spreads(_with_expected_rest(past.join(belief, "day"))), "day", "left")
+        .join(spreads, "day", "left")
         .selectExpr("*", f"coalesce(spreads[{SIZE_CLASS}], spreads[-1]) AS spread")
         .selectExpr(
             *CAMPAIGN_COHORT,
@@ -106,6 +109,7 @@ def _pools(observations: DataFrame) -> DataFrame:
     return (
         observations.groupBy(*POOL_CELL)
         .agg(*named(size=total("size"), earned=total("earned"), remaining=total("remaining")))
+        .repartition(shuffle_width(observations), "day")
         .selectExpr(
             *POOL_CELL,
             f"{pooled_ratio('earned', 'size', ('day, is_past', *POOL), POOL_PRIOR)} AS per_install",

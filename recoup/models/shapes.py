@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recoup.functions import named
 from recoup.functions.amounts import clip, money, money_total, ratio, total
@@ -47,6 +48,7 @@ def learned_curve_completion(
     is_example = f"date < {date_literal(hide_from)} AND actual_revenue IS NOT NULL"
     levels = ("day", "platform", "app")
     prior = f"{PRIOR_CURVES} * " + ratio(f"sum(momentum) {whole(levels[:1])}", f"sum(examples) {whole(levels[:1])}")
+    # The settings bound the checkpoints, platforms and apps, so these few rows can be broadcast.
     multiples = (
         cells.groupBy(*levels)
         .agg(
@@ -60,7 +62,7 @@ def learned_curve_completion(
     )
     return (
         cells.where(f"date >= {date_literal(hide_from)}")
-        .join(multiples, list(levels))
+        .join(F.broadcast(multiples), list(levels))
         .selectExpr(
             *NETWORK_CURVE, "day", "actual_revenue", "reached + greatest(multiple, 0) * momentum AS predicted_revenue"
         )

@@ -7,13 +7,12 @@ from recoup.functions import named
 from recoup.functions.amounts import clip, money_total, ratio, total
 from recoup.functions.dates import date_literal, week_start
 from recoup.functions.windows import whole
+from recoup.keys import APP_PLATFORM
 from recoup.operators.revenue import install_revenue
 from recoup.operators.scope import is_in_scope, paid_attribution
 from recoup.settings import DEFAULTS, Settings
 from recoup.sources.warehouse import Source, Warehouse
 
-APP_PLATFORM = ("app_name", "platform")
-
 # Spend that departs from its expected pattern by less than this share of its total identifies nothing.
 MIN_VARIATION = 1e-9
 
@@ -48,7 +47,7 @@ def organic_uplift_model(spark: SparkSession, source: Source, settings: Settings
             )
         )
         .selectExpr("*", f"{uplift} AS uplift_installs")
-        .selectExpr("*", f"uplift_installs * organic_revenue / greatest(organic_installs, 1) AS uplift_revenue")
+        .selectExpr("*", "uplift_installs * organic_revenue / greatest(organic_installs, 1) AS uplift_revenue")
         .selectExpr("*", f"{ratio('uplift_revenue', 'spend')} AS uplift_return")
     )
 

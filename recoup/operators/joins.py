@@ -75,23 +75,39 @@ def join_skewed(
         facts = facts.where(F.col(key).between(lowest, highest))
     if rows * len(lookup.columns) * BYTES_PER_FIELD <= limit:
         return facts.join(F.broadcast(lookup), key, how)
+    dealt, repeated, salt = salt_hot_keys(facts, lookup, key, spread_by)
+    return dealt.join(repeated, [key, *salt], how).drop(*salt)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match no row of ``keys`` in its columns, nulls equal. One key may hold most rows."""
+    names, salt = keys.columns, []
+    if min(estimated_bytes(rows), estimated_bytes(keys)) > max(broadcast_limit(rows.sparkSession), 0):
+        rows, keys, salt = salt_hot_keys(rows, keys, f"xxhash64({', '.join(names)})", *rows.columns)
+    return join_nulls_equal(rows, keys, [*names, *salt], "anti").drop(*salt)
+
+
+def salt_hot_keys(
+    facts: DataFrame, lookup: DataFrame, key: str, *spread_by: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join on the whole-number expression ``key``, and the salt column, if any, to join on too."""
     if not (hot := hot_key_pieces(facts, key)):
-        return facts.join(lookup, key, how)
-    pieces = _pieces_of(F.col(key), hot)
-    # The split parts even exact copies of a row and, unlike a random salt, is the same when a lost task reruns.
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by, F.spark_partition_id()), pieces))
+        return facts, lookup, []
+    pieces = _pieces_of(F.expr(key), hot)
+    # The input split parts even exact copies of a row and, unlike a random salt, is the same when a task reruns.
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), pieces))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+    return dealt, repeated, ["_salt"]
 
 
 def hot_key_pieces(facts: DataFrame, key: str) -> dict[int | None, int]:
     """The keys, null included, that would fill half a partition or more, and into how many pieces to cut each."""
     width = shuffle_width(facts)
     hot_share = max(0.5 / width, MIN_HOT_SHARE)
-    counts = facts.select(key).sample(PROBE_FRACTION, seed=0).rollup(key)
-    counts = counts.agg(*named(is_total=f"grouping({key})", seen="count(*)"))
+    counts = facts.selectExpr(f"{key} AS key").sample(PROBE_FRACTION, seed=0).rollup("key")
+    counts = counts.agg(*named(is_total="grouping(key)", seen="count(*)"))
     heaviest = counts.orderBy("is_total", "seen", ascending=False).take(math.ceil(1 / hot_share) + 1)
-    shares = {row[key]: row.seen / heaviest[0].seen for row in heaviest[1:]}
+    shares = {row.key: row.seen / heaviest[0].seen for row in heaviest[1:]}
     return {k: math.ceil(share * width * PIECES_PER_PARTITION) for k, share in shares.items() if share >= hot_share}
 
 

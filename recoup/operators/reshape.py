@@ -13,15 +13,17 @@ from recoup.functions.dates import int_list
 from recoup.functions.labels import label_day, label_measure
 
 
-def pack_curves(dense: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per gap-free curve, with its ``revenue_cumulative`` from day 0 on as the array ``curve``."""
-    in_order = "sort_array(collect_list(struct(day, revenue_cumulative)))"
-    return dense.groupBy(*keys).agg(*named(curve=f"{in_order}.revenue_cumulative"))
+def pack_curves(dense: DataFrame, keys: Sequence[str], value: str = "revenue_cumulative") -> DataFrame:
+    """One row per gap-free curve, with its ``value`` from day 0 on as the array ``curve``."""
+    return dense.groupBy(*keys).agg(*named(curve=f"sort_array(collect_list(struct(day, {value}))).{value}"))
 
 
 def unpack_days(packed: DataFrame, keys: Sequence[str], days: Sequence[int], **values: str) -> DataFrame:
     """One row per input row and ``day``: the keys, the day, and named expressions such as ``growth[day]``."""
-    listed = f"sequence({days[0]:d}, {days[-1]:d}, {days.step:d})" if isinstance(days, range) else f"array({int_list(days)})"
+    if days and isinstance(days, range):
+        listed = f"sequence({int_list([days[0], days[-1], days.step])})"
+    else:
+        listed = f"CAST(array({int_list(days)}) AS ARRAY<INT>)"
     each_day = packed.selectExpr("*", f"explode({listed}) AS day")
     return each_day.selectExpr(*keys, "day", *(f"{value} AS {name}" for name, value in values.items()))
 

@@ -14,6 +14,11 @@ from recoup.operators.joins import join_skewed
 AGE = f"{cohort_age()} AS day"
 
 
+def revenue_through(day: int) -> str:
+    """Aggregate over ``install_revenue``: the net revenue of ages 0 through ``day``."""
+    return money_total("revenue", f"day BETWEEN 0 AND {day:d}")
+
+
 def install_revenue(installs: DataFrame, user_revenue: DataFrame) -> DataFrame:
     """Every revenue row of the given installs, with the install's columns and the row's age, ``day``."""
     return join_skewed(user_revenue, installs, "install_pk", spread_by="date").selectExpr("*", AGE)

@@ -20,8 +20,8 @@ SEASON = ("install_week", *BASELINE)
 
 def with_baseline(targets: DataFrame, settings: Settings) -> DataFrame:
     """Add ``baseline_growth``: the mean growth of the platform and tier over the baseline weeks and all apps."""
-    in_baseline = is_week_in(settings.mature_baseline)
-    baseline = by_day(settings.checkpoints, lambda day: f"avg(IF({in_baseline}, growth[{day}], NULL)) {whole(BASELINE)}")
+    in_baseline, market = is_week_in(settings.mature_baseline), whole(BASELINE)
+    baseline = by_day(settings.checkpoints, lambda day: f"avg(IF({in_baseline}, growth[{day}], NULL)) {market}")
     return targets.selectExpr("*", f"{baseline} AS baseline_growth")
 
 
@@ -46,8 +46,9 @@ def platform_growth(curves: DataFrame, settings: Settings) -> DataFrame:
 def transfer_growth(index: DataFrame, own_growth: DataFrame, app: str) -> DataFrame:
     """Targets for ``app``: its ``platform_growth`` moved by the index, in every week and tier of the index."""
     growth = "transform_values(seasonal_index, (age, season) -> season * platform_growth[age])"
+    one_row_per_platform = F.broadcast(own_growth.drop("app_name"))
     return (
-        index.join(own_growth.drop("app_name"), "platform", "left")
+        index.join(one_row_per_platform, "platform", "left")
         .withColumn("app_name", F.lit(app))
         .selectExpr(*TARGET, f"{growth} AS growth", "seasonal_index", "platform_growth")
     )

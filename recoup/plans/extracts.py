@@ -12,7 +12,9 @@ from recoup.settings import DEFAULTS, Settings
 from recoup.sources.warehouse import Source, Warehouse
 
 
-def paid_revenue(tables: Warehouse, settings: Settings, installs: Column | str = "true", rows: str = "true") -> DataFrame:
+def paid_revenue(
+    tables: Warehouse, settings: Settings, installs: Column | str = "true", rows: str = "true"
+) -> DataFrame:
     """``install_revenue`` of the paid installs, narrowed by a condition on ``installs`` and one on revenue ``rows``."""
     selected = paid_installs(tables["installs"], settings).where(installs)
     return install_revenue(selected, tables["user_revenue"].where(rows))

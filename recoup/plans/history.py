@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from recoup.functions import named
 from recoup.functions.dates import date_literal, is_observed, utc_date
 from recoup.keys import CAMPAIGN_COHORT
-from recoup.operators.scope import is_mature, is_young_baseline
-from recoup.operators.scoring import match_season, report_rows
+from recoup.operators.scope import is_mature, is_recent_campaign, is_young_baseline
+from recoup.operators.scoring import campaign_cohorts, match_season, report_rows
+from recoup.plans.extracts import campaign_checkpoint_actuals
 from recoup.plans.loading import ReportStore
-from recoup.plans.report import recent_cohorts
 from recoup.plans.targets import GrowthModel, growth_history
 from recoup.runtime import materialize, output_folder, run_together
 from recoup.settings import DEFAULTS, Settings
@@ -27,14 +27,18 @@ def backfill(tables: Warehouse, run_dates: Sequence[date], store: ReportStore, s
     """Store the report for each date as a run on that date would have seen the data.
 
     A run sees the revenue loaded through its date (UTC) and the attribution ages that ended before it. It
-    replaces its own snapshot and touches no other. However many dates are asked for, the revenue table is
-    read once: each row is summed under the first run that sees it.
+    replaces its own snapshot and touches no other. However many dates are asked for, the large tables are
+    aggregated once: each revenue row is summed under the first run that sees it.
     """
     runs = [settings.on(run_date) for run_date in sorted(set(run_dates))]
     if not runs:
         return
-    history = materialize(_history_by_first_run(tables.checked(*REPORT_INPUTS), runs))
-    matched = run_together(tables.spark, *(partial(_match_as_seen, tables, history, run) for run in runs))
+    history, actuals = run_together(
+        tables.checked(*REPORT_INPUTS).spark,
+        lambda: materialize(_history_by_first_run(tables, runs)),
+        lambda: materialize(campaign_checkpoint_actuals(tables.spark, tables, runs[0])),
+    )
+    matched = run_together(tables.spark, *(partial(_match_as_seen, history, actuals, run) for run in runs))
     for run, cohorts in zip(runs, matched, strict=True):
         store.reload(report_rows(cohorts, run), run)
 
@@ -46,13 +50,12 @@ def _history_by_first_run(tables: Warehouse, runs: Sequence[Settings]) -> DataFr
     return growth_history(tables, runs[-1], used_by_any_run, first_run=f"CASE {steps} END")
 
 
-def _match_as_seen(tables: Warehouse, history: DataFrame, run: Settings) -> DataFrame:
+def _match_as_seen(history: DataFrame, actuals: DataFrame, run: Settings) -> DataFrame:
     run_date = date_literal(run.run_date)
     # A cohort's size is known from the day after its install.
     model = GrowthModel(history.where(f"first_run <= {run_date} AND install_date < {run_date}"), run)
-    reported = tables["attribution"].where(is_observed("day", run.run_date, install_date="date"))
-    cohorts = recent_cohorts(tables.replacing(attribution=reported), run)
-    return materialize(match_season(cohorts, model.by_season, run))
+    cohorts = campaign_cohorts(actuals.where(is_recent_campaign(run)).where(is_observed("day", run.run_date)), run)
+    return materialize(match_season(cohorts, model.by_season(), run))
 
 
 def compare_snapshots(report: DataFrame, previous: date, current: date, horizon: int) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from recoup.operators import scoring
-from recoup.operators.joins import broadcast_if_few
 from recoup.plans.extracts import campaign_checkpoint_actuals
 from recoup.plans.loading import ReportStore
 from recoup.plans.targets import GROWTH_SNAPSHOTS, GrowthModel
@@ -24,7 +23,7 @@ def recent_cohorts(tables: Warehouse, settings: Settings) -> DataFrame:
 def matched_cohorts(spark: SparkSession, source: Source, settings: Settings, how: str = "inner") -> DataFrame:
     """Recent campaign cohorts with the growth of their season; ``how="left"`` keeps those without one."""
     tables = Warehouse.open(spark, source).checked(*REPORT_INPUTS)
-    growth = GrowthModel.learn(spark, tables, settings).by_season
+    growth = GrowthModel.learn(spark, tables, settings).by_season()
     return scoring.match_season(recent_cohorts(tables, settings), growth, settings, how)
 
 
@@ -51,7 +50,7 @@ def payback_report(
         lambda: GrowthModel.learn(spark, tables, settings).keep("shifts", "completed").keep("targets"),
         lambda: materialize(recent_cohorts(tables, settings)),
     )
-    matched = scoring.match_season(cohorts, broadcast_if_few(model.by_season), settings)
+    matched = scoring.match_season(cohorts, model.by_season(), settings)
     load = store.reload if replace else store.load
     run_together(
         spark,

@@ -21,6 +21,7 @@ from recoup.operators import seasonality
 from recoup.operators.cohorts import cohort_revenue, large_cohorts
 from recoup.operators.completion import complete_curves
 from recoup.operators.curves import checkpoint_totals, daily_curves, weekly_curves, with_growth
+from recoup.operators.joins import FEW_ROWS
 from recoup.operators.reshape import day_columns, pack_curves, unpack_days
 from recoup.operators.scope import is_mature, is_young_baseline
 from recoup.operators.scoring import season_growth
@@ -112,10 +113,14 @@ class GrowthModel:
         """The ``growth`` of all apps."""
         return self.shifts.selectExpr(*TARGET, "growth").unionByName(self.young.selectExpr(*TARGET, "growth"))
 
-    @property
     def by_season(self) -> DataFrame:
-        """``targets`` in the form that ``match_season`` takes."""
-        return season_growth(self.targets, self.settings)
+        """``targets`` in the form that ``match_season`` takes, marked for broadcast if the history has few curves.
+
+        It has unless tiers run into the hundreds: the settings bound the weeks, apps and platforms.
+        """
+        growth = season_growth(self.targets, self.settings)
+        curves = self.history.selectExpr(f"approx_count_distinct(xxhash64({', '.join(TARGET)}))").first()[0]
+        return F.broadcast(growth) if curves <= FEW_ROWS else growth
 
     def keep(self, *stages: str) -> GrowthModel:
         """Compute the named stages now, side by side, so that several outputs can share them."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recoup.functions import named
 from recoup.functions.amounts import add_up, money, money_total, total
-from recoup.functions.dates import int_list, is_observed
+from recoup.functions.dates import last_observed_day
 from recoup.functions.windows import in_order
 from recoup.keys import SERIES
 from recoup.operators.joins import join_nulls_equal
@@ -17,6 +17,8 @@ from recoup.sources.schemas import REVENUE_MEASURES
 from recoup.sources.tables import publish
 from recoup.sources.warehouse import Source, Warehouse
 
+LOOKUP_KEY = ("lookup", "key_value", "source")
+
 # For each sheet: its key, its source column if the key has one, and its label.
 LOOKUPS = {
     "country_tier": ("country_code", None, "tier"),
@@ -28,37 +30,45 @@ LOOKUPS = {
 def series_faults(attribution: DataFrame, settings: Settings) -> DataFrame:
     """One row per series, age and ``problem``, with the offending value and that of the age before."""
     days = (0, *settings.checkpoints)
+
+    def finding(day: int | str, problem: str, found: str = "NULL", previous: str = "NULL") -> str:
+        values = f"{money(found)} AS found_value, {money(previous)} AS previous_value"
+        return f"struct({day} AS day, '{problem}' AS problem, {values})"
+
+    # Each reported age answers for the gap before it, and the last one also for the ages due after it.
+    is_skipped = "{0} > previous_day AND {0} != day AND {0} <= due_by".format
+    findings = {
+        **{is_skipped(due): finding(due, "missing_checkpoint") for due in days},
+        "cost < 0": finding("day", "negative_cost", "cost"),
+        "revenue < previous_revenue": finding("day", "revenue_fell", "revenue", "previous_revenue"),
+        "cost != previous_cost": finding("day", "cost_changed", "cost", "previous_cost"),
+        "users != previous_users": finding("day", "users_changed", "users", "previous_users"),
+    }
+    each_finding = ", ".join(f"IF({condition}, {row}, NULL)" for condition, row in findings.items())
+    return (
+        _reported_ages(attribution.where(on_days(days)), settings)
+        .where(" OR ".join(findings))
+        .selectExpr(*SERIES, f"inline(array({each_finding}))")
+        .where("problem IS NOT NULL")
+    )
+
+
+def _reported_ages(attribution: DataFrame, settings: Settings) -> DataFrame:
     by_day = in_order(SERIES)
-    reported = (
-        attribution.where(on_days(days))
-        .where("date IS NOT NULL")
+    sums = {"users": total("users"), "cost": money_total("cost"), "revenue": money_total(add_up(REVENUE_MEASURES))}
+    due_by = f"least(nvl2(lead(day) {by_day}, day, NULL), {last_observed_day(settings.run_date, 'date')})"
+    return (
+        attribution.where("date IS NOT NULL")
         .groupBy(*SERIES, "day")
-        .agg(*named(users=total("users"), cost=money_total("cost"), revenue=money_total(add_up(REVENUE_MEASURES))))
+        .agg(*named(**sums))
         .selectExpr(
             "*",
-            *(f"lag({measure}) {by_day} AS previous_{measure}" for measure in ("users", "cost", "revenue")),
+            *(f"lag({measure}) {by_day} AS previous_{measure}" for measure in sums),
             f"lag(day, 1, -1) {by_day} AS previous_day",
-            f"lead(day) {by_day} IS NULL AS is_last",
+            f"{due_by} AS due_by",
         )
     )
 
-    def finding(day: str, problem: str, found: str = "NULL", previous: str = "NULL") -> str:
-        values = f"{money(found)} AS found_value, {money(previous)} AS previous_value"
-        return f"struct({day} AS day, '{problem}' AS problem, {values})"
-
-    # Each reported age answers for the gap before it, and the last one also for all ages after it.
-    is_skipped = "due > previous_day AND (due < day OR (is_last AND due > day))"
-    skipped = f"filter(array({int_list(days)}), due -> {is_skipped} AND {is_observed('due', settings.run_date, 'date')})"
-    findings = f"""
-        concat(
-            transform({skipped}, due -> {finding("due", "missing_checkpoint")}),
-            array(
-                IF(cost < 0, {finding("day", "negative_cost", "cost")}, NULL),
-                IF(revenue < previous_revenue, {finding("day", "revenue_fell", "revenue", "previous_revenue")}, NULL),
-                IF(cost != previous_cost, {finding("day", "cost_changed", "cost", "previous_cost")}, NULL),
-                IF(users != previous_users, {finding("day", "users_changed", "users", "previous_users")}, NULL)))"""
-    return reported.selectExpr(*SERIES, f"inline({findings})").where("problem IS NOT NULL")
-
 
 def attribution_validation(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
@@ -76,7 +86,7 @@ def lookup_key_audit(spark: SparkSession, source: Source, settings: Settings = D
         tables["attribution"]
         .where("day = 0")
         .selectExpr(f"{keys_of_row} AS (lookup, key_value, source)", "cost")
-        .groupBy("lookup", "key_value", "source")
+        .groupBy(*LOOKUP_KEY)
         .agg(*named(attribution_rows="count(*)", cost=money_total("cost")))
     )
     sheets = (
@@ -87,7 +97,7 @@ def lookup_key_audit(spark: SparkSession, source: Source, settings: Settings = D
     )
     listed = (
         reduce(DataFrame.unionByName, sheets)
-        .groupBy("lookup", "key_value", "source")
+        .groupBy(*LOOKUP_KEY)
         .agg(*named(matches="count(*)", labels="count(DISTINCT struct(label))", filled="count(label)"))
     )
     problem = """
@@ -96,8 +106,8 @@ def lookup_key_audit(spark: SparkSession, source: Source, settings: Settings = D
              WHEN matches > 1 THEN 'repeated'
              WHEN filled = 0 THEN 'blank' END"""
     return (
-        join_nulls_equal(used, listed, ("lookup", "key_value", "source"), "left")
+        join_nulls_equal(used, listed, LOOKUP_KEY, "left")
         .fillna(0, ["matches", "labels"])
-        .selectExpr("lookup", "key_value", "source", f"{problem} AS problem", "matches", "labels", "attribution_rows", "cost")
+        .selectExpr(*LOOKUP_KEY, f"{problem} AS problem", "matches", "labels", "attribution_rows", "cost")
         .where("problem IS NOT NULL")
     )

@@ -15,10 +15,11 @@ from recoup.functions.dates import (
     next_checkpoint,
     utc_date,
 )
-from recoup.functions.windows import in_order, running, whole
+from recoup.functions.windows import running, whole
 from recoup.keys import NETWORK_COHORT
 from recoup.operators.curves import densify
-from recoup.operators.joins import join_skewed
+from recoup.operators.joins import join_skewed, shuffle_width
+from recoup.operators.reshape import pack_curves, unpack_days
 from recoup.operators.scope import paid_attribution, paid_installs
 from recoup.plans.extracts import paid_revenue
 from recoup.runtime import output_folder
@@ -92,20 +93,27 @@ def daily_revenue_anomalies(
     not judged. By default the search starts 30 days into the history.
     """
     first_date = first_date or settings.history_start + timedelta(30)
+    if first_date >= settings.run_date:
+        raise ValueError(f"no finished day from {first_date} on")
     origin = first_date - timedelta(usual_days)
     in_period = f"date BETWEEN {date_literal(origin)} AND {date_literal(settings.last_finished_date)}"
     revenue = paid_revenue(Warehouse.open(spark, source), settings, rows=in_period)
     calendar = revenue.groupBy(*MARKET, *named(day=cohort_age("date", date_literal(origin)))).agg(
         *named(revenue_on_day=money_total("revenue"))
     )
-    before = in_order(MARKET, "day", f"ROWS BETWEEN {usual_days:d} PRECEDING AND 1 PRECEDING")
+    last_day = (settings.last_finished_date - origin).days
+    # The rows multiply after this shuffle, so it must not be merged into few tasks on account of its size.
+    markets = densify(calendar.repartition(shuffle_width(calendar), *MARKET), MARKET, last_day)
     middle_two = f"(earlier[{(usual_days - 1) // 2}] + earlier[{usual_days // 2}])"
+    days = unpack_days(
+        pack_curves(markets, MARKET, "revenue_on_day").where("array_max(curve) >= 1"),
+        MARKET,
+        range(usual_days, last_day + 1),
+        revenue="curve[day]",
+        earlier=f"sort_array(slice(curve, day - {usual_days - 1:d}, {usual_days:d}))",
+    )
     return (
-        densify(calendar, MARKET, (settings.last_finished_date - origin).days)
-        .withColumnRenamed("revenue_on_day", "revenue")
-        .selectExpr("*", f"sort_array(collect_list(revenue) {before}) AS earlier")
-        .where(f"day >= {usual_days:d}")
-        .selectExpr("*", f"IF(size(earlier) = {usual_days:d}, {middle_two} * 0.5, NULL) AS usual")
+        days.selectExpr("*", f"{middle_two} * 0.5 AS usual")
         .where("usual >= 1 AND (revenue > 2 * usual OR 2 * revenue < usual)")
         .selectExpr(
             *MARKET,

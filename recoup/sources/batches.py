@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from recoup.functions.windows import in_order
-from recoup.operators.joins import join_nulls_equal
+from recoup.operators.joins import join_nulls_equal, without_keys
 from recoup.sources.files import find, literal
 from recoup.sources.schemas import Schema, ddl, empty_frame
 
@@ -135,7 +135,7 @@ class KeyedTable(BatchTable):
         changes = self._scan(batches, {**self.schema, "deleted": "BOOLEAN", "version": "BIGINT"})
         age = f"row_number() {in_order(self.key, 'version DESC')}" if len(batches) > 1 else "1"
         newest = changes.selectExpr("*", f"{age} AS age").where("age = 1 AND NOT deleted")
-        untouched = join_nulls_equal(base, changes.selectExpr(*self.key), self.key, "anti")
+        untouched = without_keys(base, changes.selectExpr(*self.key))
         return untouched.unionByName(newest.selectExpr(*self.schema))
 
     def accumulate(self, name: str, totals: DataFrame, keep_greatest: Sequence[str] = ()) -> None:

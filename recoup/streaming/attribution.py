@@ -12,10 +12,8 @@ from recoup.functions.amounts import MONEY, money_total
 from recoup.keys import BUY
 from recoup.operators.buys import payback_status
 from recoup.operators.cohorts import recent_checkpoint_rows
-from recoup.operators.joins import broadcast_if_few
 from recoup.plans.restatements import SERIES_DAY, winning_restatements
 from recoup.plans.targets import GrowthModel
-from recoup.runtime import materialize
 from recoup.sources.batches import KeyedTable
 from recoup.sources.schemas import BUY_COLUMNS, RESTATEMENTS
 from recoup.streaming.job import AggregateJob
@@ -55,7 +53,7 @@ class PaybackAlerts(AggregateJob):
     @cached_property
     def growth(self) -> DataFrame:
         """The growth of each season, learned once from the static tables."""
-        return broadcast_if_few(materialize(GrowthModel.learn(self.spark, self.static, self.settings).by_season))
+        return GrowthModel.learn(self.spark, self.static, self.settings).keep("targets").by_season()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Sum every checkpoint of a buy, since any may turn out to be its latest, and report that one."""

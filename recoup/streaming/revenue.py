@@ -31,8 +31,8 @@ class CohortRevenue(StreamJob):
 
     def apply(self, name: str, batch: DataFrame) -> None:
         """Add the batch to the cells that it touches."""
-        measures = named(revenue_on_day=money_total("revenue"), revenue_rows="count(*)", last_loaded_at="max(loaded_at)")
-        cells = cohort_rows(batch, self.static, self.settings).groupBy(*COHORT_DAY).agg(*measures)
+        sums = named(revenue_on_day=money_total("revenue"), revenue_rows="count(*)", last_loaded_at="max(loaded_at)")
+        cells = cohort_rows(batch, self.static, self.settings).groupBy(*COHORT_DAY).agg(*sums)
         self.table.accumulate(name, cells, keep_greatest=["last_loaded_at"])
 
     def read(self) -> DataFrame:
@@ -70,7 +70,7 @@ class RevenueLanding(StreamJob):
         for column, values in (("load_month", months), ("load_date", dates)):
             stored = stored.where(f"{column} IN ({', '.join(map(date_literal, sorted(values)))})")
         fresh = join_nulls_equal(batch.distinct(), stored, list(self.table.schema), "anti")
-        self.table.append(fresh.hint("rebalance", "load_month").sortWithinPartitions("load_month", "loaded_at"))
+        self.table.append(fresh.sortWithinPartitions("load_month", "loaded_at"))
 
     def read(self) -> DataFrame:
         """The landed rows."""

@@ -26,7 +26,8 @@ CHECKPOINT_VOLUME = """
 def source_param_query(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """What the provider has delivered per recent date, app and checkpoint, from a stored query with parameters."""
     first_date = settings.run_date - timedelta(settings.campaign_lookback)
-    return Warehouse.open(spark, source).query(CHECKPOINT_VOLUME, first_date=first_date, days=list(settings.checkpoints))
+    tables = Warehouse.open(spark, source)
+    return tables.query(CHECKPOINT_VOLUME, first_date=first_date, days=list(settings.checkpoints))
 
 
 def filter_paid_scope(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,10 +1,13 @@
-"""Comparing a Spark result with the same result stated in SQL."""
+"""Comparing a Spark result with the same result stated in SQL, and reading its plan."""
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from recoup.sources.schemas import SOURCE_TABLES
 
@@ -22,6 +25,12 @@ def run_sql(folder: str | Path, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def plan_of(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table, rel: float = 1e-9) -> None:
     """Same columns, types and rows in any order. Doubles may differ by ``rel``; all else is exact."""
     actual, expected = _canonical(actual), _canonical(expected)

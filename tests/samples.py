@@ -26,6 +26,14 @@ ARROW_TYPES = {
     "MAP<INT, DOUBLE>": pa.map_(pa.int32(), pa.float64()),
 }
 
+TARGETS = {
+    "install_week": "DATE",
+    "app_name": "STRING",
+    "platform": "STRING",
+    "tier": "STRING",
+    "growth": "MAP<INT, DOUBLE>",
+}
+
 
 def day(text: str) -> date:
     return date.fromisoformat(text)
@@ -81,6 +89,11 @@ def reported(installed: str | None, age: int | None, **changes) -> dict:
     return {"date": installed, "day": age, **usual, **changes}
 
 
+def correction(number: int, pulled_on: int, campaign: str | None, cost=None, withdrawn: bool = False) -> dict:
+    row = reported("2022-08-01", 1, c=campaign, cost=cost)
+    return {**row, "restatement_id": number, "pulled_at": f"2022-09-0{pulled_on}T06:00", "withdrawn": withdrawn}
+
+
 # A world small enough to work out by hand. Alpha grows 4x from day 1 and 2x from day 3 in the baseline week,
 # and half as much again in the week before. Gamma earns 8, 8, 4, 2 and is then cut off by the run date.
 SMALL = Settings(
@@ -121,9 +134,11 @@ def write_rough_copy(source: str, target: Path) -> None:
     never_null = {"loaded_at", "restatement_id", "pulled_at", "withdrawn"}
     extra_rows = {
         "user_revenue": """
-            SELECT min(install_pk), DATE '2021-08-20', 0.0001, TIMESTAMPTZ '2021-08-21 23:30:00+00', unnest(range(60000))
+            SELECT min(install_pk), DATE '2021-08-20', 0.0001, TIMESTAMPTZ '2021-08-21 23:30:00+00',
+                   unnest(range(60000))
             FROM installs WHERE app_name = 'alpha' AND source <> 'Organic' AND install_date = DATE '2021-08-10'""",
-        "attribution": "SELECT * REPLACE (DATE '2024-02-29' AS date), 0 FROM attribution WHERE date = DATE '2022-08-10'",
+        "attribution": """
+            SELECT * REPLACE (DATE '2024-02-29' AS date), 0 FROM attribution WHERE date = DATE '2022-08-10'""",
     }
     with connect(source) as connection:
         for table, schema in SOURCE_TABLES.items():

@@ -48,7 +48,8 @@ def test_report(spark, source, tmp_path):
 
 def test_query(spark, source, tmp_path):
     cli.main(f"query mature_growth_targets --source {source} --output {tmp_path} {OPTIONS}".split())
-    assert rows_of(spark.read.parquet(f"{tmp_path}/results/mature_growth_targets"), "growth") == [(2,), (3,), (4,), (6,)]
+    stored = spark.read.parquet(f"{tmp_path}/results/mature_growth_targets")
+    assert rows_of(stored, "growth") == [(2,), (3,), (4,), (6,)]
 
 
 def test_merge_revenue(spark, source, tmp_path):

@@ -11,6 +11,10 @@ from recoup.sources.schemas import INSTALLS
 from tests.samples import earnings, frame, install, reported, rows_of, warehouse
 
 
+def young(key, installed):
+    return install(key, installed, app_name="gamma")
+
+
 def days_ago(days):
     return str(DEFAULTS.run_date - timedelta(days))
 
@@ -20,8 +24,8 @@ def days_ago(days):
     [
         (scope.is_mature, install(1, days_ago(271)), install(2, days_ago(270))),
         (scope.is_mature, install(1, "2021-04-01"), install(2, "2021-03-31")),
-        (scope.is_young, install(1, days_ago(273), app_name="gamma"), install(2, days_ago(274), app_name="gamma")),
-        (scope.is_young_baseline, install(1, "2022-09-04", app_name="gamma"), install(2, "2022-09-05", app_name="gamma")),
+        (scope.is_young, young(1, days_ago(273)), young(2, days_ago(274))),
+        (scope.is_young_baseline, young(1, "2022-09-04"), young(2, "2022-09-05")),
         (scope.is_recent_campaign, install(1, days_ago(185)), install(2, days_ago(186))),
         (scope.is_paid, install(1, source="organic"), install(2, source="Organic")),
         (scope.is_paid, install(1, source="Organic "), install(2, source=None)),

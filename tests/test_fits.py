@@ -9,12 +9,13 @@ import pytest
 
 from recoup.analytics.budget import allocate_budget
 from recoup.functions.amounts import MONEY
+from recoup.keys import CAMPAIGN
 from recoup.models import fits
 from recoup.models.factors import age_calendar_factors
 from recoup.models.uplift import organic_uplift_model
 from tests.samples import SMALL, day, earnings, frame, install, reported, rows_of, warehouse
 
-CAMPAIGNS = {**dict.fromkeys(["app_name", "platform", "source", "campaign"], "STRING"), "cost": MONEY, "predicted_revenue": "DOUBLE"}
+CAMPAIGNS = {**dict.fromkeys(CAMPAIGN, "STRING"), "cost": MONEY, "predicted_revenue": "DOUBLE"}
 
 
 def one_network_each(spark, cohorts, **tables):
@@ -65,7 +66,7 @@ def test_geometric_tail_matches_total_and_mean_age(spark):
 
 def test_power_law_equals_least_squares(spark):
     curves = {"noisy": {1: 2, 3: 5, 7: 6, 30: 20}, None: {1: 3, 7: 3, 90: 3}, "short": {0: 1, 1: 0, 2: 1, 3: 1, 7: 2}}
-    rows = [reported("2022-01-01", age, c=name, rev_ads=amount) for name in curves for age, amount in curves[name].items()]
+    rows = [reported("2022-01-01", age, c=c, rev_ads=amount) for c in curves for age, amount in curves[c].items()]
     fitted = fits.power_law_curve_fit(spark, warehouse(spark, attribution=rows)).collect()
     assert {row.c for row in fitted} == {"noisy", None}
     for row in fitted:
@@ -130,8 +131,9 @@ def test_planted_uplift_is_told_from_country_size_and_season(spark):
             for week, season in enumerate(seasons):
                 monday, cost = str(day("2021-08-02") + timedelta(7 * week)), round(size * season * draw.uniform(0, 40))
                 spend.append(reported(monday, 0, app=app, geo=country, cost=cost))
+                organic = {"app_name": app, "country_code": country, "source": "Organic"}
                 for _ in range(draw.poisson(4 * size * season + effect * cost)):
-                    installs.append(install(len(installs), monday, app_name=app, country_code=country, source="Organic"))
+                    installs.append(install(len(installs), monday, **organic))
     revenue = [row for earner in installs for row in earnings(earner, {1: 0.5})]
     result = organic_uplift_model(spark, warehouse(spark, installs=installs, user_revenue=revenue, attribution=spend))
     alpha, beta, gamma = sorted(result.collect())

@@ -13,7 +13,12 @@ def value(spark, expression):
 
 @pytest.mark.parametrize(
     ("installed", "week"),
-    [("2022-08-01", "2021-07-26"), ("2022-08-02", "2021-08-02"), ("2023-01-02", "2020-12-28"), ("2024-02-29", "2021-02-22")],
+    [
+        ("2022-08-01", "2021-07-26"),
+        ("2022-08-02", "2021-08-02"),
+        ("2023-01-02", "2020-12-28"),
+        ("2024-02-29", "2021-02-22"),
+    ],
 )
 def test_the_year_moves_before_the_week_is_taken(spark, installed, week):
     assert value(spark, dates.season_week(dates.date_literal(day(installed)), 2021)) == day(week)

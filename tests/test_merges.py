@@ -8,17 +8,12 @@ from recoup.plans.incremental import checkpoint_revenue_table, merge_revenue_loa
 from recoup.plans.restatements import RestatedAttribution
 from recoup.sources.batches import BatchTable, KeyedTable
 from recoup.sources.schemas import ATTRIBUTION, RESTATEMENTS, USER_REVENUE
-from tests.samples import SMALL, earnings, frame, install, reported, rows_of, warehouse
+from tests.samples import SMALL, correction, earnings, frame, install, reported, rows_of, warehouse
 
 PAIR = {"key": "STRING", "value": "BIGINT"}
 CHANGE = {**PAIR, "deleted": "BOOLEAN"}
 
 
-def correction(number, pulled_on, campaign, cost=None, withdrawn=False):
-    row = reported("2022-08-01", 1, c=campaign, cost=cost)
-    return {**row, "restatement_id": number, "pulled_at": f"2022-09-0{pulled_on}T06:00", "withdrawn": withdrawn}
-
-
 def test_a_batch_is_taken_once_even_after_compaction(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path / "odd [name]"), PAIR, compact_after=2)
     for name in ("a-1", "b", "a-1", "c", "b"):

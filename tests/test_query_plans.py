@@ -1,12 +1,10 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
-import contextlib
-import io
-
 import pytest
 
 from recoup import Warehouse
 from recoup.catalog import QUERIES
+from tests.compare import plan_of
 
 LAZY = [
     "campaign_actuals_wide",
@@ -23,12 +21,6 @@ LAZY = [
 ]
 
 
-def plan_of(frame):
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
-
-
 def scans_of(plan, table):
     return [node for node in plan.split("\n\n") if "Scan parquet" in node and f"{table}.parquet" in node]
 

@@ -5,8 +5,7 @@ from recoup import Settings
 from recoup.functions.amounts import MONEY
 from recoup.operators import reshape, scoring
 from recoup.sources.schemas import CAMPAIGN_COHORT_COLUMNS
-from tests.samples import frame, rows_of
-from tests.test_curves import TARGETS
+from tests.samples import TARGETS, frame, rows_of
 
 WEEK = Settings(checkpoints=(1, 3, 7))
 ACTUALS = {**CAMPAIGN_COHORT_COLUMNS, "day": "INT", "revenue_cumulative": MONEY}
@@ -23,7 +22,8 @@ CASES = {
 
 
 def actual_rows(campaign, cost, actuals, tier="T1"):
-    return [("2022-08-02", "alpha", "ios", tier, "net", campaign, None, None, cost, None, *item) for item in actuals.items()]
+    cohort = ("2022-08-02", "alpha", "ios", tier, "net", campaign, None, None, cost, None)
+    return [(*cohort, *item) for item in actuals.items()]
 
 
 def match(spark, rows):

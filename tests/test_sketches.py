@@ -18,7 +18,8 @@ def exact(rough_dir):
 
 
 def side_by_side(estimated, truth, keys):
-    both = estimated.toArrow().to_pandas().merge(truth, "outer", keys, suffixes=("", "_true"), indicator=True, validate="1:1")
+    found = estimated.toArrow().to_pandas()
+    both = found.merge(truth, "outer", keys, suffixes=("", "_true"), indicator=True, validate="1:1")
     assert len(both) > 0 and (both["_merge"] == "both").all()
     return both
 
@@ -53,7 +54,8 @@ def test_rolling_earners(shuffling_spark, rough_dir, exact):
 
 def test_install_value_quantiles(shuffling_spark, rough_dir, exact):
     truth = exact("""
-        SELECT app_name, platform, source, day, unnest([50, 75, 90, 99]) AS percentile, list(value ORDER BY value) AS ranked
+        SELECT app_name, platform, source, day, unnest([50, 75, 90, 99]) AS percentile,
+               list(value ORDER BY value) AS ranked
         FROM (SELECT install_pk, app_name, platform, source, day,
                      coalesce(sum(revenue) FILTER (date - install_date BETWEEN 0 AND day), 0) AS value
               FROM (SELECT unnest([7, 30, 90, 270]) AS day), paid_installs LEFT JOIN user_revenue USING (install_pk)
@@ -88,7 +90,8 @@ def test_bootstrap_agrees_with_the_normal_approximation_and_repeats(spark, shuff
                    coalesce(sum(revenue) FILTER (date - install_date BETWEEN 0 AND 270), 0)::DOUBLE AS y
             FROM checkpoints, mature_installs LEFT JOIN user_revenue USING (install_pk) GROUP BY ALL)
         SELECT app_name, platform, day, count(*) AS installs, growth, sqrt(sum((y - growth * x) ** 2)) / sum(x) AS s
-        FROM (SELECT *, sum(y) OVER w / sum(x) OVER w AS growth FROM pairs WINDOW w AS (PARTITION BY app_name, platform, day))
+        FROM (SELECT *, sum(y) OVER w / sum(x) OVER w AS growth
+              FROM pairs WINDOW w AS (PARTITION BY app_name, platform, day))
         GROUP BY ALL""")
     intervals = growth_bootstrap_intervals(spark, rough_dir)
     both = side_by_side(intervals, truth, list(truth.columns[:3]))

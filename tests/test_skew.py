@@ -2,10 +2,10 @@
 
 import pytest
 
-from recoup.operators.joins import FEW_ROWS, broadcast_if_few, hot_key_pieces, join_skewed
+from recoup.operators.joins import FEW_ROWS, broadcast_if_few, hot_key_pieces, join_skewed, without_keys
 from recoup.operators.ordered import ranges_by_magnitude, ranges_by_quantile, running_totals
+from tests.compare import plan_of
 from tests.samples import rows_of
-from tests.test_query_plans import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +36,13 @@ def test_a_salted_join_is_balanced_and_exact(uncoalesced, how):
     assert placed.value_counts(dropna=False).sort_index().equals(plain.value_counts(dropna=False).sort_index())
 
 
+def test_a_salted_anti_join_is_balanced_and_exact(uncoalesced):
+    keys = uncoalesced.sql("VALUES (NULL), (5000000001), (5000000001) AS removed(key)")
+    kept = without_keys(facts(uncoalesced), keys).selectExpr("spark_partition_id() AS task").toPandas()
+    assert kept.task.value_counts(normalize=True).max() < 0.25
+    assert len(kept) == facts(uncoalesced).where("key != 5000000001").count()
+
+
 def test_an_empty_lookup_matches_nothing(uncoalesced):
     lookup = uncoalesced.range(5).where("id > 9").selectExpr("id AS key")
     assert join_skewed(facts(uncoalesced), lookup, "key", "detail").count() == 0
@@ -55,7 +62,8 @@ def test_a_broadcast_needs_a_confirmed_size(uncoalesced, rows, is_broadcast):
 
 @pytest.mark.parametrize("cut", [ranges_by_magnitude, ranges_by_quantile])
 def test_running_totals_over_ranges_equal_a_plain_window(spark, cut):
-    rows = spark.range(3000).selectExpr("nullif(least(id % 7, 2), 1) AS key", "id * id AS place", "id % 5 - 1 AS amount")
+    uneven_key = "nullif(least(id % 7, 2), 1) AS key"
+    rows = spark.range(3000).selectExpr(uneven_key, "id * id AS place", "id % 5 - 1 AS amount")
     ranged = cut(rows, "place")
     assert ranged.groupBy("key", "order_range").count().selectExpr("max(count)").first()[0] < 200
     totals = running_totals(ranged, ["key"], "place", so_far="amount")

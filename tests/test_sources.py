@@ -13,7 +13,8 @@ from recoup.sources.snapshots import read_csv, write_csv
 from tests.samples import frame, rows_of, small_world, warehouse
 
 # Labels made up to break a careless CSV writer or reader.
-AWKWARD = [None, "", " ", " a ", "NULL", "nan", "NA", "it's", '"', '""', '\\"', "\\", "a,b", "a\nb", "\r\n", "\t", "#", "é🎯"]
+LOOK_MISSING = [None, "", " ", "NULL", "nan", "NA"]
+LOOK_LIKE_SYNTAX = [" a ", "it's", '"', '""', '\\"', "\\", "a,b", "a\nb", "\r\n", "\t", "#", "é🎯"]
 TEXT = {"a": "STRING", "b": "STRING"}
 
 
@@ -24,7 +25,7 @@ def csv_folder(tmp_path, *files):
 
 
 def test_columns_are_lower_cased_widened_and_put_in_order(spark):
-    given_table = spark.sql("SELECT 1.5 AS Revenue, 7 AS INSTALL_PK, 'x' AS extra, now() AS loaded_at, DATE '2022-01-01' AS date")
+    given_table = spark.sql("VALUES (1.5, 7, 'x', now(), DATE '2022') t(Revenue, INSTALL_PK, extra, loaded_at, date)")
     assert conform(given_table, USER_REVENUE, "t").dtypes == [
         ("install_pk", "bigint"),
         ("date", "date"),
@@ -35,7 +36,12 @@ def test_columns_are_lower_cased_widened_and_put_in_order(spark):
 
 @pytest.mark.parametrize(
     ("columns", "complaint"),
-    [("1 AS other", "lacks"), ("1 AS cost, 2 AS COST", "repeats"), ("'1' AS cost", "string"), ("0.00001 AS cost", "decimal")],
+    [
+        ("1 AS other", "lacks"),
+        ("1 AS cost, 2 AS COST", "repeats"),
+        ("'1' AS cost", "string"),
+        ("0.00001 AS cost", "decimal"),
+    ],
 )
 def test_a_table_that_would_lose_data_is_refused(spark, columns, complaint):
     with pytest.raises(SchemaError, match=complaint):
@@ -55,7 +61,7 @@ def test_query_parameters_are_values_and_not_text(spark):
 
 
 def test_awkward_text_survives_a_snapshot(spark, tmp_path):
-    rows = frame(spark, TEXT, product(AWKWARD, AWKWARD))
+    rows = frame(spark, TEXT, product(LOOK_MISSING + LOOK_LIKE_SYNTAX, repeat=2))
     assert rows_of(read_csv(spark, write_csv(rows, str(tmp_path), "s"), TEXT)) == rows_of(rows)
 
 
@@ -75,7 +81,7 @@ def test_numbers_and_instants_keep_every_digit_and_a_rewrite_replaces(shuffling_
 
 
 def test_foreign_exports_may_differ_in_case_order_and_line_ends(spark, tmp_path):
-    folder = csv_folder(tmp_path, '﻿NOTE,"B",A\r\nx,"two\r\nlines",\r\ny,"",1\r\n')
+    folder = csv_folder(tmp_path, '\ufeffNOTE,"B",A\r\nx,"two\r\nlines",\r\ny,"",1\r\n')
     assert rows_of(read_csv(spark, folder, TEXT)) == [("1", ""), (None, "two\r\nlines")]
 
 

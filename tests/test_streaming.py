@@ -12,8 +12,7 @@ from recoup.streaming.attribution import CurrentRestatements, PaybackAlerts
 from recoup.streaming.installs import FirstWeekRevenue, ValueMilestones
 from recoup.streaming.job import read_feed
 from recoup.streaming.revenue import CohortRevenue, LoadMonitor, RevenueLanding
-from tests.samples import SMALL, arrow_table, earnings, install, reported, rows_of, small_world, warehouse
-from tests.test_merges import correction
+from tests.samples import SMALL, arrow_table, correction, earnings, install, reported, rows_of, small_world, warehouse
 
 
 @pytest.fixture
@@ -59,13 +58,15 @@ def stop_once_before(monkeypatch, table_name):
 def test_cohort_revenue_counts_late_rows_once(deliver):
     deliver(CohortRevenue, user_revenue=earnings(install(1), {0: 2, 1: None, 7: 9}) + earnings(install(404), {0: 9}))
     cells = deliver(CohortRevenue, stop=True, user_revenue=[(1, "2021-08-02", 3, "2021-08-02T01:00")] * 2)
-    assert rows_of(cells, "day", "revenue_on_day", "revenue_rows", "hour(last_loaded_at)") == [(0, 8, 3, 12), (1, 0, 1, 12)]
+    shown = ("day", "revenue_on_day", "revenue_rows", "hour(last_loaded_at)")
+    assert rows_of(cells, *shown) == [(0, 8, 3, 12), (1, 0, 1, 12)]
 
 
 def test_landing_stores_each_different_row_once(deliver):
     row, resent, broken = (1, "2022-01-31", 2, "2022-01-31T23:59"), (1, "2022-01-31", 2, "2022-02-01"), (None,) * 3
     deliver(RevenueLanding, user_revenue=[row, row, (*broken, "2022-03-01")])
-    landed = deliver(RevenueLanding, stop=True, user_revenue=[row, resent, (*broken, "2022-03-01"), (*broken, "2001-01-01")])
+    later = [row, resent, (*broken, "2022-03-01"), (*broken, "2001-01-01")]
+    landed = deliver(RevenueLanding, stop=True, user_revenue=later)
     assert rows_of(landed, "install_pk", "string(date(loaded_at))") == [
         (1, "2022-01-31"),
         (1, "2022-02-01"),
@@ -87,10 +88,12 @@ def test_load_windows_take_rows_that_arrive_out_of_order(deliver):
 
 
 def test_only_a_newer_correction_overwrites_or_revives(deliver):
-    first = [correction(5, 2, None, 1), correction(6, 2, "dead", withdrawn=True), correction(7, 2, "back", withdrawn=True)]
-    deliver(CurrentRestatements, attribution_restatements=[*first, correction(8, 2, "dropped", 1)])
-    later = [correction(9, 1, None, 2), correction(1, 2, "dead", 2), correction(2, 3, "back", 2)]
-    table = deliver(CurrentRestatements, attribution_restatements=[*later, correction(10, 2, "dropped", withdrawn=True)])
+    first = [correction(5, 2, None, 1), correction(8, 2, "dropped", 1)]
+    first += [correction(6, 2, "dead", withdrawn=True), correction(7, 2, "back", withdrawn=True)]
+    later = [correction(9, 1, None, 2), correction(10, 2, "dropped", withdrawn=True)]
+    later += [correction(1, 2, "dead", 2), correction(2, 3, "back", 2)]
+    deliver(CurrentRestatements, attribution_restatements=first)
+    table = deliver(CurrentRestatements, attribution_restatements=later)
     assert rows_of(table, "c", "cost") == [("back", 2), (None, 1)]
 
 
@@ -109,9 +112,10 @@ def test_first_week_revenue_matches_whichever_side_comes_first(spark, tmp_path,
 def test_late_rows_move_and_undo_milestones(deliver, monkeypatch):
     moved, undone, kept = install(1), install(2), install(3)
     deliver(ValueMilestones, user_revenue=earnings(moved, {5: 1}) + earnings(undone, {5: 6}) + earnings(kept, {0: 1}))
+    late = earnings(moved, {1: 4}) + earnings(undone, {5: -2}) + earnings(kept, {1: -1})
     stop_once_before(monkeypatch, "milestones")
     with pytest.raises(StreamingQueryException, match="planned stop"):
-        deliver(ValueMilestones, user_revenue=earnings(moved, {1: 4}) + earnings(undone, {5: -2}) + earnings(kept, {1: -1}))
+        deliver(ValueMilestones, user_revenue=late)
     assert rows_of(deliver(ValueMilestones), "install_pk", "milestone", "string(reached_date)", "revenue_to_date") == [
         (1, 1, "2021-08-03", 4),
         (1, 5, "2021-08-07", 5),
@@ -124,7 +128,8 @@ def test_alerts_open_update_and_clear(deliver):
     def row(campaign, age, cost, revenue):
         return reported("2022-08-02", age, c=campaign, cost=cost, rev_ads=revenue)
 
-    opened = deliver(PaybackAlerts, attribution=[row("recovers", 1, 100, 1), row(None, 3, 100, 1), row("slips", 1, 8, 2)])
+    first = [row("recovers", 1, 100, 1), row(None, 3, 100, 1), row("slips", 1, 8, 2)]
+    opened = deliver(PaybackAlerts, attribution=first)
     assert rows_of(opened, "campaign") == [("recovers",), (None,)]
     later = [row("recovers", 3, 100, 50), row(None, 1, 0, 99), row(None, 3, 10, 2), row("slips", 3, 8, 3)]
     assert rows_of(deliver(PaybackAlerts, attribution=later), "campaign", *opened.columns[6:]) == [
