@@ -11,11 +11,14 @@ from recoup.functions.by_day import by_day
 from recoup.functions.dates import date_literal, last_observed_day, next_checkpoint, week_start
 from recoup.functions.windows import running
 from recoup.keys import APP_PLATFORM, COHORT, TARGET
+from recoup.operators.cohorts import INSTALL_WEEK, large_cohorts
 from recoup.operators.curves import checkpoint_totals, day_spine, with_growth
 from recoup.operators.joins import shuffle_width
+from recoup.operators.lookups import with_tier
 from recoup.operators.reshape import unpack_days
 from recoup.operators.revenue import install_revenue, installs_and_revenue, per_install, revenue_through
 from recoup.operators.scope import is_mature, paid_installs
+from recoup.plans.extracts import cohort_install_counts
 from recoup.plans.targets import growth_history
 from recoup.settings import DEFAULTS, Settings
 from recoup.sources.warehouse import Source, Warehouse
@@ -117,6 +120,40 @@ def chained_growth_factors(spark: SparkSession, source: Source, settings: Settin
     )
 
 
+def growth_without_top_install(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each mature target beside what it would be without its single most valuable install.
+
+    A target that moves a lot hangs on one big spender or a catch-all id, and will misjudge next year's campaigns.
+    """
+    tables = Warehouse.open(spark, source)
+    installs = paid_installs(tables["installs"], settings).where(is_mature(settings)).drop("source")
+    days = settings.report_days
+    values = per_install(installs, tables["user_revenue"], **{f"through_{day}": revenue_through(day) for day in days})
+    # The best install is found per daily cohort, where the size filter applies, and then per week.
+    own_curve = ", ".join(f"through_{day}" for day in settings.checkpoints)
+    sums = {f"through_{day}": money_total(f"through_{day}") for day in days}
+    best = f"max(struct(through_{settings.horizon}, install_pk, {own_curve}))"
+    cohorts = with_tier(values, tables["country_tier"]).groupBy(*COHORT).agg(*named(top=best, **sums))
+    weeks = (
+        large_cohorts(cohorts.where("tier IS NOT NULL"), cohort_install_counts(spark, tables, settings), settings)
+        .selectExpr("*", INSTALL_WEEK)
+        .groupBy(*TARGET)
+        .agg(*named(top="max(top)", **sums))
+        .where(f"top.through_{settings.horizon} > 0")
+        .select(
+            *TARGET,
+            *named(
+                top_install="top.install_pk",
+                curve=by_day(days, "through_{}".format),
+                rest=by_day(days, "through_{0} - top.through_{0}".format),
+            ),
+        )
+    )
+    growth = {"growth": "curve", "growth_without_top": "rest"}
+    ratios = {name: ratio(f"{curve}[{settings.horizon:d}]", f"{curve}[day]") for name, curve in growth.items()}
+    return unpack_days(weeks, TARGET, settings.checkpoints, top_install="top_install", **ratios)
+
+
 def growth_bootstrap_intervals(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, resamples: int = 200
 ) -> DataFrame:

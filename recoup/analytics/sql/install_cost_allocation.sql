@@ -4,8 +4,8 @@ WITH spend AS (
     FROM paid_attribution WHERE day = 0 GROUP BY ALL HAVING sum(cost) > 0
 ), shares AS (
     SELECT install_pk,
-           (units // count(*) OVER cell + (row_number() OVER (cell ORDER BY install_pk) <= units % count(*) OVER cell)::INT)
-               * 0.0001 AS share
+           (units // count(*) OVER cell
+               + (row_number() OVER (cell ORDER BY install_pk) <= units % count(*) OVER cell)::INT) * 0.0001 AS share
     FROM paid_installs JOIN spend USING (install_date, app_name, platform, source, country_code)
     WINDOW cell AS (PARTITION BY install_date, app_name, platform, source, country_code)
 ), earnings AS (

@@ -5,7 +5,8 @@ WITH days AS (
 ), spells AS (
     SELECT install_pk, spell, min(date) AS first_date, max(date) AS last_date, count(*) AS earning_days,
            sum(revenue)::DECIMAL(18, 4) AS revenue
-    FROM (SELECT *, (1 + count(*) FILTER (gap > 7) OVER (PARTITION BY install_pk ORDER BY date))::INT AS spell FROM days)
+    FROM (SELECT *, (1 + count(*) FILTER (gap > 7) OVER (PARTITION BY install_pk ORDER BY date))::INT AS spell
+          FROM days)
     GROUP BY ALL
 )
 SELECT *, (first_date - lag(last_date) OVER (PARTITION BY install_pk ORDER BY spell))::INT AS days_away FROM spells

@@ -8,9 +8,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from recoup.catalog import QUERIES, stores_output, summary
+from recoup.plans import incremental
 from recoup.plans.exchange import database_store, load_exports
 from recoup.plans.history import backfill
-from recoup.plans.incremental import checkpoint_revenue_table, merge_revenue_load
 from recoup.plans.loading import ReportStore
 from recoup.plans.report import payback_report, upload_snapshot
 from recoup.plans.restatements import RestatedAttribution
@@ -64,9 +64,13 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     to_database = {"action": "store_true", "help": "load the report into the database at RECOUP_DB_URL"}
-    report = command("report", _report).add_mutually_exclusive_group()
-    report.add_argument("--to-database", **to_database)
-    report.add_argument("--replace", action="store_true", help="swap the run date's snapshot instead of appending")
+    report = command("report", _report)
+    report.add_argument(
+        "--cohort-revenue", metavar="FOLDER", help="learn from the sums that merge-revenue or the stream keep in FOLDER"
+    )
+    destination = report.add_mutually_exclusive_group()
+    destination.add_argument("--to-database", **to_database)
+    destination.add_argument("--replace", action="store_true", help="swap the run date's snapshot instead of appending")
     upload = command("upload", _upload, reads_warehouse=False)
     upload.add_argument("snapshot", help="a scored_campaigns CSV folder")
     upload.add_argument("--to-database", **to_database)
@@ -139,8 +143,14 @@ def _store(spark: SparkSession, arguments: Arguments, settings: Settings) -> Rep
 
 def _report(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
     """Run the whole forecast, publish its snapshots and load the report."""
-    store = _store(spark, arguments, settings)
-    payback_report(spark, _warehouse(spark, arguments), settings, arguments.output, store, arguments.replace)
+    tables, store = _warehouse(spark, arguments), _store(spark, arguments, settings)
+    summed = None
+    if arguments.cohort_revenue:
+        table = incremental.cohort_revenue_table(spark, arguments.cohort_revenue)
+        if not table.applied():
+            raise SystemExit(f"recoup: no cohort revenue is stored in {arguments.cohort_revenue}")
+        summed = table.read()
+    payback_report(spark, tables, settings, arguments.output, store, arguments.replace, summed)
 
 
 def _upload(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
@@ -175,10 +185,11 @@ def _merge_restatements(spark: SparkSession, arguments: Arguments, settings: Set
 
 
 def _merge_revenue(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
-    """Add one load of revenue rows to the stored checkpoint revenue."""
+    """Add one load of revenue rows to the stored cohort and checkpoint revenue."""
     load = conform(spark.read.parquet(arguments.load), USER_REVENUE, arguments.load)
-    table = checkpoint_revenue_table(spark, arguments.output)
-    merge_revenue_load(table, arguments.name, load, _warehouse(spark, arguments), settings)
+    merge = (arguments.name, load, _warehouse(spark, arguments), settings)
+    incremental.merge_cohort_revenue(incremental.cohort_revenue_table(spark, arguments.output), *merge)
+    incremental.merge_checkpoint_revenue(incremental.checkpoint_revenue_table(spark, arguments.output), *merge)
 
 
 def _stream(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:

@@ -1,4 +1,8 @@
-"""Keeping cohort revenue current from newly loaded rows alone. Late rows change old cohorts."""
+"""Keeping cohort revenue current from newly loaded rows alone. Late rows change old cohorts.
+
+The stored tables grow with the calendar and not with the installs. A report that learns from them never has
+to read the revenue table again.
+"""
 
 from datetime import UTC, datetime, time, timedelta
 
@@ -12,6 +16,7 @@ from recoup.keys import COHORT
 from recoup.operators.lookups import with_tier
 from recoup.operators.revenue import install_revenue
 from recoup.operators.scope import paid_installs
+from recoup.plans.report import payback_report
 from recoup.runtime import output_folder
 from recoup.settings import DEFAULTS, Settings
 from recoup.sources.batches import KeyedTable
@@ -19,51 +24,81 @@ from recoup.sources.schemas import COHORT_COLUMNS
 from recoup.sources.warehouse import Source, Warehouse
 
 COHORT_DAY = (*COHORT, "day")
-CHECKPOINT_REVENUE = {**COHORT_COLUMNS, "day": "INT", "revenue_cumulative": MONEY, "revenue_rows": "BIGINT"}
 
 
-def cohort_rows(load: DataFrame, tables: Warehouse, settings: Settings) -> DataFrame:
-    """A load's revenue from paid installs aged 0 through the horizon, with its cohort."""
-    revenue = install_revenue(paid_installs(tables["installs"], settings), load)
-    return with_tier(revenue.where(f"day BETWEEN 0 AND {settings.horizon:d}"), tables["country_tier"])
+def cohort_revenue_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """Revenue, row count and latest arrival per daily cohort and age."""
+    measures = {"revenue_on_day": MONEY, "revenue_rows": "BIGINT", "last_loaded_at": "TIMESTAMP"}
+    return KeyedTable(spark, f"{folder}/cohort_revenue", {**COHORT_COLUMNS, "day": "INT", **measures}, COHORT_DAY)
 
 
 def checkpoint_revenue_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """Cumulative revenue and row counts per daily cohort and report day."""
-    return KeyedTable(spark, f"{folder}/checkpoint_revenue", CHECKPOINT_REVENUE, COHORT_DAY)
+    """Cumulative revenue and row count per daily cohort and report day, reached or not."""
+    measures = {"revenue_cumulative": MONEY, "revenue_rows": "BIGINT"}
+    return KeyedTable(spark, f"{folder}/checkpoint_revenue", {**COHORT_COLUMNS, "day": "INT", **measures}, COHORT_DAY)
 
 
-def merge_revenue_load(table: KeyedTable, name: str, load: DataFrame, tables: Warehouse, settings: Settings) -> None:
+def merge_cohort_revenue(table: KeyedTable, name: str, load: DataFrame, tables: Warehouse, settings: Settings) -> None:
+    """Add one load of revenue rows to the ``cohort_revenue_table``. A name seen before is ignored."""
+    if name in table.applied():
+        return
+    sums = named(revenue_on_day=money_total("revenue"), revenue_rows="count(*)", last_loaded_at="max(loaded_at)")
+    cells = _cohort_rows(load, tables, settings).groupBy(*COHORT_DAY).agg(*sums)
+    table.accumulate(name, cells, keep_greatest=["last_loaded_at"])
+
+
+def merge_checkpoint_revenue(
+    table: KeyedTable, name: str, load: DataFrame, tables: Warehouse, settings: Settings
+) -> None:
     """Add one load of revenue rows to the ``checkpoint_revenue_table``. A name seen before is ignored."""
-    between_checkpoints = (
-        cohort_rows(load, tables, settings)
-        .groupBy(*COHORT, *named(counts_from=next_checkpoint("day", settings.report_days)))
-        .agg(*named(revenue=money_total("revenue"), revenue_rows="count(*)"))
-    )
+    if name in table.applied():
+        return
     reached = "counts_from <= day"
     totals = (
-        between_checkpoints.selectExpr("*", f"explode(array({int_list(settings.report_days)})) AS day")
+        _cohort_rows(load, tables, settings)
+        .groupBy(*COHORT, *named(counts_from=next_checkpoint("day", settings.report_days)))
+        .agg(*named(revenue=money_total("revenue"), revenue_rows="count(*)"))
+        .selectExpr("*", f"explode(array({int_list(settings.report_days)})) AS day")
         .groupBy(*COHORT_DAY)
         .agg(*named(revenue_cumulative=money_total("revenue", reached), revenue_rows=total("revenue_rows", reached)))
     )
     table.accumulate(name, totals)
 
 
-def checkpoint_revenue_incremental(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
-) -> DataFrame:
-    """Build cumulative checkpoint revenue from three loads: the past, last month and this month.
+def _cohort_rows(load: DataFrame, tables: Warehouse, settings: Settings) -> DataFrame:
+    revenue = install_revenue(paid_installs(tables["installs"], settings), load)
+    return with_tier(revenue.where(f"day BETWEEN 0 AND {settings.horizon:d}"), tables["country_tier"])
+
+
+def monthly_loads(user_revenue: DataFrame, settings: Settings) -> list[tuple[str, DataFrame]]:
+    """The whole revenue table as three named loads, by UTC arrival: the past, last month and this month."""
+    this_month = datetime.combine(settings.run_date.replace(day=1), time(), UTC)
+    last_month = (this_month - timedelta(1)).replace(day=1)
+    loaded_at = F.col("loaded_at")
+    return [
+        (f"before-{last_month:%Y-%m}", user_revenue.where(loaded_at < last_month)),
+        (f"{last_month:%Y-%m}", user_revenue.where((loaded_at >= last_month) & (loaded_at < this_month))),
+        (f"from-{this_month:%Y-%m}", user_revenue.where(loaded_at >= this_month)),
+    ]
+
+
+def checkpoint_revenue_incremental(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Build a new table of cumulative checkpoint revenue load by load, and return it.
 
     Last month's load is then offered again, as a retrying scheduler would, and changes nothing.
     """
     tables = Warehouse.open(spark, source)
-    table = checkpoint_revenue_table(spark, output_folder(spark, output))
-    this_month = datetime.combine(settings.run_date.replace(day=1), time(), UTC)
-    last_month = (this_month - timedelta(1)).replace(day=1)
-    loaded_at = F.col("loaded_at")
-    past = (f"before-{last_month:%Y-%m}", loaded_at < last_month)
-    closed = (f"{last_month:%Y-%m}", (loaded_at >= last_month) & (loaded_at < this_month))
-    current = (f"from-{this_month:%Y-%m}", loaded_at >= this_month)
-    for name, in_load in (past, closed, current, closed):
-        merge_revenue_load(table, name, tables["user_revenue"].where(in_load), tables, settings)
+    table = checkpoint_revenue_table(spark, output_folder(spark))
+    past, last_month, this_month = monthly_loads(tables["user_revenue"], settings)
+    for name, load in (past, last_month, this_month, last_month):
+        merge_checkpoint_revenue(table, name, load, tables, settings)
     return table.read()
+
+
+def payback_report_incremental(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Build a new table of cohort revenue load by load, and run the report from it instead of the revenue rows."""
+    tables, folder = Warehouse.open(spark, source), output_folder(spark)
+    table = cohort_revenue_table(spark, folder)
+    for name, load in monthly_loads(tables["user_revenue"], settings):
+        merge_cohort_revenue(table, name, load, tables, settings)
+    return payback_report(spark, tables, settings, folder, cohort_revenue=table.read())

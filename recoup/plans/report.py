@@ -34,12 +34,15 @@ def payback_report(
     output: str | None = None,
     store: ReportStore | None = None,
     replace: bool = False,
+    cohort_revenue: DataFrame | None = None,
 ) -> DataFrame:
     """Run the whole job and return the run's rows as stored.
 
     Publishes five CSV snapshots in ``output`` and appends the report to ``store``, by default a Parquet
     table beside them. The load is audited, and its failure fails the job. Running again for the same date
     only adds rows that are missing; pass ``replace`` to swap that date's snapshot instead.
+
+    With ``cohort_revenue``, as kept by ``recoup.plans.incremental``, the revenue table is not read.
     """
     settings.check_young_baseline()
     tables = Warehouse.open(spark, source).checked(*REPORT_INPUTS)
@@ -47,7 +50,7 @@ def payback_report(
     store = store or ReportStore.in_folder(spark, folder, settings)
     model, cohorts = run_together(
         spark,
-        lambda: GrowthModel.learn(spark, tables, settings).keep("shifts", "completed").keep("targets"),
+        lambda: GrowthModel.learn(spark, tables, settings, cohort_revenue).keep("shifts", "completed").keep("targets"),
         lambda: materialize(recent_cohorts(tables, settings)),
     )
     matched = scoring.match_season(cohorts, model.by_season(), settings)

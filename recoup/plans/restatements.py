@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recoup.functions import named
 from recoup.keys import SERIES
-from recoup.operators.joins import join_nulls_equal
+from recoup.operators.joins import join_nulls_equal, without_keys
 from recoup.runtime import output_folder
 from recoup.settings import DEFAULTS, Settings
 from recoup.sources.batches import KeyedTable
@@ -24,6 +24,12 @@ def winning_restatements(restatements: DataFrame) -> DataFrame:
     return winners.selectExpr(*SERIES_DAY, "winner.*")
 
 
+def restated(attribution: DataFrame, restatements: DataFrame) -> DataFrame:
+    """The attribution rows as they would be with the corrections applied. Stores nothing."""
+    kept = without_keys(attribution, restatements.selectExpr(*SERIES_DAY))
+    return kept.unionByName(winning_restatements(restatements).where("NOT withdrawn").selectExpr(*ATTRIBUTION))
+
+
 class RestatedAttribution:
     """The stored attribution table, which remembers the correction behind each changed or withdrawn key.
 

@@ -16,9 +16,9 @@ from recoup.functions import named
 from recoup.functions.dates import next_checkpoint
 from recoup.functions.labels import DAY_LABEL, growth_label
 from recoup.functions.windows import whole
-from recoup.keys import CURVE, TARGET
+from recoup.keys import COHORT, CURVE, TARGET
 from recoup.operators import seasonality
-from recoup.operators.cohorts import cohort_revenue, large_cohorts
+from recoup.operators.cohorts import INSTALL_WEEK, cohort_revenue, large_cohorts
 from recoup.operators.completion import complete_curves
 from recoup.operators.curves import checkpoint_totals, daily_curves, weekly_curves, with_growth
 from recoup.operators.joins import FEW_ROWS
@@ -63,10 +63,20 @@ class GrowthModel:
         self.settings = settings
 
     @classmethod
-    def learn(cls, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> GrowthModel:
-        """The whole model. The large tables are read once, here, and both halves share the result."""
-        selection = is_mature(settings) | is_young_baseline(settings)
-        return cls(materialize(growth_history(Warehouse.open(spark, source), settings, selection)), settings)
+    def learn(
+        cls, spark: SparkSession, source: Source, settings: Settings = DEFAULTS, summed: DataFrame | None = None
+    ) -> GrowthModel:
+        """The whole model. The large tables are read here, and both halves share the result.
+
+        ``summed``, the paid ``revenue_on_day`` per daily cohort and age, takes the place of the revenue table.
+        """
+        tables, selection = Warehouse.open(spark, source), is_mature(settings) | is_young_baseline(settings)
+        if summed is None:
+            history = growth_history(tables, settings, selection)
+        else:
+            revenue = summed.where(selection).selectExpr(*COHORT, "day", INSTALL_WEEK, "revenue_on_day")
+            history = large_cohorts(revenue, cohort_install_counts(spark, tables, settings), settings)
+        return cls(materialize(history), settings)
 
     @classmethod
     def mature_half(cls, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> GrowthModel:

@@ -1,4 +1,4 @@
-"""Spend that the report drops or counts more than once."""
+"""Spend that the report drops, counts more than once, or judges on figures since corrected."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,10 +6,14 @@ from recoup.functions import named
 from recoup.functions.amounts import money_total
 from recoup.functions.windows import in_order
 from recoup.keys import BUY, CAMPAIGN_COHORT
+from recoup.operators.buys import latest_actuals, payback_status
+from recoup.operators.cohorts import buy_actuals
 from recoup.plans.extracts import campaign_checkpoint_actuals
 from recoup.plans.report import matched_cohorts
+from recoup.plans.restatements import restated
+from recoup.plans.targets import GrowthModel
 from recoup.settings import DEFAULTS, Settings
-from recoup.sources.warehouse import Source
+from recoup.sources.warehouse import Source, Warehouse
 
 
 def report_coverage_gaps(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,3 +49,28 @@ def split_campaign_cohorts(spark: SparkSession, source: Source, settings: Settin
         largest_cost="max(cost)",
     )
     return numbered.groupBy(*BUY).agg(*measures).where("variants > 1")
+
+
+def restatement_impact(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The buys whose cost, revenue or payback status the provider's pending corrections would change.
+
+    Growth is held as it is, so that only a buy's own corrections show. A buy that the corrections add has
+    nulls ``before``, and one that they withdraw has nulls ``after``.
+    """
+    tables = Warehouse.open(spark, source)
+    growth = GrowthModel.learn(spark, tables, settings).by_season()
+
+    def standing(attribution: DataFrame, moment: str) -> DataFrame:
+        latest = latest_actuals(buy_actuals(attribution, tables["country_tier"], settings))
+        return latest.selectExpr("*", f"'{moment}' AS moment")
+
+    corrected = restated(tables["attribution"], tables["attribution_restatements"])
+    both = standing(tables["attribution"], "before").unionByName(standing(corrected, "after"))
+    compared = ("cost", "latest_revenue", "status")
+    pairs = {f"{c}_{m}": f"max({c}) FILTER (WHERE moment = '{m}')" for c in compared for m in ("before", "after")}
+    return (
+        payback_status(both, growth, settings)
+        .groupBy(*BUY)
+        .agg(*named(**pairs))
+        .where(" OR ".join(f"NOT {column}_before <=> {column}_after" for column in compared))
+    )

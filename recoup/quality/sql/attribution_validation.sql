@@ -11,7 +11,8 @@ WITH listed AS (
     SELECT *, lag(users) OVER ages AS old_users, lag(cost) OVER ages AS old_cost, lag(revenue) OVER ages AS old_revenue
     FROM sums WINDOW ages AS (PARTITION BY date, app, platform, geo, pid, c ORDER BY day)
 ), findings(date, app, platform, geo, pid, c, day, problem, found_value, previous_value) AS (
-    SELECT date, app, platform, geo, pid, c, day, 'revenue_fell', revenue, old_revenue FROM steps WHERE revenue < old_revenue
+    SELECT date, app, platform, geo, pid, c, day, 'revenue_fell', revenue, old_revenue
+    FROM steps WHERE revenue < old_revenue
     UNION ALL
     SELECT date, app, platform, geo, pid, c, day, 'cost_changed', cost, old_cost FROM steps WHERE cost <> old_cost
     UNION ALL
@@ -20,7 +21,8 @@ WITH listed AS (
     SELECT date, app, platform, geo, pid, c, day, 'negative_cost', cost, NULL FROM steps WHERE cost < 0
     UNION ALL
     SELECT *, 'missing_checkpoint', NULL, NULL
-    FROM (SELECT date, app, platform, geo, pid, c, listed.day FROM sums, listed WHERE date + listed.day < DATE '2022-10-15'
+    FROM (SELECT date, app, platform, geo, pid, c, listed.day FROM sums, listed
+          WHERE date + listed.day < DATE '2022-10-15'
           EXCEPT SELECT date, app, platform, geo, pid, c, day FROM sums)
 )
 SELECT * REPLACE (found_value::DECIMAL(18, 4) AS found_value, previous_value::DECIMAL(18, 4) AS previous_value)

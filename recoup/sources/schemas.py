@@ -89,7 +89,7 @@ def quoted(name: str) -> str:
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it vanish."""
-    return spark.range(0).limit(0).selectExpr(*(f"CAST(NULL AS {t}) AS {quoted(c)}" for c, t in schema.items()))
+    return spark.range(1).limit(0).selectExpr(*(f"CAST(NULL AS {t}) AS {quoted(c)}" for c, t in schema.items()))
 
 
 def match_columns(found: Iterable[str], wanted: Iterable[str], table: str) -> dict[str, str]:

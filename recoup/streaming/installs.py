@@ -100,7 +100,7 @@ class ValueMilestones(StreamJob):
     def apply(self, name: str, batch: DataFrame) -> None:
         """Book the batch, then upsert the milestones that changed and withdraw those that no longer hold."""
         self.ledger.apply(name, daily_revenue(batch))
-        touched = self.ledger.read_batch(name).select("install_pk")
+        touched = self.ledger.read_batch(name).select("install_pk").distinct()
         reached = self._reached(self.ledger.read().join(touched, "install_pk", "semi"))
         stored = self.table.read().join(touched, "install_pk", "semi")
         stored = stored.selectExpr(*self.table.key, "reached_date AS stored_date", "revenue_to_date AS stored_revenue")

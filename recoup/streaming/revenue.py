@@ -7,9 +7,9 @@ from recoup.functions import named
 from recoup.functions.amounts import MONEY, money_total
 from recoup.functions.dates import date_literal, month_start, utc_date
 from recoup.operators.joins import join_nulls_equal
-from recoup.plans.incremental import COHORT_DAY, cohort_rows
+from recoup.plans.incremental import cohort_revenue_table, merge_cohort_revenue
 from recoup.sources.batches import KeyedTable
-from recoup.sources.schemas import COHORT_COLUMNS, USER_REVENUE
+from recoup.sources.schemas import USER_REVENUE
 from recoup.sources.tables import ParquetTable
 from recoup.streaming.job import AggregateJob, StreamJob
 
@@ -25,15 +25,11 @@ class CohortRevenue(StreamJob):
     @property
     def table(self) -> KeyedTable:
         """The cells, by cohort and age."""
-        measures = {"revenue_on_day": MONEY, "revenue_rows": "BIGINT", "last_loaded_at": "TIMESTAMP"}
-        schema = {**COHORT_COLUMNS, "day": "INT", **measures}
-        return KeyedTable(self.spark, f"{self.folder}/cohort_revenue", schema, COHORT_DAY)
+        return cohort_revenue_table(self.spark, self.folder)
 
     def apply(self, name: str, batch: DataFrame) -> None:
         """Add the batch to the cells that it touches."""
-        sums = named(revenue_on_day=money_total("revenue"), revenue_rows="count(*)", last_loaded_at="max(loaded_at)")
-        cells = cohort_rows(batch, self.static, self.settings).groupBy(*COHORT_DAY).agg(*sums)
-        self.table.accumulate(name, cells, keep_greatest=["last_loaded_at"])
+        merge_cohort_revenue(self.table, name, batch, self.static, self.settings)
 
     def read(self) -> DataFrame:
         """One row per cohort and age that has had a revenue row."""

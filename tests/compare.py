@@ -14,7 +14,7 @@ from recoup.sources.schemas import SOURCE_TABLES
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each source table in ``folder``."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
     for table in SOURCE_TABLES:
         connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     return connection

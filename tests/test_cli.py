@@ -41,20 +41,22 @@ def test_a_job_that_reads_tables_needs_a_source(spark, tmp_path):
         cli.main(f"report --output {tmp_path} {OPTIONS}".split())
 
 
-def test_report(spark, source, tmp_path):
-    cli.main(f"report --replace --source {source} --output {tmp_path} {OPTIONS}".split())
-    assert spark.read.parquet(f"{tmp_path}/payback_report/upload_date=2022-08-10").count() == 6
-
-
 def test_query(spark, source, tmp_path):
     cli.main(f"query mature_growth_targets --source {source} --output {tmp_path} {OPTIONS}".split())
     stored = spark.read.parquet(f"{tmp_path}/results/mature_growth_targets")
     assert rows_of(stored, "growth") == [(2,), (3,), (4,), (6,)]
 
 
-def test_merge_revenue(spark, source, tmp_path):
-    cli.main(f"merge-revenue all {source}/user_revenue.parquet --source {source} --output {tmp_path} {OPTIONS}".split())
+def test_a_report_can_learn_from_merged_loads(spark, source, tmp_path):
+    common = f"--source {source} --output {tmp_path} {OPTIONS}"
+    report = f"report --replace --cohort-revenue {tmp_path} {common}".split()
+    with pytest.raises(SystemExit, match="no cohort revenue"):
+        cli.main(report)
+    cli.main(f"merge-revenue all {source}/user_revenue.parquet {common}".split())
     assert checkpoint_revenue_table(spark, str(tmp_path)).read().count() == 9
+    cli.main(report)
+    stored = spark.read.parquet(f"{tmp_path}/payback_report/upload_date=2022-08-10")
+    assert rows_of(stored.where("day = 6"), "predicted_cumulative_revenue") == [(35.625,), (60,)]
 
 
 def test_stream(spark, source, tmp_path):

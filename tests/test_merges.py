@@ -4,7 +4,7 @@ from itertools import permutations
 
 import pytest
 
-from recoup.plans.incremental import checkpoint_revenue_table, merge_revenue_load
+from recoup.plans.incremental import checkpoint_revenue_table, merge_checkpoint_revenue
 from recoup.plans.restatements import RestatedAttribution
 from recoup.sources.batches import BatchTable, KeyedTable
 from recoup.sources.schemas import ATTRIBUTION, RESTATEMENTS, USER_REVENUE
@@ -67,7 +67,8 @@ def test_late_revenue_changes_old_cohorts_once(spark, tmp_path):
     tables, table = warehouse(spark, installs=[earner]), checkpoint_revenue_table(spark, str(tmp_path))
     loads = {"august": {3: 2, 7: 50}, "late": {-1: 50, 0: None, 4: 1}}
     for name in ("august", "late", "late", "august"):
-        merge_revenue_load(table, name, frame(spark, USER_REVENUE, earnings(earner, loads[name])), tables, SMALL)
+        load = frame(spark, USER_REVENUE, earnings(earner, loads[name]))
+        merge_checkpoint_revenue(table, name, load, tables, SMALL)
     assert rows_of(table.read(), "tier", "day", "revenue_cumulative", "revenue_rows") == [
         (None, 1, 0, 1),
         (None, 3, 2, 2),

@@ -16,10 +16,10 @@ def uncoalesced(spark):
     return session
 
 
-def facts(session):
+def facts(session, rows=60_000):
     """A third are copies of one row, a sixth have no key, and some of the rest have an unknown one."""
     key = "CASE WHEN id % 3 = 0 THEN 5000000007 WHEN id % 6 = 1 THEN NULL ELSE 5000000000 + id % 1201 END"
-    return session.range(0, 60_000, numPartitions=64).selectExpr(f"{key} AS key", "IF(id % 3 = 0, 0, id) AS detail")
+    return session.range(0, rows, numPartitions=64).selectExpr(f"{key} AS key", "IF(id % 3 = 0, 0, id) AS detail")
 
 
 def test_only_outsized_keys_are_hot(uncoalesced):
@@ -50,10 +50,15 @@ def test_an_empty_lookup_matches_nothing(uncoalesced):
 
 def test_a_lookup_that_a_filter_made_small_is_broadcast(spark):
     lookup = spark.range(5_000_000_000, 5_005_000_000).where("id % 1000000 = 7").selectExpr("id AS key")
-    plan = plan_of(join_skewed(facts(spark), lookup, "key", "detail"))
+    plan = plan_of(join_skewed(facts(spark, rows=10**9), lookup, "key", "detail"))
     assert "BroadcastHashJoin Inner BuildRight" in plan and "_salt" not in plan
 
 
+def test_a_small_load_does_not_shuffle_a_large_lookup(spark):
+    plan = plan_of(join_skewed(facts(spark), spark.range(10**12).selectExpr("id AS key"), "key", "detail"))
+    assert "BroadcastHashJoin Inner BuildLeft" in plan and "hashpartitioning" not in plan
+
+
 @pytest.mark.parametrize(("rows", "is_broadcast"), [(FEW_ROWS, True), (FEW_ROWS + 1, False)])
 def test_a_broadcast_needs_a_confirmed_size(uncoalesced, rows, is_broadcast):
     joined = uncoalesced.range(10**9).join(broadcast_if_few(uncoalesced.range(rows)), "id")
