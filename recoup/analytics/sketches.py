@@ -26,6 +26,9 @@ PERCENTILES = (50, 75, 90, 99)
 # A reported percentile is off by at most one part in this many of the installs, by rank.
 RANK_ACCURACY = 2_000
 
+# Every input split yields a sketch per month. This many tasks share the merging, so none receives them all.
+MERGERS = 256
+
 
 def approx_cohort_earners(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Distinct earning installs per app, network and month, with totals that count an install once."""
@@ -85,13 +88,17 @@ def approx_heavy_installs(
     Every key above ``share`` of the month is listed and none below half of that. The frequent-items sketch
     is sized so that a count is off by less than a quarter of ``share``, and the cut lies midway.
     """
-    heaviest = f"approx_top_k(install_pk, {math.ceil(2 / share)}, {math.ceil(12 / share)})"
+    tracked, listed = math.ceil(12 / share), math.ceil(2 / share)
+    heaviest = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})"
     first, last = date_literal(settings.history_start), date_literal(settings.last_finished_date)
     return (
         Warehouse.open(spark, source)["user_revenue"]
         .where(f"install_pk IS NOT NULL AND date BETWEEN {first} AND {last}")
-        .groupBy(*named(revenue_month=month_start("date")))
-        .agg(*named(month_rows="count(*)", heaviest=heaviest))
+        .select("install_pk", *named(revenue_month=month_start("date"), merger=f"spark_partition_id() % {MERGERS}"))
+        .groupBy("revenue_month", "merger")
+        .agg(*named(month_rows="count(*)", sketch=f"approx_top_k_accumulate(install_pk, {tracked})"))
+        .groupBy("revenue_month")
+        .agg(*named(month_rows="sum(month_rows)", heaviest=heaviest))
         .selectExpr("*", "inline(heaviest) AS (install_pk, estimated_rows)")
         .where(f"estimated_rows > {0.75 * share}D * month_rows")
         .selectExpr("revenue_month", "install_pk", "month_rows", "estimated_rows")

@@ -6,8 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoup.functions import named
-
 # A table of short labels or growth targets is always broadcast if it is within either of these bounds.
 FEW_BYTES = 256 * 1024
 FEW_ROWS = 50_000
@@ -17,8 +15,9 @@ BYTES_PER_FIELD = 16
 
 # Hot keys are estimated from this share of the rows. The estimate only balances the work; it drops nothing.
 PROBE_FRACTION = 0.01
+MIN_SIGHTINGS = 10
 
-# This bounds the list of hot keys. Spark's adaptive skew join splits what lighter keys still pile up.
+# So there are at most 1,000 hot keys. Spark's adaptive skew join splits what lighter keys still pile up.
 MIN_HOT_SHARE = 0.001
 
 # A hot key is cut into pieces this many times smaller than a partition, so that hashing spreads them evenly.
@@ -103,12 +102,10 @@ def salt_hot_keys(
 def hot_key_pieces(facts: DataFrame, key: str) -> dict[int | None, int]:
     """The keys, null included, that would fill half a partition or more, and into how many pieces to cut each."""
     width = shuffle_width(facts)
-    hot_share = max(0.5 / width, MIN_HOT_SHARE)
-    counts = facts.selectExpr(f"{key} AS key").sample(PROBE_FRACTION, seed=0).rollup("key")
-    counts = counts.agg(*named(is_total="grouping(key)", seen="count(*)"))
-    heaviest = counts.orderBy("is_total", "seen", ascending=False).take(math.ceil(1 / hot_share) + 1)
-    shares = {row.key: row.seen / heaviest[0].seen for row in heaviest[1:]}
-    return {k: math.ceil(share * width * PIECES_PER_PARTITION) for k, share in shares.items() if share >= hot_share}
+    seen = facts.selectExpr(f"{key} AS key").sample(PROBE_FRACTION, seed=0).groupBy("key").count()
+    shares = seen.withColumn("share", F.col("count") / seen.selectExpr("sum(count)").scalar())
+    hot = shares.where(f"share >= {max(0.5 / width, MIN_HOT_SHARE)}D AND count >= {MIN_SIGHTINGS}")
+    return {row.key: math.ceil(row.share * width * PIECES_PER_PARTITION) for row in hot.collect()}
 
 
 def _pieces_of(key: Column, hot: dict[int | None, int]) -> Column:

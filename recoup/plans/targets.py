@@ -80,12 +80,12 @@ class GrowthModel:
 
     @classmethod
     def mature_half(cls, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> GrowthModel:
-        """A model for ``mature`` and ``shifts`` alone, which reads nothing until one of them is used."""
+        """A model for ``mature`` and ``shifts`` alone. One chain of steps needs no stored history."""
         return cls(growth_history(Warehouse.open(spark, source), settings, is_mature(settings)), settings)
 
     @classmethod
     def young_half(cls, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> GrowthModel:
-        """A model for ``young_curves`` and ``completed`` alone, which reads nothing until one of them is used."""
+        """A model for ``young_curves`` and ``completed`` alone. One chain of steps needs no stored history."""
         return cls(growth_history(Warehouse.open(spark, source), settings, is_young_baseline(settings)), settings)
 
     @cached_property
@@ -124,9 +124,9 @@ class GrowthModel:
         return self.shifts.selectExpr(*TARGET, "growth").unionByName(self.young.selectExpr(*TARGET, "growth"))
 
     def by_season(self) -> DataFrame:
-        """``targets`` in the form that ``match_season`` takes, marked for broadcast if the history has few curves.
+        """``targets`` in the form that ``match_season`` takes, marked for broadcast if they are few.
 
-        It has unless tiers run into the hundreds: the settings bound the weeks, apps and platforms.
+        The settings bound their weeks, apps and platforms but not their tiers, so the history's curves are counted.
         """
         growth = season_growth(self.targets, self.settings)
         curves = self.history.selectExpr(f"approx_count_distinct(xxhash64({', '.join(TARGET)}))").first()[0]

@@ -35,7 +35,7 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session. Without ``master`` it runs wherever ``spark-submit`` was pointed."""
+    """Get a session with ``SESSION_DEFAULTS`` and ``conf``; by default on the master given to ``spark-submit``."""
     builder = SparkSession.builder.appName("recoup").config(map={**SESSION_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

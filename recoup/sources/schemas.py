@@ -108,16 +108,22 @@ def conform(frame: DataFrame, schema: Schema, table: str) -> DataFrame:
     """Check a table against its schema and return the declared columns, lower-cased and typed."""
     types = {field.name: field.dataType for field in frame.schema}
     spelling = match_columns(frame.columns, schema, table)
+    columns = []
     for name, kind in schema.items():
         found = types[spelling[name]]
-        if not _converts_exactly(found, kind):
+        if not (converted := _exact_conversion(quoted(spelling[name]), found, kind)):
             raise SchemaError(f"{table}.{name} is {found.simpleString()}, expected {kind.lower()}")
-    return frame.selectExpr(*(f"CAST({quoted(spelling[c])} AS {t}) AS {quoted(c)}" for c, t in schema.items()))
+        columns.append(f"{converted} AS {quoted(name)}")
+    return frame.selectExpr(*columns)
 
 
-def _converts_exactly(found: T.DataType, declared: str) -> bool:
-    """Exact numbers of any width are accepted, since databases differ in how they report them."""
+def _exact_conversion(column: str, found: T.DataType, declared: str) -> str | None:
+    """Sources differ in how they report exact numbers, so any width will do. A time without a zone is UTC."""
+    if isinstance(found, T.TimestampNTZType) and declared == "TIMESTAMP":
+        return f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {column}))"
     if isinstance(found, (T.IntegralType, T.DecimalType)):
         scale = found.scale if isinstance(found, T.DecimalType) else 0
-        return scale <= {"INT": 0, "BIGINT": 0, MONEY: 4}.get(declared, -1)
-    return found.typeName() == declared.lower()
+        is_exact = scale <= {"INT": 0, "BIGINT": 0, MONEY: 4}.get(declared, -1)
+    else:
+        is_exact = found.typeName() == declared.lower()
+    return f"CAST({column} AS {declared})" if is_exact else None

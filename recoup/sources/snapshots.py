@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recoup.functions import named
+from recoup.functions.amounts import MONEY, money
 from recoup.sources.files import literal
 from recoup.sources.schemas import Schema, SchemaError, ddl, match_columns, quoted
 
@@ -22,6 +24,9 @@ DIALECT = {
 # Files whose fields may span lines cannot be split, so their size sets the parallelism of every reader.
 ROWS_PER_FILE = 250_000
 
+# Money is parsed with spare decimal places, because the parser would silently round any that did not fit.
+UNROUNDED = "DECIMAL(24, 10)"
+
 
 def write_csv(frame: DataFrame, folder: str, name: str) -> str:
     """Publish ``frame`` as the CSV folder ``name``, replacing its earlier version. Returns the path."""
@@ -46,15 +51,24 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
         raise SchemaError(f"{path} has no header")
     header = next(csv.reader([first_line.value]))
     spelling = match_columns(header, schema, path)
-    in_file = {name: schema.get(name.lower(), "STRING") for name in header}
+    parsed_as = {name: UNROUNDED if kind == MONEY else kind for name, kind in schema.items()}
+    in_file = {name: parsed_as.get(name.lower(), "STRING") for name in header}
     rows = spark.read.options(
         **DIALECT,
         lineSep="\r\n" if first_line.value.endswith("\r") else "\n",
         multiLine=True,
         mode="FAILFAST",
         enforceSchema=False,
+        dateFormat="yyyy-MM-dd",
+        enableDateTimeParsingFallback=False,
         # Empty fields are read as this marker and then as null. Spark's default marker, the empty
         # string, would turn quoted empty text into null as well.
         nullValue=uuid.uuid4().hex,
     ).csv(literal(path), schema=ddl(in_file))
-    return rows.selectExpr(*(f"{quoted(spelling[name])} AS {quoted(name)}" for name in schema))
+    values = {name: quoted(spelling[name]) for name in schema}
+    return rows.select(*named(**{c: _exact_money(v) if schema[c] == MONEY else v for c, v in values.items()}))
+
+
+def _exact_money(amount: str) -> str:
+    too_fine = f"raise_error(concat('an amount has more than four decimal places: ', string({amount})))"
+    return f"IF({amount} != {money(amount)}, {too_fine}, {money(amount)})"

@@ -48,6 +48,10 @@ class Warehouse:
         run_together(self.spark, *(partial(self.__getitem__, name) for name in names if name not in self._opened))
         return self
 
+    def reopened(self) -> Warehouse:
+        """The same tables, to be listed afresh so that files added since are seen."""
+        return Warehouse(self.spark, self._read)
+
     def replacing(self, **frames: DataFrame) -> Warehouse:
         """This warehouse with some tables swapped, such as for corrected or cleaned ones."""
         if unknown := sorted(frames.keys() - SOURCE_TABLES.keys()):

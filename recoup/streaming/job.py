@@ -2,7 +2,6 @@
 
 import uuid
 from abc import ABC, abstractmethod
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -38,12 +37,12 @@ class StreamJob(ABC):
         self.source = source
         self.settings = settings
 
-    @cached_property
+    @property
     def static(self) -> Warehouse:
-        """The static tables, as they were when the job first used them."""
+        """The static tables as they are now."""
         if self.source is None:
             raise ValueError(f"{type(self).__name__} needs a source for its static tables")
-        return Warehouse.open(self.spark, self.source)
+        return Warehouse.open(self.spark, self.source).reopened()
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: at intervals such as ``"5 minutes"``, or else until caught up."""

@@ -34,6 +34,11 @@ def test_columns_are_lower_cased_widened_and_put_in_order(spark):
     ]
 
 
+def test_a_time_without_a_zone_is_taken_as_utc(shuffling_spark):
+    naive = shuffling_spark.sql("SELECT TIMESTAMP_NTZ '1970-01-01 00:00:01.000002' AS loaded_at")
+    assert rows_of(conform(naive, {"loaded_at": "TIMESTAMP"}, "t"), "unix_micros(loaded_at)") == [(1_000_002,)]
+
+
 @pytest.mark.parametrize(
     ("columns", "complaint"),
     [
@@ -86,13 +91,20 @@ def test_foreign_exports_may_differ_in_case_order_and_line_ends(spark, tmp_path)
 
 
 @pytest.mark.parametrize(
-    "files",
-    [["A,COST\nx,cheap\n"], ["A,COST\nx\n"], ["A,COST\nx,1\n", "COST,A\n1,2\n"], ["A\nx\n"]],
-    ids=["wrong type", "short row", "mixed headers", "missing column"],
+    ("files", "complaint"),
+    [
+        (["A,COST\n2022-01-01,cheap\n"], "FAILED_READ_FILE"),
+        (["A,COST\n2022-01-01 or so,1\n"], "FAILED_READ_FILE"),
+        (["A,COST\n2022-01-01\n"], "FAILED_READ_FILE"),
+        (["A,COST\n,\n", "COST,A\n,\n"], "FAILED_READ_FILE"),
+        (["A,COST\n2022-01-01,0.00001\n"], "more than four decimal places"),
+        (["A\n2022-01-01\n"], "lacks the columns"),
+    ],
+    ids=["not a number", "not a date", "short row", "mixed headers", "would be rounded", "missing column"],
 )
-def test_a_faulty_export_fails(spark, tmp_path, files):
-    with pytest.raises(Exception, match="FAILED_READ_FILE|lacks the columns"):
-        read_csv(spark, csv_folder(tmp_path, *files), {"a": "STRING", "cost": MONEY}).collect()
+def test_a_faulty_export_fails(spark, tmp_path, files, complaint):
+    with pytest.raises(Exception, match=complaint):
+        read_csv(spark, csv_folder(tmp_path, *files), {"a": "DATE", "cost": MONEY}).collect()
 
 
 def test_exports_load_into_equal_tables(spark, tmp_path):

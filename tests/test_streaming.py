@@ -6,13 +6,25 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from recoup import Warehouse
 from recoup.sources.batches import BatchTable
 from recoup.sources.schemas import SOURCE_TABLES
 from recoup.streaming.attribution import CurrentRestatements, PaybackAlerts
 from recoup.streaming.installs import FirstWeekRevenue, ValueMilestones
 from recoup.streaming.job import read_feed
 from recoup.streaming.revenue import CohortRevenue, LoadMonitor, RevenueLanding
-from tests.samples import SMALL, arrow_table, correction, earnings, install, reported, rows_of, small_world, warehouse
+from tests.samples import (
+    SMALL,
+    arrow_table,
+    correction,
+    earnings,
+    frame,
+    install,
+    reported,
+    rows_of,
+    small_world,
+    warehouse,
+)
 
 
 @pytest.fixture
@@ -62,6 +74,18 @@ def test_cohort_revenue_counts_late_rows_once(deliver):
     assert rows_of(cells, *shown) == [(0, 8, 3, 12), (1, 0, 1, 12)]
 
 
+def test_a_running_job_sees_installs_added_since_it_began(spark, tmp_path):
+    def add(table, *rows):
+        frame(spark, SOURCE_TABLES[table], rows).write.parquet(f"{tmp_path}/{table}.parquet", mode="append")
+
+    add("country_tier", ("US", "T1"))
+    job = CohortRevenue(spark, str(tmp_path / "job"), Warehouse.open(spark, tmp_path))
+    for key in (1, 2):
+        add("installs", install(key))
+        job.apply(f"batch-{key}", frame(spark, SOURCE_TABLES["user_revenue"], earnings(install(key), {0: key})))
+    assert rows_of(job.read(), "revenue_on_day") == [(3,)]
+
+
 def test_landing_stores_each_different_row_once(deliver):
     row, resent, broken = (1, "2022-01-31", 2, "2022-01-31T23:59"), (1, "2022-01-31", 2, "2022-02-01"), (None,) * 3
     deliver(RevenueLanding, user_revenue=[row, row, (*broken, "2022-03-01")])
