@@ -26,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Hash-join instead of sorting wherever the measured partitions of one side are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Write a few output partitions at once instead of sorting every task's rows by partition first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every expression costs more than planning the jobs does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Let repeated plans, as in streams and backfills, reuse their compiled code.
