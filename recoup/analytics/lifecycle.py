@@ -7,8 +7,7 @@ from recoup.functions import named
 from recoup.functions.amounts import money, money_total, ratio
 from recoup.functions.dates import date_literal, is_observed, last_observed_day, month_start, week_start
 from recoup.functions.windows import in_order, running, whole
-from recoup.operators.joins import join_skewed
-from recoup.operators.revenue import daily_revenue
+from recoup.operators.revenue import daily_revenue, join_installs
 from recoup.operators.scope import is_finished, paid_installs
 from recoup.plans.extracts import paid_revenue
 from recoup.settings import DEFAULTS, Settings
@@ -108,7 +107,7 @@ def revenue_by_vintage(spark: SparkSession, source: Source, settings: Settings =
     )
     month_total = f"sum(revenue) {whole(('revenue_month', 'app_name'))}"
     return (
-        join_skewed(tables["user_revenue"], installs, "install_pk", spread_by="date", keep_unmatched=True)
+        join_installs(tables["user_revenue"], installs, "left")
         .select("*", *named(revenue_month=month_start("date"), channel="coalesce(origin, 'no_install')"))
         .groupBy("revenue_month", "app_name", "channel", "install_month")
         .agg(*named(revenue_rows="count(*)", revenue=money_total("revenue")))

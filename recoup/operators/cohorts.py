@@ -17,11 +17,10 @@ from recoup.settings import Settings
 INSTALL_WEEK = f"{week_start('install_date')} AS install_week"
 
 
-def cohort_revenue(install_revenue: DataFrame, country_tier: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def cohort_revenue(tiered_revenue: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``revenue_on_day`` per daily cohort, ``day`` and further columns ``by``; null if no amount is known."""
     return (
-        with_tier(install_revenue, country_tier)
-        .groupBy(*COHORT, "day", *by)
+        tiered_revenue.groupBy(*COHORT, "day", *by)
         .agg(*named(revenue_on_day=money("sum(revenue)")))
         .selectExpr(*COHORT, "day", *by, INSTALL_WEEK, "revenue_on_day")
     )

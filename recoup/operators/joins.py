@@ -55,29 +55,6 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(right_keys), matches, how).drop(*right_keys.values())
 
 
-def join_skewed(
-    facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, keep_unmatched: bool = False
-) -> DataFrame:
-    """Join facts to a lookup on a whole-number key in at most one shuffle, though one key may hold most facts.
-
-    A side within the broadcast limit, by estimate or by count, needs no shuffle. Beyond it, the facts of hot
-    keys are dealt over many partitions, by the column ``spread_by`` and their input split, and only those keys'
-    lookup rows are repeated to meet them. Facts outside the lookup's range of keys are skipped at the scan,
-    which pays when keys are issued in time order. Filter the facts first: later filters stop short of the scan.
-    """
-    how = "left" if keep_unmatched else "inner"
-    limit = broadcast_limit(facts.sparkSession)
-    if estimated_bytes(lookup) <= limit or (not keep_unmatched and estimated_bytes(facts) <= limit):
-        return facts.join(lookup, key, how)
-    rows, lowest, highest = lookup.selectExpr("count(*)", f"min({key})", f"max({key})").first()
-    if not keep_unmatched:
-        facts = facts.where(F.col(key).between(lowest, highest))
-    if rows * len(lookup.columns) * BYTES_PER_FIELD <= limit:
-        return facts.join(F.broadcast(lookup), key, how)
-    dealt, repeated, salt = salt_hot_keys(facts, lookup, key, spread_by)
-    return dealt.join(repeated, [key, *salt], how).drop(*salt)
-
-
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match no row of ``keys`` in its columns, nulls equal. One key may hold most rows."""
     names, salt = keys.columns, []

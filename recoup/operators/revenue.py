@@ -5,23 +5,79 @@ shuffled by install alone.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from recoup.functions import named
 from recoup.functions.amounts import money_total
 from recoup.functions.dates import cohort_age
-from recoup.operators.joins import join_skewed
+from recoup.operators.joins import broadcast_limit, estimated_bytes, salt_hot_keys
+from recoup.operators.lookups import with_tier
 
 AGE = f"{cohort_age()} AS day"
 
+# What one field of an install is taken to occupy when a row count is compared with a limit in bytes.
+BYTES_PER_FIELD = 16
+
+# The most ranges of keys that the revenue scan is filtered by.
+KEY_RANGES = 3
+
+
+def join_installs(
+    revenue: DataFrame, installs: DataFrame, how: str = "inner", country_tier: DataFrame | None = None
+) -> DataFrame:
+    """Inner- or left-join revenue rows to their installs in at most one shuffle.
+
+    A side within the broadcast limit, by estimate or by count, needs no shuffle. Beyond it, only the hot
+    installs are salted, and rows that none of the installs can match are skipped at the scan. Filter the revenue
+    first: later filters stop short of the scan. ``country_tier`` adds the tier.
+    """
+
+    def tiered(rows: DataFrame) -> DataFrame:
+        return rows if country_tier is None else with_tier(rows, country_tier)
+
+    limit = broadcast_limit(revenue.sparkSession)
+    if estimated_bytes(installs) <= limit or (how == "inner" and estimated_bytes(revenue) <= limit):
+        return tiered(revenue.join(installs, "install_pk", how))
+    if how == "inner":
+        count, ranges = _measure(installs)
+        revenue = revenue.where(" OR ".join(f"install_pk BETWEEN {low} AND {high}" for low, high in ranges) or "false")
+        if count * len(installs.columns) * BYTES_PER_FIELD <= limit:
+            return tiered(revenue.join(F.broadcast(installs), "install_pk"))
+    # Here no size has to hold, so the tier is looked up once per install instead of once per revenue row.
+    dealt, repeated, salt = salt_hot_keys(revenue, tiered(installs), "install_pk", "date")
+    return dealt.join(repeated, ["install_pk", *salt], how).drop(*salt)
+
+
+def _measure(installs: DataFrame) -> tuple[int, list[tuple[int, int]]]:
+    """The number of installs, and a few ranges that hold all their keys.
+
+    Keys are usually issued in time order, so a choice of install dates leaves wide gaps between them. If they
+    are not, the ranges simply cover everything.
+    """
+    spans = named(installs="count(*)", low="min(install_pk)", high="max(install_pk)")
+    months = installs.where("install_pk IS NOT NULL").groupBy(F.trunc("install_date", "month")).agg(*spans).collect()
+    return sum(month.installs for month in months), cover([(month.low, month.high) for month in months], KEY_RANGES)
+
+
+def cover(spans: list[tuple[int, int]], count: int) -> list[tuple[int, int]]:
+    """At most ``count`` ranges that contain all the spans, leaving out the widest gaps between them."""
+    if not spans:
+        return []
+    lows, highs = (sorted(ends) for ends in zip(*spans, strict=True))
+    gaps = [(high, low) for high, low in zip(highs, lows[1:], strict=False) if high + 1 < low]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: count - 1]
+    ends = sorted([lows[0], *(end for gap in widest for end in gap), highs[-1]])
+    return list(zip(ends[::2], ends[1::2], strict=True))
+
 
 def revenue_through(day: int) -> str:
     """Aggregate over ``install_revenue``: the net revenue of ages 0 through ``day``."""
     return money_total("revenue", f"day BETWEEN 0 AND {day:d}")
 
 
-def install_revenue(installs: DataFrame, user_revenue: DataFrame) -> DataFrame:
+def install_revenue(installs: DataFrame, user_revenue: DataFrame, country_tier: DataFrame | None = None) -> DataFrame:
     """Every revenue row of the given installs, with the install's columns and the row's age, ``day``."""
-    return join_skewed(user_revenue, installs, "install_pk", spread_by="date").selectExpr("*", AGE)
+    return join_installs(user_revenue, installs, country_tier=country_tier).selectExpr("*", AGE)
 
 
 def installs_and_revenue(installs: DataFrame, user_revenue: DataFrame) -> DataFrame:

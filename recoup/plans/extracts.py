@@ -20,22 +20,26 @@ def paid_revenue(
     return install_revenue(selected, tables["user_revenue"].where(rows))
 
 
+def tiered_revenue(tables: Warehouse, settings: Settings, installs: Column) -> DataFrame:
+    """``paid_revenue`` with each install's tier."""
+    tables.checked("installs", "user_revenue", "country_tier")
+    selected = paid_installs(tables["installs"], settings).where(installs)
+    return install_revenue(selected, tables["user_revenue"], tables["country_tier"])
+
+
 def mature_cohort_revenue(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue by daily cohort and age for the fully observed paid installs of the mature apps."""
-    tables = Warehouse.open(spark, source)
-    return cohort_revenue(paid_revenue(tables, settings, is_mature(settings)), tables["country_tier"])
+    return cohort_revenue(tiered_revenue(Warehouse.open(spark, source), settings, is_mature(settings)))
 
 
 def young_cohort_revenue(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue by daily cohort and age for the young app's paid installs inside its lookback."""
-    tables = Warehouse.open(spark, source)
-    return cohort_revenue(paid_revenue(tables, settings, is_young(settings)), tables["country_tier"])
+    return cohort_revenue(tiered_revenue(Warehouse.open(spark, source), settings, is_young(settings)))
 
 
 def all_cohort_revenue(tables: Warehouse, settings: Settings) -> DataFrame:
     """The mature and the young extract together, from one pass over the revenue."""
-    revenue = paid_revenue(tables, settings, is_mature(settings) | is_young(settings))
-    return cohort_revenue(revenue, tables["country_tier"])
+    return cohort_revenue(tiered_revenue(tables, settings, is_mature(settings) | is_young(settings)))
 
 
 def cohort_install_counts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -13,7 +13,6 @@ from recoup.functions import named
 from recoup.functions.amounts import MONEY, money_total, total
 from recoup.functions.dates import int_list, next_checkpoint
 from recoup.keys import COHORT
-from recoup.operators.lookups import with_tier
 from recoup.operators.revenue import install_revenue
 from recoup.operators.scope import paid_installs
 from recoup.plans.report import payback_report
@@ -66,8 +65,8 @@ def merge_checkpoint_revenue(
 
 
 def _cohort_rows(load: DataFrame, tables: Warehouse, settings: Settings) -> DataFrame:
-    revenue = install_revenue(paid_installs(tables["installs"], settings), load)
-    return with_tier(revenue.where(f"day BETWEEN 0 AND {settings.horizon:d}"), tables["country_tier"])
+    revenue = install_revenue(paid_installs(tables["installs"], settings), load, tables["country_tier"])
+    return revenue.where(f"day BETWEEN 0 AND {settings.horizon:d}")
 
 
 def monthly_loads(user_revenue: DataFrame, settings: Settings) -> list[tuple[str, DataFrame]]:

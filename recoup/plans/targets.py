@@ -25,7 +25,7 @@ from recoup.operators.joins import FEW_ROWS
 from recoup.operators.reshape import day_columns, pack_curves, unpack_days
 from recoup.operators.scope import is_mature, is_young_baseline
 from recoup.operators.scoring import season_growth
-from recoup.plans.extracts import cohort_install_counts, paid_revenue, sized_cohort_revenue
+from recoup.plans.extracts import cohort_install_counts, sized_cohort_revenue, tiered_revenue
 from recoup.runtime import materialize, output_folder, run_together
 from recoup.settings import DEFAULTS, Settings
 from recoup.sources.snapshots import read_csv, write_csv
@@ -50,9 +50,9 @@ def growth_history(tables: Warehouse, settings: Settings, selection: Column, **b
     coarse_day = F.expr(next_checkpoint("day", settings.report_days))
     fine_day = F.expr(f"IF(day BETWEEN 0 AND {settings.horizon:d}, day, NULL)")
     day = F.when(F.col("app_name") == settings.young_app, fine_day).otherwise(coarse_day)
-    revenue = paid_revenue(tables, settings, selection).withColumn("day", day).select("*", *named(**by))
+    revenue = tiered_revenue(tables, settings, selection).withColumn("day", day).select("*", *named(**by))
     sizes = cohort_install_counts(tables.spark, tables, settings)
-    return large_cohorts(cohort_revenue(revenue, tables["country_tier"], list(by)), sizes, settings)
+    return large_cohorts(cohort_revenue(revenue, list(by)), sizes, settings)
 
 
 class GrowthModel:

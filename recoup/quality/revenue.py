@@ -18,8 +18,9 @@ from recoup.functions.dates import (
 from recoup.functions.windows import running, whole
 from recoup.keys import NETWORK_COHORT
 from recoup.operators.curves import densify
-from recoup.operators.joins import join_skewed, shuffle_width
+from recoup.operators.joins import shuffle_width
 from recoup.operators.reshape import pack_curves, unpack_days
+from recoup.operators.revenue import join_installs
 from recoup.operators.scope import paid_attribution, paid_installs
 from recoup.plans.extracts import paid_revenue
 from recoup.runtime import output_folder
@@ -45,8 +46,7 @@ def with_rejection_reason(user_revenue: DataFrame, installs: DataFrame) -> DataF
              WHEN date < install_date THEN 'before_install'
              WHEN date > {utc_date("loaded_at")} THEN 'future_date' END"""
     known = installs.selectExpr("install_pk", "install_date", "true AS is_known")
-    joined = join_skewed(user_revenue, known, "install_pk", spread_by="loaded_at", keep_unmatched=True)
-    return joined.selectExpr(*USER_REVENUE, f"{reason} AS reason")
+    return join_installs(user_revenue, known, "left").selectExpr(*USER_REVENUE, f"{reason} AS reason")
 
 
 def revenue_quarantine(

@@ -1,9 +1,12 @@
 """Hot keys are spread out, and spreading them changes no result."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from recoup.operators.joins import FEW_ROWS, broadcast_if_few, hot_key_pieces, join_skewed, without_keys
+from recoup.operators.joins import FEW_ROWS, broadcast_if_few, hot_key_pieces, without_keys
 from recoup.operators.ordered import ranges_by_magnitude, ranges_by_quantile, running_totals
+from recoup.operators.revenue import cover, join_installs
 from tests.compare import plan_of
 from tests.samples import rows_of
 
@@ -16,49 +19,65 @@ def uncoalesced(spark):
     return session
 
 
-def facts(session, rows=60_000):
+def revenue(session, rows=60_000):
     """A third are copies of one row, a sixth have no key, and some of the rest have an unknown one."""
     key = "CASE WHEN id % 3 = 0 THEN 5000000007 WHEN id % 6 = 1 THEN NULL ELSE 5000000000 + id % 1201 END"
-    return session.range(0, rows, numPartitions=64).selectExpr(f"{key} AS key", "IF(id % 3 = 0, 0, id) AS detail")
+    date = "date_from_unix_date(int(IF(id % 3 = 0, 0, id % 500)))"
+    return session.range(0, rows, numPartitions=64).selectExpr(f"{key} AS install_pk", f"{date} AS date")
+
+
+def installs(numbers):
+    return numbers.selectExpr("5000000000 + id AS install_pk", "date_from_unix_date(int(id % 9999)) AS install_date")
 
 
 def test_only_outsized_keys_are_hot(uncoalesced):
-    assert set(hot_key_pieces(facts(uncoalesced), "key")) == {5000000007, None}
+    assert set(hot_key_pieces(revenue(uncoalesced), "install_pk")) == {5000000007, None}
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_is_balanced_and_exact(uncoalesced, how):
-    lookup = uncoalesced.range(3, 1000).selectExpr("5000000000 + id AS key", "id * 2 AS label")
-    joined = join_skewed(facts(uncoalesced), lookup, "key", "detail", keep_unmatched=how == "left")
-    placed = joined.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    known = installs(uncoalesced.range(3, 1100).where("id NOT BETWEEN 400 AND 500"))
+    placed = join_installs(revenue(uncoalesced), known, how).selectExpr("*", "spark_partition_id() AS task").toPandas()
     assert placed.pop("task").value_counts(normalize=True).max() < 0.25
-    plain = facts(uncoalesced).join(lookup, "key", how).toPandas()
+    plain = revenue(uncoalesced).join(known, "install_pk", how).toPandas()
     assert placed.value_counts(dropna=False).sort_index().equals(plain.value_counts(dropna=False).sort_index())
 
 
 def test_a_salted_anti_join_is_balanced_and_exact(uncoalesced):
-    keys = uncoalesced.sql("VALUES (NULL), (5000000001), (5000000001) AS removed(key)")
-    kept = without_keys(facts(uncoalesced), keys).selectExpr("spark_partition_id() AS task").toPandas()
+    keys = uncoalesced.sql("VALUES (NULL), (5000000001), (5000000001) AS removed(install_pk)")
+    kept = without_keys(revenue(uncoalesced), keys).selectExpr("spark_partition_id() AS task").toPandas()
     assert kept.task.value_counts(normalize=True).max() < 0.25
-    assert len(kept) == facts(uncoalesced).where("key != 5000000001").count()
+    assert len(kept) == revenue(uncoalesced).where("install_pk != 5000000001").count()
 
 
-def test_an_empty_lookup_matches_nothing(uncoalesced):
-    lookup = uncoalesced.range(5).where("id > 9").selectExpr("id AS key")
-    assert join_skewed(facts(uncoalesced), lookup, "key", "detail").count() == 0
+def test_no_installs_match_nothing(uncoalesced):
+    assert join_installs(revenue(uncoalesced), installs(uncoalesced.range(5).where("id > 9"))).count() == 0
 
 
-def test_a_lookup_that_a_filter_made_small_is_broadcast(spark):
-    lookup = spark.range(5_000_000_000, 5_005_000_000).where("id % 1000000 = 7").selectExpr("id AS key")
-    plan = plan_of(join_skewed(facts(spark, rows=10**9), lookup, "key", "detail"))
+def test_installs_that_a_filter_made_few_are_broadcast(spark):
+    few = installs(spark.range(5_000_000).where("id % 1000000 = 7"))
+    plan = plan_of(join_installs(revenue(spark, rows=10**9), few))
     assert "BroadcastHashJoin Inner BuildRight" in plan and "_salt" not in plan
 
 
-def test_a_small_load_does_not_shuffle_a_large_lookup(spark):
-    plan = plan_of(join_skewed(facts(spark), spark.range(10**12).selectExpr("id AS key"), "key", "detail"))
+def test_a_small_load_does_not_shuffle_many_installs(spark):
+    plan = plan_of(join_installs(revenue(spark), installs(spark.range(10**12))))
     assert "BroadcastHashJoin Inner BuildLeft" in plan and "hashpartitioning" not in plan
 
 
+def test_key_ranges_leave_out_the_widest_gaps():
+    assert cover([(50, 60), (1, 30), (5, 9), (33, 33), (90, 90)], 3) == [(1, 33), (50, 60), (90, 90)]
+
+
+@settings(database=None)
+@given(st.lists(st.tuples(st.integers(-30, 30), st.integers(0, 9))), st.integers(1, 4))
+def test_key_ranges_lose_no_key(starts_and_lengths, count):
+    spans = [(start, start + length) for start, length in starts_and_lengths]
+    ranges = cover(spans, count)
+    assert len(ranges) <= count
+    assert all(any(low <= start and end <= high for low, high in ranges) for start, end in spans)
+
+
 @pytest.mark.parametrize(("rows", "is_broadcast"), [(FEW_ROWS, True), (FEW_ROWS + 1, False)])
 def test_a_broadcast_needs_a_confirmed_size(uncoalesced, rows, is_broadcast):
     joined = uncoalesced.range(10**9).join(broadcast_if_few(uncoalesced.range(rows)), "id")
