@@ -20,7 +20,7 @@ from recoup.functions.pooling import pooled_ratio
 from recoup.functions.windows import whole
 from recoup.keys import CAMPAIGN_COHORT, COHORT
 from recoup.operators.curves import checkpoint_totals
-from recoup.operators.joins import broadcast_if_few, join_nulls_equal, shuffle_width
+from recoup.operators.joins import broadcast_if_few, join_nulls_equal
 from recoup.operators.lookups import with_tier
 from recoup.operators.reshape import unpack_days
 from recoup.operators.revenue import installs_and_revenue
@@ -30,8 +30,8 @@ from recoup.runtime import materialize, materialize_together
 from recoup.settings import DEFAULTS, Settings
 from recoup.sources.warehouse import Source, Warehouse
 
-POOL = ("platform", "app_name", "tier", "source", "season_week")
-POOL_CELL = ("is_past", "day", *POOL)
+# The nested pools, widest first.
+POOL = ("day", "platform", "app_name", "tier", "source", "season_week")
 
 # A pool outweighs its parent once it has more installs than this.
 POOL_PRIOR = 500
@@ -54,14 +54,14 @@ def pooled_payback_probability(spark: SparkSession, source: Source, settings: Se
     recent = campaign_checkpoint_actuals(spark, tables, settings).selectExpr("*", "0D AS remaining", "false AS is_past")
     past, recent = materialize_together(*(_observations(rows, settings) for rows in (_past(tables, settings), recent)))
     pools = broadcast_if_few(materialize(_pools(past.unionByName(recent, allowMissingColumns=True))))
-    past = join_nulls_equal(past, pools, POOL_CELL)
+    past = join_nulls_equal(past, pools, POOL)
     latest = recent.selectExpr("*", f"max(day) {whole(CAMPAIGN_COHORT)} AS latest_day").where("day = latest_day")
     # Both have one row per checkpoint.
     belief = F.broadcast(materialize(_half_belief(past)))
     spreads = F.broadcast(_spreads(_with_expected_rest(past.join(belief, "day"))))
     outcome = "revenue_cumulative + expected_rest * {}".format
     return (
-        join_nulls_equal(latest, pools, POOL_CELL)
+        join_nulls_equal(latest, pools, POOL)
         .join(belief, "day", "left")
         .transform(_with_expected_rest)
         .join(spreads, "day", "left")
@@ -103,23 +103,25 @@ def _observations(cohorts: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _pools(observations: DataFrame) -> DataFrame:
-    """Per pool and checkpoint: revenue ``per_install``, and the revenue still ``to_come`` per unit earned."""
-    past_earned, past_size, checkpoint = "IF(is_past, earned, 0)", "IF(is_past, size, 0)", whole(["day"])
-    prior_earned = f"{POOL_PRIOR} * " + ratio(f"sum({past_earned}) {checkpoint}", f"sum({past_size}) {checkpoint}")
-    return (
-        observations.groupBy(*POOL_CELL)
-        .agg(*named(size=total("size"), earned=total("earned"), remaining=total("remaining")))
-        .repartition(shuffle_width(observations), "day")
-        .selectExpr(
-            *POOL_CELL,
-            f"{pooled_ratio('earned', 'size', ('day, is_past', *POOL), POOL_PRIOR)} AS per_install",
-            f"{pooled_ratio('remaining', past_earned, ('day', *POOL), prior_earned)} AS to_come",
-        )
+    """Per pool: revenue per install in the past and now, and the revenue still ``to_come`` per unit earned."""
+    sums = named(
+        past_size=total("size", "is_past"),
+        past_earned=total("earned", "is_past"),
+        recent_size=total("size", "NOT is_past"),
+        recent_earned=total("earned", "NOT is_past"),
+        remaining=total("remaining"),
+    )
+    usual_earnings = pooled_ratio("past_earned", "past_size", POOL[:1], 0)
+    rates = named(
+        past_rate=pooled_ratio("past_earned", "past_size", POOL, POOL_PRIOR),
+        recent_rate=pooled_ratio("recent_earned", "recent_size", POOL, POOL_PRIOR),
+        to_come=pooled_ratio("remaining", "past_earned", POOL, f"{POOL_PRIOR} * {usual_earnings}"),
     )
+    return observations.groupBy(*POOL).agg(*sums).select(*POOL, *rates)
 
 
 def _with_expected_rest(cohorts: DataFrame) -> DataFrame:
-    blended = "own_weight * earned + (1 - own_weight) * size * per_install"
+    blended = "own_weight * earned + (1 - own_weight) * size * IF(is_past, past_rate, recent_rate)"
     weighted = cohorts.selectExpr("*", "size / (size + half_belief) AS own_weight")
     return weighted.selectExpr("*", f"to_come * ({blended}) AS expected_rest")
 
