@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recoup.functions import named
 from recoup.functions.amounts import clip, money, money_total, ratio
-from recoup.functions.dates import is_observed
+from recoup.functions.dates import MAX_BLOCK_DAYS, day_block, distinct_dates_in_block, is_observed
 from recoup.keys import NETWORK_COHORT
 from recoup.operators.cohorts import cohort_cost
 from recoup.operators.ordered import ranges_by_magnitude, ranges_by_quantile, running_totals
-from recoup.operators.revenue import AGE, daily_revenue, per_install, revenue_through
+from recoup.operators.revenue import installs_and_revenue, per_install, revenue_through
 from recoup.operators.scope import is_finished, paid_installs
 from recoup.runtime import output_folder
 from recoup.settings import DEFAULTS, Settings
@@ -27,17 +27,23 @@ def install_checkpoint_values(
     """Store and return every paid install's revenue through the main ages; null for an age not yet reached."""
     tables = Warehouse.open(spark, source)
     installs = paid_installs(tables["installs"], settings).where("install_date IS NOT NULL")
+    install = ("install_pk", *NETWORK_COHORT)
+    earning = "day >= 0 AND revenue > 0"
+    per_block = named(
+        **{f"revenue_{day}": revenue_through(day) for day in VALUE_DAYS},
+        earning_days=distinct_dates_in_block("date", where=earning),
+        last_earning_day=f"max(day) FILTER (WHERE {earning})",
+    )
     values = {
-        f"revenue_{day}": f"IF({is_observed(day, settings.run_date)}, {revenue_through(day)}, NULL)"
+        f"revenue_{day}": f"IF({is_observed(day, settings.run_date)}, {money_total(f'revenue_{day}')}, NULL)"
         for day in VALUE_DAYS
     }
-    earning = "FILTER (WHERE day >= 0 AND has_earned)"
-    days = daily_revenue(tables["user_revenue"].where(is_finished(settings)), has_earned="bool_or(revenue > 0)")
     rows = (
-        installs.join(days.hint("merge"), "install_pk", "left")
-        .selectExpr("*", AGE)
-        .groupBy("install_pk", *NETWORK_COHORT)
-        .agg(*named(**values, earning_days=f"count(*) {earning}", last_earning_day=f"max(day) {earning}"))
+        installs_and_revenue(installs.selectExpr(*install), tables["user_revenue"].where(is_finished(settings)))
+        .groupBy(*install, *named(block=day_block("date", MAX_BLOCK_DAYS)))
+        .agg(*per_block)
+        .groupBy(*install)
+        .agg(*named(**values, earning_days="sum(earning_days)", last_earning_day="max(last_earning_day)"))
     )
     return publish(rows, output_folder(spark, output), "install_values")
 

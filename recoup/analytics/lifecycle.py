@@ -5,9 +5,18 @@ from pyspark.sql import functions as F
 
 from recoup.functions import named
 from recoup.functions.amounts import money, money_total, ratio
-from recoup.functions.dates import date_literal, is_observed, last_observed_day, month_start, week_start
+from recoup.functions.dates import (
+    MAX_BLOCK_DAYS,
+    date_literal,
+    day_block,
+    distinct_dates_in_block,
+    is_observed,
+    last_observed_day,
+    month_start,
+    week_start,
+)
 from recoup.functions.windows import in_order, running, whole
-from recoup.operators.revenue import daily_revenue, join_installs
+from recoup.operators.revenue import join_installs
 from recoup.operators.scope import is_finished, paid_installs
 from recoup.plans.extracts import paid_revenue
 from recoup.settings import DEFAULTS, Settings
@@ -52,24 +61,34 @@ def cohort_retention_triangle(spark: SparkSession, source: Source, settings: Set
 def install_earning_spells(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, max_gap: int = 7
 ) -> DataFrame:
-    """Each install's earning days, cut into spells wherever more than ``max_gap`` days lie between two."""
-    earning = Warehouse.open(spark, source)["user_revenue"].where("revenue > 0")
+    """Each install's earning days, cut into spells wherever the next is more than ``max_gap`` days later.
+
+    No spell can end inside a block of ``max_gap + 1`` days, so only one row per install and block is shuffled.
+    """
     install = ["install_pk"]
     starts_spell = f"(gap IS NULL OR gap > {max_gap:d})"
+    per_block = named(
+        first_date="min(date)",
+        last_date="max(date)",
+        earning_days=distinct_dates_in_block("date"),
+        revenue=money_total("revenue"),
+    )
+    per_spell = named(
+        first_date="min(first_date)",
+        last_date="max(last_date)",
+        earning_days="sum(earning_days)",
+        revenue=money_total("revenue"),
+        days_away=f"max(gap) FILTER (WHERE {starts_spell})",
+    )
     return (
-        daily_revenue(earning)
-        .selectExpr("*", f"datediff(date, lag(date) {in_order(install, 'date')}) AS gap")
-        .selectExpr("*", f"int(count_if({starts_spell}) {running(install, 'date')}) AS spell")
+        Warehouse.open(spark, source)["user_revenue"]
+        .where("revenue > 0 AND install_pk IS NOT NULL AND date IS NOT NULL")
+        .groupBy("install_pk", *named(block=day_block("date", min(max_gap + 1, MAX_BLOCK_DAYS))))
+        .agg(*per_block)
+        .selectExpr("*", f"datediff(first_date, lag(last_date) {in_order(install, 'block')}) AS gap")
+        .selectExpr("*", f"int(count_if({starts_spell}) {running(install, 'block')}) AS spell")
         .groupBy("install_pk", "spell")
-        .agg(
-            *named(
-                first_date="min(date)",
-                last_date="max(date)",
-                earning_days="count(*)",
-                revenue=money_total("revenue"),
-                days_away=f"max(gap) FILTER (WHERE {starts_spell})",
-            )
-        )
+        .agg(*per_spell)
     )
 
 

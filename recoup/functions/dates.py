@@ -7,6 +7,9 @@ from recoup.settings import WeekRange
 
 SECONDS_PER_DAY = 86_400
 
+# The longest block of dates that fits the bits of one whole number.
+MAX_BLOCK_DAYS = 64
+
 
 def date_literal(day: date) -> str:
     """A date as a constant that can be pushed down to the scan."""
@@ -67,3 +70,17 @@ def next_checkpoint(day: str, checkpoints: Sequence[int]) -> str:
     """The first of the ascending checkpoints that includes an age; null if none does or it is negative."""
     steps = " ".join(f"WHEN {day} <= {checkpoint:d} THEN {checkpoint:d}" for checkpoint in checkpoints)
     return f"CASE WHEN {day} < 0 THEN NULL {steps} END"
+
+
+def day_block(day: str, length: int) -> str:
+    """The number of the block of ``length`` consecutive dates that a date lies in."""
+    return f"floor(unix_date({day}) / {length:d})"
+
+
+def distinct_dates_in_block(day: str, where: str = "true") -> str:
+    """Aggregate counting the different dates within one ``day_block``.
+
+    One bit stands for each date, so unlike ``count(DISTINCT ...)`` this shuffles one row per block.
+    """
+    bit = f"shiftleft(1L, pmod(unix_date({day}), {MAX_BLOCK_DAYS}))"
+    return f"coalesce(bit_count(bit_or({bit}) FILTER (WHERE {where})), 0)"

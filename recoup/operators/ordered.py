@@ -16,6 +16,8 @@ from recoup.operators.joins import join_nulls_equal, shuffle_width
 
 RANGES_PER_DOUBLING = 256
 RANGES_PER_PARTITION = 4
+MAX_RANGES = 10_000
+PROBES_PER_RANGE = 100
 
 
 def ranges_by_magnitude(rows: DataFrame, order: str) -> DataFrame:
@@ -25,9 +27,13 @@ def ranges_by_magnitude(rows: DataFrame, order: str) -> DataFrame:
 
 
 def ranges_by_quantile(rows: DataFrame, order: str) -> DataFrame:
-    """Add ``order_range`` for a non-null column of any distribution, at the price of one pass over it."""
-    count = RANGES_PER_PARTITION * shuffle_width(rows)
-    bounds = rows.approxQuantile(order, [step / count for step in range(1, count)], 0.25 / count)
+    """Add ``order_range`` for a non-null column of any distribution.
+
+    As in Spark's own range partitioning, the bounds come from a sample; they affect balance, not results.
+    """
+    count = min(RANGES_PER_PARTITION * shuffle_width(rows), MAX_RANGES)
+    probe = rows.select(order).sample(min(PROBES_PER_RANGE * count / max(rows.count(), 1), 1.0), seed=0)
+    bounds = probe.approxQuantile(order, [step / count for step in range(1, count)], 0.25 / count)
     splits = [-math.inf, *sorted(set(bounds) or {0.0}), math.inf]
     return Bucketizer(splits=splits, inputCol=order, outputCol="order_range").transform(rows)
 
