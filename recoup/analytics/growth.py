@@ -1,22 +1,19 @@
 """Other ways to measure growth, for judging where the weekly tier-level targets are too coarse or too noisy."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoup.functions import named
-from recoup.functions.amounts import money_total, positive, ratio, total
+from recoup.functions.amounts import clip, money_total, positive, ratio, total
 from recoup.functions.by_day import by_day
 from recoup.functions.dates import date_literal, last_observed_day, next_checkpoint, week_start
 from recoup.functions.windows import running
 from recoup.keys import APP_PLATFORM, COHORT, TARGET
 from recoup.operators.cohorts import INSTALL_WEEK, large_cohorts
 from recoup.operators.curves import checkpoint_totals, day_spine, with_growth
-from recoup.operators.joins import shuffle_width
 from recoup.operators.lookups import with_tier
 from recoup.operators.reshape import unpack_days
-from recoup.operators.revenue import install_revenue, installs_and_revenue, per_install, revenue_through
+from recoup.operators.revenue import installs_and_revenue, per_install, revenue_through
 from recoup.operators.scope import is_mature, paid_installs
 from recoup.plans.extracts import cohort_install_counts
 from recoup.plans.targets import growth_history
@@ -73,51 +70,45 @@ def chained_growth_factors(spark: SparkSession, source: Source, settings: Settin
     """Growth to the horizon from every age, by the chain-ladder method.
 
     Each day-to-day step is measured on all installs that have finished the later day, and the steps are
-    multiplied, so recent cohorts count too. No per-cohort curve is built: an amount joins the running total
-    at its age and leaves it when its cohort runs out of finished days, and so does an install.
+    multiplied, so recent cohorts count too.
     """
-    tables = Warehouse.open(spark, source)
-    horizon = settings.horizon
+    step = ratio(positive("revenue_cumulative"), positive("revenue_cumulative - revenue_on_day"))
+    remaining = running(APP_PLATFORM, "day DESC")
+    product = f"IF(bool_and(step_factor IS NOT NULL) {remaining}, exp(sum(ln(step_factor)) {remaining}), NULL)"
+    return (
+        _observed_curves(Warehouse.open(spark, source), settings)
+        .where(f"day BETWEEN 1 AND {settings.horizon:d}")
+        .selectExpr(*APP_PLATFORM, "day - 1 AS day", "observed_installs", f"{step} AS step_factor")
+        .selectExpr("*", f"{product} AS growth")
+    )
+
+
+def _observed_curves(tables: Warehouse, settings: Settings) -> DataFrame:
+    """Per app, platform and age: the installs that have finished it, and their revenue on it and through it.
+
+    No per-cohort curve is built. An amount or an install enters the running totals at its age, and leaves them
+    on its cohort's first unfinished day.
+    """
+    first_unfinished = clip(f"{last_observed_day(settings.run_date)} + 1", 0, settings.horizon + 1)
     installs = (
         paid_installs(tables["installs"], settings)
         .where(f"install_date >= {date_literal(settings.history_start)}")
-        .selectExpr("*", f"greatest(least({last_observed_day(settings.run_date)}, {horizon:d}) + 1, 0) AS leaves_on")
+        .selectExpr("install_pk", "install_date", *APP_PLATFORM, f"{first_unfinished} AS leaves_on")
     )
-    revenue = install_revenue(installs, tables["user_revenue"]).where("day >= 0 AND day < leaves_on")
     changes = (
-        revenue.selectExpr(*APP_PLATFORM, "day", "leaves_on", "revenue")
-        .unionByName(installs.selectExpr(*APP_PLATFORM, "0 AS day", "leaves_on", "1 AS installs"), True)
-        .groupBy(*APP_PLATFORM, "day", "leaves_on")
+        installs_and_revenue(installs, tables["user_revenue"])
+        .where("installs = 1 OR (day >= 0 AND day < leaves_on)")
+        .groupBy(*APP_PLATFORM, "leaves_on", *named(enters_on="coalesce(day, 0)"))
         .agg(*named(revenue=money_total("revenue"), installs=total("installs")))
-        .selectExpr(*APP_PLATFORM, "revenue", "installs", "stack(2, day, 1, leaves_on, -1) AS (day, sign)")
-    )
-    every_day = day_spine(installs.selectExpr(*APP_PLATFORM).distinct(), horizon)
-    curves = (
-        changes.unionByName(every_day, allowMissingColumns=True)
-        .groupBy(*APP_PLATFORM, "day")
-        .agg(
-            *named(
-                earned=money_total("revenue", "sign = 1"),
-                revenue_change=money_total("sign * revenue"),
-                installs_change=total("sign * installs"),
-            )
-        )
-        .selectExpr(
-            *APP_PLATFORM,
-            "day - 1 AS from_day",
-            "earned",
-            f"sum(revenue_change) {running(APP_PLATFORM)} AS revenue",
-            f"sum(installs_change) {running(APP_PLATFORM)} AS observed_installs",
-        )
+        .selectExpr(*APP_PLATFORM, "revenue", "installs", "stack(2, enters_on, 1, leaves_on, -1) AS (day, sign)")
     )
-    step = ratio(positive("revenue"), positive("revenue - earned"))
-    remaining = running(APP_PLATFORM, "day DESC")
-    product = f"IF(bool_and(step_factor IS NOT NULL) {remaining}, exp(sum(ln(step_factor)) {remaining}), NULL)"
-    return (
-        curves.where(f"from_day BETWEEN 0 AND {horizon - 1:d}")
-        .selectExpr(*APP_PLATFORM, "from_day AS day", "observed_installs", f"{step} AS step_factor")
-        .selectExpr("*", f"{product} AS growth")
+    every_day = day_spine(installs.selectExpr(*APP_PLATFORM).distinct(), settings.horizon)
+    totals = named(
+        revenue_on_day=money_total("revenue", "sign = 1"),
+        revenue_cumulative=f"sum({money_total('sign * revenue')}) {running(APP_PLATFORM)}",
+        observed_installs=f"sum({total('sign * installs')}) {running(APP_PLATFORM)}",
     )
+    return changes.unionByName(every_day, allowMissingColumns=True).groupBy(*APP_PLATFORM, "day").agg(*totals)
 
 
 def growth_without_top_install(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -152,54 +143,3 @@ def growth_without_top_install(spark: SparkSession, source: Source, settings: Se
     growth = {"growth": "curve", "growth_without_top": "rest"}
     ratios = {name: ratio(f"{curve}[{settings.horizon:d}]", f"{curve}[day]") for name, curve in growth.items()}
     return unpack_days(weeks, TARGET, settings.checkpoints, top_install="top_install", **ratios)
-
-
-def growth_bootstrap_intervals(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, resamples: int = 200
-) -> DataFrame:
-    """95% ranges for mature growth per app and platform, from a Poisson bootstrap of whole installs.
-
-    In each resample an install counts a Poisson(1) number of times, drawn from a hash of its key. That needs
-    no coordination between tasks, and reruns and retried tasks draw the same.
-    """
-    tables = Warehouse.open(spark, source)
-    installs = paid_installs(tables["installs"], settings).where(is_mature(settings))
-    installs = installs.selectExpr("install_pk", "install_date", *APP_PLATFORM)
-    through = {f"through_{day}": f"double({revenue_through(day)})" for day in settings.report_days}
-    values = per_install(installs, tables["user_revenue"], **through)
-    # Resample 0 is the data as it is. Installs that earned nothing cannot change the other resamples.
-    earns = " OR ".join(f"{column} != 0" for column in through)
-    sums = (
-        values.repartition(shuffle_width(values), "install_pk")
-        .selectExpr("*", f"explode(sequence(0, IF({earns}, {resamples:d}, 0))) AS resample")
-        .selectExpr("*", "shiftrightunsigned(xxhash64(install_pk, resample), 32) AS draw")
-        .selectExpr("*", f"IF(resample = 0, 1, {_poisson_count('draw', 2**32)}) AS weight")
-        .where("weight > 0")
-        .groupBy(*APP_PLATFORM, "resample")
-        .agg(*named(installs="count(*)", **{column: f"round(sum(weight * {column}), 4)" for column in through}))
-    )
-    by_day = ", ".join(f"{day:d}, through_{day}" for day in settings.checkpoints)
-    original, redrawn = "FILTER (WHERE resample = 0)", "FILTER (WHERE resample > 0)"
-    return (
-        sums.selectExpr("*", f"stack({len(settings.checkpoints)}, {by_day}) AS (day, revenue)")
-        .selectExpr("*", f"{ratio(f'through_{settings.horizon}', 'revenue')} AS multiple")
-        .groupBy(*APP_PLATFORM, "day")
-        .agg(
-            *named(
-                installs=f"max(installs) {original}",
-                growth=f"max(IF(revenue > 0, multiple, NULL)) {original}",
-                growth_low=f"percentile(multiple, 0.025) {redrawn}",
-                growth_high=f"percentile(multiple, 0.975) {redrawn}",
-            )
-        )
-        .where("growth IS NOT NULL")
-    )
-
-
-def _poisson_count(draw: str, draws: int) -> str:
-    """Turn a uniform whole number below ``draws`` into a Poisson count with mean 1."""
-    steps, cumulative = [], 0.0
-    for count in range(12):
-        cumulative += math.exp(-1) / math.factorial(count)
-        steps.append(f"WHEN {draw} < {round(cumulative * draws)}L THEN {count}")
-    return f"CASE {' '.join(steps)} ELSE 12 END"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from recoup.functions import named
-from recoup.functions.amounts import clip, money, money_total, ratio
+from recoup.functions.amounts import clip, from_units, in_units, money, money_total, ratio
 from recoup.functions.dates import MAX_BLOCK_DAYS, day_block, distinct_dates_in_block, is_observed
 from recoup.keys import NETWORK_COHORT
 from recoup.operators.cohorts import cohort_cost
@@ -17,9 +17,6 @@ from recoup.sources.warehouse import Source, Warehouse
 
 VALUE_DAYS = (1, 7, 30, 90, 180, 270)
 
-# Money is kept to four decimal places.
-UNITS_PER_CURRENCY = 10_000
-
 
 def install_checkpoint_values(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
@@ -57,7 +54,7 @@ def install_cost_allocation(spark: SparkSession, source: Source, settings: Setti
     cell = [*NETWORK_COHORT, "country_code"]
     installs = paid_installs(tables["installs"], settings).dropna(subset=cell)
     spend = cohort_cost(tables["attribution"], cell, settings)
-    spend = spend.selectExpr(*cell, f"bigint(cost * {UNITS_PER_CURRENCY}) AS units")
+    spend = spend.selectExpr(*cell, f"{in_units('cost')} AS units")
     placed = running_totals(ranges_by_quantile(installs, "install_pk"), cell, "install_pk", per_group=spend, place="1")
     share = "units DIV place_overall + IF(place <= units % place_overall, 1, 0)"
     earnings = per_install(
@@ -66,7 +63,7 @@ def install_cost_allocation(spark: SparkSession, source: Source, settings: Setti
         revenue=revenue_through(settings.horizon),
     )
     return (
-        placed.selectExpr("install_pk", f"{money(f'({share}) * {1 / UNITS_PER_CURRENCY}BD')} AS allocated_cost")
+        placed.selectExpr("install_pk", f"{from_units(share)} AS allocated_cost")
         .join(earnings, "install_pk")
         .selectExpr("install_pk", "allocated_cost", "revenue", "revenue >= allocated_cost AS paid_back")
     )

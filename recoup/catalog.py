@@ -6,7 +6,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from recoup.analytics import backtests, budget, growth, installs, lifecycle, payback, sketches, spend
+from recoup.analytics import backtests, bootstrap, budget, growth, installs, lifecycle, payback, sketches, spend
 from recoup.models import early_signals, factors, fits, payback_odds, shapes, uplift
 from recoup.plans import extracts, history, incremental, report, restatements, targets
 from recoup.quality import attribution, coverage, revenue
@@ -19,7 +19,7 @@ Query = Callable[..., DataFrame]
 MODULES = (
     *(report, targets, extracts, history, incremental, restatements),
     *(revenue, attribution, coverage),
-    *(payback, budget, spend, growth, backtests, installs, lifecycle, sketches),
+    *(payback, budget, spend, growth, bootstrap, backtests, installs, lifecycle, sketches),
     *(fits, factors, early_signals, shapes, payback_odds, uplift),
     *(inputs, growth_steps, scores),
 )

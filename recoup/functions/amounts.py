@@ -13,6 +13,16 @@ def money(amount: str) -> str:
     return f"CAST({amount} AS {MONEY})"
 
 
+def in_units(amount: str) -> str:
+    """Money as a whole number of its smallest unit, 0.0001."""
+    return f"bigint({amount} * 10000)"
+
+
+def from_units(units: str) -> str:
+    """The inverse of ``in_units``."""
+    return money(f"({units}) * 0.0001")
+
+
 def add_up(amounts: Iterable[str]) -> str:
     """Add amounts within a row, counting missing ones as 0."""
     return "(" + " + ".join(f"coalesce({amount}, 0)" for amount in amounts) + ")"

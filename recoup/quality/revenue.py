@@ -20,7 +20,7 @@ from recoup.keys import NETWORK_COHORT
 from recoup.operators.curves import densify
 from recoup.operators.joins import shuffle_width
 from recoup.operators.reshape import pack_curves, unpack_days
-from recoup.operators.revenue import join_installs
+from recoup.operators.revenue import installs_and_revenue, join_installs
 from recoup.operators.scope import paid_attribution, paid_installs
 from recoup.plans.extracts import paid_revenue
 from recoup.runtime import output_folder
@@ -131,43 +131,36 @@ def source_reconciliation(spark: SparkSession, source: Source, settings: Setting
     The forecast multiplies revenue from one by growth from the other, so they ought to agree. Two values
     differ when their gap exceeds a tenth of the larger.
     """
-    tables = Warehouse.open(spark, source)
-    own_installs = paid_installs(tables["installs"], settings).selectExpr(*NETWORK_COHORT, "1L AS own_installs")
-    own_revenue = paid_revenue(tables, settings).selectExpr(
-        *NETWORK_COHORT, f"{next_checkpoint('day', RECONCILED_DAYS)} AS age", "revenue AS own_revenue"
-    )
-    reconciled_age = f"IF(day IN ({int_list(RECONCILED_DAYS)}), day, NULL)"
-    provider = paid_attribution(tables["attribution"], settings).selectExpr(
-        *NETWORK_COHORT, f"{reconciled_age} AS age", "users", "revenue", "1L AS provider_rows"
-    )
-
-    def differ(own: str, provided: str) -> str:
-        return f"10 * abs({own} - {provided}) > greatest(abs({own}), abs({provided}))"
-
+    differ = "10 * abs(own_{0} - provider_{0}) > greatest(abs(own_{0}), abs(provider_{0}))".format
     status = f"""
         CASE WHEN provider_rows = 0 THEN 'provider_missing'
              WHEN own_installs = 0 THEN 'own_missing'
-             WHEN {differ("own_installs", "provider_installs")} THEN 'installs_differ'
-             WHEN {differ("own_revenue", "provider_revenue")} THEN 'revenue_differs'
+             WHEN {differ("installs")} THEN 'installs_differ'
+             WHEN {differ("revenue")} THEN 'revenue_differs'
              ELSE 'agree' END"""
-    measures = ("own_installs", "own_revenue", "users", "revenue", "provider_rows")
+    compared = {
+        "own_installs": total("installs"),
+        "provider_installs": total("users", "age = day"),
+        "own_revenue": money_total("revenue", "age <= day"),
+        "provider_revenue": money_total("reported_revenue", "age = day"),
+    }
     return (
-        own_installs.unionByName(own_revenue.where("age IS NOT NULL"), allowMissingColumns=True)
-        .unionByName(provider, allowMissingColumns=True)
-        .groupBy(*NETWORK_COHORT, "age")
-        .agg(*named(**{measure: f"sum({measure})" for measure in measures}))
+        _both_sources(Warehouse.open(spark, source), settings)
         .selectExpr("*", f"explode(array({int_list(RECONCILED_DAYS)})) AS day")
         .where(is_observed("day", settings.run_date))
         .groupBy(*NETWORK_COHORT, "day")
-        .agg(
-            *named(
-                own_installs=total("own_installs"),
-                provider_installs=total("users", "age = day"),
-                own_revenue=money_total("own_revenue", "age <= day"),
-                provider_revenue=money_total("revenue", "age = day"),
-                provider_rows=total("provider_rows", "age = day"),
-            )
-        )
-        .selectExpr("*", f"{status} AS status")
-        .drop("provider_rows")
+        .agg(*named(**compared, provider_rows="count(reported_revenue) FILTER (WHERE age = day)"))
+        .selectExpr(*NETWORK_COHORT, "day", *compared, f"{status} AS status")
+    )
+
+
+def _both_sources(tables: Warehouse, settings: Settings) -> DataFrame:
+    """Sums per cohort found on either side and reconciled ``age``: own revenue up to it, the provider's at it."""
+    own = installs_and_revenue(paid_installs(tables["installs"], settings), tables["user_revenue"])
+    own = own.selectExpr(*NETWORK_COHORT, f"{next_checkpoint('day', RECONCILED_DAYS)} AS age", "installs", "revenue")
+    reconciled_age = f"IF(day IN ({int_list(RECONCILED_DAYS)}), day, NULL)"
+    provider = paid_attribution(tables["attribution"], settings).selectExpr(
+        *NETWORK_COHORT, f"{reconciled_age} AS age", "users", "revenue AS reported_revenue"
     )
+    sums = {measure: f"sum({measure})" for measure in ("installs", "revenue", "users", "reported_revenue")}
+    return own.unionByName(provider, allowMissingColumns=True).groupBy(*NETWORK_COHORT, "age").agg(*named(**sums))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from recoup.analytics import sketches
-from recoup.analytics.growth import growth_bootstrap_intervals
+from recoup.analytics.bootstrap import growth_bootstrap_intervals
 from recoup.definitions import definition
 from tests.compare import assert_same_table, connect
 
