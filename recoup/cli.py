@@ -141,6 +141,11 @@ def _store(spark: SparkSession, arguments: Arguments, settings: Settings) -> Rep
     return ReportStore.in_folder(spark, arguments.output, settings)
 
 
+def _show_loads(store: ReportStore, *run_dates: date) -> None:
+    audit = store.audit.read()
+    audit.where(audit.upload_date.isin(*run_dates)).orderBy("upload_date", "attempt", ascending=False).show()
+
+
 def _report(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
     """Run the whole forecast, publish its snapshots and load the report."""
     tables, store = _warehouse(spark, arguments), _store(spark, arguments, settings)
@@ -151,17 +156,21 @@ def _report(spark: SparkSession, arguments: Arguments, settings: Settings) -> No
             raise SystemExit(f"recoup: no cohort revenue is stored in {arguments.cohort_revenue}")
         summed = table.read()
     payback_report(spark, tables, settings, arguments.output, store, arguments.replace, summed)
+    _show_loads(store, settings.run_date)
 
 
 def _upload(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
     """Load the report from a scored snapshot."""
-    upload_snapshot(spark, arguments.snapshot, _store(spark, arguments, settings), settings)
+    store = _store(spark, arguments, settings)
+    upload_snapshot(spark, arguments.snapshot, store, settings)
+    _show_loads(store, settings.run_date)
 
 
 def _backfill(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
     """Rebuild the report for past dates as each would have seen the data."""
     store = ReportStore.in_folder(spark, arguments.output, settings)
     backfill(_warehouse(spark, arguments), arguments.dates, store, settings)
+    _show_loads(store, *arguments.dates)
 
 
 def _query(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:

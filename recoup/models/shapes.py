@@ -41,6 +41,8 @@ def learned_curve_completion(
     The hidden actuals are returned beside the predictions and are not used for them.
     """
     later_days = [day for day in settings.checkpoints if day > momentum_days[1]]
+    if not later_days:
+        raise ValueError(f"there is no checkpoint after day {momentum_days[1]} to fill in")
     rows = paid_series(Warehouse.open(spark, source)["attribution"], settings).where("date IS NOT NULL AND day >= 0")
     curves = materialize(_curve_states(rows, momentum_days, later_days))
     by_day = ", ".join(f"{day:d}, actual_{day}" for day in later_days)

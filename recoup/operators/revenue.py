@@ -1,7 +1,7 @@
 """The one large join: revenue rows to the installs that earned them.
 
-A single install, such as a catch-all id, can hold a large share of all revenue rows, so the rows are never
-shuffled by install alone.
+A single install, such as a catch-all id, can hold a large share of all revenue rows, so such an install's
+rows are never sent to one task.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recoup.functions import named
 from recoup.functions.amounts import money_total
 from recoup.functions.dates import cohort_age
-from recoup.operators.joins import broadcast_limit, estimated_bytes, salt_hot_keys
+from recoup.operators.joins import broadcast_limit, estimated_bytes, hot_key_pieces, salt_hot_keys
 from recoup.operators.lookups import with_tier
 
 AGE = f"{cohort_age()} AS day"
@@ -39,6 +39,8 @@ def join_installs(
     if estimated_bytes(installs) <= limit or (how == "inner" and estimated_bytes(revenue) <= limit):
         return tiered(revenue.join(installs, "install_pk", how))
     if how == "inner":
+        if estimated_bytes(revenue) < estimated_bytes(installs):
+            return tiered(_join_load(revenue, installs))
         count, ranges = _measure(installs)
         revenue = revenue.where(" OR ".join(f"install_pk BETWEEN {low} AND {high}" for low, high in ranges) or "false")
         if count * len(installs.columns) * BYTES_PER_FIELD <= limit:
@@ -48,6 +50,17 @@ def join_installs(
     return dealt.join(repeated, ["install_pk", *salt], how).drop(*salt)
 
 
+def _join_load(load: DataFrame, installs: DataFrame) -> DataFrame:
+    """Join a load that is smaller than the installs. Installs bucketed by their key are not shuffled at all.
+
+    A salt would defeat the bucketing, so the rows of the few hot installs are joined apart, by broadcast.
+    """
+    hot = [key for key in hot_key_pieces(load, "install_pk") if key is not None]
+    is_hot = F.col("install_pk").isin(hot)
+    usual = load.where(~is_hot).join(installs, "install_pk")
+    return usual.unionByName(load.where(is_hot).join(F.broadcast(installs.where(is_hot)), "install_pk"))
+
+
 def _measure(installs: DataFrame) -> tuple[int, list[tuple[int, int]]]:
     """The number of installs, and a few ranges that hold all their keys.
 

@@ -17,6 +17,8 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -28,6 +30,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Write a few output partitions at once instead of sorting every task's rows by partition first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Streaming state grows with the number of campaigns, so it is kept off the heap and saved as changes.
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression costs more than planning the jobs does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Let repeated plans, as in streams and backfills, reuse their compiled code.

@@ -1,7 +1,4 @@
-"""Jobs on the attribution provider's feeds. Their state is one fixed-size row per key.
-
-On a cluster, set ``spark.sql.streaming.stateStore.providerClass`` to RocksDB to keep that state off the heap.
-"""
+"""Jobs on the attribution provider's feeds. Their state is one fixed-size row per key."""
 
 from functools import cached_property
 

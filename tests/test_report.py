@@ -5,9 +5,10 @@ from dataclasses import replace
 import pyarrow.parquet as pq
 import pytest
 
+from recoup.operators.scoring import report_rows
 from recoup.plans.history import backfill
 from recoup.plans.loading import ReportStore
-from recoup.plans.report import payback_report, upload_snapshot
+from recoup.plans.report import matched_cohorts, payback_report, upload_snapshot
 from recoup.sources.schemas import REPORT, SchemaError
 from recoup.sources.tables import ParquetTable
 from tests.samples import SMALL, day, frame, rows_of, small_world, warehouse
@@ -36,6 +37,16 @@ def test_report_values(finished):
     ]
 
 
+def test_names_in_the_settings_are_data_and_not_sql(spark, finished):
+    names = {"alpha": "o'ne", "gamma": "{two} -- \\", "ios": "`phone`"}
+    world = small_world()
+    for table in ("installs", "attribution"):
+        world[table] = [{column: names.get(value, value) for column, value in row.items()} for row in world[table]]
+    renamed = replace(SMALL, mature_apps=(names["alpha"],), young_app=names["gamma"], platforms=(names["ios"],))
+    report = report_rows(matched_cohorts(spark, warehouse(spark, **world), renamed), renamed)
+    assert rows_of(report.drop("app_name", "platform")) == rows_of(finished[1].drop("app_name", "platform"))
+
+
 def test_five_snapshots_are_published_and_the_load_is_audited(spark, finished):
     folder = finished[0]
     sizes = {"growth_targets": 4, "scored_campaigns": 2, "completed_curves": 1, "young_growth": 1, "baseline_join": 2}

@@ -65,6 +65,15 @@ def test_a_small_load_does_not_shuffle_many_installs(spark):
     assert "BroadcastHashJoin Inner BuildLeft" in plan and "hashpartitioning" not in plan
 
 
+def test_a_load_leaves_bucketed_installs_in_place_and_its_hot_rows_unshuffled(uncoalesced):
+    stored = installs(uncoalesced.range(200_000)).selectExpr("*", "xxhash64(install_pk) AS label")
+    stored.coalesce(1).write.bucketBy(8, "install_pk").saveAsTable("bucketed_installs")
+    joined = join_installs(revenue(uncoalesced), uncoalesced.table("bucketed_installs"))
+    assert plan_of(joined).count("hashpartitioning") == 1
+    placed = joined.selectExpr("install_pk", "spark_partition_id() AS task").toPandas()
+    assert len(placed) == 50_000 and placed.task.value_counts(normalize=True).max() < 0.1
+
+
 def test_key_ranges_leave_out_the_widest_gaps():
     assert cover([(50, 60), (1, 30), (5, 9), (33, 33), (90, 90)], 3) == [(1, 33), (50, 60), (90, 90)]
 
