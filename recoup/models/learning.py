@@ -4,7 +4,8 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -43,24 +44,29 @@ class Learner:
         """The rows matching ``score``, with a ``prediction`` learned from those matching ``train_on``."""
         examples = materialize(examples.where(f"({train_on}) OR ({score})"))
         training = examples.where(train_on).selectExpr("*", f"double({self.target}) AS label")
-        lowest, highest = training.selectExpr("min(label)", "max(label)").first()
-        if lowest == highest:
-            log.warning("the training rows show no variation in %s; predicting a constant", self.target)
+        lowest, highest, mean = training.selectExpr("min(label)", "max(label)", "avg(label)").first()
+        model = None if lowest == highest else self._fit(training)
+        if model is None:
+            log.warning("the training rows say nothing about %s; predicting a constant", self.target)
             uninformed = 0.5 if self.family == "binomial" else 0.0
-            return examples.where(score).withColumn("prediction", F.lit(uninformed if lowest is None else lowest))
-        vectors = self._with_features(training).select("features", "label").persist()
+            return examples.where(score).withColumn("prediction", F.lit(uninformed if mean is None else mean))
+        return model.transform(self._with_features(examples.where(score))).select(*examples.columns, "prediction")
+
+    def _fit(self, training: DataFrame) -> PipelineModel | None:
+        """Constant predictors, such as unused label slots, are dropped first: they make the equations singular."""
+        vectors = self._with_features(training).select("candidates", "label").persist()
         try:
-            regression = GeneralizedLinearRegression(
-                family=self.family, regParam=RIDGE, maxIter=MAX_PASSES, tol=TOLERANCE
-            )
-            model = regression.fit(vectors)
+            varying = VarianceThresholdSelector(featuresCol="candidates", outputCol="features").fit(vectors)
+            if not varying.selectedFeatures:
+                return None
+            glm = GeneralizedLinearRegression(family=self.family, regParam=RIDGE, maxIter=MAX_PASSES, tol=TOLERANCE)
+            return PipelineModel([varying, glm.fit(varying.transform(vectors))])
         finally:
             vectors.unpersist()
-        return model.transform(self._with_features(examples.where(score))).select(*examples.columns, "prediction")
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
         numbers = F.expr("array(" + ", ".join(f"double({number})" for number in self.numbers) + ")")
         hasher = FeatureHasher(inputCols=list(self.labels), outputCol="labels", numFeatures=LABEL_SLOTS)
-        assembler = VectorAssembler(inputCols=["numbers", "labels"], outputCol="features")
+        assembler = VectorAssembler(inputCols=["numbers", "labels"], outputCol="candidates")
         sized = array_to_vector(numbers).alias("numbers", metadata={"ml_attr": {"num_attrs": len(self.numbers)}})
         return assembler.transform(hasher.transform(rows.select("*", sized)))
