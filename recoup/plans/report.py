@@ -40,7 +40,7 @@ def payback_report(
 
     Publishes five CSV snapshots in ``output`` and appends the report to ``store``, by default a Parquet
     table beside them. The load is audited, and its failure fails the job. Running again for the same date
-    only adds rows that are missing; pass ``replace`` to swap that date's snapshot instead.
+    only adds rows that are missing; after the inputs have changed, pass ``replace`` to swap that date's snapshot.
 
     With ``cohort_revenue``, as kept by ``recoup.plans.incremental``, the revenue table is not read.
     """

@@ -7,7 +7,7 @@ import pytest
 
 from recoup.operators.scoring import report_rows
 from recoup.plans.history import backfill
-from recoup.plans.loading import ReportStore
+from recoup.plans.loading import ReportStore, SnapshotConflict
 from recoup.plans.report import matched_cohorts, payback_report, upload_snapshot
 from recoup.sources.schemas import REPORT, SchemaError
 from recoup.sources.tables import ParquetTable
@@ -108,6 +108,15 @@ def test_a_stopped_load_is_audited_raised_and_finished_by_a_restart(spark, tmp_p
     ]
 
 
+def test_a_load_does_not_mix_two_different_runs_of_one_date(spark, tmp_path):
+    store, first = ReportStore.in_folder(spark, str(tmp_path), SMALL), report_of(spark, 3)
+    store.load(first, SMALL)
+    with pytest.raises(SnapshotConflict):
+        store.load(first.withColumn("cost", -first.cost), SMALL)
+    assert rows_of(store.report.read()) == rows_of(first)
+    assert rows_of(store.audit.read(), "attempt", "status") == [(1, "success"), (2, "failed")]
+
+
 def test_a_reload_replaces_only_its_own_date_and_only_if_it_succeeds(spark, tmp_path):
     store, other = ReportStore.in_folder(spark, str(tmp_path), SMALL), SMALL.on(day("2022-08-09"))
     store.load(report_of(spark, 4, other.run_date), other)
