@@ -37,12 +37,12 @@ def agg_distinct_cohorts(spark: SparkSession, source: Source, settings: Settings
 
 
 def join_day_spine(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every day of every such cohort up to the horizon."""
+    """Every day up to the horizon of every cohort that is learned from."""
     return day_spine(agg_distinct_cohorts(spark, source, settings), settings.horizon)
 
 
 def date_observed_cutoff(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Those cohort days that ended before the run date."""
+    """The cohort days that ended before the run date, and so count as observed."""
     return join_day_spine(spark, source, settings).where(is_observed("day", settings.run_date))
 
 
@@ -62,12 +62,12 @@ def window_increments(spark: SparkSession, source: Source, settings: Settings =
 
 
 def window_decay_ratios(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each of those increments as a share of the day before's."""
+    """The young app's daily increments, each also as a share of the day before's."""
     return _completion_steps(spark, source, settings, increment="increments[day]", ratio="ratios[day]")
 
 
 def agg_curve_decay(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """The mean decay of each weekly curve."""
+    """The mean decay of each of the young app's weekly curves."""
     return GrowthModel.young_half(spark, source, settings).completed.selectExpr(*CURVE, "ratios_used", "curve_decay")
 
 
@@ -98,7 +98,7 @@ def filter_baseline_weeks(spark: SparkSession, source: Source, settings: Setting
 
 
 def agg_baseline_growth(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """The baseline per platform, tier and checkpoint."""
+    """Mean mature growth in the baseline weeks, per platform, tier and checkpoint."""
     rows = join_baseline(spark, source, settings).where(is_week_in(settings.mature_baseline))
     return rows.selectExpr(*seasonality.BASELINE, "day", "baseline_growth").distinct()
 

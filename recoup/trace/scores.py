@@ -51,11 +51,11 @@ def unpivot_measures(spark: SparkSession, source: Source, settings: Settings = D
 
 
 def string_day_labels(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each column of that snapshot: the day and measure it holds, and how many cohorts have a value."""
+    """For each column of the scored snapshot: its day and measure, and how many cohorts have a value."""
     cells = unpivot_measures(spark, source, settings)
     return reshape.split_labels(cells.groupBy("label").agg(*named(cohorts="count(value)")))
 
 
 def pivot_measures(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """That snapshot gathered into one row per cohort and day, as the upload does it."""
+    """The wide scored snapshot gathered into one row per cohort and day, as the upload does it."""
     return scoring.stack_scores(scoring.score_wide(matched_cohorts(spark, source, settings), settings), settings)
