@@ -31,4 +31,4 @@ def log_return_rate(flows: str) -> str:
         sequence(1, {MAX_NEWTON_STEPS}),
         struct({start} AS rate, false AS settled),
         (state, attempt) -> IF(state.settled, state, {improve}),
-        state -> state.rate)"""
+        state -> IF(NOT state.settled, raise_error('a rate of return did not converge'), state.rate))"""

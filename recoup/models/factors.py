@@ -20,6 +20,9 @@ from recoup.sources.warehouse import Source, Warehouse
 TOLERANCE = 1e-7
 MAX_SWEEPS = 100_000
 
+# Totals that can be met only in the limit, as on very sparse cells, must at least have come this close by then.
+LAST_TOLERANCE = 1e-4
+
 # The fit travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -68,6 +71,8 @@ def _with_factors(cells: pa.Table) -> pa.Table:
             break
         week_factor = np.divide(by_week, per_week_factor, out=np.zeros(len(weeks)), where=by_week > 0)
         age_factor = np.divide(by_age, exposures @ week_factor, out=np.zeros(len(ages)), where=by_age > 0)
+    if np.any(np.abs(age_factor @ exposures * week_factor - by_week) > LAST_TOLERANCE * by_week):
+        raise ArithmeticError(f"the factors of {cells['app_name'][0]} did not converge in {MAX_SWEEPS} sweeps")
 
     scale = np.average(week_factor, weights=exposures.sum(axis=0))
     cells = cells.append_column("age_factor", pa.array(age_factor[age] * scale))

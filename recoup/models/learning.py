@@ -5,20 +5,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector, VectorAssembler
+from pyspark.ml.feature import VarianceThresholdSelector
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recoup.functions import named
+from recoup.functions.amounts import NOISE
+from recoup.operators.joins import broadcast_if_few, join_nulls_equal
 from recoup.runtime import materialize
 
 log = logging.getLogger(__name__)
 
-# Labels are hashed into this many slots, so unseen or countless labels need no vocabulary.
-LABEL_SLOTS = 256
+# A label's own mean counts for half once it has this many training rows.
+PRIOR_ROWS = 20
 RIDGE = 1e-3
-MAX_PASSES = 15
+MAX_PASSES = 50
 TOLERANCE = 1e-2
 
 
@@ -32,7 +35,8 @@ class Learner:
     Attributes:
         target: Expression for the value to learn.
         numbers: Expressions for the numeric predictors; none may be null.
-        labels: Columns used as categorical predictors.
+        labels: Text columns used as categorical predictors. Each value stands for how far its training rows lie
+            from the mean target, so there may be any number of values, and an unseen one counts as average.
     """
 
     family: str
@@ -45,28 +49,42 @@ class Learner:
         examples = materialize(examples.where(f"({train_on}) OR ({score})"))
         training = examples.where(train_on).selectExpr("*", f"double({self.target}) AS label")
         lowest, highest, mean = training.selectExpr("min(label)", "max(label)", "avg(label)").first()
-        model = None if lowest == highest else self._fit(training)
+        effects = None if lowest == highest else self._label_effects(training, mean)
+        model = None if effects is None else self._fit(self._with_features(training, effects))
         if model is None:
             log.warning("the training rows say nothing about %s; predicting a constant", self.target)
             uninformed = 0.5 if self.family == "binomial" else 0.0
             return examples.where(score).withColumn("prediction", F.lit(uninformed if mean is None else mean))
-        return model.transform(self._with_features(examples.where(score))).select(*examples.columns, "prediction")
+        scored = model.transform(self._with_features(examples.where(score), effects))
+        return scored.select(*examples.columns, "prediction")
 
     def _fit(self, training: DataFrame) -> PipelineModel | None:
-        """Constant predictors, such as unused label slots, are dropped first: they make the equations singular."""
-        vectors = self._with_features(training).select("candidates", "label").persist()
+        """Constant predictors are dropped first: they make the equations singular."""
+        vectors = training.select("candidates", "label").persist()
         try:
-            varying = VarianceThresholdSelector(featuresCol="candidates", outputCol="features").fit(vectors)
+            varying = VarianceThresholdSelector(
+                featuresCol="candidates", outputCol="features", varianceThreshold=NOISE**2
+            ).fit(vectors)
             if not varying.selectedFeatures:
                 return None
             glm = GeneralizedLinearRegression(family=self.family, regParam=RIDGE, maxIter=MAX_PASSES, tol=TOLERANCE)
-            return PipelineModel([varying, glm.fit(varying.transform(vectors))])
+            fitted = glm.fit(varying.transform(vectors))
+            if fitted.summary.numIterations >= MAX_PASSES:
+                raise ArithmeticError(f"the fit of {self.target} did not converge in {MAX_PASSES} passes")
+            return PipelineModel([varying, fitted])
         finally:
             vectors.unpersist()
 
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        numbers = F.expr("array(" + ", ".join(f"double({number})" for number in self.numbers) + ")")
-        hasher = FeatureHasher(inputCols=list(self.labels), outputCol="labels", numFeatures=LABEL_SLOTS)
-        assembler = VectorAssembler(inputCols=["numbers", "labels"], outputCol="candidates")
-        sized = array_to_vector(numbers).alias("numbers", metadata={"ml_attr": {"num_attrs": len(self.numbers)}})
-        return assembler.transform(hasher.transform(rows.select("*", sized)))
+    def _label_effects(self, training: DataFrame, mean: float) -> DataFrame:
+        """The ``effect`` of each ``value`` of the label column numbered ``slot``."""
+        values = training.selectExpr("label", f"posexplode(array({', '.join(self.labels)})) AS (slot, value)")
+        effect = f"sum(label - ({mean!r}D)) / (count(*) + {PRIOR_ROWS})"
+        return broadcast_if_few(materialize(values.groupBy("slot", "value").agg(*named(effect=effect))))
+
+    def _with_features(self, rows: DataFrame, effects: DataFrame) -> DataFrame:
+        predictors = [f"double({number})" for number in self.numbers]
+        for slot, label in enumerate(self.labels):
+            own = effects.where(f"slot = {slot}").selectExpr(f"value AS {label}", f"effect AS {label}_effect")
+            rows = join_nulls_equal(rows, own, [label], "left")
+            predictors.append(f"coalesce({label}_effect, 0D)")
+        return rows.withColumn("candidates", array_to_vector(F.expr(f"array({', '.join(predictors)})")))

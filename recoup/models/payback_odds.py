@@ -39,9 +39,10 @@ POOL_PRIOR = 500
 # Candidates for the number of installs at which a cohort's own revenue is half believed.
 HALF_BELIEF_SIZES = (1, 4, 16, 64, 256, 1024)
 
-# Cohorts of 1-3, 4-15, 16-63 ... installs share a spread, if the past has enough of them.
+# Cohorts of 1-3, 4-15, 16-63 ... installs share a spread. It is blended with the spread of all sizes, and counts for
+# half once it rests on ``PRIOR_CASES`` past cohorts.
 SIZE_CLASS = "int(log2(greatest(size, 1)) / 2)"
-MIN_CASES = 50
+PRIOR_CASES = 50
 SCENARIOS = 100
 
 
@@ -58,7 +59,7 @@ def pooled_payback_probability(spark: SparkSession, source: Source, settings: Se
     latest = recent.selectExpr("*", f"max(day) {whole(CAMPAIGN_COHORT)} AS latest_day").where("day = latest_day")
     # Both have one row per checkpoint.
     belief = F.broadcast(materialize(_half_belief(past)))
-    spreads = F.broadcast(_spreads(_with_expected_rest(past.join(belief, "day"))))
+    spreads = F.broadcast(size_spreads(_with_expected_rest(past.join(belief, "day"))))
     outcome = "revenue_cumulative + expected_rest * {}".format
     return (
         join_nulls_equal(latest, pools, POOL)
@@ -138,15 +139,17 @@ def _half_belief(past: DataFrame) -> DataFrame:
     )
 
 
-def _spreads(past: DataFrame) -> DataFrame:
+def size_spreads(past: DataFrame) -> DataFrame:
     """Per checkpoint, a map from size class (-1: any) to equally likely multiples of the expected rest."""
     shares = ", ".join(f"{(scenario + 0.5) / SCENARIOS}D" for scenario in range(SCENARIOS))
     luck = f"coalesce({ratio('remaining', 'expected_rest')}, 1)"
+    blend = f"usual + (own - usual) * cases / (cases + {PRIOR_CASES})"
     return (
         past.selectExpr("*", f"explode(array(-1, {SIZE_CLASS})) AS size_class")
         .groupBy("day", "size_class")
         .agg(*named(cases="count(*)", spread=f"percentile_approx({luck}, array({shares}), {10 * SCENARIOS})"))
-        .where(f"size_class = -1 OR cases >= {MIN_CASES}")
+        .selectExpr("*", f"max(IF(size_class = -1, spread, NULL)) {whole(['day'])} AS common")
+        .selectExpr("day", "size_class", f"sort_array(zip_with(spread, common, (own, usual) -> {blend})) AS spread")
         .groupBy("day")
         .agg(*named(spreads="map_from_entries(collect_list(struct(size_class, spread)))"))
     )

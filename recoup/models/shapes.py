@@ -1,8 +1,9 @@
 """Learning the shapes of attribution curves: to complete young ones, and to sort them into kinds."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from recoup.functions.pooling import pooled_ratio
 from recoup.functions.windows import whole
 from recoup.keys import SERIES
 from recoup.operators.scope import on_days, paid_series
-from recoup.runtime import materialize
+from recoup.runtime import materialize, run_together
 from recoup.settings import DEFAULTS, Settings
 from recoup.sources.warehouse import Source, Warehouse
 
@@ -26,6 +27,10 @@ PRIOR_CURVES = 100
 SHAPE_DAYS = (1, 3, 7, 14, 30, 60)
 SHAPE_END = 90
 
+# One start of k-means can settle on a poor grouping, so the best of several is kept.
+CLUSTER_STARTS = 6
+MAX_CLUSTER_STEPS = 200
+
 
 def learned_curve_completion(
     spark: SparkSession,
@@ -76,7 +81,7 @@ def _curve_states(rows: DataFrame, momentum_days: tuple[int, int], later_days: l
 
     A row missing or repeated at one age would pass for a collapse or a surge. So each series is first mended:
     it keeps its last known value through a gap, and counts as often as it usually has rows. A series seen at
-    a single age is a stray row.
+    a single age counts for what it has reached, but shows no momentum.
     """
     start, end = momentum_days
     visible = f"FILTER (WHERE day <= {end:d})"
@@ -86,7 +91,7 @@ def _curve_states(rows: DataFrame, momentum_days: tuple[int, int], later_days: l
         for day in momentum_days
     }
     actuals = {f"actual_{day}": f"max(revenue) FILTER (WHERE day = {day:d})" for day in (start, end, *later_days)}
-    reached, before = (total(f"level_{day}", "visible_ages > 1") for day in (end, start))
+    after, before = (total(f"level_{day}", "visible_ages > 1") for day in (end, start))
     return (
         rows.groupBy(*SERIES, "day")
         .agg(*named(revenue=money_total("revenue"), copies="count(*)"))
@@ -96,8 +101,8 @@ def _curve_states(rows: DataFrame, momentum_days: tuple[int, int], later_days: l
         .agg(
             *named(
                 **{actual: money(f"sum({actual})") for actual in actuals},
-                reached=reached,
-                momentum=f"greatest({reached} - {before}, 0)",
+                reached=total(f"level_{end}"),
+                momentum=f"greatest({after} - {before}, 0)",
             )
         )
         .where(f"actual_{start} IS NOT NULL AND actual_{end} IS NOT NULL")
@@ -125,8 +130,16 @@ def curve_shape_clusters(
     if shapes.isEmpty():
         return shapes.selectExpr("*", "1 AS cluster")
     vectors = VectorAssembler(inputCols=list(shares), outputCol="features").transform(shapes)
-    assigned = KMeans(k=clusters, seed=1, maxIter=50, tol=2e-3).fit(vectors).transform(vectors)
+    assigned = _tightest_clusters(vectors, clusters).transform(vectors)
     speeds = assigned.groupBy("prediction").agg(*named(speed="avg(share_7)")).collect()
     slowest_first = [row.prediction for row in sorted(speeds, key=lambda row: row.speed)]
     number = f"int(array_position(array({int_list(slowest_first)}), prediction))"
     return assigned.selectExpr(*SERIES, *shares, f"{number} AS cluster")
+
+
+def _tightest_clusters(vectors: DataFrame, clusters: int) -> KMeansModel:
+    starts = (KMeans(k=clusters, seed=seed, maxIter=MAX_CLUSTER_STEPS, tol=2e-3) for seed in range(CLUSTER_STARTS))
+    fits = run_together(vectors.sparkSession, *(partial(start.fit, vectors) for start in starts))
+    if not (settled := [fit for fit in fits if fit.summary.numIter < MAX_CLUSTER_STEPS]):
+        raise ArithmeticError(f"no start of k-means converged in {MAX_CLUSTER_STEPS} steps")
+    return min(settled, key=lambda fit: fit.summary.trainingCost)

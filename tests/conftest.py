@@ -36,7 +36,17 @@ def shuffling_spark(spark):
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(folder)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_dir):
+    """The optional copy of the tables with nulls, repeated rows and repeated keys."""
+    if not (data_dir / "odd").is_dir():
+        pytest.skip("TEST_DATA_DIR has no odd tables")
+    return str(data_dir / "odd")
 
 
 @pytest.fixture(scope="session")
