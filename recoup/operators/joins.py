@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recoup.runtime import materialize
+
 # A table of short labels or growth targets is always broadcast if it is within either of these bounds.
 FEW_BYTES = 256 * 1024
 FEW_ROWS = 50_000
 
-# What one field of a row is taken to occupy when a row count is compared with a limit in bytes.
-BYTES_PER_FIELD = 16
+# So many whole-number keys, and nothing else, make a broadcast of under 100 MB.
+FEW_KEYS = 2_000_000
 
 # Hot keys are estimated from this share of the rows. The estimate only balances the work; it drops nothing.
 PROBE_FRACTION = 0.01
@@ -48,6 +50,17 @@ def broadcast_if_few(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_few else frame
 
 
+def key_set(keys: DataFrame) -> DataFrame:
+    """The distinct values of one whole-number column, stored and counted, for use with ``only_keys``."""
+    stored = materialize(keys.distinct())
+    return F.broadcast(stored) if stored.count() <= FEW_KEYS else stored
+
+
+def only_keys(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """The rows whose key is in a ``key_set``, or all if there is none. Up to ``FEW_KEYS``, nothing is shuffled."""
+    return rows if keys is None else rows.join(keys, keys.columns, "semi").selectExpr(*rows.columns)
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which a null key matches a null key."""
     right_keys = {key: f"_right_{key}" for key in keys}

@@ -1,9 +1,12 @@
 """Keeping cohort revenue current from newly loaded rows alone. Late rows change old cohorts.
 
 The stored tables grow with the calendar and not with the installs. A report that learns from them never has
-to read the revenue table again.
+to read the revenue table again. Revenue whose install has not arrived yet waits beside them, and is counted by
+the first load that finds the install.
 """
 
+import math
+from collections.abc import Callable
 from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +14,32 @@ from pyspark.sql import functions as F
 
 from recoup.functions import named
 from recoup.functions.amounts import MONEY, money_total, total
-from recoup.functions.dates import int_list, next_checkpoint
+from recoup.functions.dates import cohort_age, int_list, next_checkpoint
 from recoup.keys import COHORT
-from recoup.operators.revenue import install_revenue
-from recoup.operators.scope import paid_installs
+from recoup.operators.joins import key_set, only_keys
+from recoup.operators.lookups import with_tier
+from recoup.operators.revenue import daily_revenue
+from recoup.operators.scope import is_paid
 from recoup.plans.report import payback_report
-from recoup.runtime import output_folder
+from recoup.runtime import materialize, output_folder
 from recoup.settings import DEFAULTS, Settings
-from recoup.sources.batches import KeyedTable
+from recoup.sources.batches import BatchTable, KeyedTable
 from recoup.sources.schemas import COHORT_COLUMNS
 from recoup.sources.warehouse import Source, Warehouse
 
 COHORT_DAY = (*COHORT, "day")
 
+SUMS = {"revenue": MONEY, "revenue_rows": "BIGINT", "last_loaded_at": "TIMESTAMP"}
+ADD_SUMS = {
+    "revenue": money_total("revenue"),
+    "revenue_rows": "sum(revenue_rows)",
+    "last_loaded_at": "max(last_loaded_at)",
+}
+
+# Where sums count once their install is known, and what they are kept under until then.
+CELL = {"install_date": "DATE", "app_name": "STRING", "platform": "STRING", "country_code": "STRING", "day": "INT"}
+WAITING_KEY = {"install_pk": "BIGINT", "date": "DATE", "load": "STRING"}
+
 
 def cohort_revenue_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Revenue, row count and latest arrival per daily cohort and age."""
@@ -37,36 +53,83 @@ def checkpoint_revenue_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/checkpoint_revenue", {**COHORT_COLUMNS, "day": "INT", **measures}, COHORT_DAY)
 
 
+def waiting_revenue(table: KeyedTable) -> KeyedTable:
+    """The daily sums that either table holds back for want of their install, by the load that brought them."""
+    return KeyedTable(table.spark, f"{table.path}_waiting", {**WAITING_KEY, **SUMS}, list(WAITING_KEY))
+
+
 def merge_cohort_revenue(table: KeyedTable, name: str, load: DataFrame, tables: Warehouse, settings: Settings) -> None:
     """Add one load of revenue rows to the ``cohort_revenue_table``. A name seen before is ignored."""
-    if name in table.applied():
-        return
-    sums = named(revenue_on_day=money_total("revenue"), revenue_rows="count(*)", last_loaded_at="max(loaded_at)")
-    cells = _cohort_rows(load, tables, settings).groupBy(*COHORT_DAY).agg(*sums)
-    table.accumulate(name, cells, keep_greatest=["last_loaded_at"])
+
+    def by_age(cells: DataFrame) -> DataFrame:
+        return cells.groupBy(*COHORT_DAY).agg(*named(**ADD_SUMS)).withColumnRenamed("revenue", "revenue_on_day")
+
+    _merge(table, name, load, tables, settings, by_age)
 
 
 def merge_checkpoint_revenue(
     table: KeyedTable, name: str, load: DataFrame, tables: Warehouse, settings: Settings
 ) -> None:
     """Add one load of revenue rows to the ``checkpoint_revenue_table``. A name seen before is ignored."""
-    if name in table.applied():
-        return
     reached = "counts_from <= day"
-    totals = (
-        _cohort_rows(load, tables, settings)
-        .groupBy(*COHORT, *named(counts_from=next_checkpoint("day", settings.report_days)))
-        .agg(*named(revenue=money_total("revenue"), revenue_rows="count(*)"))
-        .selectExpr("*", f"explode(array({int_list(settings.report_days)})) AS day")
-        .groupBy(*COHORT_DAY)
-        .agg(*named(revenue_cumulative=money_total("revenue", reached), revenue_rows=total("revenue_rows", reached)))
-    )
-    table.accumulate(name, totals)
-
-
-def _cohort_rows(load: DataFrame, tables: Warehouse, settings: Settings) -> DataFrame:
-    revenue = install_revenue(paid_installs(tables["installs"], settings), load, tables["country_tier"])
-    return revenue.where(f"day BETWEEN 0 AND {settings.horizon:d}")
+    totals = {"revenue_cumulative": money_total("revenue", reached), "revenue_rows": total("revenue_rows", reached)}
+
+    def by_report_day(cells: DataFrame) -> DataFrame:
+        return (
+            cells.groupBy(*COHORT, *named(counts_from=next_checkpoint("day", settings.report_days)))
+            .agg(*named(**ADD_SUMS))
+            .selectExpr("*", f"explode(array({int_list(settings.report_days)})) AS day")
+            .groupBy(*COHORT_DAY)
+            .agg(*named(**totals))
+        )
+
+    _merge(table, name, load, tables, settings, by_report_day)
+
+
+def _merge(
+    table: KeyedTable,
+    name: str,
+    load: DataFrame,
+    tables: Warehouse,
+    settings: Settings,
+    summarise: Callable[[DataFrame], DataFrame],
+) -> None:
+    """What a load changes is first committed to a journal, and then carried into the table and the waiting sums.
+
+    So the two agree after a stop between them, even if more installs or another load arrive before the restart.
+    """
+    waiting = waiting_revenue(table)
+    columns = {**CELL, **WAITING_KEY, **SUMS, "deleted": "BOOLEAN"}
+    journal = BatchTable(table.spark, f"{table.path}_journal", columns, compact_after=math.inf)
+
+    def carry_out(entry: str) -> None:
+        changes = journal.read_batch(entry)
+        cells = with_tier(changes.where("day IS NOT NULL"), tables["country_tier"])
+        table.accumulate(entry, summarise(cells), keep_greatest=["last_loaded_at"])
+        waiting.apply(entry, changes.where("install_pk IS NOT NULL"))
+
+    for unfinished in journal.applied() - waiting.applied():
+        carry_out(unfinished)
+    if name not in table.applied():
+        journal.apply(name, _changes(name, load, waiting.read(), tables["installs"], settings))
+        carry_out(name)
+
+
+def _changes(name: str, load: DataFrame, waiting: DataFrame, installs: DataFrame, settings: Settings) -> DataFrame:
+    """Sums that now count in a ``CELL``, or start or stop waiting under a ``WAITING_KEY``, or both.
+
+    The load is read once and summed per install and date, which leaves no hot key. Only the installs that it or the
+    waiting sums name are joined.
+    """
+    arrived = daily_revenue(load, revenue_rows="count(*)", last_loaded_at="max(loaded_at)")
+    sums = materialize(arrived.withColumn("load", F.lit(name)).unionByName(waiting))
+    known = only_keys(installs, key_set(sums.select("install_pk"))).selectExpr("*", "true AS is_known")
+    joined = sums.join(known, "install_pk", "left").select("*", *named(day=cohort_age(), deleted="is_known IS TRUE"))
+    counts = is_paid(settings) & F.col("day").between(0, settings.horizon)
+    moves = (F.col("load") == name) != F.col("deleted")
+    cell = (F.when(counts, F.col(column)).alias(column) for column in CELL)
+    waiting_key = (F.when(moves, F.col(column)).alias(column) for column in WAITING_KEY)
+    return joined.where(counts | moves).groupBy(*cell, *waiting_key, "deleted").agg(*named(**ADD_SUMS))
 
 
 def monthly_loads(user_revenue: DataFrame, settings: Settings) -> list[tuple[str, DataFrame]]:

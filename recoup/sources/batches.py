@@ -7,26 +7,31 @@ the marker commits the rows and the batch's name together. There must be one wri
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recoup.functions.windows import in_order
-from recoup.operators.joins import join_nulls_equal, without_keys
+from recoup.operators.joins import join_nulls_equal, only_keys, without_keys
 from recoup.sources.files import find, literal
 from recoup.sources.schemas import Schema, ddl, empty_frame
 
 BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]+")
-COMMIT_FOLDER = re.compile(r"(?P<path>.*/(?P<version>\d+)-(?P<kind>batch|whole)-\w+?-(?P<name>[^/]+))/_SUCCESS")
+COMMIT_FOLDER = re.compile(
+    r"(?P<path>.*/(?P<version>\d+)-(?P<kind>batch|whole|from(?P<first>\d+))-\w+?-(?P<name>[^/]+))/_SUCCESS"
+)
 
 
 class Commit(NamedTuple):
-    """One finished write: the rows of a batch, or the whole table as of that version."""
+    """One finished write: the rows of the ``span`` batches up to a version, or the table's first content."""
 
     version: int
+    span: int
     is_whole: bool
     name: str
     path: str
@@ -35,8 +40,9 @@ class Commit(NamedTuple):
 class BatchTable:
     """The rows of all batches appended so far.
 
-    After ``compact_after`` batches the table is written out whole, so that readers open few folders.
-    ``condense`` may shrink it on that occasion, such as by adding up partial sums.
+    Every ``compact_after`` batches are merged into one folder, as many of those into a larger one, and so on. So
+    readers open few folders, and a row is rewritten once each time the history grows by that factor. ``condense``
+    may shrink the rows on that occasion, such as by adding up partial sums.
     """
 
     def __init__(
@@ -44,7 +50,7 @@ class BatchTable:
         spark: SparkSession,
         path: str,
         schema: Schema,
-        compact_after: int = 20,
+        compact_after: float = 20,
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
     ) -> None:
         self.spark = spark
@@ -53,14 +59,15 @@ class BatchTable:
         self.compact_after = compact_after
         self.condense = condense
 
-    def read(self) -> DataFrame:
-        """The table as of now. Later writes do not change the returned frame."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The table as of now, or its rows ``among`` a ``key_set``. Later writes do not change the returned frame."""
         whole, batches = self._live(self._commits())
-        return self._scan(whole + batches, self.schema)
+        return only_keys(self._scan(whole + batches, self.schema), among)
 
     def read_batch(self, name: str) -> DataFrame:
         """The rows that one batch brought."""
-        return self._scan([c for c in self._commits() if c.name == name and not c.is_whole], self.schema)
+        own = [commit for commit in self._commits() if (commit.name, commit.span, commit.is_whole) == (name, 1, False)]
+        return self._scan(own, self.schema)
 
     def applied(self) -> set[str]:
         """The names of all committed batches."""
@@ -78,8 +85,8 @@ class BatchTable:
             return
         version = commits[-1].version + 1 if commits else 1
         self._write(version, "batch", name, self._as_stored(rows, version))
-        if len(self._live(commits)[1]) + 1 >= self.compact_after:
-            self._write(version, "whole", name, self.condense(self.read()))
+        while version >= self.compact_after and len(peers := self._newest_peers()) >= self.compact_after:
+            self._write(version, f"from{peers[0].version - peers[0].span + 1}", name, self._merged(peers))
 
     def superseded(self) -> list[str]:
         """Folders whose data files no new reader needs. Keep their markers: they record the batch names."""
@@ -90,15 +97,34 @@ class BatchTable:
     def _as_stored(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.selectExpr(*self.schema)
 
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        return self.condense(self._scan(commits, self.schema))
+
+    def _newest_peers(self) -> list[Commit]:
+        """The newest live folders, back to the first one of a larger order of magnitude."""
+        _, batches = self._live(self._commits())
+
+        def magnitude(commit: Commit) -> int:
+            return int(math.log(commit.span + 0.5, self.compact_after))
+
+        return sorted(takewhile(lambda commit: magnitude(commit) <= magnitude(batches[-1]), reversed(batches)))
+
     def _commits(self) -> list[Commit]:
-        markers = (COMMIT_FOLDER.fullmatch(marker) for marker in find(self.spark, self.path, "*/_SUCCESS"))
-        return sorted(Commit(int(m["version"]), m["kind"] == "whole", m["name"], m["path"]) for m in markers if m)
+        commits = []
+        for marker in filter(None, map(COMMIT_FOLDER.fullmatch, find(self.spark, self.path, "*/_SUCCESS"))):
+            version, is_whole = int(marker["version"]), marker["kind"] == "whole"
+            first = 1 if is_whole else int(marker["first"] or version)
+            commits.append(Commit(version, version - first + 1, is_whole, marker["name"], marker["path"]))
+        return sorted(commits)
 
     @staticmethod
     def _live(commits: list[Commit]) -> tuple[list[Commit], list[Commit]]:
-        """The newest whole copy, if there is one, and the batches after it."""
-        whole = [commit for commit in commits if commit.is_whole][-1:]
-        return whole, [commit for commit in commits if not whole or commit.version > whole[0].version]
+        """The first content, if there is one, and the fewest folders that hold each later batch once."""
+        live: list[Commit] = []
+        for commit in reversed(commits):
+            if not live or commit.version <= live[0].version - live[0].span:
+                live.insert(0, commit)
+        return [commit for commit in live if commit.is_whole], [commit for commit in live if not commit.is_whole]
 
     def _scan(self, commits: Sequence[Commit], schema: Schema) -> DataFrame:
         if not commits:
@@ -117,7 +143,7 @@ class KeyedTable(BatchTable):
     """A table in which each row of a batch replaces all earlier rows of its key, nulls equal.
 
     A batch holds at most one row per key; one whose optional ``deleted`` column is true removes the key.
-    Only changed rows are written, and reading overlays them on the last whole copy.
+    Only changed rows are written, and reading overlays them on the first content.
     """
 
     def __init__(
@@ -126,17 +152,16 @@ class KeyedTable(BatchTable):
         super().__init__(spark, path, schema, compact_after)
         self.key = tuple(key)
 
-    def read(self) -> DataFrame:
-        """The table as of now. Later writes do not change the returned frame."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The table as of now, or its rows ``among`` a ``key_set`` of one key column. Later writes do not change it."""
         whole, batches = self._live(self._commits())
-        base = self._scan(whole, self.schema)
+        base = only_keys(self._scan(whole, self.schema), among)
         if not batches:
             return base
-        changes = self._scan(batches, {**self.schema, "deleted": "BOOLEAN", "version": "BIGINT"})
-        age = f"row_number() {in_order(self.key, 'version DESC')}" if len(batches) > 1 else "1"
-        newest = changes.selectExpr("*", f"{age} AS age").where("age = 1 AND NOT deleted")
+        changes = only_keys(self._changes(batches), among)
+        newest = self._newest(changes) if len(batches) > 1 else changes
         untouched = without_keys(base, changes.selectExpr(*self.key))
-        return untouched.unionByName(newest.selectExpr(*self.schema))
+        return untouched.unionByName(newest.where("NOT deleted").selectExpr(*self.schema))
 
     def accumulate(self, name: str, totals: DataFrame, keep_greatest: Sequence[str] = ()) -> None:
         """Add a batch's per-key ``totals`` to the stored ones. Columns in ``keep_greatest`` are not added."""
@@ -153,3 +178,15 @@ class KeyedTable(BatchTable):
     def _as_stored(self, rows: DataFrame, version: int) -> DataFrame:
         deleted = "deleted" if "deleted" in rows.columns else "false AS deleted"
         return rows.selectExpr(*self.schema, deleted, f"{version:d}L AS version")
+
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        """A deletion is kept only as long as there are older folders for it to apply to."""
+        newest = self._newest(self._changes(commits))
+        return newest.where("NOT deleted") if commits[0].span == commits[0].version else newest
+
+    def _changes(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._scan(commits, {**self.schema, "deleted": "BOOLEAN", "version": "BIGINT"})
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        aged = changes.selectExpr("*", f"row_number() {in_order(self.key, 'version DESC')} AS age")
+        return aged.where("age = 1").drop("age")

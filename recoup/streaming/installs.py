@@ -1,7 +1,8 @@
 """Jobs that follow single installs through the revenue feed.
 
 Every batch is summed per install and date before anything is keyed by install alone, so a catch-all id with
-a large share of the rows never lands in one task.
+a large share of the rows never lands in one task. Stored tables are narrowed to the installs of the batch before
+anything is shuffled, so what a batch shuffles and writes does not grow with the history.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from recoup.functions import named
 from recoup.functions.amounts import MONEY, money, money_total
 from recoup.functions.dates import cohort_age, int_list
 from recoup.functions.windows import in_order
+from recoup.operators.joins import key_set
 from recoup.operators.revenue import daily_revenue
 from recoup.operators.scope import is_paid
 from recoup.runtime import materialize
@@ -57,12 +59,13 @@ class FirstWeekRevenue(StreamJob):
         """Store new installs, then new matches, then who still waits; a replay resumes at the first one missing."""
         self.installs.apply(name, batch.where("is_install"))
         arrived = daily_revenue(batch.where("NOT is_install"), revenue_rows="count(*)", batch=f"'{name}'")
-        known = self.installs.read().selectExpr("*", "true AS is_known")
+        released = self.waiting.read(among=key_set(self.installs.read_batch(name).select("install_pk")))
+        revenue = materialize(arrived.unionByName(released))
+        known = self.installs.read(among=key_set(revenue.select("install_pk"))).selectExpr("*", "true AS is_known")
         is_match = is_paid(self.settings) & F.expr(f"{cohort_age()} BETWEEN 0 AND {FIRST_WEEK_DAYS[-1]}")
         # A row changes the waiting table if it is new and unknown, or was waiting and is now known.
         outcomes = materialize(
-            arrived.unionByName(self.waiting.read())
-            .join(known, "install_pk", "left")
+            revenue.join(known, "install_pk", "left")
             .select("*", is_match.alias("is_match"), *named(moves=f"(batch = '{name}') = (is_known IS NULL)"))
             .where("is_match OR moves")
         )
@@ -100,9 +103,9 @@ class ValueMilestones(StreamJob):
     def apply(self, name: str, batch: DataFrame) -> None:
         """Book the batch, then upsert the milestones that changed and withdraw those that no longer hold."""
         self.ledger.apply(name, daily_revenue(batch))
-        touched = self.ledger.read_batch(name).select("install_pk").distinct()
-        reached = self._reached(self.ledger.read().join(touched, "install_pk", "semi"))
-        stored = self.table.read().join(touched, "install_pk", "semi")
+        touched = key_set(self.ledger.read_batch(name).select("install_pk"))
+        reached = self._reached(self.ledger.read(among=touched))
+        stored = self.table.read(among=touched)
         stored = stored.selectExpr(*self.table.key, "reached_date AS stored_date", "revenue_to_date AS stored_revenue")
         changes = (
             reached.join(stored, list(self.table.key), "full")

@@ -17,8 +17,8 @@ from recoup.streaming.job import AggregateJob, StreamJob
 class CohortRevenue(StreamJob):
     """Revenue per daily cohort and age, so that curves need no full recomputation.
 
-    Each batch goes through the same skew-safe join as the batch jobs. Installs and tiers are looked up as
-    they are at that moment, so revenue that arrives before its install is not counted.
+    Each batch is merged like a load. Installs and tiers are looked up as they are at that moment, and revenue
+    that arrives before its install is counted by the first batch that finds the install.
     """
 
     feeds = ("user_revenue",)

@@ -2,12 +2,15 @@
 
 from itertools import permutations
 
+import pyarrow.parquet as pq
 import pytest
 
-from recoup.plans.incremental import checkpoint_revenue_table, merge_checkpoint_revenue
+from recoup.operators.joins import key_set
+from recoup.plans.incremental import checkpoint_revenue_table, merge_checkpoint_revenue, waiting_revenue
 from recoup.plans.restatements import RestatedAttribution
 from recoup.sources.batches import BatchTable, KeyedTable
 from recoup.sources.schemas import ATTRIBUTION, RESTATEMENTS, USER_REVENUE
+from tests.compare import plan_of
 from tests.samples import SMALL, correction, earnings, frame, install, reported, rows_of, warehouse
 
 PAIR = {"key": "STRING", "value": "BIGINT"}
@@ -74,3 +77,46 @@ def test_late_revenue_changes_old_cohorts_once(spark, tmp_path):
         (None, 3, 2, 2),
         (None, 6, 3, 3),
     ]
+
+
+def test_revenue_waits_for_its_install_even_across_a_stop(shuffling_spark, tmp_path, monkeypatch):
+    spark, apply = shuffling_spark, BatchTable.apply
+    table = checkpoint_revenue_table(spark, str(tmp_path))
+    installs = [install(1), install(2), install(3, source="Organic"), install(4), install(5)]
+
+    def merge(name, known, amount):
+        rows = [row for one in installs for row in earnings(one, {2: amount * 10 ** one["install_pk"]}) if amount]
+        tables = warehouse(spark, installs=installs[:known])
+        merge_checkpoint_revenue(table, name, frame(spark, USER_REVENUE, rows), tables, SMALL)
+
+    def stop_before_waiting(target, name, rows):
+        if target.path.endswith("waiting"):
+            raise RuntimeError("planned stop")
+        apply(target, name, rows)
+
+    merge("first", known=1, amount=1)
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="planned stop"):
+        patched.setattr(BatchTable, "apply", stop_before_waiting)
+        merge("second", known=3, amount=2)
+    merge("third", known=4, amount=0)
+    merge("second", known=4, amount=2)
+    assert rows_of(table.read().where("day = 6"), "revenue_cumulative", "revenue_rows") == [(30330, 6)]
+    assert rows_of(waiting_revenue(table).read(), "install_pk", "load") == [(5, "first"), (5, "second")]
+
+
+def test_small_batches_are_merged_with_each_other_and_not_with_the_base(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], compact_after=2)
+    table.start_from("base", spark.range(1000).selectExpr("string(id) AS key", "0L AS value"))
+    for number in range(5):
+        table.apply(f"change-{number}", frame(spark, CHANGE, [(str(number), 1, number == 0)]))
+    assert rows_of(table.read().groupBy("value").count()) == [(0, 995), (1, 4)]
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 1000 + 5 + 2 * 2 + 4
+
+
+@pytest.mark.parametrize(("few_keys", "is_shuffled"), [(10, False), (1, True)])
+def test_few_keys_narrow_a_table_without_a_shuffle(shuffling_spark, tmp_path, monkeypatch, few_keys, is_shuffled):
+    monkeypatch.setattr("recoup.operators.joins.FEW_KEYS", few_keys)
+    table = BatchTable(shuffling_spark, str(tmp_path), {"id": "BIGINT"})
+    table.apply("history", shuffling_spark.range(1000))
+    narrowed = table.read(among=key_set(shuffling_spark.range(998, 1003)))
+    assert ("SortMergeJoin" in plan_of(narrowed)) == is_shuffled and rows_of(narrowed) == [(998,), (999,)]
