@@ -1,6 +1,7 @@
 """Cohort revenue forecasts and marketing payback on Apache Spark."""
 
 from recoup.settings import Settings, WeekRange
+from recoup.sources.layout import Layout
 from recoup.sources.warehouse import Warehouse
 
-__all__ = ["Settings", "Warehouse", "WeekRange"]
+__all__ = ["Layout", "Settings", "Warehouse", "WeekRange"]

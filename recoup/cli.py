@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from recoup.catalog import QUERIES, stores_output, summary
 from recoup.plans import incremental
-from recoup.plans.exchange import database_store, load_exports
+from recoup.plans.exchange import database_store, load_exports, report_tables
 from recoup.plans.history import backfill
 from recoup.plans.loading import ReportStore
 from recoup.plans.report import payback_report, upload_snapshot
@@ -17,7 +17,8 @@ from recoup.plans.restatements import RestatedAttribution
 from recoup.runtime import build_session
 from recoup.settings import DEFAULTS, Settings, WeekRange
 from recoup.sources.database import Database
-from recoup.sources.schemas import USER_REVENUE, conform
+from recoup.sources.layout import Layout
+from recoup.sources.schemas import REVENUE_MEASURES, USER_REVENUE, conform
 from recoup.sources.tables import publish
 from recoup.sources.warehouse import Warehouse
 from recoup.streaming.attribution import CurrentRestatements, PaybackAlerts
@@ -27,6 +28,8 @@ from recoup.streaming.revenue import CohortRevenue, LoadMonitor, RevenueLanding
 
 Arguments = argparse.Namespace
 
+NO_SOURCE = "recoup: this job needs one of --source, --catalog and --from-database"
+
 STREAM_JOBS = {
     "cohort-revenue": CohortRevenue,
     "revenue-landing": RevenueLanding,
@@ -68,9 +71,9 @@ def build_parser() -> argparse.ArgumentParser:
     report.add_argument(
         "--cohort-revenue", metavar="FOLDER", help="learn from the sums that merge-revenue or the stream keep in FOLDER"
     )
-    destination = report.add_mutually_exclusive_group()
-    destination.add_argument("--to-database", **to_database)
-    destination.add_argument("--replace", action="store_true", help="swap the run date's snapshot instead of appending")
+    report.add_argument("--to-database", **to_database)
+    report.add_argument("--replace", action="store_true", help="swap the run date's rows instead of appending")
+    _add_layout(report)
     upload = command("upload", _upload, reads_warehouse=False)
     upload.add_argument("snapshot", help="a scored_campaigns CSV folder")
     upload.add_argument("--to-database", **to_database)
@@ -125,6 +128,33 @@ def _add_source(parser: argparse.ArgumentParser) -> None:
     group.add_argument("--from-database", action="store_true", help="read the tables from RECOUP_DB_URL")
 
 
+def _add_layout(parser: argparse.ArgumentParser) -> None:
+    group = parser.add_argument_group("layout", "for a warehouse with its own names and types; see recoup.Layout")
+    many = {"nargs": "+", "action": "extend", "default": []}
+    group.add_argument("--table", type=_renaming, metavar="TABLE=NAME", help="what a table is called", **many)
+    group.add_argument("--column", type=_renaming, metavar="TABLE.COLUMN=NAME", help="what a column is called", **many)
+    group.add_argument("--convert", metavar="TABLE.COLUMN", help="accept another type, such as double money", **many)
+    group.add_argument(
+        "--revenue-measures", nargs="+", default=REVENUE_MEASURES, metavar="NAME", help="what adds up to revenue"
+    )
+
+
+def _renaming(text: str) -> tuple[str, str]:
+    standard, own = text.split("=", 1)
+    return standard, own
+
+
+def _report_inputs(spark: SparkSession, arguments: Arguments, settings: Settings) -> Warehouse:
+    layout = Layout(dict(arguments.table), dict(arguments.column), arguments.revenue_measures, arguments.convert)
+    if arguments.source:
+        return layout.open(spark, lambda name: spark.read.parquet(f"{arguments.source}/{name}.parquet"))
+    if arguments.catalog:
+        return layout.open(spark, lambda name: spark.table(f"{arguments.catalog}.{name}"))
+    if arguments.from_database:
+        return report_tables(spark, Database.from_environment(), settings, layout)
+    raise SystemExit(NO_SOURCE)
+
+
 def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
     if arguments.source:
         return Warehouse.open(spark, arguments.source)
@@ -132,7 +162,7 @@ def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
         return Warehouse.from_catalog(spark, arguments.catalog)
     if arguments.from_database:
         return Database.from_environment().warehouse(spark)
-    raise SystemExit("recoup: this job needs one of --source, --catalog and --from-database")
+    raise SystemExit(NO_SOURCE)
 
 
 def _store(spark: SparkSession, arguments: Arguments, settings: Settings) -> ReportStore:
@@ -148,7 +178,7 @@ def _show_loads(store: ReportStore, *run_dates: date) -> None:
 
 def _report(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
     """Run the whole forecast, publish its snapshots and load the report."""
-    tables, store = _warehouse(spark, arguments), _store(spark, arguments, settings)
+    tables, store = _report_inputs(spark, arguments, settings), _store(spark, arguments, settings)
     summed = None
     if arguments.cohort_revenue:
         table = incremental.cohort_revenue_table(spark, arguments.cohort_revenue)

@@ -1,16 +1,36 @@
 """Exact money arithmetic and divisions that cannot fail."""
 
+import re
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+
 MONEY = "DECIMAL(18, 4)"
 
 # Sums of doubles this close to 0 are floating-point noise.
 NOISE = 1e-9
 
 
-def money(amount: str) -> str:
+def decimal_places(kind: str, default: int) -> int:
+    """The scale of a decimal type, or of an array of one; ``default`` for any other type."""
+    found = re.search(r"decimal\(\d+, ?(\d+)\)", kind, re.IGNORECASE)
+    return int(found[1]) if found else default
+
+
+def money_with_places(places: int) -> str:
+    """The type with the range of ``MONEY`` and at least so many decimal places."""
+    places = max(places, 4)
+    return f"DECIMAL({14 + places}, {places})"
+
+
+def money_type(frame: DataFrame, column: str) -> str:
+    """``MONEY``, or the finer type that sums of a column need to stay exact."""
+    return money_with_places(decimal_places(dict(frame.dtypes)[column], 0))
+
+
+def money(amount: str, kind: str = MONEY) -> str:
     """Bring a sum, which Spark widens, back to the stored money type."""
-    return f"CAST({amount} AS {MONEY})"
+    return f"CAST({amount} AS {kind})"
 
 
 def in_units(amount: str) -> str:
@@ -33,9 +53,9 @@ def total(amount: str, where: str | None = None) -> str:
     return f"coalesce(sum({amount}) FILTER (WHERE {where}), 0)" if where else f"coalesce(sum({amount}), 0)"
 
 
-def money_total(amount: str, where: str | None = None) -> str:
+def money_total(amount: str, where: str | None = None, kind: str = MONEY) -> str:
     """A ``total`` in the stored money type."""
-    return money(total(amount, where))
+    return money(total(amount, where), kind)
 
 
 def positive(amount: str) -> str:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from recoup.functions import named
-from recoup.functions.amounts import money, money_total
+from recoup.functions.amounts import money, money_total, money_type
 from recoup.functions.dates import date_literal, week_start
 from recoup.keys import BUY, COHORT, LABELLED_BUY
 from recoup.operators.joins import join_nulls_equal
@@ -21,7 +21,7 @@ def cohort_revenue(tiered_revenue: DataFrame, by: Sequence[str] = ()) -> DataFra
     """``revenue_on_day`` per daily cohort, ``day`` and further columns ``by``; null if no amount is known."""
     return (
         tiered_revenue.groupBy(*COHORT, "day", *by)
-        .agg(*named(revenue_on_day=money("sum(revenue)")))
+        .agg(*named(revenue_on_day=money("sum(revenue)", money_type(tiered_revenue, "revenue"))))
         .selectExpr(*COHORT, "day", *by, INSTALL_WEEK, "revenue_on_day")
     )
 
@@ -52,11 +52,13 @@ def recent_checkpoint_rows(attribution: DataFrame, country_tier: DataFrame, sett
 
 def buy_actuals(attribution: DataFrame, country_tier: DataFrame, settings: Settings) -> DataFrame:
     """``cost``, ``installs`` and ``revenue_cumulative`` per recent buy and checkpoint."""
-    return (
-        recent_checkpoint_rows(attribution, country_tier, settings)
-        .groupBy(*BUY, "day")
-        .agg(*named(cost=money_total("cost"), installs="sum(users)", revenue_cumulative=money_total("revenue")))
-    )
+    return buy_totals(recent_checkpoint_rows(attribution, country_tier, settings))
+
+
+def buy_totals(tiered_rows: DataFrame) -> DataFrame:
+    """``cost``, ``installs`` and ``revenue_cumulative`` per buy and age, from paid attribution rows with a tier."""
+    cost, revenue = (money_total(column, kind=money_type(tiered_rows, column)) for column in ("cost", "revenue"))
+    return tiered_rows.groupBy(*BUY, "day").agg(*named(cost=cost, installs="sum(users)", revenue_cumulative=revenue))
 
 
 def label_actuals(actuals: DataFrame, campaign_type: DataFrame, network_groups: DataFrame) -> DataFrame:

@@ -8,14 +8,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from recoup.functions.amounts import money, positive, ratio
+from recoup.functions.amounts import money, money_type, positive, ratio
 from recoup.functions.by_day import array_mean, recurrence
 from recoup.functions.windows import whole
 
 
 def with_increments(curves: DataFrame) -> DataFrame:
     """Add the daily ``increments``; null unless positive, as a flat or falling day may just be unobserved."""
-    increment = money(positive("(today - get(curve, age - 1))"))
+    increment = money(positive("(today - get(curve, age - 1))"), money_type(curves, "curve"))
     return curves.selectExpr("*", f"transform(curve, (today, age) -> {increment}) AS increments")
 
 

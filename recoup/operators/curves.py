@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from recoup.functions import named
-from recoup.functions.amounts import money, money_total, ratio
+from recoup.functions.amounts import money, money_total, money_type, ratio
 from recoup.functions.by_day import by_day
 from recoup.functions.dates import is_observed, last_observed_day
 from recoup.functions.windows import in_order, running, whole
@@ -25,7 +25,8 @@ def day_spine(cohorts: DataFrame, last_day: int) -> DataFrame:
 
 def accumulate(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``revenue_cumulative``, the running total of ``revenue_on_day``."""
-    return daily.selectExpr("*", f"{money(f'sum(revenue_on_day) {running(keys)}')} AS revenue_cumulative")
+    so_far = money(f"sum(revenue_on_day) {running(keys)}", money_type(daily, "revenue_on_day"))
+    return daily.selectExpr("*", f"{so_far} AS revenue_cumulative")
 
 
 def densify(sparse: DataFrame, keys: Sequence[str], last_day: int) -> DataFrame:
@@ -35,6 +36,7 @@ def densify(sparse: DataFrame, keys: Sequence[str], last_day: int) -> DataFrame:
     generates the gap before it, and the last one the rest, so only the sparse rows are shuffled and sorted.
     """
     in_range = f"day BETWEEN 0 AND {last_day:d}"
+    day_before = money("revenue_cumulative - revenue_on_day", money_type(sparse, "revenue_on_day"))
     known = sparse.selectExpr(
         *keys, f"IF({in_range}, day, -1) AS day", f"IF({in_range}, coalesce(revenue_on_day, 0), 0) AS revenue_on_day"
     )
@@ -51,7 +53,7 @@ def densify(sparse: DataFrame, keys: Sequence[str], last_day: int) -> DataFrame:
             *keys,
             "age AS day",
             "IF(age = day, revenue_on_day, 0) AS revenue_on_day",
-            f"IF(age < day, {money('revenue_cumulative - revenue_on_day')}, revenue_cumulative) AS revenue_cumulative",
+            f"IF(age < day, {day_before}, revenue_cumulative) AS revenue_cumulative",
         )
     )
 
@@ -79,7 +81,7 @@ def weekly_curves(sized: DataFrame, keys: Sequence[str], settings: Settings) ->
         sized.selectExpr("*", f"aggregate({cohorts}, 0L, (so_far, cohort) -> so_far + cohort.installs) AS size")
         .selectExpr(*keys, "size AS installs", f"stack(2, day, {amount}, {last_day} + 1, -{amount}) AS (day, change)")
         .groupBy(*keys, "installs", "day")
-        .agg(*named(revenue_on_day=money_total("change")))
+        .agg(*named(revenue_on_day=money_total("change", kind=money_type(sized, "revenue_on_day"))))
     )
     return densify(changes, (*keys, "installs"), settings.horizon).drop("revenue_on_day")
 
@@ -89,7 +91,8 @@ def checkpoint_totals(sparse: DataFrame, keys: Sequence[str], days: Sequence[int
 
     ``extras`` are further aggregates over the key's rows.
     """
-    curve = by_day(days, lambda day: money_total("revenue_on_day", f"day BETWEEN 0 AND {day:d}"))
+    kind = money_type(sparse, "revenue_on_day")
+    curve = by_day(days, lambda day: money_total("revenue_on_day", f"day BETWEEN 0 AND {day:d}", kind))
     return sparse.groupBy(*keys).agg(*named(curve=curve, **extras))
 
 

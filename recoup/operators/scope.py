@@ -37,9 +37,9 @@ def paid_installs(installs: DataFrame, settings: Settings) -> DataFrame:
 
 
 def paid_series(attribution: DataFrame, settings: Settings) -> DataFrame:
-    """Paid attribution rows under the provider's names, with their five measures added up as ``revenue``."""
+    """Paid attribution rows under the provider's names, with their measures added up as ``revenue`` if not yet."""
     paid = attribution.where(is_paid(settings, app="app", source="pid"))
-    return paid.selectExpr("*", f"{add_up(REVENUE_MEASURES)} AS revenue")
+    return paid if "revenue" in paid.columns else paid.selectExpr("*", f"{add_up(REVENUE_MEASURES)} AS revenue")
 
 
 def paid_attribution(attribution: DataFrame, settings: Settings) -> DataFrame:

@@ -7,7 +7,7 @@ is then a many-to-one join, and everything after it is a projection.
 from pyspark.sql import DataFrame
 
 from recoup.functions import named
-from recoup.functions.amounts import positive, ratio
+from recoup.functions.amounts import MONEY, positive, ratio
 from recoup.functions.by_day import cells_by_day
 from recoup.functions.dates import date_literal, season_week
 from recoup.functions.labels import DAY_LABEL, MEASURE_LABELS
@@ -72,7 +72,7 @@ def score_days(matched: DataFrame, settings: Settings) -> DataFrame:
 def score_wide(matched: DataFrame, settings: Settings) -> DataFrame:
     """One row per season-matched cohort, with a column per measure and day."""
     measures = (f"{expression} AS {label}" for label, expression in _wide_measures(settings).items())
-    return matched.selectExpr(*CAMPAIGN_COHORT, "season_week", *measures)
+    return _with_stored_cost(matched.selectExpr(*CAMPAIGN_COHORT, "season_week", *measures))
 
 
 def scored_schema(settings: Settings) -> Schema:
@@ -82,7 +82,7 @@ def scored_schema(settings: Settings) -> Schema:
 
 def report_rows(matched: DataFrame, settings: Settings) -> DataFrame:
     """The payback report for season-matched cohorts."""
-    return stamp_upload_date(score_days(with_forecast(matched), settings), settings)
+    return stamp_upload_date(_with_stored_cost(score_days(with_forecast(matched), settings)), settings)
 
 
 def stack_scores(scored: DataFrame, settings: Settings) -> DataFrame:
@@ -102,6 +102,11 @@ def stamp_upload_date(rows: DataFrame, settings: Settings) -> DataFrame:
     return rows.selectExpr("*", f"{date_literal(settings.run_date)} AS upload_date")
 
 
+def _with_stored_cost(scored: DataFrame) -> DataFrame:
+    """A finer cost is shown in the report's own type, once the measures have been worked out from it."""
+    return scored.withColumn("cost", scored["cost"].cast(MONEY))
+
+
 def _wide_measures(settings: Settings) -> dict[str, str]:
     columns = {
         label.format(day): measures_on(day, settings.horizon)[measure]

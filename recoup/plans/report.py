@@ -40,12 +40,13 @@ def payback_report(
 
     Publishes five CSV snapshots in ``output`` and appends the report to ``store``, by default a Parquet
     table beside them. The load is audited, and its failure fails the job. Running again for the same date
-    only adds rows that are missing; after the inputs have changed, pass ``replace`` to swap that date's snapshot.
+    finishes a stopped load. A run whose rows differ is refused and changes nothing, unless it is told to ``replace``.
 
     With ``cohort_revenue``, as kept by ``recoup.plans.incremental``, the revenue table is not read.
     """
     settings.check_young_baseline()
-    tables = Warehouse.open(spark, source).checked(*REPORT_INPUTS)
+    needed = (name for name in REPORT_INPUTS if cohort_revenue is None or name not in ("installs", "user_revenue"))
+    tables = Warehouse.open(spark, source).checked(*needed)
     folder = output_folder(spark, output)
     store = store or ReportStore.in_folder(spark, folder, settings)
     model, cohorts = run_together(
@@ -54,13 +55,12 @@ def payback_report(
         lambda: materialize(recent_cohorts(tables, settings)),
     )
     matched = scoring.match_season(cohorts, model.by_season(), settings)
-    load = store.reload if replace else store.load
-    run_together(
-        spark,
-        lambda: load(scoring.report_rows(matched, settings), settings),
+    publish = (
         lambda: write_csv(scoring.score_wide(matched, settings), folder, SCORED_SNAPSHOT),
         lambda: model.publish(folder, *GROWTH_SNAPSHOTS),
     )
+    load = store.reload if replace else store.load
+    load(scoring.report_rows(matched, settings), settings, publish)
     return store.snapshot(settings)
 
 

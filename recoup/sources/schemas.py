@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from recoup.functions.amounts import MONEY
+from recoup.functions.amounts import MONEY, decimal_places
 from recoup.functions.labels import MEASURE_LABELS
 
 # Column name to Spark SQL type, in column order.
@@ -46,7 +46,11 @@ REPORT_INPUTS: Mapping[str, Schema] = {
     "campaign_type": {"campaign": "STRING", "source": "STRING", "campaign_type": "STRING"},
     "network_groups": {"campaign": "STRING", "source": "STRING", "network_group": "STRING"},
 }
-SOURCE_TABLES: Mapping[str, Schema] = {**REPORT_INPUTS, "attribution_restatements": RESTATEMENTS}
+SOURCE_TABLES: Mapping[str, Schema] = {
+    **REPORT_INPUTS,
+    "attribution_restatements": RESTATEMENTS,
+    "attribution_horizon": ATTRIBUTION,
+}
 
 COHORT_COLUMNS = {"install_date": "DATE", "app_name": "STRING", "platform": "STRING", "tier": "STRING"}
 BUY_COLUMNS = {**COHORT_COLUMNS, "source": "STRING", "campaign": "STRING"}
@@ -123,7 +127,7 @@ def _exact_conversion(column: str, found: T.DataType, declared: str) -> str | No
         return f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {column}))"
     if isinstance(found, (T.IntegralType, T.DecimalType)):
         scale = found.scale if isinstance(found, T.DecimalType) else 0
-        is_exact = scale <= {"INT": 0, "BIGINT": 0, MONEY: 4}.get(declared, -1)
+        is_exact = scale <= (0 if declared in ("INT", "BIGINT") else decimal_places(declared, -1))
     else:
         is_exact = found.typeName() == declared.lower()
     return f"CAST({column} AS {declared})" if is_exact else None

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -22,6 +23,9 @@ class Table(Protocol):
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
 
+    def replace_partition(self, value: date, rows: DataFrame) -> None:
+        """Make ``rows`` the content of one date's partition, or fail and leave it as it was."""
+
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -43,7 +47,7 @@ class ParquetTable:
         """Add rows. They appear when the job commits, so a lost task leaves nothing behind."""
         self._writer(rows).parquet(self.path, mode="append")
 
-    def replace_partition(self, value: object, rows: DataFrame) -> None:
+    def replace_partition(self, value: date, rows: DataFrame) -> None:
         """Make ``rows`` the content of one partition; the old rows stay until the new ones are written."""
         written = Observation()
         rows = rows.withColumn(self.partition_by, F.lit(value))

@@ -13,17 +13,19 @@ from recoup.sources.schemas import SOURCE_TABLES, conform, empty_frame
 
 
 class Warehouse:
-    """The source tables by name. Each is opened on first use and checked against its declared schema."""
+    """The source tables by name. Each is opened on first use and checked against its declared schema.
 
-    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]) -> None:
+    With ``is_conformed``, ``read`` does that check itself, as for a ``Layout``.
+    """
+
+    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame], is_conformed: bool = False) -> None:
         self.spark = spark
-        self._read = read
+        self._read = read if is_conformed else lambda name: _declared(name, read(name))
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            schema = SOURCE_TABLES[name]
-            self._opened[name] = conform(self._read(name), schema, name)
+            self._opened[name] = self._read(name)
         return self._opened[name]
 
     @classmethod
@@ -50,13 +52,15 @@ class Warehouse:
 
     def reopened(self) -> Warehouse:
         """The same tables, to be listed afresh so that files added since are seen."""
-        return Warehouse(self.spark, self._read)
+        return Warehouse(self.spark, self._read, is_conformed=True)
 
     def replacing(self, **frames: DataFrame) -> Warehouse:
         """This warehouse with some tables swapped, such as for corrected or cleaned ones."""
         if unknown := sorted(frames.keys() - SOURCE_TABLES.keys()):
             raise ValueError(f"unknown tables: {unknown}")
-        return Warehouse(self.spark, lambda name: frames[name] if name in frames else self[name])
+        return Warehouse(
+            self.spark, lambda name: _declared(name, frames[name]) if name in frames else self[name], is_conformed=True
+        )
 
     def query(self, text: str, **parameters: object) -> DataFrame:
         """Run stored Spark SQL that names tables as ``{attribution}`` and parameters as ``:name``.
@@ -67,5 +71,9 @@ class Warehouse:
         return self.spark.sql(text, args=parameters, **tables)
 
 
+def _declared(name: str, frame: DataFrame) -> DataFrame:
+    return conform(frame, SOURCE_TABLES[name], name)
+
+
 # What every query accepts: a folder of Parquet tables, or an opened warehouse.
 Source = str | os.PathLike | Warehouse

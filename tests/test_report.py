@@ -1,9 +1,11 @@
 """The whole job on a world small enough to check by hand, and what it stores."""
 
+from contextlib import nullcontext
 from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from recoup.operators.scoring import report_rows
 from recoup.plans.history import backfill
@@ -117,6 +119,40 @@ def test_a_load_does_not_mix_two_different_runs_of_one_date(spark, tmp_path):
     assert rows_of(store.audit.read(), "attempt", "status") == [(1, "success"), (2, "failed")]
 
 
+@pytest.mark.parametrize(
+    ("count", "forecast", "is_same"),
+    [(3, "1 + 1e-14", True), (3, "1.0001", False), (3, "NULL", False), (4, "1", False)],
+)
+def test_a_rerun_must_agree_in_its_values_and_rows(spark, tmp_path, count, forecast, is_same):
+    def report(count, forecast):
+        return report_of(spark, count).withColumn("predicted_cumulative_revenue", F.expr(f"double({forecast})"))
+
+    store = ReportStore.in_folder(spark, str(tmp_path), SMALL)
+    store.load(report(3, "1"), SMALL)
+    with nullcontext() if is_same else pytest.raises(SnapshotConflict):
+        store.load(report(count, forecast), SMALL)
+    assert rows_of(store.report.read()) == rows_of(report(3, "1"))
+
+
+def test_changed_revenue_is_refused_untouched_until_it_replaces_table_and_snapshots(spark, tmp_path):
+    def files():
+        return {path: path.read_bytes() for path in tmp_path.rglob("part-*") if "load_audit" not in path.parts}
+
+    tables = warehouse(spark, **small_world())
+    doubled = tables.replacing(attribution=tables["attribution"].withColumn("rev_ads", F.expr("rev_ads * 2")))
+    payback_report(spark, tables, SMALL, str(tmp_path))
+    first = files()
+    with pytest.raises(SnapshotConflict):
+        payback_report(spark, doubled, SMALL, str(tmp_path))
+    assert files() == first
+
+    stored = payback_report(spark, doubled, SMALL, str(tmp_path), replace=True)
+    assert rows_of(stored.where("campaign = 'finance' AND day = 6"), "predicted_cumulative_revenue") == [(110,)]
+    store = ReportStore.in_folder(spark, str(tmp_path), SMALL)
+    upload_snapshot(spark, f"{tmp_path}/scored_campaigns", store, SMALL)
+    assert rows_of(store.audit.read().where("status = 'success'"), "attempt") == [(1,), (3,), (4,)]
+
+
 def test_a_reload_replaces_only_its_own_date_and_only_if_it_succeeds(spark, tmp_path):
     store, other = ReportStore.in_folder(spark, str(tmp_path), SMALL), SMALL.on(day("2022-08-09"))
     store.load(report_of(spark, 4, other.run_date), other)
