@@ -25,7 +25,7 @@ STRETCH = 1024
 
 # Syntax that the JVM, which runs the expressions, reads differently from Python's parser, which analyses them:
 # nested and intersected classes, the flags u, x and d, and octal escapes.
-DIALECT = re.compile(r"\[(?:\\.|[^\]])*(?:\[|&&)|\(\?[a-z]*[uxd]|\\0")
+DIALECT = re.compile(r"\[(?:\\.|[^\]\\])*(?:\[|&&)|\(\?[a-z]*[uxd]|\\0|\\\d{3}")
 
 Spellings = frozenset[str]
 
