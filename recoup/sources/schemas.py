@@ -36,6 +36,14 @@ ATTRIBUTION = {
     **dict.fromkeys(REVENUE_MEASURES, MONEY),
 }
 RESTATEMENTS = {"restatement_id": "BIGINT", "pulled_at": "TIMESTAMP", "withdrawn": "BOOLEAN", **ATTRIBUTION}
+ORGANIC_DOWNLOADS = {
+    "date": "DATE",
+    "app_name": "STRING",
+    "platform": "STRING",
+    "country_code": "STRING",
+    "downloads": "BIGINT",
+    "revenue_7": MONEY,
+}
 
 # The six tables that the report is built from.
 REPORT_INPUTS: Mapping[str, Schema] = {
@@ -50,6 +58,7 @@ SOURCE_TABLES: Mapping[str, Schema] = {
     **REPORT_INPUTS,
     "attribution_restatements": RESTATEMENTS,
     "attribution_horizon": ATTRIBUTION,
+    "organic_downloads": ORGANIC_DOWNLOADS,
 }
 
 COHORT_COLUMNS = {"install_date": "DATE", "app_name": "STRING", "platform": "STRING", "tier": "STRING"}
