@@ -28,7 +28,7 @@ SHAPE_DAYS = (1, 3, 7, 14, 30, 60)
 SHAPE_END = 90
 
 # One start of k-means can settle on a poor grouping, so the best of several is kept.
-CLUSTER_STARTS = 6
+CLUSTER_STARTS = 12
 MAX_CLUSTER_STEPS = 200
 
 
