@@ -2,12 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recoup.operators.ordered import running_totals
 from recoup.runtime import materialize
 
 MAX_LABELS = 1000
+TURNS_PER_RANGE = 64
 
 
 @dataclass(frozen=True)
@@ -36,13 +38,16 @@ def sample_texts(docs: DataFrame, text: Column, examples: DataFrame, bound: Samp
     if populations.count() > MAX_LABELS:
         raise ValueError(f"cannot learn more than {MAX_LABELS} labels")
 
-    # Thinning by hash first leaves each label's window about twice the bound, however large the label is.
-    thinned = distinct.join(F.broadcast(populations), "label").where(
-        (F.col("digest") / 2.0**64 + 0.5) * F.col("population") <= 2 * bound.texts + 50
+    # A hash tells roughly which turn its text has, so only about twice the bound need to be put in exact order.
+    reach = 2 * bound.texts + 50
+    is_oversized = f"size > {bound.bytes}"
+    thinned = (
+        distinct.join(F.broadcast(populations), "label")
+        .withColumn("rough_turn", (F.col("digest") / 2.0**64 + 0.5) * F.col("population"))
+        .where(f"rough_turn <= {reach}")
+        .selectExpr("*", f"floor(rough_turn / {TURNS_PER_RANGE}) + if({is_oversized}, {reach}, 0) AS order_range")
     )
-    in_turn = Window.partitionBy("label").orderBy(F.col("size") > bound.bytes, "digest")
-    chosen = thinned.withColumns(
-        {"turn": F.row_number().over(in_turn), "bytes_before": F.sum("size").over(in_turn) - F.col("size")}
-    ).where((F.col("turn") <= bound.texts) & (F.col("bytes_before") < bound.bytes))
+    counted = running_totals(thinned, ["label"], f"{is_oversized}, digest", turn="1", bytes_so_far="size")
+    chosen = counted.where(f"turn <= {bound.texts} AND bytes_so_far - size < {bound.bytes}")
     texts = docs.select(text.alias("text")).withColumn("digest", F.xxhash64("text"))
     return texts.join(F.broadcast(chosen), "digest").select("label", "text", "population").distinct()
