@@ -40,9 +40,16 @@ def with_position(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int
 
     Each range of the order is sorted and numbered by its own task; only the ranges' sizes are collected.
     """
-    ordered = materialize(rows.orderBy(*order).withColumn("position", F.monotonically_increasing_id()))
-    part = f"int(shiftright(position, {ROW_BITS}))"
-    sizes = dict(ordered.groupBy(F.expr(part)).count().collect())
+    return without_gaps(materialize(rows.orderBy(*order).withColumn("position", F.monotonically_increasing_id())))
+
+
+def without_gaps(ordered: DataFrame) -> tuple[DataFrame, int]:
+    """Turn a stored ``position`` from ``monotonically_increasing_id`` into a row number, and count the numbers.
+
+    Rows may have been left out since they were numbered, except for the last of each partition.
+    """
+    part, row = f"int(shiftright(position, {ROW_BITS}))", f"position % {1 << ROW_BITS}L"
+    sizes = dict(ordered.groupBy(F.expr(part)).agg(F.expr(f"max({row}) + 1")).collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
-    position = f"array({', '.join(f'{start}L' for start in starts)})[{part}] + position % {1 << ROW_BITS}L"
+    position = f"array({', '.join(f'{start}L' for start in starts)})[{part}] + {row}"
     return ordered.withColumn("position", F.expr(position)), starts[-1]

@@ -35,15 +35,20 @@ def connected_components(links: DataFrame) -> DataFrame:
 def star_edges(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """Edges with the same components as the given links, each from a node to its component's smallest."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    one, other = ends[: len(left)], ends[len(left) :]
-    roots = np.arange(len(nodes))
+    roots = nodes[smallest_linked(len(nodes), ends[: len(left)], ends[len(left) :])]
+    is_leaf = roots != nodes
+    return pa.record_batch({"node": nodes[is_leaf], "root": roots[is_leaf]})
+
+
+def smallest_linked(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each number below ``count``, the smallest that it reaches over the links from ``one`` to ``other``."""
+    roots = np.arange(count)
     while (apart := roots[one] != roots[other]).any():
         one, other = roots[one[apart]], roots[other[apart]]
         np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
         while (roots[roots] != roots).any():
             roots = roots[roots]
-    is_leaf = nodes[roots] != nodes
-    return pa.record_batch({"node": nodes[is_leaf], "root": nodes[roots][is_leaf]})
+    return roots
 
 
 def _contracted(links: DataFrame) -> DataFrame:

@@ -1,31 +1,24 @@
-"""Near-duplicate embeddings by sorted projection passes (Charikar 2002; Ravichandran, Pantel and Hovy 2005).
+"""Near-duplicate embeddings: the verified pairs of all sorted projection passes, united into components.
 
-A pass orders all vectors by 64 concatenated random-hyperplane bits, and checks each against the next ``window``
-vectors by their exact cosine. The links of all passes are united into components. Every block of the order has the
-same size, so a crowd of similar vectors overloads no task.
-
-A window cannot hold all partners of a vector in such a crowd, so links are then counted exactly within each
+A window cannot hold all partners of a vector in a crowd of similar ones, so links are then counted exactly within each
 component, without listing them. Vectors within half the threshold angle of the component's centre all link with
 each other, by the triangle inequality. Only the rest, its rim, is compared with the whole component, tile by tile.
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions import named
-from recoup.llm.balanced import lookup, with_position
-from recoup.llm.columns import computed, offsets_of
-from recoup.llm.components import EDGE, connected_components, star_edges
+from recoup.llm.balanced import lookup
+from recoup.llm.components import connected_components
+from recoup.llm.projection_passes import passes_needed, window_links
+from recoup.llm.vector_codes import unit_vectors
 from recoup.runtime import materialize
 
-KEY_BITS = 64
-WINDOWS_PER_BLOCK = 8
 TILE_ROWS = 2048
 
 # Keeps rounding errors from putting a vector into a component's core; it is then compared like the rim.
@@ -61,7 +54,7 @@ def near_duplicate_vectors(
     distinct = materialize(merged.selectExpr("*", f"{DIGEST} AS digest", "monotonically_increasing_id() AS node"))
 
     passes = passes_needed(distinct.count(), threshold, window, recall)
-    edges = connected_components(_window_links(distinct, threshold, window, passes, seed))
+    edges = connected_components(window_links(distinct, threshold, window, passes, seed))
     roots = edges.union(edges.selectExpr("root AS node", "root").distinct())
     linked = _count_links(materialize(distinct.join(roots, "node")), threshold)
     only_copied = distinct.where("copies > 1").join(roots, "node", "anti")
@@ -77,42 +70,6 @@ def near_duplicate_vectors(
     )
 
 
-def passes_needed(count: int, threshold: float, window: int, recall: float) -> int:
-    """How many passes over ``count`` evenly scattered vectors find a pair at ``threshold`` with that ``recall``.
-
-    A pair lands in one window if it agrees in the leading bits that narrow all vectors down to a window's worth.
-    """
-    agreement = 1 - math.acos(threshold) / math.pi
-    chance = agreement ** math.log2(max(count / window, 1))
-    return 1 if chance >= recall else math.ceil(math.log(1 - recall) / math.log(1 - chance))
-
-
-def _window_links(distinct: DataFrame, threshold: float, window: int, passes: int, seed: int) -> DataFrame:
-    """Edges that connect whatever the verified pairs of any pass connect. Only keys are sorted, not vectors."""
-    keys = computed(F.col("vector"), "keys array<long>", partial(_sort_keys, passes=passes, seed=seed))["keys"]
-    entries = distinct.withColumn("keys", keys).selectExpr(
-        "node", "digest", "size(vector) AS length", "posexplode(keys) AS (pass, key)"
-    )
-    entries = entries.selectExpr("node", "length", "pass", "key", "xxhash64(digest, pass) AS lot")
-    ordered, _ = with_position(entries, "length", "pass", "key", "lot")
-
-    # The first window of a block is also copied to the end of the block before it.
-    size = WINDOWS_PER_BLOCK * window
-    blocks = f"explode(sequence(greatest(position - {window}, 0) div {size}, position div {size})) AS block"
-    placed = ordered.select("node", "length", "pass", "position").join(distinct.select("node", "vector"), "node")
-
-    def compare_neighbours(block: pa.Table) -> pa.Table:
-        block = block.sort_by("position")
-        units, nodes, edges = _units(block["vector"]), block["node"].to_numpy(), []
-        for start in range(0, len(nodes), window):
-            is_close = units[start : start + window] @ units[start : start + 2 * window].T >= threshold
-            one, other = np.nonzero(np.tril(np.triu(is_close, 1), window))
-            edges.append(star_edges(nodes[start + one], nodes[start + other]))
-        return pa.Table.from_batches(edges)
-
-    return placed.selectExpr("*", blocks).groupBy("length", "pass", "block").applyInArrow(compare_neighbours, EDGE)
-
-
 def _count_links(members: DataFrame, threshold: float) -> DataFrame:
     """The ``digest``, ``n_links`` and ``component_id`` of each distinct vector that has a ``root``."""
     marked = materialize(_with_core(members, threshold))
@@ -134,7 +91,7 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
         )
 
     def count_in_tile(tile: pa.Table) -> pa.Table:
-        units = _units(tile["vector"])
+        units = unit_vectors(tile["vector"])
         nodes, copies, is_core, is_probe = (tile[name].to_numpy() for name in ("node", "copies", "is_core", "is_probe"))
         is_close = (units[is_probe] @ units[~is_probe].T >= threshold) | (nodes[is_probe, None] == nodes[~is_probe])
         met = np.zeros(len(tile), np.int64)
@@ -165,22 +122,3 @@ def _with_core(members: DataFrame, threshold: float) -> DataFrame:
 def _unit(vector: str) -> Column:
     scaled = f"norm -> transform({vector}, x -> try_divide(x, norm))"
     return F.expr(f"aggregate({vector}, 0D, (norm, x) -> hypot(norm, x), {scaled})")
-
-
-def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one length as the rows of a matrix, each scaled to length 1 without overflow."""
-    matrix = pc.list_flatten(vectors).cast(pa.float64()).to_numpy().reshape(len(vectors), -1)
-    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _sort_keys(vectors: pa.Array, passes: int, seed: int) -> tuple:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    keys = np.zeros((len(vectors), passes), np.int64)
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        units = _units(vectors.take(rows))
-        for number in range(passes):
-            planes = np.random.default_rng([seed, number]).standard_normal((length, KEY_BITS))
-            keys[rows, number] = np.packbits(units @ planes > 0, axis=1).view(">i8")[:, 0]
-    return (pa.ListArray.from_arrays(offsets_of([passes] * len(keys)), keys.ravel()),)

@@ -1,9 +1,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
-from recoup.llm.embeddings import near_duplicate_vectors, passes_needed
+from recoup.llm.embeddings import near_duplicate_vectors
+from recoup.llm.projection_passes import KEY_BITS, passes_needed, window_links
 from recoup.llm.queries import embedding_near_duplicates
+from recoup.llm.vector_codes import decode, encode, possible_links, unit_vectors
 from tests.llm.samples import in_order, smallest_reachable, stored_rows, tuples, with_clashing_columns
 
 
@@ -33,6 +37,48 @@ def test_narrow_windows_find_what_all_pairs_do(scattered_spark, monkeypatch):
     assert tuples(found) == by_all_pairs(keys, matrix)
 
 
+def pairs_at(cosines: np.ndarray, length: int, rng: np.random.Generator) -> np.ndarray:
+    """Scattered unit vectors, followed by a partner for each at the given cosine."""
+    frames = np.linalg.qr(rng.normal(size=(len(cosines), length, 2))).Q * rng.choice([-1, 1], (len(cosines), 1, 1))
+    along, across = frames[..., 0], frames[..., 1]
+    return np.vstack([along, along * cosines[:, None] + across * np.sqrt(1 - cosines**2)[:, None]])
+
+
+@pytest.mark.parametrize("length", [2, 64, 1536])
+@pytest.mark.parametrize("threshold", [0.5, 0.95, 0.99999])
+def test_codes_never_deny_a_link_or_promise_a_false_one(length, threshold):
+    rng = np.random.default_rng(length)
+    gaps = rng.choice([-1, 1], 200) * np.logspace(-10, 0, 200) * (1 - threshold)
+    units = unit_vectors(pa.array(pairs_at(threshold + gaps, length, rng).tolist()))
+    codes, errors = encode(units)
+    one, other, is_certain = possible_links(decode(codes), errors, threshold, len(units))
+    links = set(map(tuple, np.argwhere(np.triu(units @ units.T >= threshold, 1))))
+    assert set(zip(one[is_certain], other[is_certain], strict=True)) <= links <= set(zip(one, other, strict=True))
+
+
+def test_codes_settle_pairs_that_are_clear_of_the_threshold():
+    codes, errors = encode(pairs_at(np.repeat([0.96, 0.94], 50), 64, np.random.default_rng(0)))
+    one, _, is_certain = possible_links(decode(codes), errors, 0.95, len(errors))
+    assert one.tolist() == list(range(50)) and is_certain.all()
+
+
+@pytest.mark.parametrize(("partitions", "batch_rows"), [(1, 10_000), (2, 7), (40, 10_000)])
+def test_passes_link_exactly_their_windows_however_the_order_is_cut(spark, partitions, batch_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    units = pairs_at(np.tile([0.95 + 1e-9, 0.95 - 1e-9, 0.97], 40), 32, np.random.default_rng(1))
+    nodes, is_close, window, links = list(range(len(units))), units @ units.T >= 0.95, 16, []
+    for number in range(2):
+        planes = np.random.default_rng([0, number]).standard_normal((32, KEY_BITS))
+        order = np.packbits(units @ planes > 0, axis=1).view(">i8")[:, 0].argsort().tolist()
+        links += [(a, b) for at, a in enumerate(order) for b in order[at + 1 : at + 1 + window] if is_close[a, b]]
+    table = session.createDataFrame(list(enumerate(units.tolist())), "node long, vector array<double>").coalesce(2)
+    found = window_links(table, 0.95, window, passes=2, seed=0).collect()
+    assert links and smallest_reachable(nodes, found) == smallest_reachable(nodes, links)
+
+
 def test_odd_vectors_link_with_nothing_and_odd_keys_link_as_usual(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     alone = [*enumerate(unusable * 2), (20, [1.0, 0.0, 0.0]), (21, [-1.0, 0.0]), (22, [0.94, 0.35])]
