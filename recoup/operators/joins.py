@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ FEW_ROWS = 50_000
 # So many whole-number keys, and nothing else, make a broadcast of under 100 MB.
 FEW_KEYS = 2_000_000
 
+# The most ranges of keys by which a scan is told where a set of few keys lies.
+SCAN_RANGES = 32
+
 # Hot keys are estimated from this share of the rows. The estimate only balances the work; it drops nothing.
 PROBE_FRACTION = 0.01
 MIN_SIGHTINGS = 10
@@ -50,15 +55,34 @@ def broadcast_if_few(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_few else frame
 
 
-def key_set(keys: DataFrame) -> DataFrame:
+class KeySet(NamedTuple):
+    """One column of distinct ``values``, and a ``condition`` that all of them meet and that a scan can skip by."""
+
+    values: DataFrame
+    condition: str
+
+
+def key_set(keys: DataFrame) -> KeySet:
     """The distinct values of one whole-number column, stored and counted, for use with ``only_keys``."""
-    stored = materialize(keys.distinct())
-    return F.broadcast(stored) if stored.count() <= FEW_KEYS else stored
+    [name], stored = keys.columns, materialize(keys.dropna().distinct())
+    if stored.count() > FEW_KEYS:
+        return KeySet(stored, "true")
+    return KeySet(F.broadcast(stored), in_ranges(name, _tightest_ranges(stored.toArrow()[name].to_numpy())))
+
 
+def only_keys(rows: DataFrame, keys: KeySet | None) -> DataFrame:
+    """The rows whose key is in a ``key_set``, or all if there is none.
 
-def only_keys(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    """The rows whose key is in a ``key_set``, or all if there is none. Up to ``FEW_KEYS``, nothing is shuffled."""
-    return rows if keys is None else rows.join(keys, keys.columns, "semi").selectExpr(*rows.columns)
+    Up to ``FEW_KEYS``, nothing is shuffled, and files sorted by the key are read only where the keys' ranges lie.
+    """
+    if keys is None:
+        return rows
+    return rows.where(keys.condition).join(keys.values, keys.values.columns, "semi").selectExpr(*rows.columns)
+
+
+def in_ranges(key: str, ranges: Sequence[tuple[int, int]]) -> str:
+    """SQL for whether ``key`` lies in any of the ranges, ends included, in a form that reaches the scan."""
+    return " OR ".join(f"`{key}` BETWEEN {low:d} AND {high:d}" for low, high in ranges) or "false"
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -98,6 +122,15 @@ def hot_key_pieces(facts: DataFrame, key: str) -> dict[int | None, int]:
     return {row.key: math.ceil(row.share * width * PIECES_PER_PARTITION) for row in hot.collect()}
 
 
+def _tightest_ranges(keys: np.ndarray) -> list[tuple[int, int]]:
+    """At most ``SCAN_RANGES`` ranges that hold all the keys, parted at the widest gaps between them."""
+    keys = np.sort(keys).astype(np.int64)
+    gaps = np.diff(keys).view(np.uint64)
+    widest = np.argsort(gaps)[::-1][: SCAN_RANGES - 1]
+    runs = np.split(keys, np.sort(widest[gaps[widest] > 1]) + 1)
+    return [(run[0].item(), run[-1].item()) for run in runs if len(run)]
+
+
 def _pieces_of(key: Column, hot: dict[int | None, int]) -> Column:
     pieces = F.when(key.isNull(), hot.get(None, 1))
     if known := {value: count for value, count in hot.items() if value is not None}:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recoup.functions import named
 from recoup.functions.amounts import money_total
 from recoup.functions.dates import cohort_age
-from recoup.operators.joins import broadcast_limit, estimated_bytes, hot_key_pieces, salt_hot_keys
+from recoup.operators.joins import broadcast_limit, estimated_bytes, hot_key_pieces, in_ranges, salt_hot_keys
 from recoup.operators.lookups import with_tier
 
 AGE = f"{cohort_age()} AS day"
@@ -42,7 +42,7 @@ def join_installs(
         if estimated_bytes(revenue) < estimated_bytes(installs):
             return tiered(_join_load(revenue, installs))
         count, ranges = _measure(installs)
-        revenue = revenue.where(" OR ".join(f"install_pk BETWEEN {low} AND {high}" for low, high in ranges) or "false")
+        revenue = revenue.where(in_ranges("install_pk", ranges))
         if count * len(installs.columns) * BYTES_PER_FIELD <= limit:
             return tiered(revenue.join(F.broadcast(installs), "install_pk"))
     # Here no size has to hold, so the tier is looked up once per install instead of once per revenue row.

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from recoup.functions.windows import in_order
-from recoup.operators.joins import join_nulls_equal, only_keys, without_keys
+from recoup.operators.joins import KeySet, join_nulls_equal, only_keys, without_keys
 from recoup.sources.files import find, literal
 from recoup.sources.schemas import Schema, ddl, empty_frame
 
@@ -42,7 +42,8 @@ class BatchTable:
 
     Every ``compact_after`` batches are merged into one folder, as many of those into a larger one, and so on. So
     readers open few folders, and a row is rewritten once each time the history grows by that factor. ``condense``
-    may shrink the rows on that occasion, such as by adding up partial sums.
+    may shrink the rows on that occasion, such as by adding up partial sums. Every file is in order of the column
+    ``sorted_by``, if one is named, so that reading among a few of its values skips the other pages.
     """
 
     def __init__(
@@ -52,14 +53,16 @@ class BatchTable:
         schema: Schema,
         compact_after: float = 20,
         condense: Callable[[DataFrame], DataFrame] = lambda rows: rows.hint("rebalance"),
+        sorted_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.compact_after = compact_after
         self.condense = condense
+        self.sorted_by = sorted_by
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
+    def read(self, among: KeySet | None = None) -> DataFrame:
         """The table as of now, or its rows ``among`` a ``key_set``. Later writes do not change the returned frame."""
         whole, batches = self._live(self._commits())
         return only_keys(self._scan(whole + batches, self.schema), among)
@@ -135,7 +138,8 @@ class BatchTable:
         if not BATCH_NAME.fullmatch(name):
             raise ValueError(f"a batch name may hold only letters, digits, '_', '.' and '-': {name!r}")
         attempt = uuid.uuid4().hex[:8]
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        ordered = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
+        writer = ordered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{version:08d}-{kind}-{attempt}-{name}")
 
 
@@ -147,12 +151,18 @@ class KeyedTable(BatchTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], compact_after: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        key: Sequence[str],
+        compact_after: int = 20,
+        sorted_by: str | None = None,
     ) -> None:
-        super().__init__(spark, path, schema, compact_after)
+        super().__init__(spark, path, schema, compact_after, sorted_by=sorted_by)
         self.key = tuple(key)
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
+    def read(self, among: KeySet | None = None) -> DataFrame:
         """The table as of now, or its rows ``among`` a ``key_set`` of one key column. Later writes do not change it."""
         whole, batches = self._live(self._commits())
         base = only_keys(self._scan(whole, self.schema), among)

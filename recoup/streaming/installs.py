@@ -2,7 +2,8 @@
 
 Every batch is summed per install and date before anything is keyed by install alone, so a catch-all id with
 a large share of the rows never lands in one task. Stored tables are narrowed to the installs of the batch before
-anything is shuffled, so what a batch shuffles and writes does not grow with the history.
+anything is shuffled, so what a batch shuffles and writes does not grow with the history. Their files are sorted by
+install, so a batch also skips the pages that lie in the wide gaps between its installs.
 """
 
 from pyspark.sql import DataFrame
@@ -37,13 +38,13 @@ class FirstWeekRevenue(StreamJob):
     @property
     def installs(self) -> BatchTable:
         """Every install that has arrived, paid or not."""
-        return BatchTable(self.spark, f"{self.folder}/installs", INSTALLS)
+        return BatchTable(self.spark, f"{self.folder}/installs", INSTALLS, sorted_by="install_pk")
 
     @property
     def waiting(self) -> KeyedTable:
         """Daily revenue whose install has not arrived, by the batch that brought it."""
         schema, key = {**COUNTED_INSTALL_DAY, "batch": "STRING"}, ("install_pk", "date", "batch")
-        return KeyedTable(self.spark, f"{self.folder}/waiting_revenue", schema, key)
+        return KeyedTable(self.spark, f"{self.folder}/waiting_revenue", schema, key, sorted_by="install_pk")
 
     @property
     def matches(self) -> BatchTable:
@@ -92,13 +93,15 @@ class ValueMilestones(StreamJob):
     @property
     def ledger(self) -> BatchTable:
         """Revenue per install and date."""
-        return BatchTable(self.spark, f"{self.folder}/ledger", INSTALL_DAY, condense=daily_revenue)
+        path = f"{self.folder}/ledger"
+        return BatchTable(self.spark, path, INSTALL_DAY, condense=daily_revenue, sorted_by="install_pk")
 
     @property
     def table(self) -> KeyedTable:
         """The milestones reached."""
         schema = {"install_pk": "BIGINT", "milestone": "INT", "reached_date": "DATE", "revenue_to_date": MONEY}
-        return KeyedTable(self.spark, f"{self.folder}/milestones", schema, ("install_pk", "milestone"))
+        key = ("install_pk", "milestone")
+        return KeyedTable(self.spark, f"{self.folder}/milestones", schema, key, sorted_by="install_pk")
 
     def apply(self, name: str, batch: DataFrame) -> None:
         """Book the batch, then upsert the milestones that changed and withdraw those that no longer hold."""
