@@ -12,6 +12,7 @@ from recoup.runtime import materialize
 
 BROADCAST_BYTES = 64 << 20
 SALTS_PER_PARTITION = 8
+COPIES_AT_ONCE = 1 << 16
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits, below the partition's number.
 ROW_BITS = 33
@@ -35,6 +36,14 @@ def lookup(
     return salted.join(answers, [key, salt], "left").drop(salt)
 
 
+def repeated(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its positive count ``copies`` says, without that column. No long array is built."""
+    done, copy = scratch_name("done"), scratch_name("copy")
+    chunks = rows.withColumn(done, F.expr(f"explode(sequence(0, `{copies}` - 1, {COPIES_AT_ONCE}))"))
+    singles = chunks.withColumn(copy, F.expr(f"explode(sequence(1, least(`{copies}` - {done}, {COPIES_AT_ONCE})))"))
+    return singles.drop(copies, done, copy)
+
+
 def with_position(rows: DataFrame, *order: Column | str) -> tuple[DataFrame, int]:
     """Number the rows from 0 in ``order``, as ``position``, and count them.
 

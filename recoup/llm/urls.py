@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recoup.llm.balanced import lookup
+from recoup.llm.balanced import lookup, repeated
 from recoup.llm.bloom import BloomFilter
 from recoup.llm.columns import whole_text
 from recoup.runtime import materialize
@@ -44,8 +44,8 @@ def judge_urls(
     column of whole addresses: a page with the same ``canonical_url`` is ``listed`` and blocked whatever its rule.
     Any other page is allowed, as is one whose URL is null or lacks ``://``; its host and path are empty.
 
-    Pages equal in key and URL, nulls included, give one row. Other columns are ignored, as are rules without a host
-    or a valid verdict. Any of the tables may be empty.
+    Every page gives one row, also a repeated one and one with a null key. Other columns are ignored, as are rules
+    without a host or a valid verdict. Any of the tables may be empty.
     """
     prefixes = _prefixes(rules)
     entries = prefixes.select(F.concat("host", "path").alias("entry"), "blocks")
@@ -68,10 +68,11 @@ def judge_urls(
         .agg(
             F.max(F.when(~is_whole, F.struct(F.length("entry"), "blocks", "entry"))).alias("best"),
             (F.count_if(is_whole) > 0).alias("listed"),
+            F.count_if(F.col("entry").isNull()).alias("copies"),
         )
     )
     verdict = F.when(F.col("listed") | F.col("best.blocks"), "block").otherwise("allow")
-    return _parsed(judged).select(
+    return repeated(_parsed(judged), "copies").select(
         *(F.col("id").alias(key), "host", "path"),
         *(F.col("best.entry").alias("rule"), verdict.alias("verdict"), "canonical", "listed"),
     )

@@ -34,7 +34,7 @@ def test_the_longest_fitting_rule_wins(spark):
     rows = [*enumerate(wanted), *enumerate(wanted), (None, "http://m.example.com/en/")]
     judged = judge_urls(pages(spark, rows), spark.sql(URL_RULES_SQL))
     found = tuples(judged, "page_id", "host", "path", "rule", "verdict")
-    assert found == in_order({(key, *wanted[url]) for key, url in rows})
+    assert found == in_order((key, *wanted[url]) for key, url in rows)
 
 
 def test_a_block_wins_a_tie_and_broken_rules_are_ignored(spark):
@@ -68,6 +68,12 @@ def test_the_exact_join_removes_false_positives(scattered_spark, nothing_is_smal
     assert tuples(judged, "page_id", "listed", "verdict") == in_order(wanted)
 
 
+def test_a_page_repeated_very_often_keeps_all_its_rows(spark):
+    visits = spark.range(150_000).selectExpr("bigint(NULL) AS page_id", "if(id < 3, NULL, 'x://a.net/es/') AS url")
+    judged = judge_urls(visits, spark.sql(URL_RULES_SQL))
+    assert tuples(judged.groupBy("verdict").count()) == [("allow", 3), ("block", 149_997)]
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert tuples(judge_urls(pages(spark, []), spark.createDataFrame([], RULES))) == []
 
