@@ -18,6 +18,14 @@ COPIES_AT_ONCE = 1 << 16
 ROW_BITS = 33
 
 
+def counted_numbers(table: DataFrame) -> DataFrame:
+    """A table of numbers only, marked for broadcast if its row count puts it within ``BROADCAST_BYTES``.
+
+    The wide rows that it is joined to then stay where they are. Beyond that size the join shuffles as usual.
+    """
+    return F.broadcast(table) if table.count() * 8 * (len(table.columns) + 2) <= BROADCAST_BYTES else table
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], table_bytes: int | None = None
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions import named
-from recoup.llm.balanced import lookup
+from recoup.llm.balanced import counted_numbers, lookup
 from recoup.llm.components import connected_components
 from recoup.llm.projection_passes import passes_needed, window_links
 from recoup.llm.vector_codes import unit_vectors
@@ -55,7 +55,7 @@ def near_duplicate_vectors(
 
     passes = passes_needed(distinct.count(), threshold, window, recall)
     edges = connected_components(window_links(distinct, threshold, window, passes, seed))
-    roots = edges.union(edges.selectExpr("root AS node", "root").distinct())
+    roots = counted_numbers(edges.union(edges.selectExpr("root AS node", "root").distinct()))
     linked = _count_links(materialize(distinct.join(roots, "node")), threshold)
     only_copied = distinct.where("copies > 1").join(roots, "node", "anti")
     results = linked.union(only_copied.selectExpr("digest", "copies - 1", "first_id"))
@@ -110,13 +110,13 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
 
 def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     """Add ``is_core``: whether a vector lies within half the threshold angle of its component's mean direction."""
-    directed = members.withColumn("unit", _unit("vector"))
-    sums = directed.selectExpr("root", "posexplode(unit) AS (axis, x)").groupBy("root", "axis").agg(*named(x="sum(x)"))
+    coordinates = members.select("root", F.posexplode(_unit("vector")).alias("axis", "x"))
+    sums = coordinates.groupBy("root", "axis").agg(*named(x="sum(x)"))
     centres = sums.groupBy("root").agg(*named(centre="sort_array(collect_list(struct(axis, x))).x"))
-    centred = lookup(directed, centres.withColumn("centre", _unit("centre")), "root", ["node"])
+    centred = lookup(members, centres.withColumn("centre", _unit("centre")), "root", ["node"])
     cosine = F.expr("aggregate(zip_with(unit, centre, (x, y) -> x * y), 0D, (total, x) -> total + x)")
     is_core = F.coalesce(cosine >= math.cos(math.acos(threshold) / 2) + CORE_MARGIN, F.lit(False))
-    return centred.withColumn("is_core", is_core).drop("unit", "centre")
+    return centred.withColumn("unit", _unit("vector")).withColumn("is_core", is_core).drop("unit", "centre")
 
 
 def _unit(vector: str) -> Column:

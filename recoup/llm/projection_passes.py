@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoup.llm.balanced import without_gaps
+from recoup.llm.balanced import counted_numbers, without_gaps
 from recoup.llm.columns import computed, offsets_of
 from recoup.llm.components import EDGE, smallest_linked, star_edges
 from recoup.llm.vector_codes import decode, encode, possible_links, unit_vectors
@@ -54,7 +54,7 @@ def window_links(vectors: DataFrame, threshold: float, window: int, passes: int,
     findings = materialize(ordered.withColumn("position", F.monotonically_increasing_id()).mapInArrow(screen, FINDING))
 
     places, _ = without_gaps(findings.where("root IS NULL").select(PLACE))
-    checked = _exact_links(places.join(vectors.select("node", "vector"), "node"), threshold, window)
+    checked = _exact_links(vectors.select("node", "vector").join(counted_numbers(places), "node"), threshold, window)
     return findings.where("root IS NOT NULL").select("node", "root").union(checked)
 
 
