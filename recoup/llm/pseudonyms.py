@@ -35,6 +35,28 @@ OCTETS = {width: [str(number) for number in range(256) if len(str(number)) == wi
 # A phone number keeps all but so many last digits, which leaves its country code and links its national spelling.
 NATIONAL_DIGITS = 10
 
+# The countries whose IBANs have each length, as registered under ISO 13616.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 # A place in a value, and what may stand there.
 Field = tuple[slice, Sequence[str]]
 
@@ -192,6 +214,11 @@ STARTS = r"(?<!\w)(?<!\d\.)"
 ENDS = r"(?!\w|\.\d)"
 
 EMAIL = r"[\w%+-][\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+# A country's length tells where its IBAN ends when an amount or a currency follows it.
+SIZED_IBAN = "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
 IBAN = r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?"
 CARD = r"[2-6](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{4,5})"
 SSN = r"\d{3}-\d\d-\d{4}"
@@ -205,6 +232,7 @@ YEAR_LAST_DATE = rf"(?:\d\d?(?:-\d\d?-|/\d\d?/|\.\d\d?\.)|(?:{MONTH}) \d\d?,? |\
 # Where several formats match at one place, the first valid one counts.
 FORMATS = (
     Format("email", EMAIL, bool, _replace_email),
+    Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{SIZED_IBAN}){ENDS}", _is_iban, _replace_iban),
     Format("iban", IBAN + ENDS, _is_iban, _replace_iban),
     Format("card", CARD + ENDS, _passes_luhn, _replace_card),
     Format("ssn", SSN + ENDS, _is_ssn, _replace_ssn),

@@ -78,6 +78,17 @@ def test_neighbouring_values_are_told_apart():
     assert [kind for kind, _, _ in spans] == ["card", "phone", "card", "ip"]
 
 
+# The accounts are made up for the test.
+@pytest.mark.parametrize(
+    "account", ["ES91 2100 0418 4502 0005 1332", "BE68539007547034", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+)
+@pytest.mark.parametrize("after", ["", " 100 EUR", " 2021", " SEPA"])
+def test_an_iban_ends_at_its_own_length(account, after):
+    replaced, spans = rewrite(account + after, Cipher(KEY, 1))
+    assert spans == [("iban", 0, len(account))] and account not in replaced and replaced == pseudonym(account) + after
+    assert rewrite(replaced, Cipher(KEY, -1)) == (account + after, spans)
+
+
 def test_odd_rows_make_the_round_trip(spark):
     planted = [(key, f"{ODD_ROWS[4][1][: 9000 * key]} {value}") for key, (_, value) in enumerate(EXAMPLES)]
     docs = documents(spark, ODD_ROWS + planted).selectExpr("*", "1 AS personal_data")
