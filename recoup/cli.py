@@ -84,6 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
     load = command("merge-revenue", _merge_revenue)
     load.add_argument("name", help="identifies the load; a name is applied only once")
     load.add_argument("load", help="Parquet files of new user_revenue rows")
+    load.add_argument("--new-installs", metavar="FILES", help="Parquet files of all installs since the last load")
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("--feeds", required=True, metavar="FOLDER", help="files arrive in FOLDER/<table>")
@@ -226,7 +227,9 @@ def _merge_restatements(spark: SparkSession, arguments: Arguments, settings: Set
 def _merge_revenue(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
     """Add one load of revenue rows to the stored cohort and checkpoint revenue."""
     load = conform(spark.read.parquet(arguments.load), USER_REVENUE, arguments.load)
-    merge = (arguments.name, load, _warehouse(spark, arguments), settings)
+    files = arguments.new_installs
+    new_installs = conform(spark.read.parquet(files), {"install_pk": "BIGINT"}, files) if files else None
+    merge = (arguments.name, load, _warehouse(spark, arguments), settings, new_installs)
     incremental.merge_cohort_revenue(incremental.cohort_revenue_table(spark, arguments.output), *merge)
     incremental.merge_checkpoint_revenue(incremental.checkpoint_revenue_table(spark, arguments.output), *merge)
 

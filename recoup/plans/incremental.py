@@ -3,6 +3,10 @@
 The stored tables grow with the calendar and not with the installs. A report that learns from them never has
 to read the revenue table again. Revenue whose install has not arrived yet waits beside them, and is counted by
 the first load that finds the install.
+
+A merge may be given ``new_installs``, the ``install_pk`` of all installs that arrived since the merge before it. It
+then leaves all other waiting revenue alone. A merge without them tries all of it again, and so catches up on any
+install that such a list left out.
 """
 
 import math
@@ -55,20 +59,33 @@ def checkpoint_revenue_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def waiting_revenue(table: KeyedTable) -> KeyedTable:
     """The daily sums that either table holds back for want of their install, by the load that brought them."""
-    return KeyedTable(table.spark, f"{table.path}_waiting", {**WAITING_KEY, **SUMS}, list(WAITING_KEY))
+    schema = {**WAITING_KEY, **SUMS}
+    return KeyedTable(table.spark, f"{table.path}_waiting", schema, list(WAITING_KEY), sorted_by="install_pk")
 
 
-def merge_cohort_revenue(table: KeyedTable, name: str, load: DataFrame, tables: Warehouse, settings: Settings) -> None:
+def merge_cohort_revenue(
+    table: KeyedTable,
+    name: str,
+    load: DataFrame,
+    tables: Warehouse,
+    settings: Settings,
+    new_installs: DataFrame | None = None,
+) -> None:
     """Add one load of revenue rows to the ``cohort_revenue_table``. A name seen before is ignored."""
 
     def by_age(cells: DataFrame) -> DataFrame:
         return cells.groupBy(*COHORT_DAY).agg(*named(**ADD_SUMS)).withColumnRenamed("revenue", "revenue_on_day")
 
-    _merge(table, name, load, tables, settings, by_age)
+    _merge(table, name, load, tables, settings, new_installs, by_age)
 
 
 def merge_checkpoint_revenue(
-    table: KeyedTable, name: str, load: DataFrame, tables: Warehouse, settings: Settings
+    table: KeyedTable,
+    name: str,
+    load: DataFrame,
+    tables: Warehouse,
+    settings: Settings,
+    new_installs: DataFrame | None = None,
 ) -> None:
     """Add one load of revenue rows to the ``checkpoint_revenue_table``. A name seen before is ignored."""
     reached = "counts_from <= day"
@@ -83,7 +100,7 @@ def merge_checkpoint_revenue(
             .agg(*named(**totals))
         )
 
-    _merge(table, name, load, tables, settings, by_report_day)
+    _merge(table, name, load, tables, settings, new_installs, by_report_day)
 
 
 def _merge(
@@ -92,6 +109,7 @@ def _merge(
     load: DataFrame,
     tables: Warehouse,
     settings: Settings,
+    new_installs: DataFrame | None,
     summarise: Callable[[DataFrame], DataFrame],
 ) -> None:
     """What a load changes is first committed to a journal, and then carried into the table and the waiting sums.
@@ -111,7 +129,8 @@ def _merge(
     for unfinished in journal.applied() - waiting.applied():
         carry_out(unfinished)
     if name not in table.applied():
-        journal.apply(name, _changes(name, load, waiting.read(), tables["installs"], settings))
+        retried = waiting.read(among=None if new_installs is None else key_set(new_installs.select("install_pk")))
+        journal.apply(name, _changes(name, load, retried, tables["installs"], settings))
         carry_out(name)
 
 
@@ -132,15 +151,15 @@ def _changes(name: str, load: DataFrame, waiting: DataFrame, installs: DataFrame
     return joined.where(counts | moves).groupBy(*cell, *waiting_key, "deleted").agg(*named(**ADD_SUMS))
 
 
-def monthly_loads(user_revenue: DataFrame, settings: Settings) -> list[tuple[str, DataFrame]]:
-    """The whole revenue table as three named loads, by UTC arrival: the past, last month and this month."""
+def monthly_loads(rows: DataFrame, settings: Settings) -> list[tuple[str, DataFrame]]:
+    """A whole table as three named loads, by UTC arrival: the past, last month and this month."""
     this_month = datetime.combine(settings.run_date.replace(day=1), time(), UTC)
     last_month = (this_month - timedelta(1)).replace(day=1)
     loaded_at = F.col("loaded_at")
     return [
-        (f"before-{last_month:%Y-%m}", user_revenue.where(loaded_at < last_month)),
-        (f"{last_month:%Y-%m}", user_revenue.where((loaded_at >= last_month) & (loaded_at < this_month))),
-        (f"from-{this_month:%Y-%m}", user_revenue.where(loaded_at >= this_month)),
+        (f"before-{last_month:%Y-%m}", rows.where(loaded_at < last_month)),
+        (f"{last_month:%Y-%m}", rows.where((loaded_at >= last_month) & (loaded_at < this_month))),
+        (f"from-{this_month:%Y-%m}", rows.where(loaded_at >= this_month)),
     ]
 
 
@@ -157,6 +176,24 @@ def checkpoint_revenue_incremental(spark: SparkSession, source: Source, settings
     return table.read()
 
 
+def checkpoint_revenue_by_arrival(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Build a new table of cumulative checkpoint revenue with the installs, too, arriving load by load.
+
+    A load sees only the installs delivered by its end, so earlier revenue has to wait for them. An install that the
+    load log lacks counts as there from the start. The result equals one computation over everything.
+    """
+    tables = Warehouse.open(spark, source)
+    table = checkpoint_revenue_table(spark, output_folder(spark))
+    delivered = tables["install_arrivals"].groupBy("install_pk").agg(*named(loaded_at="min(loaded_at)"))
+    arrival = F.expr("coalesce(loaded_at, timestamp_seconds(0))")
+    installs = materialize(tables["installs"].join(delivered, "install_pk", "left").withColumn("loaded_at", arrival))
+    new_installs, known = dict(monthly_loads(installs, settings)), installs.where("false")
+    for name, load in monthly_loads(tables["user_revenue"], settings):
+        known = known.union(new_installs[name])
+        merge_checkpoint_revenue(table, name, load, tables.replacing(installs=known), settings, new_installs[name])
+    return table.read()
+
+
 def payback_report_incremental(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Build a new table of cohort revenue load by load, and run the report from it instead of the revenue rows."""
     tables, folder = Warehouse.open(spark, source), output_folder(spark)

@@ -59,6 +59,7 @@ SOURCE_TABLES: Mapping[str, Schema] = {
     "attribution_restatements": RESTATEMENTS,
     "attribution_horizon": ATTRIBUTION,
     "organic_downloads": ORGANIC_DOWNLOADS,
+    "install_arrivals": {"install_pk": "BIGINT", "loaded_at": "TIMESTAMP"},
 }
 
 COHORT_COLUMNS = {"install_date": "DATE", "app_name": "STRING", "platform": "STRING", "tier": "STRING"}

@@ -104,6 +104,19 @@ def test_revenue_waits_for_its_install_even_across_a_stop(shuffling_spark, tmp_p
     assert rows_of(waiting_revenue(table).read(), "install_pk", "load") == [(5, "first"), (5, "second")]
 
 
+def test_named_installs_release_their_revenue_and_a_plain_merge_catches_up(spark, tmp_path):
+    table, installs = checkpoint_revenue_table(spark, str(tmp_path)), [install(1), install(2)]
+    early = frame(spark, USER_REVENUE, [*earnings(installs[0], {2: 1}), *earnings(installs[1], {2: 10})])
+    merge_checkpoint_revenue(table, "early", early, warehouse(spark), SMALL)
+    tables, nothing = warehouse(spark, installs=installs), frame(spark, USER_REVENUE, [])
+    merge_checkpoint_revenue(table, "named", nothing, tables, SMALL, tables["installs"].where("install_pk = 1"))
+    assert rows_of(table.read().where("day = 6"), "revenue_cumulative") == [(1,)]
+    assert rows_of(waiting_revenue(table).read(), "install_pk") == [(2,)]
+    merge_checkpoint_revenue(table, "plain", nothing, tables, SMALL)
+    assert rows_of(table.read().where("day = 6"), "revenue_cumulative") == [(11,)]
+    assert rows_of(waiting_revenue(table).read()) == []
+
+
 def test_small_batches_are_merged_with_each_other_and_not_with_the_base(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], compact_after=2)
     table.start_from("base", spark.range(1000).selectExpr("string(id) AS key", "0L AS value"))
