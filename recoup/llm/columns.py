@@ -1,5 +1,6 @@
 """Text columns, and columns computed by array code a bounded slice at a time."""
 
+import ctypes
 import os
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -19,6 +20,9 @@ SLICE_SIZE = 2 << 20
 
 PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
 
+# Only the GNU C library has this call.
+TRIM_HEAP = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+
 
 def whole_text(column: str) -> Column:
     """The text in ``column``, with null as empty and bytes that are not UTF-8 as U+FFFD."""
@@ -51,11 +55,22 @@ def computed(source: Column, fields: str, compute: Callable[[pa.Array], Sequence
             for values in slices(batch):
                 arrays = zip(compute(values), arrow_fields, strict=True)
                 yield pa.StructArray.from_arrays([pa.array(array, f.type) for array, f in arrays], fields=arrow_fields)
+        release_memory()
 
     # The result is deterministic. The mark only keeps Spark from computing it a second time for a filter.
     return F.arrow_udf(by_slice, schema).asNondeterministic()(source)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system when a task ends.
+
+    An executor keeps several Python workers alive, and each would otherwise hold on to the most that it ever used.
+    """
+    pa.default_memory_pool().release_unused()
+    if TRIM_HEAP:
+        TRIM_HEAP(0)
+
+
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts or lists, each of about ``size`` bytes or elements."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.llm.balanced import lookup
-from recoup.llm.columns import share_package
+from recoup.llm.columns import release_memory, share_package
 from recoup.runtime import materialize
 
 EDGE = "node long, root long"
@@ -63,6 +63,7 @@ def _contract_held_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         while sum(map(len, held)) < EDGES_AT_ONCE and (batch := next(batches, None)) is not None:
             held.append(batch)
         yield star_edges(*(column.to_numpy() for column in pa.Table.from_batches(held).columns))
+    release_memory()
 
 
 def _lowest_neighbours(edges: DataFrame, key: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recoup.llm.columns import SLICE_SIZE, computed, flat_bytes, share_package, whole_text, with_fields
+from recoup.llm.columns import SLICE_SIZE, computed, flat_bytes, release_memory, share_package, whole_text, with_fields
 from recoup.llm.sampling import SampleBound, measured, sample_texts
 
 UNDETERMINED = "und"
@@ -111,6 +111,7 @@ def fit_languages(
                 for _, _, grams in _grams(batch["text"].filter(pc.equal(batch["label"], language)), order):
                     distinct, counts = np.unique(grams[grams & 0xFF != START], return_counts=True)
                     yield pa.record_batch({"label": pa.repeat(language, len(counts)), "gram": distinct, "n": counts})
+        release_memory()
 
     partial = sample_texts(docs, whole_text(text), examples, sample).mapInArrow(
         count_grams, "label string, gram long, n long"
