@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 # Array code sees this many bytes of text, or list elements, at a time, plus at most one value.
 SLICE_SIZE = 2 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 PACKAGE_ROOT = str(Path(__file__).resolve().parents[2])
 
 # Only the GNU C library has this call.
@@ -46,7 +48,8 @@ def computed(source: Column, fields: str, compute: Callable[[pa.Array], Sequence
 
     Only ``source`` goes to Python; the rest of the row waits in the JVM.
     """
-    share_package(SparkSession.active())
+    share_package(spark := SparkSession.active())
+    bound_batches(spark)
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_schema(schema))
 
@@ -61,6 +64,16 @@ def computed(source: Column, fields: str, compute: Callable[[pa.Array], Sequence
     return F.arrow_udf(by_slice, schema).asNondeterministic()(source)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about a slice at a time, unless the session already has a limit of its own.
+
+    A batch is held in the JVM's Arrow buffer, in its socket buffer and in the worker at once, and its rows also wait
+    on the heap. By default it can be most of a partition.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_SIZE)
+
+
 def release_memory() -> None:
     """Give freed memory back to the system when a task ends.
 
