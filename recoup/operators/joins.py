@@ -24,6 +24,9 @@ SCAN_RANGES = 32
 PROBE_FRACTION = 0.01
 MIN_SIGHTINGS = 10
 
+# However many files a table has, those rows come from about this many at most.
+PROBE_FILES = 4096
+
 # So there are at most 1,000 hot keys. Spark's adaptive skew join splits what lighter keys still pile up.
 MIN_HOT_SHARE = 0.001
 
@@ -116,12 +119,31 @@ def salt_hot_keys(
 def hot_key_pieces(facts: DataFrame, key: str) -> dict[int | None, int]:
     """The keys, null included, that would fill half a partition or more, and into how many pieces to cut each."""
     width = shuffle_width(facts)
-    seen = facts.selectExpr(f"{key} AS key").sample(PROBE_FRACTION, seed=0).groupBy("key").count()
-    shares = seen.withColumn("share", F.col("count") / seen.selectExpr("sum(count)").scalar())
+    probe = _keys_of_drawn_files(facts, key).sample(PROBE_FRACTION, seed=0)
+    seen = probe.groupBy("key").agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
+    # Naming both sums keeps the total on the same shuffle, where a pruned copy of it would scan the files again.
+    total = seen.selectExpr("sum(weight) FILTER (WHERE count > 0)").scalar()
+    shares = seen.withColumn("share", F.col("weight") / total)
     hot = shares.where(f"share >= {max(0.5 / width, MIN_HOT_SHARE)}D AND count >= {MIN_SIGHTINGS}")
     return {row.key: math.ceil(row.share * width * PIECES_PER_PARTITION) for row in hot.collect()}
 
 
+def _keys_of_drawn_files(facts: DataFrame, key: str) -> DataFrame:
+    """The ``key`` of the rows in about ``PROBE_FILES`` files, with the ``weight`` of rows that each stands for.
+
+    Files are drawn in proportion to their size, so one that a hot key has swollen is not missed, and the others are
+    never opened. Rows that do not come straight from one table of files are all returned.
+    """
+    plan = facts._jdf.queryExecution().analyzed()
+    if plan.collectLeaves().size() > 1 or plan.getMetadataAttributeByNameOpt("_metadata").isEmpty():
+        return facts.selectExpr(f"{key} AS key", "1D AS weight")
+    stride = max(plan.collectLeaves().head().stats().sizeInBytes() // PROBE_FILES, 1)
+    file = facts.metadataColumn("_metadata")
+    keys = facts.select(F.expr(key).alias("key"), file["file_path"].alias("path"), file["file_size"].alias("size"))
+    drawn = keys.where(f"pmod(xxhash64(path), {stride}L) < size")
+    return drawn.selectExpr("key", f"greatest({stride}L / size, 1D) AS weight")
+
+
 def _tightest_ranges(keys: np.ndarray) -> list[tuple[int, int]]:
     """At most ``SCAN_RANGES`` ranges that hold all the keys, parted at the widest gaps between them."""
     keys = np.sort(keys).astype(np.int64)
