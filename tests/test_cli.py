@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from recoup import cli
-from recoup.plans.incremental import checkpoint_revenue_table
+from recoup.plans.incremental import checkpoint_revenue_table, waiting_revenue
 from recoup.sources.schemas import SOURCE_TABLES
 from recoup.streaming.revenue import RevenueLanding
 from tests.samples import SMALL, arrow_table, rows_of, small_world
@@ -59,6 +59,18 @@ def test_a_report_can_learn_from_merged_loads(spark, source, tmp_path):
     assert rows_of(stored.where("day = 6"), "predicted_cumulative_revenue") == [(35.625,), (60,)]
 
 
+def test_new_installs_release_the_revenue_that_waited_for_them(spark, source, tmp_path):
+    (early := tmp_path / "early").mkdir()
+    for name, rows in (small_world() | {"installs": [], "user_revenue": []}).items():
+        pq.write_table(arrow_table(SOURCE_TABLES[name], rows), early / f"{name}.parquet")
+    table, common = checkpoint_revenue_table(spark, str(tmp_path)), f"--output {tmp_path} {OPTIONS}"
+    cli.main(f"merge-revenue first {source}/user_revenue.parquet --source {early} {common}".split())
+    assert table.read().isEmpty() and not waiting_revenue(table).read().isEmpty()
+    arrived = f"--source {source} --new-installs {source}/installs.parquet"
+    cli.main(f"merge-revenue second {early}/user_revenue.parquet {arrived} {common}".split())
+    assert table.read().count() == 9
+
+
 def test_stream(spark, source, tmp_path):
     spark.read.parquet(f"{source}/user_revenue.parquet").write.parquet(f"{tmp_path}/feeds/user_revenue")
     cli.main(f"stream revenue-landing --feeds {tmp_path}/feeds --output {tmp_path}".split())
