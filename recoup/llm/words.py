@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from recoup.llm.columns import cut_bytes, flat_bytes
 
@@ -69,13 +70,20 @@ class WordCache:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         words, starts = split_words(texts)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        if len(coded.dictionary) > known:
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:])])
-            self._words = coded.dictionary
-        encoded = join_lists(self._ids.take(coded.indices[known:]), starts)
+        coded = words.dictionary_encode()
+        encoded = join_lists(self._ids_of(coded.dictionary).take(coded.indices), starts)
         # Words stand in order of first sight, so the frequent ones are in the half that stays.
         while self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
         return encoded
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. They are far fewer than the remembered ones, so they form the hash table."""
+        met = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        slots = np.full(len(distinct), -1)
+        slots[met[met >= 0]] = np.flatnonzero(met >= 0)
+        if len(unseen := distinct.filter(slots < 0)):
+            slots[slots < 0] = len(self._words) + np.arange(len(unseen))
+            self._ids = pa.concat_arrays([self._ids, self._encode_words(unseen)])
+            self._words = pa.concat_arrays([self._words, unseen])
+        return self._ids.take(slots)
