@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from recoup.functions import named
 from recoup.llm.balanced import counted_numbers, lookup
 from recoup.llm.components import connected_components
+from recoup.llm.crowded_cells import cell_bits, with_crowded_links
 from recoup.llm.projection_passes import passes_needed, window_links
 from recoup.llm.vector_codes import unit_vectors
 from recoup.runtime import materialize
@@ -41,7 +42,8 @@ def near_duplicate_vectors(
 
     Rows link if their cosine, in double precision, is at least ``threshold``. ``n_links`` counts the other rows
     linked directly, ``component_id`` is the smallest key reachable, and that key's rows are ``kept``. There are as
-    many passes as it takes to find a pair right at the threshold with probability ``recall``.
+    many passes as it takes to find a pair right at the threshold with probability ``recall``. That holds in dense
+    clusters too: where more than ``window`` vectors share their leading key bits, all of them are compared.
 
     Vectors that are null, empty, zero or hold a null or non-finite number link with nothing, and so do vectors of
     different lengths. Copies and repeated rows link with each other. A row with a null key links but is never kept.
@@ -53,8 +55,10 @@ def near_duplicate_vectors(
     merged = rows.where(IS_COMPARABLE).groupBy("vector").agg(*named(copies="count(*)", first_id="min(id)"))
     distinct = materialize(merged.selectExpr("*", f"{DIGEST} AS digest", "monotonically_increasing_id() AS node"))
 
-    passes = passes_needed(distinct.count(), threshold, window, recall)
+    bits = cell_bits(distinct.count(), window)
+    passes = passes_needed(window << bits, threshold, window, recall)
     edges = connected_components(window_links(distinct, threshold, window, passes, seed))
+    edges = with_crowded_links(edges, distinct, threshold, window, bits, passes, seed)
     roots = counted_numbers(edges.union(edges.selectExpr("root AS node", "root").distinct()))
     linked = _count_links(materialize(distinct.join(roots, "node")), threshold)
     only_copied = distinct.where("copies > 1").join(roots, "node", "anti")

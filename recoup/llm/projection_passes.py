@@ -42,11 +42,15 @@ def passes_needed(count: int, threshold: float, window: int, recall: float) -> i
     return 1 if chance >= recall else math.ceil(math.log(1 - recall) / math.log(1 - chance))
 
 
+def with_sketch(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
+    """Add ``sketch``: the ``keys`` of a ``vector`` in all passes, its ``code`` and that code's ``error``."""
+    fields = "keys array<long>, code binary, error float"
+    return vectors.withColumn("sketch", computed(F.col("vector"), fields, partial(_sketches, passes=passes, seed=seed)))
+
+
 def window_links(vectors: DataFrame, threshold: float, window: int, passes: int, seed: int) -> DataFrame:
     """For a stored table of ``node`` and ``vector``: edges that connect whatever the pairs of any pass connect."""
-    fields = "keys array<long>, code binary, error float"
-    sketch = computed(F.col("vector"), fields, partial(_sketches, passes=passes, seed=seed))
-    entries = vectors.withColumn("sketch", sketch).selectExpr(
+    entries = with_sketch(vectors, passes, seed).selectExpr(
         "node", "size(vector) AS length", "sketch.code", "sketch.error", "posexplode(sketch.keys) AS (pass, key)"
     )
     ordered = entries.orderBy("length", "pass", "key", F.xxhash64("code", "error", "pass"))

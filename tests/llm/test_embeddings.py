@@ -44,6 +44,30 @@ def pairs_at(cosines: np.ndarray, length: int, rng: np.random.Generator) -> np.n
     return np.vstack([along, along * cosines[:, None] + across * np.sqrt(1 - cosines**2)[:, None]])
 
 
+def around_first_axis(units: np.ndarray, cosine: float) -> np.ndarray:
+    """Scattered unit vectors drawn into a cluster of about that mutual cosine, along a new first axis."""
+    return np.column_stack([np.full(len(units), math.sqrt(cosine)), units * math.sqrt(1 - cosine)])
+
+
+def test_a_cluster_just_below_the_threshold_loses_no_links(scattered_spark):
+    rng = np.random.default_rng(0)
+    cluster = around_first_axis(pairs_at(np.full(500, 0.51), 63, rng), 0.9)
+    matrix = np.vstack([cluster, rng.normal(size=(2000, 64))])
+    found = near_duplicate_vectors(vectors(scattered_spark, list(enumerate(matrix.tolist()))), window=8)
+    missed = set(by_all_pairs(list(range(len(matrix))), matrix)) - set(rows := tuples(found))
+    assert (len(rows), len(missed)) == (len(matrix), 0)
+
+
+def test_a_single_link_into_a_crowd_is_found_across_tiles(scattered_spark, nothing_is_small, monkeypatch):
+    monkeypatch.setattr("recoup.llm.crowded_cells.TILE_ROWS", 64)
+    directions = unit_vectors(pa.array(np.random.default_rng(0).normal(size=(600, 63)).tolist()))
+    crowd = around_first_axis(directions, math.cos(0.05) ** 2)
+    outliers = around_first_axis(directions[:200], math.cos(0.05 + math.acos(0.951)) ** 2)
+    matrix = np.vstack([crowd, outliers])
+    found = near_duplicate_vectors(vectors(scattered_spark, list(enumerate(matrix.tolist()))), window=8)
+    assert tuples(found) == by_all_pairs(list(range(len(matrix))), matrix)
+
+
 @pytest.mark.parametrize("length", [2, 64, 1536])
 @pytest.mark.parametrize("threshold", [0.5, 0.95, 0.99999])
 def test_codes_never_deny_a_link_or_promise_a_false_one(length, threshold):
