@@ -5,6 +5,9 @@ rare ones are mostly typos and numbers. A signature hashes a text's sorted disti
 order, repetition and all other terms do not change it. One edited lexicon term does, which is why a fingerprint also
 has a signature for each of several random subsets of the lexicon. Large subsets survive small edits, and small ones
 still agree in part when half the text is replaced.
+
+A large group of near copies makes all its own terms common, which would leave only its edits to be signed. Its members
+show as stock texts, those made mostly of common terms, and a term that is common only through them stays in.
 """
 
 import math
@@ -14,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recoup.llm.balanced import lookup
+from recoup.llm.balanced import counted_numbers, lookup
 from recoup.llm.columns import scratch_name, whole_text
 from recoup.runtime import materialize
 
@@ -23,6 +26,9 @@ TERM = r"[\p{L}\p{M}\p{N}]+"
 # Terms that occur in at most one text of 20 and at least one of 2,000.
 IDF_BAND = (math.log(20), math.log(2000))
 
+# A text is a stock text if at least this share of its distinct terms is common.
+STOCK_SHARE = 0.75
+
 # Each pair deals the lexicon at random into so many subsets, of which so many get a signature.
 DEALS = ((2, 2), (8, 8), (32, 12), (128, 12), (512, 12))
 
@@ -38,14 +44,24 @@ class Lexicon:
 
 
 def fit_lexicon(docs: DataFrame, text: str = "text", idf_band: tuple[float, float] = IDF_BAND) -> Lexicon:
-    """The terms for which ln(rows / rows with the term), over all rows, lies in ``idf_band``, ends included.
+    """The terms for which ln(texts / texts with the term), over distinct texts, lies in ``idf_band``, ends included.
+
+    A term that is too common for the band is left out only if it is also too common once stock texts are set aside.
 
     A term is a run of letters and digits, in lower case. The band's upper end bounds the lexicon whatever the number
     of texts: by default at 2,000 times the mean number of distinct terms in a text.
     """
-    frequencies = docs.select(F.explode(_distinct_terms(text)).alias("term")).groupBy("term").count()
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
-    terms = materialize(frequencies.where(idf.between(idf_band[0] - 1e-12, idf_band[1] + 1e-12)).select("term"))
+    texts = docs.select(whole_text(text).alias("text")).withColumn("digest", F.xxhash64("text"))
+    distinct = materialize(texts.groupBy("digest").agg(F.count("*").alias("copies")))
+    total, copied = distinct.count(), counted_numbers(distinct.where("copies > 1"))
+    most, least = math.exp(1e-12 - idf_band[0]), math.exp(-1e-12 - idf_band[1])
+    candidates = materialize(_frequencies(texts, copied).where(F.col("holders") >= least * total))
+
+    is_common = F.col("holders") > most * total
+    stock = materialize(_stock_digests(texts, candidates.where(is_common)))
+    in_stock = _frequencies(texts.join(counted_numbers(stock), "digest", "semi"), copied).toDF("term", "in_stock")
+    stays_common = F.expr("holders - coalesce(in_stock, 0)") > most * (total - stock.count())
+    terms = materialize(candidates.join(in_stock, "term", "left").where(~(is_common & stays_common)).select("term"))
     return Lexicon(terms, terms.count())
 
 
@@ -61,22 +77,26 @@ def fingerprint_texts(
     """The ``keys`` and ``signatures`` of each whole text: first for the lexicon, then for each subset of ``deals``.
 
     A subset that holds none of the text's terms has signature 0. A text with fewer than ``min_terms`` lexicon terms
-    gets the hash of its characters as its first signature, so that such texts are not all taken for copies. Null is
-    the empty text. Rows equal in keys and text, nulls included, give one row; other columns are ignored; and an
-    empty table gives an empty result. Texts that are already partitioned by one of the keys are not shuffled.
+    is signed from all its distinct terms instead, through the same subsets. One without any term gets the hash of its
+    characters as its first signature, so that such texts are not all taken for copies.
+
+    Null is the empty text. Rows equal in keys and text, nulls included, give one row; other columns are ignored; and
+    an empty table gives an empty result. Texts that are already partitioned by one of the keys are not shuffled.
     """
-    digest, slot, term, listed = map(scratch_name, ("digest", "slot", "term", "listed"))
+    digest, term, listed, rest = map(scratch_name, ("digest", "term", "listed", "rest"))
     occurrences = docs.select(*keys, F.xxhash64(whole_text(text)).alias(digest), _distinct_terms(text).alias(term))
-    occurrences = occurrences.select(*keys, digest, F.posexplode_outer(term).alias(slot, term))
+    occurrences = occurrences.select(*keys, digest, F.explode_outer(term).alias(term))
     marks = lexicon.terms.toDF(term).withColumn(listed, F.lit(True))
     marked = lookup(occurrences, marks, term, [*keys, digest], lexicon.size * BYTES_PER_TERM)
 
-    # Every text keeps its first row, so that one without lexicon terms still has a group.
-    kept = marked.where(F.col(listed) | (F.coalesce(slot, F.lit(0)) == 0))
-    gathered = kept.groupBy(*keys, digest).agg(F.collect_set(F.when(F.col(listed), F.col(term))).alias(term))
-    whole = f"if(size(terms) >= {min_terms}, xxhash64(terms), {digest})"
+    gathered = marked.groupBy(*keys, digest).agg(
+        F.collect_set(F.when(F.col(listed), F.col(term))).alias(term),
+        F.collect_set(F.when(F.col(listed).isNull(), F.col(term))).alias(rest),
+    )
+    signed = f"sort_array(if(size({term}) >= {min_terms}, {term}, concat({term}, {rest})))"
+    whole = f"if(size(terms) > 0, xxhash64(terms), {digest})"
     subsets = (_subset_signatures(f"{seed}, {number}", *deal) for number, deal in enumerate(deals))
-    signatures = f"transform(array(sort_array({term})), terms -> concat({', '.join([f'array({whole})', *subsets])}))[0]"
+    signatures = f"transform(array({signed}), terms -> concat({', '.join([f'array({whole})', *subsets])}))[0]"
     return gathered.select(*keys, F.expr(signatures).alias("signatures"))
 
 
@@ -96,6 +116,21 @@ def _distinct_terms(text: str) -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
+def _frequencies(texts: DataFrame, copied: DataFrame) -> DataFrame:
+    """Each ``term`` with its ``holders`` among the distinct texts. Copies share one vote, which spares a shuffle."""
+    votes = texts.join(copied, "digest", "left").select("copies", F.explode(_distinct_terms("text")).alias("term"))
+    return votes.groupBy("term").agg(F.expr("rint(sum(1 / coalesce(copies, 1)))").alias("holders"))
+
+
+def _stock_digests(texts: DataFrame, common: DataFrame) -> DataFrame:
+    """The ``digest`` of each text of whose distinct terms at least ``STOCK_SHARE`` are ``common``."""
+    occurrences = texts.select("digest", F.explode(_distinct_terms("text")).alias("term"))
+    marks = common.selectExpr("term", "true AS is_common")
+    marked = lookup(occurrences, marks, "term", ["digest"], common.count() * BYTES_PER_TERM)
+    shares = marked.groupBy("digest").agg(F.expr("count(is_common) / count(*)").alias("share"))
+    return shares.where(F.col("share") >= STOCK_SHARE).select("digest")
+
+
 def _subset_signatures(salt: str, subsets: int, used: int) -> str:
     """SQL for one deal's signatures of the sorted array ``terms``. Hashing no terms gives ``xxhash64(NULL)``."""
     subset_of = f"pmod(xxhash64(term, {salt}), {subsets})"

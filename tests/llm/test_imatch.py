@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -23,9 +24,11 @@ def chained_hash(*parts: bytes) -> int:
 
 
 def plain_signatures(text: str, lexicon: set[str]) -> list[int]:
-    hashes = (chained_hash(term.encode()).to_bytes(8, "little") for term in set(text.split()) & lexicon)
+    words = set(regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower()))
+    signed = words & lexicon if len(words & lexicon) >= 5 else words
+    hashes = (chained_hash(term.encode()).to_bytes(8, "little") for term in signed)
     terms = sorted(hashes, key=lambda term: int.from_bytes(term, "little", signed=True))
-    signatures = [chained_hash(*terms) if len(terms) >= 5 else chained_hash(text.encode())]
+    signatures = [chained_hash(*terms) if terms else chained_hash(text.encode())]
     for deal, (subsets, used) in enumerate(DEALS):
         dealt = [chained_hash(term, bytes(4), deal.to_bytes(4, "little")) % subsets for term in terms]
         for subset in range(used):
@@ -66,6 +69,44 @@ def test_likeness_falls_as_more_is_edited(spark, lexicon):
     assert found[0][2] == found[1][2] != found[2][2]
 
 
+def likeness_to_first(spark, texts: list[str], lexicon) -> list[float]:
+    signed = fingerprint_texts(documents(spark, list(enumerate(texts))), lexicon)
+    first = F.lit(tuples(signed)[0][1]).cast("array<long>")
+    return [value for _, value in tuples(signed.select("doc_id", likeness(first, F.col("signatures"))))[1:]]
+
+
+@pytest.mark.parametrize(("language", "changed"), [("aa", 1), ("aa", 20), ("cc", 20)])
+def test_near_copies_match_when_they_hold_a_third_of_the_rows(spark, language, changed):
+    # The text and its edits are made up for the test.
+    words, other = prose(500, 200, language).split(), CORPUS[1][1]
+    copies = [" ".join([prose(1000 + key, changed), *words[changed:]]) for key in range(100)]
+    lexicon = fit_lexicon(documents(spark, [*CORPUS, *enumerate(copies, 1000)]))
+    half_replaced = " ".join(copies[0].split()[100:] + other.split()[:100])
+    *near, halved, unrelated = likeness_to_first(spark, [*copies[:6], half_replaced, other], lexicon)
+    assert min(near) > halved > unrelated == 0
+
+    outside = Counter(term for _, text in CORPUS for term in set(text.split()))
+    overall = outside + Counter(term for text in set(copies) for term in set(text.split()))
+    total = len(CORPUS) + len(set(copies))
+    wanted = {term for term in overall if 20 * overall[term] <= total or 20 * outside[term] <= len(CORPUS)}
+    signed = tuples(fingerprint_texts(documents(spark, list(enumerate(copies[:6]))), lexicon))
+    assert lexicon.size == len(wanted)
+    for key, signatures in signed:
+        assert [one % 2**64 for one in signatures] == plain_signatures(copies[key], wanted)
+
+
+def test_exact_copies_do_not_change_the_lexicon(spark, lexicon):
+    copied = CORPUS + CORPUS[:1] * 100 + CORPUS[1:30] * 2
+    assert tuples(fit_lexicon(documents(spark, copied), idf_band=BAND).terms) == tuples(lexicon.terms)
+
+
+def test_texts_outside_the_lexicon_are_compared_by_all_their_terms(spark, lexicon):
+    text = prose(0, 200, "cc")
+    near, unrelated = likeness_to_first(spark, [text, f"{text} unheard", prose(1, 200, "bb")], lexicon)
+    assert 1 > near > 0.8 and unrelated == 0
+    assert likeness_to_first(spark, ["?!", "?!", "..."], lexicon) == [1, 0]
+
+
 def test_an_empty_table_has_no_lexicon_and_no_fingerprints(spark):
     empty = documents(spark, [])
     lexicon = fit_lexicon(empty)
