@@ -85,9 +85,10 @@ def release_memory() -> None:
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts or lists, each of about ``size`` bytes or elements."""
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    lengths = measure(values).fill_null(0).to_numpy()
+    """Consecutive runs of whole texts or lists, or structs that start with one, of about ``size`` bytes or items."""
+    bulk = values.field(0) if pa.types.is_struct(values.type) else values
+    measure = pc.list_value_length if pa.types.is_list(bulk.type) else pc.binary_length
+    lengths = measure(bulk).fill_null(0).to_numpy()
     numbers = (np.cumsum(lengths, dtype=np.int64) - lengths) // size
     for start, stop in pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)), len(values)]):
         yield values[start:stop]

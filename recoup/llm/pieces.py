@@ -40,7 +40,7 @@ def cut_pieces(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(texts: pa.Array) -> tuple:
-        encoded = _encoder(definition)(texts)
+        encoded = text_encoder(definition)(texts)
         totals = encoded.value_lengths().to_numpy().astype(np.int64) + 1
         ids = np.insert(encoded.flatten().to_numpy().astype(TOKEN), np.cumsum(totals - 1), end_id)
         counts = -(-totals // max_tokens)
@@ -57,7 +57,7 @@ def cut_pieces(
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+def text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     """What turns texts into ids. A Python worker keeps it from one task to the next."""
     splits_by_pattern = _splits_by_pattern(json.loads(definition))
     tokenizer = Tokenizer.from_str(definition)
