@@ -11,8 +11,10 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recoup.llm.alignment import align_tokenizers
 from recoup.llm.bpe import encode_and_decode
 from recoup.llm.embeddings import near_duplicate_vectors
+from recoup.llm.infilling import fill_in_middle, restored_text
 from recoup.llm.language import fit_languages, identify_languages
 from recoup.llm.packing import CAPACITY, pack_pieces
 from recoup.llm.pieces import cut_pieces
@@ -20,13 +22,17 @@ from recoup.llm.pseudonyms import pseudonymise
 from recoup.llm.quality import fit_quality, score_quality
 from recoup.llm.secret_scan import GENERAL_RULES, find_secrets
 from recoup.llm.simhash import near_duplicate_texts
+from recoup.llm.token_files import read_token_files, write_token_files
 from recoup.llm.urls import judge_urls
 from recoup.llm.words import vocabulary_file
+from recoup.runtime import output_folder
 from recoup.sources.files import literal
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
+END_OF_STORED_DOCUMENT = 0
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 KEY_VARIABLE = "RECOUP_PSEUDONYM_KEY"
 TRIAL_KEY = "a public key for trial runs only"
@@ -56,6 +62,35 @@ FROM parsed LEFT JOIN ({URL_RULES_SQL}) AS rules
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
 
+# What ``infilled_documents`` returns, in DuckDB's dialect, from a list of each text's tokens.
+INFILLED_DOCUMENTS_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, len(tokens) AS n, tokens,
+           [('0x' || substr(sha256('42:' || doc_id), place, 8))::BIGINT FOR place IN [1, 9, 17, 25]] AS draws
+    FROM (
+        SELECT *, regexp_extract_all(coalesce(text, ''), '[ \t-\r]*[^ \t-\r]+|[ \t-\r]+') AS tokens FROM documents
+    )
+), cut AS (
+    SELECT *, least(draws[1] % (n + 1), draws[2] % (n + 1)) AS low,
+           greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS high,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR draws[3] % 100 >= 50 THEN 'plain'
+                WHEN draws[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), parts AS (
+    SELECT *, coalesce(array_to_string(tokens[1:low], ''), '') AS head,
+           coalesce(array_to_string(tokens[low + 1:high], ''), '') AS middle,
+           coalesce(array_to_string(tokens[high + 1:], ''), '') AS tail
+    FROM cut
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(head)) AS prefix_chars, if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM parts
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -150,6 +185,31 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CAPACITY)
 
 
+def stored_token_digests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write all documents as token files into ``output``. Returns each one's place and checksum as read back."""
+    files, docs = output_folder(spark, output), read_table(spark, folder, "documents")
+    write_token_files(docs, files, vocabulary_file(PACKING_TOKENIZER), END_OF_STORED_DOCUMENT)
+    return read_token_files(spark, files).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle, with digests of the result and of the text rebuilt from it."""
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text(), 256).alias("restored_sha256")
+    moved = fill_in_middle(read_table(spark, folder, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document's byte-level tokens line up with its SentencePiece tokens, with a digest of the groups."""
+    aligned = align_tokenizers(
+        read_table(spark, folder, "documents"),
+        vocabulary_file(PACKING_TOKENIZER),
+        vocabulary_file(PIECE_MODEL),
+        groups_as=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)),
+    )
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document's id falls into one fold. A document without an id is never learned from either."""
     return F.expr(f"coalesce(crc32(string(doc_id)) % {folds} = {fold}, true) AS held_out")
