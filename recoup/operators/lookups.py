@@ -26,5 +26,7 @@ def with_campaign_label(totals: DataFrame, sheet: DataFrame, label: str, measure
     """
     listings = sheet.groupBy("campaign", "source", label).agg(*named(listings="count(*)"))
     types = dict(totals.dtypes)
-    multiplied = {name: F.expr(f"CAST({name} * coalesce(listings, 1) AS {types[name]})") for name in measures}
+    # With a wider factor, Spark would make room for the product by dropping decimal places.
+    factor = "CAST(coalesce(listings, 1) AS DECIMAL(9, 0))"
+    multiplied = {name: F.expr(f"CAST({name} * {factor} AS {types[name]})") for name in measures}
     return totals.join(listings, ["campaign", "source"], "left").withColumns(multiplied).drop("listings")

@@ -7,7 +7,7 @@ is then a many-to-one join, and everything after it is a projection.
 from pyspark.sql import DataFrame
 
 from recoup.functions import named
-from recoup.functions.amounts import MONEY, positive, ratio
+from recoup.functions.amounts import MONEY, money_type, positive, ratio
 from recoup.functions.by_day import cells_by_day
 from recoup.functions.dates import date_literal, season_week
 from recoup.functions.labels import DAY_LABEL, MEASURE_LABELS
@@ -21,13 +21,20 @@ HORIZON_FORECAST = "(actuals[latest_day] * growth[latest_day])"
 
 
 def campaign_cohorts(actuals: DataFrame, settings: Settings) -> DataFrame:
-    """One row per campaign cohort: its ``actuals`` by checkpoint, and the ``latest_day`` that has one."""
-    return actuals.groupBy(*CAMPAIGN_COHORT).agg(
-        *named(
-            actuals=cells_by_day("double(revenue_cumulative)", settings.checkpoints),
-            latest_day="max(day) FILTER (WHERE revenue_cumulative IS NOT NULL)",
-        )
-    )
+    """One row per campaign cohort: its ``actuals`` by checkpoint, and the ``latest_day`` that has one.
+
+    Cohorts are told apart by their cost as the report stores it, so that no two share a key there. Where finer costs
+    differ only beyond that, the cohort's ``cost`` is the unrounded one of its last checkpoint.
+    """
+    measures = {
+        "actuals": cells_by_day("double(revenue_cumulative)", settings.checkpoints),
+        "latest_day": "max(day) FILTER (WHERE revenue_cumulative IS NOT NULL)",
+    }
+    if money_type(actuals, "cost") == MONEY:
+        return actuals.groupBy(*CAMPAIGN_COHORT).agg(*named(**measures))
+    keyed = _with_stored_cost(actuals.selectExpr("*", "cost AS exact_cost"))
+    cohorts = keyed.groupBy(*CAMPAIGN_COHORT).agg(*named(**measures, exact_cost="max_by(exact_cost, day)"))
+    return cohorts.withColumn("cost", cohorts["exact_cost"]).drop("exact_cost")
 
 
 def season_growth(targets: DataFrame, settings: Settings) -> DataFrame:

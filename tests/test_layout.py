@@ -3,10 +3,13 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from recoup import Layout, cli
+from recoup.plans.loading import ReportStore
+from recoup.plans.report import payback_report, upload_snapshot
 from recoup.sources.schemas import SchemaError
-from tests.samples import rows_of, small_world, warehouse
+from tests.samples import SMALL, rows_of, small_world, warehouse
 from tests.test_cli import OPTIONS
 
 NAMES = """--table user_revenue=earnings --column user_revenue.revenue=Amount attribution.c=label
@@ -47,6 +50,37 @@ def test_finer_money_is_not_rounded_on_the_way(spark, source, tmp_path):
     ]
 
 
+def with_cost(spark, cost):
+    tables = warehouse(spark, **small_world())
+    own = {"attribution": tables["attribution"].withColumn("cost", F.expr(f"CAST({cost} AS DECIMAL(38, 18))"))}
+    return Layout(convert=["attribution.cost"]).open(spark, lambda name: own.get(name, tables[name]))
+
+
+def test_costs_that_differ_beyond_four_places_are_one_cohort_and_can_be_rerun(spark, tmp_path):
+    tables = with_cost(spark, "cost + day * 0.000000001")
+    for _ in range(2):
+        stored = payback_report(spark, tables, SMALL, str(tmp_path))
+    measures = ("cost", "day", "actual_cumulative_revenue", "target_cumulative_revenue")
+    assert rows_of(stored.where("campaign = 'finance'"), *measures) == [
+        (100, 1, 10, 100.000000003 / 4),
+        (100, 3, 30, 100.000000003 / 2),
+        (100, 6, None, 100.000000003),
+    ]
+    upload_snapshot(spark, f"{tmp_path}/scored_campaigns", ReportStore.in_folder(spark, str(tmp_path), SMALL), SMALL)
+
+
+def test_costs_that_round_apart_stay_two_cohorts(spark, tmp_path):
+    stored = payback_report(spark, with_cost(spark, "cost + day * 0.00002"), SMALL, str(tmp_path))
+    forecasts = rows_of(stored.where("campaign = 'finance' AND day = 6"), "cost", "predicted_cumulative_revenue")
+    assert forecasts == [(Decimal("100.0000"), 40), (Decimal("100.0001"), 60)]
+
+
+def test_money_too_fine_to_be_summed_exactly_is_refused(spark):
+    assert rows_of(with_cost(spark, "cost + 1E-14BD")["attribution"], "max(cost) - 100") == [(Decimal("1E-14"),)]
+    with pytest.raises(Exception, match="more than 14 decimal places"):
+        with_cost(spark, "cost + 1E-15BD")["attribution"].collect()
+
+
 @pytest.mark.parametrize(
     ("options", "error", "message"),
     [
