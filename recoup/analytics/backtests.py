@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recoup.functions import named
 from recoup.functions.amounts import NOISE, money_total, positive, ratio
-from recoup.functions.by_day import cells_by_day
-from recoup.functions.dates import int_list, season_week
-from recoup.keys import CAMPAIGN_COHORT, CURVE
+from recoup.functions.by_day import array_mean, cells_by_day
+from recoup.functions.dates import int_list, is_week_in, season_week
+from recoup.functions.windows import whole
+from recoup.keys import APP_PLATFORM, CAMPAIGN_COHORT, CURVE
 from recoup.operators.completion import complete_curves
 from recoup.operators.curves import densify, with_growth
 from recoup.operators.lookups import with_tier
 from recoup.operators.reshape import pack_curves, unpack_days
 from recoup.operators.scope import installed_between, is_mature, is_mature_app, on_days, paid_attribution
 from recoup.operators.scoring import match_season
+from recoup.operators.seasonality import SEASON
 from recoup.plans.extracts import campaign_checkpoint_actuals, sized_cohort_revenue
-from recoup.plans.targets import DECAY_POOL, GrowthModel
+from recoup.plans.targets import DECAY_POOL, GrowthModel, mature_growth_targets
 from recoup.runtime import materialize
 from recoup.settings import DEFAULTS, Settings
 from recoup.sources.warehouse import Source, Warehouse
@@ -87,6 +89,32 @@ def year_over_year_growth(
     )
 
 
+def seasonal_transfer_backtest(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """How well each mature app's weekly growth is predicted when it borrows the other's seasons, as the young app does.
+
+    Borrowing pays where ``transfer_error`` is below ``flat_error``, that of the baseline growth alone. Both are mean
+    relative errors over the weeks outside the baseline. With more than two mature apps, the others' mean shift is lent.
+    """
+    case, is_baseline = (*APP_PLATFORM, "day"), is_week_in(settings.mature_baseline)
+    baseline = f"avg(IF({is_baseline}, growth, NULL))"
+    lent = array_mean("filter(shifts, other -> other.app_name != app_name AND other.shift IS NOT NULL).shift")
+
+    def error_of(estimate: str) -> str:
+        mean = f"avg(abs({estimate} - growth) / growth)"
+        return f"IF({mean} < {NOISE}, 0, {mean})"
+
+    return (
+        mature_growth_targets(spark, source, settings)
+        .where("growth > 0")
+        .select("*", *named(flat=f"{baseline} {whole(case)}", shift=f"growth / {baseline} {whole((*case, 'tier'))}"))
+        .select("*", *named(shifts=f"collect_list(struct(app_name, shift)) {whole((*SEASON, 'day'))}"))
+        .select("*", *named(transferred=f"flat * {lent}"))
+        .where(f"NOT {is_baseline} AND transferred IS NOT NULL")
+        .groupBy(*case)
+        .agg(*named(cases="count(*)", transfer_error=error_of("transferred"), flat_error=error_of("flat")))
+    )
+
+
 def decay_start_sensitivity(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, starts: Sequence[int] = (0, 10, 20, 30, 40)
 ) -> DataFrame:

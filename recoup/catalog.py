@@ -6,7 +6,19 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from recoup.analytics import backtests, bootstrap, budget, growth, installs, lifecycle, payback, sketches, spend, stops
+from recoup.analytics import (
+    backtests,
+    bootstrap,
+    budget,
+    growth,
+    installs,
+    lifecycle,
+    payback,
+    sketches,
+    spend,
+    stops,
+    tiers,
+)
 from recoup.models import downloads, early_signals, factors, fits, payback_odds, shapes, uplift
 from recoup.plans import extracts, history, incremental, report, restatements, targets
 from recoup.quality import attribution, coverage, revenue
@@ -19,7 +31,7 @@ Query = Callable[..., DataFrame]
 MODULES = (
     *(report, targets, extracts, history, incremental, restatements),
     *(revenue, attribution, coverage),
-    *(payback, budget, spend, stops, growth, bootstrap, backtests, installs, lifecycle, sketches),
+    *(payback, budget, spend, stops, growth, bootstrap, backtests, tiers, installs, lifecycle, sketches),
     *(fits, factors, early_signals, shapes, payback_odds, uplift, downloads),
     *(inputs, growth_steps, scores),
 )
