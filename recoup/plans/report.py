@@ -1,15 +1,21 @@
 """The payback report: actual, predicted and break-even revenue for every recent paid campaign cohort."""
 
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from recoup.operators import scoring
 from recoup.plans.extracts import campaign_checkpoint_actuals
-from recoup.plans.loading import ReportStore
+from recoup.plans.loading import Companion, ReportStore
 from recoup.plans.targets import GROWTH_SNAPSHOTS, GrowthModel
 from recoup.runtime import materialize, output_folder, run_together
 from recoup.settings import DEFAULTS, Settings
 from recoup.sources.schemas import REPORT_INPUTS
-from recoup.sources.snapshots import read_csv, write_csv
+from recoup.sources.snapshots import read_csv, stage_csv, write_csv
 from recoup.sources.warehouse import Source, Warehouse
 
 SCORED_SNAPSHOT = "scored_campaigns"
@@ -27,6 +33,36 @@ def matched_cohorts(spark: SparkSession, source: Source, settings: Settings, how
     return scoring.match_season(recent_cohorts(tables, settings), growth, settings, how)
 
 
+class Report(NamedTuple):
+    """What a run publishes: its ``rows``, and its five ``snapshots`` by name."""
+
+    rows: DataFrame
+    snapshots: Mapping[str, DataFrame]
+
+    @classmethod
+    def build(
+        cls, spark: SparkSession, source: Source, settings: Settings, cohort_revenue: DataFrame | None = None
+    ) -> Report:
+        """Check the inputs and sum the large tables. All six outputs are then cheap views of those sums."""
+        settings.check_young_baseline()
+        unread = () if cohort_revenue is None else ("installs", "user_revenue")
+        tables = Warehouse.open(spark, source).checked(*(name for name in REPORT_INPUTS if name not in unread))
+        learn = partial(GrowthModel.learn, spark, tables, settings, cohort_revenue)
+        model, cohorts = run_together(
+            spark,
+            lambda: learn().keep("shifts", "completed").keep("targets"),
+            lambda: materialize(recent_cohorts(tables, settings)),
+        )
+        matched = scoring.match_season(cohorts, model.by_season(), settings)
+        growth = {name: model.snapshot(name) for name in GROWTH_SNAPSHOTS}
+        scored = scoring.score_wide(matched, settings)
+        return cls(scoring.report_rows(matched, settings), {**growth, SCORED_SNAPSHOT: scored})
+
+    def snapshot_writes(self, folder: str) -> list[Companion]:
+        """What stages the snapshots as CSV folders in ``folder``."""
+        return [partial(stage_csv, frame, folder, name) for name, frame in self.snapshots.items()]
+
+
 def payback_report(
     spark: SparkSession,
     source: Source,
@@ -39,28 +75,15 @@ def payback_report(
     """Run the whole job and return the run's rows as stored.
 
     Publishes five CSV snapshots in ``output`` and appends the report to ``store``, by default a Parquet
-    table beside them. The load is audited, and its failure fails the job. Running again for the same date
-    finishes a stopped load. A run whose rows differ is refused and changes nothing, unless it is told to ``replace``.
+    table beside them: all six, or none. The load is audited, and its failure fails the job. Running again for the
+    same date adds nothing. A run whose rows differ is refused and changes nothing, unless it is told to ``replace``.
 
     With ``cohort_revenue``, as kept by ``recoup.plans.incremental``, the revenue table is not read.
     """
-    settings.check_young_baseline()
-    needed = (name for name in REPORT_INPUTS if cohort_revenue is None or name not in ("installs", "user_revenue"))
-    tables = Warehouse.open(spark, source).checked(*needed)
-    folder = output_folder(spark, output)
+    report, folder = Report.build(spark, source, settings, cohort_revenue), output_folder(spark, output)
     store = store or ReportStore.in_folder(spark, folder, settings)
-    model, cohorts = run_together(
-        spark,
-        lambda: GrowthModel.learn(spark, tables, settings, cohort_revenue).keep("shifts", "completed").keep("targets"),
-        lambda: materialize(recent_cohorts(tables, settings)),
-    )
-    matched = scoring.match_season(cohorts, model.by_season(), settings)
-    publish = (
-        lambda: write_csv(scoring.score_wide(matched, settings), folder, SCORED_SNAPSHOT),
-        lambda: model.publish(folder, *GROWTH_SNAPSHOTS),
-    )
     load = store.reload if replace else store.load
-    load(scoring.report_rows(matched, settings), settings, publish)
+    load(report.rows, settings, report.snapshot_writes(folder))
     return store.snapshot(settings)
 
 

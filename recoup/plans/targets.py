@@ -7,7 +7,7 @@ are extended by geometric decay, and the mature apps lend it their seasons.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ from recoup.operators.scoring import season_growth
 from recoup.plans.extracts import cohort_install_counts, sized_cohort_revenue, tiered_revenue
 from recoup.runtime import materialize, output_folder, run_together
 from recoup.settings import DEFAULTS, Settings
-from recoup.sources.snapshots import read_csv, write_csv
+from recoup.sources.snapshots import read_csv, stage_csv, write_csv
+from recoup.sources.staging import Staging
 from recoup.sources.warehouse import Source, Warehouse
 
 YOUNG_CURVE = ("install_week", "platform")
@@ -160,14 +161,11 @@ class GrowthModel:
         raise ValueError(f"unknown snapshot {name!r}; choose from {GROWTH_SNAPSHOTS}")
 
     def publish(self, output: str | None, *names: str) -> GrowthModel:
-        """Write the named snapshots side by side, as CSV folders in ``output``."""
+        """Publish the named snapshots as CSV folders in ``output``: all of them, or none."""
         spark = self.history.sparkSession
         folder = output_folder(spark, output)
-
-        def writer(name: str) -> Callable[[], str]:
-            return lambda: write_csv(self.snapshot(name), folder, name)
-
-        run_together(spark, *map(writer, names))
+        with Staging(spark, folder) as staging:
+            run_together(spark, *(partial(stage_csv, self.snapshot(name), folder, name, staging) for name in names))
         return self
 
 

@@ -1,6 +1,7 @@
-"""Listing folders on whichever file system the cluster uses."""
+"""Listing and renaming on whichever file system the cluster uses. Nothing here deletes or overwrites."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,52 @@ def literal(path: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Paths under ``folder`` that match a glob pattern; none if the folder does not exist."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal(folder)}/{pattern}")
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+    return FileSystem(spark, folder).glob(f"{literal(folder)}/{pattern}")
+
+
+class FileSystem:
+    """The file system that holds ``folder``, as the session's readers and writers see it."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop = self._path(folder).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def qualified(self, path: str) -> str:
+        """The one full spelling of a path."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._hadoop.exists(self._path(path))
+
+    def glob(self, pattern: str) -> list[str]:
+        """The qualified paths that match, in order."""
+        return sorted(status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or [])
+
+    def names(self, folder: str) -> list[str]:
+        """What Spark's readers see directly in a folder; nothing if it does not exist."""
+        names = (path.rpartition("/")[2] for path in self.glob(f"{literal(folder)}/*"))
+        return [name for name in names if not name.startswith(("_", "."))]
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._hadoop.getContentSummary(self._path(folder)).getLength()
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path at which there is nothing yet."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        self._hadoop.mkdirs(self._path(target).getParent())
+        if not self._hadoop.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        with closing(self._hadoop.create(self._path(draft := f"{path}.draft"), False)) as stream:
+            stream.write(text.encode())
+        self.move(draft, path)
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        with closing(self._hadoop.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()

@@ -106,6 +106,11 @@ def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(1).limit(0).selectExpr(*(f"CAST(NULL AS {t}) AS {quoted(c)}" for c, t in schema.items()))
 
 
+def cast_to(frame: DataFrame, schema: Schema) -> DataFrame:
+    """The schema's columns of a frame that the library has built itself, in the schema's order and types."""
+    return frame.selectExpr(*(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in schema.items()))
+
+
 def match_columns(found: Iterable[str], wanted: Iterable[str], table: str) -> dict[str, str]:
     """Map each wanted column to its spelling among ``found``, ignoring case."""
     spellings: dict[str, list[str]] = {name: [] for name in wanted}

@@ -13,6 +13,7 @@ from recoup.functions import named
 from recoup.functions.amounts import MONEY, money
 from recoup.sources.files import literal
 from recoup.sources.schemas import Schema, SchemaError, ddl, match_columns, quoted
+from recoup.sources.staging import Staging
 
 DIALECT = {
     "header": True,
@@ -28,16 +29,25 @@ ROWS_PER_FILE = 250_000
 UNROUNDED = "DECIMAL(24, 10)"
 
 
-def write_csv(frame: DataFrame, folder: str, name: str) -> str:
-    """Publish ``frame`` as the CSV folder ``name``, replacing its earlier version. Returns the path."""
-    path = f"{folder}/{name}"
+def stage_csv(frame: DataFrame, folder: str, name: str, staging: Staging) -> None:
+    """Write ``frame`` out of sight, to become the CSV folder ``name`` at the switch."""
     frame.write.options(
         **DIALECT,
         lineSep="\n",
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
         maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(path, mode="overwrite")
-    return path
+    ).csv(staged := staging.path(name))
+    staging.replace(f"{folder}/{name}", staged)
+
+
+def write_csv(frame: DataFrame, folder: str, name: str) -> str:
+    """Publish ``frame`` as the CSV folder ``name`` and return its path.
+
+    The earlier version stays in place until the new one is complete, so ``frame`` may even be read from it.
+    """
+    with Staging(frame.sparkSession, folder) as staging:
+        stage_csv(frame, folder, name, staging)
+    return f"{folder}/{name}"
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

@@ -1,15 +1,16 @@
 """Plain Parquet tables, and the little that the report load asks of any table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from recoup.sources.files import find, literal
 from recoup.sources.schemas import Schema, ddl, empty_frame
+from recoup.sources.staging import Staging
 
 
 class Table(Protocol):
@@ -21,10 +22,10 @@ class Table(Protocol):
         """The rows stored now; none before the first write."""
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows."""
+        """Add rows at once."""
 
-    def replace_partition(self, value: date, rows: DataFrame) -> None:
-        """Make ``rows`` the content of one date's partition, or fail and leave it as it was."""
+    def stage(self, rows: DataFrame, staging: Staging, replacing: date | None = None) -> DataFrame:
+        """Write rows out of sight and return them. The switch adds them, or makes them one date's only rows."""
 
 
 @dataclass(frozen=True)
@@ -47,24 +48,31 @@ class ParquetTable:
         """Add rows. They appear when the job commits, so a lost task leaves nothing behind."""
         self._writer(rows).parquet(self.path, mode="append")
 
-    def replace_partition(self, value: date, rows: DataFrame) -> None:
-        """Make ``rows`` the content of one partition; the old rows stay until the new ones are written."""
-        written = Observation()
-        rows = rows.withColumn(self.partition_by, F.lit(value))
-        counted = rows.observe(written, F.expr("count(*) AS row_count"))
-        self._writer(counted).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        if not written.get.get("row_count"):
-            # A dynamic overwrite only touches partitions for which it has rows.
-            nothing = empty_frame(self.spark, self.schema).drop(self.partition_by)
-            nothing.write.parquet(f"{self.path}/{self.partition_by}={value}", mode="overwrite")
+    def stage(self, rows: DataFrame, staging: Staging, replacing: date | None = None) -> DataFrame:
+        """Write rows out of sight and return them. The switch adds them, or makes them one date's whole partition."""
+        staged = staging.path(self.path.rpartition("/")[2])
+        if replacing is None:
+            self._writer(rows).parquet(staged)
+            staging.add(self.path, staged)
+        else:
+            self._writer(rows.withColumn(self.partition_by, F.lit(replacing))).parquet(staged)
+            partition = f"{self.partition_by}={replacing}"
+            staging.replace(f"{self.path}/{partition}", next(iter(find(self.spark, staged, partition)), None))
+        return replace(self, path=staged).read()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.selectExpr(*self.schema).write.option("maxRecordsPerFile", self.rows_per_file)
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
 
+def stage_table(frame: DataFrame, folder: str, name: str, staging: Staging, partition_by: Sequence[str] = ()) -> None:
+    """Write ``frame`` out of sight, to become the whole table ``name`` at the switch."""
+    frame.write.partitionBy(*partition_by).parquet(staged := staging.path(name))
+    staging.replace(f"{folder}/{name}", staged)
+
+
 def publish(frame: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``frame`` as the table ``name``, replacing its earlier version, and return the stored rows."""
-    path = f"{folder}/{name}"
-    frame.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
-    return frame.sparkSession.read.schema(frame.schema).parquet(literal(path))
+    """Store ``frame`` as the table ``name`` and return the stored rows. A failure leaves the earlier version."""
+    with Staging(frame.sparkSession, folder) as staging:
+        stage_table(frame, folder, name, staging, partition_by)
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal(f"{folder}/{name}"))

@@ -92,13 +92,13 @@ def test_every_batch_is_stored(spark, tmp_path):
 
 def test_a_stopped_load_is_audited_raised_and_finished_by_a_restart(spark, tmp_path):
     class StopsHalfway(ParquetTable):
-        def append(self, rows):
-            super().append(rows.where("campaign IS NULL OR campaign < 'c3'"))
+        def stage(self, rows, staging, replacing):
+            self.append(rows.where("campaign IS NULL OR campaign < 'c3'"))
             raise ConnectionError("gone")
 
     store, rows = ReportStore.in_folder(spark, str(tmp_path), SMALL), report_of(spark, 6)
     with pytest.raises(ConnectionError):
-        ReportStore(StopsHalfway(**vars(store.report)), store.audit).load(rows, SMALL)
+        replace(store, report=StopsHalfway(**vars(store.report))).load(rows, SMALL)
     assert store.report.read().count() == 3
     store.load(rows, SMALL)
     store.load(rows, SMALL)
