@@ -5,13 +5,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from recoup.catalog import QUERIES, stores_output, summary
 from recoup.plans import incremental
 from recoup.plans.exchange import database_store, load_exports, report_tables
 from recoup.plans.history import backfill
 from recoup.plans.loading import ReportStore
+from recoup.plans.release import ALLOWED_CHANGE, release_report
 from recoup.plans.report import payback_report, upload_snapshot
 from recoup.plans.restatements import RestatedAttribution
 from recoup.runtime import build_session
@@ -19,6 +20,7 @@ from recoup.settings import DEFAULTS, Settings, WeekRange
 from recoup.sources.database import Database
 from recoup.sources.layout import Layout
 from recoup.sources.schemas import REVENUE_MEASURES, USER_REVENUE, conform
+from recoup.sources.staging import leftovers
 from recoup.sources.tables import publish
 from recoup.sources.warehouse import Warehouse
 from recoup.streaming.attribution import CurrentRestatements, PaybackAlerts
@@ -67,13 +69,22 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     to_database = {"action": "store_true", "help": "load the report into the database at RECOUP_DB_URL"}
-    report = command("report", _report)
-    report.add_argument(
-        "--cohort-revenue", metavar="FOLDER", help="learn from the sums that merge-revenue or the stream keep in FOLDER"
-    )
-    report.add_argument("--to-database", **to_database)
+    report, release = command("report", _report), command("release", _release)
+    for job in (report, release):
+        job.add_argument(
+            "--cohort-revenue", metavar="FOLDER", help="learn from the sums that merge-revenue or the stream keep there"
+        )
+        job.add_argument("--to-database", **to_database)
+        _add_layout(job)
     report.add_argument("--replace", action="store_true", help="swap the run date's rows instead of appending")
-    _add_layout(report)
+    release.add_argument(
+        "--allowed-change",
+        type=float,
+        default=ALLOWED_CHANGE,
+        metavar="SHARE",
+        help=f"how far total cost and forecast may move; 'inf' releases any report (default: {ALLOWED_CHANGE})",
+    )
+    command("settle", _settle, reads_warehouse=False).add_argument("--to-database", **to_database)
     upload = command("upload", _upload, reads_warehouse=False)
     upload.add_argument("snapshot", help="a scored_campaigns CSV folder")
     upload.add_argument("--to-database", **to_database)
@@ -168,7 +179,7 @@ def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
 
 def _store(spark: SparkSession, arguments: Arguments, settings: Settings) -> ReportStore:
     if arguments.to_database:
-        return database_store(spark, Database.from_environment(), settings)
+        return database_store(spark, Database.from_environment(), settings, arguments.output)
     return ReportStore.in_folder(spark, arguments.output, settings)
 
 
@@ -177,19 +188,36 @@ def _show_loads(store: ReportStore, *run_dates: date) -> None:
     audit.where(audit.upload_date.isin(*run_dates)).orderBy("upload_date", "attempt", ascending=False).show()
 
 
+def _cohort_revenue(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
+    if not arguments.cohort_revenue:
+        return None
+    table = incremental.cohort_revenue_table(spark, arguments.cohort_revenue)
+    if not table.applied():
+        raise SystemExit(f"recoup: no cohort revenue is stored in {arguments.cohort_revenue}")
+    return table.read()
+
+
 def _report(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
     """Run the whole forecast, publish its snapshots and load the report."""
     tables, store = _report_inputs(spark, arguments, settings), _store(spark, arguments, settings)
-    summed = None
-    if arguments.cohort_revenue:
-        table = incremental.cohort_revenue_table(spark, arguments.cohort_revenue)
-        if not table.applied():
-            raise SystemExit(f"recoup: no cohort revenue is stored in {arguments.cohort_revenue}")
-        summed = table.read()
+    summed = _cohort_revenue(spark, arguments)
     payback_report(spark, tables, settings, arguments.output, store, arguments.replace, summed)
     _show_loads(store, settings.run_date)
 
 
+def _release(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
+    """Run the whole forecast, and publish it only if its totals are near those of the last release."""
+    tables, store = _report_inputs(spark, arguments, settings), _store(spark, arguments, settings)
+    log = release_report(spark, tables, settings, store, arguments.allowed_change, _cohort_revenue(spark, arguments))
+    log.orderBy("run", ascending=False).show()
+
+
+def _settle(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
+    """Take back a load that died while publishing, and list the staging folders that are no longer needed."""
+    _store(spark, arguments, settings).settle()
+    print("\n".join(leftovers(spark, arguments.output)))
+
+
 def _upload(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
     """Load the report from a scored snapshot."""
     store = _store(spark, arguments, settings)

@@ -23,12 +23,19 @@ from recoup.sources.warehouse import Source, Warehouse
 WEEK = timedelta(7)
 
 
+def as_seen_on(tables: Warehouse, run_date: date) -> Warehouse:
+    """The tables with only the revenue loaded through a date (UTC), and the attribution ages that ended before it."""
+    return tables.replacing(
+        user_revenue=tables["user_revenue"].where(f"{utc_date('loaded_at')} <= {date_literal(run_date)}"),
+        attribution=tables["attribution"].where(is_observed("day", run_date, "date")),
+    )
+
+
 def backfill(tables: Warehouse, run_dates: Sequence[date], store: ReportStore, settings: Settings) -> None:
     """Store the report for each date as a run on that date would have seen the data.
 
-    A run sees the revenue loaded through its date (UTC) and the attribution ages that ended before it. It
-    replaces its own snapshot and touches no other. However many dates are asked for, the large tables are
-    aggregated once: each revenue row is summed under the first run that sees it.
+    A run has the tables ``as_seen_on`` its date. It replaces its own snapshot and touches no other. However many dates
+    are asked for, the large tables are aggregated once: each revenue row is summed under the first run that sees it.
     """
     runs = [settings.on(run_date) for run_date in sorted(set(run_dates))]
     if not runs:
