@@ -19,7 +19,7 @@ from recoup.runtime import build_session
 from recoup.settings import DEFAULTS, Settings, WeekRange
 from recoup.sources.database import Database
 from recoup.sources.layout import Layout
-from recoup.sources.schemas import REVENUE_MEASURES, USER_REVENUE, conform
+from recoup.sources.schemas import INSTALLS, REVENUE_MEASURES, USER_REVENUE, conform
 from recoup.sources.staging import leftovers
 from recoup.sources.tables import publish
 from recoup.sources.warehouse import Warehouse
@@ -256,7 +256,7 @@ def _merge_revenue(spark: SparkSession, arguments: Arguments, settings: Settings
     """Add one load of revenue rows to the stored cohort and checkpoint revenue."""
     load = conform(spark.read.parquet(arguments.load), USER_REVENUE, arguments.load)
     files = arguments.new_installs
-    new_installs = conform(spark.read.parquet(files), {"install_pk": "BIGINT"}, files) if files else None
+    new_installs = conform(spark.read.parquet(files), INSTALLS, files) if files else None
     merge = (arguments.name, load, _warehouse(spark, arguments), settings, new_installs)
     incremental.merge_cohort_revenue(incremental.cohort_revenue_table(spark, arguments.output), *merge)
     incremental.merge_checkpoint_revenue(incremental.checkpoint_revenue_table(spark, arguments.output), *merge)

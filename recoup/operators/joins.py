@@ -63,14 +63,16 @@ class KeySet(NamedTuple):
 
     values: DataFrame
     condition: str
+    is_few: bool
 
 
 def key_set(keys: DataFrame) -> KeySet:
     """The distinct values of one whole-number column, stored and counted, for use with ``only_keys``."""
     [name], stored = keys.columns, materialize(keys.dropna().distinct())
     if stored.count() > FEW_KEYS:
-        return KeySet(stored, "true")
-    return KeySet(F.broadcast(stored), in_ranges(name, _tightest_ranges(stored.toArrow()[name].to_numpy())))
+        return KeySet(stored, "true", is_few=False)
+    ranges = _tightest_ranges(stored.toArrow()[name].to_numpy())
+    return KeySet(F.broadcast(stored), in_ranges(name, ranges), is_few=True)
 
 
 def only_keys(rows: DataFrame, keys: KeySet | None) -> DataFrame:

@@ -1,29 +1,29 @@
 """Keeping cohort revenue current from newly loaded rows alone. Late rows change old cohorts.
 
 The stored tables grow with the calendar and not with the installs. A report that learns from them never has
-to read the revenue table again. Revenue whose install has not arrived yet waits beside them, and is counted by
-the first load that finds the install.
+to read the revenue table again. The tables of one folder share an ``InstallJoin``, so a load is joined once for all of
+them, and they must share their settings. Revenue whose install has not arrived waits there until it does.
 
-A merge may be given ``new_installs``, the ``install_pk`` of all installs that arrived since the merge before it. It
-then leaves all other waiting revenue alone. A merge without them tries all of it again, and so catches up on any
-install that such a list left out.
+A merge finds new installs in the files that have been added to the installs table. If that table is no plain table of
+files, such as one in a database, every merge would take it in whole. Give it ``new_installs`` then, the rows that have
+arrived since the merge before. A later merge without them catches up on any that such a list left out.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recoup.functions import named
 from recoup.functions.amounts import MONEY, money_total, total
-from recoup.functions.dates import cohort_age, int_list, next_checkpoint
+from recoup.functions.dates import int_list, next_checkpoint
 from recoup.keys import COHORT
-from recoup.operators.joins import key_set, only_keys
 from recoup.operators.lookups import with_tier
-from recoup.operators.revenue import daily_revenue
 from recoup.operators.scope import is_paid
+from recoup.plans.install_join import SUMS, InstallJoin
 from recoup.plans.report import payback_report
 from recoup.runtime import materialize, output_folder
 from recoup.settings import DEFAULTS, Settings
@@ -33,16 +33,14 @@ from recoup.sources.warehouse import Source, Warehouse
 
 COHORT_DAY = (*COHORT, "day")
 
-SUMS = {"revenue": MONEY, "revenue_rows": "BIGINT", "last_loaded_at": "TIMESTAMP"}
 ADD_SUMS = {
     "revenue": money_total("revenue"),
     "revenue_rows": "sum(revenue_rows)",
     "last_loaded_at": "max(last_loaded_at)",
 }
 
-# Where sums count once their install is known, and what they are kept under until then.
+# Where sums count once their install is known.
 CELL = {"install_date": "DATE", "app_name": "STRING", "platform": "STRING", "country_code": "STRING", "day": "INT"}
-WAITING_KEY = {"install_pk": "BIGINT", "date": "DATE", "load": "STRING"}
 
 
 def cohort_revenue_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -57,10 +55,11 @@ def checkpoint_revenue_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/checkpoint_revenue", {**COHORT_COLUMNS, "day": "INT", **measures}, COHORT_DAY)
 
 
-def waiting_revenue(table: KeyedTable) -> KeyedTable:
-    """The daily sums that either table holds back for want of their install, by the load that brought them."""
-    schema = {**WAITING_KEY, **SUMS}
-    return KeyedTable(table.spark, f"{table.path}_waiting", schema, list(WAITING_KEY), sorted_by="install_pk")
+def install_join(table: KeyedTable, settings: Settings = DEFAULTS) -> InstallJoin:
+    """The join behind either table, which has the installs and the waiting revenue. Its matches are sums per cell."""
+    folder = f"{table.path.rpartition('/')[0]}/install_join"
+    cells = BatchTable(table.spark, f"{folder}/cells", {**CELL, **SUMS}, compact_after=math.inf)
+    return InstallJoin(folder, cells, settings.buckets)
 
 
 def merge_cohort_revenue(
@@ -112,43 +111,20 @@ def _merge(
     new_installs: DataFrame | None,
     summarise: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """What a load changes is first committed to a journal, and then carried into the table and the waiting sums.
-
-    So the two agree after a stop between them, even if more installs or another load arrive before the restart.
-    """
-    waiting = waiting_revenue(table)
-    columns = {**CELL, **WAITING_KEY, **SUMS, "deleted": "BOOLEAN"}
-    journal = BatchTable(table.spark, f"{table.path}_journal", columns, compact_after=math.inf)
-
-    def carry_out(entry: str) -> None:
-        changes = journal.read_batch(entry)
-        cells = with_tier(changes.where("day IS NOT NULL"), tables["country_tier"])
+    """Join the load, and then add all joined loads that the table lacks, as after a stop between the two steps."""
+    join, merged = install_join(table, settings), table.applied()
+    if strange := sorted(merged - (joined := join.matches.applied())):
+        raise ValueError(f"{table.path} holds loads that the join beside it has not seen: {strange}")
+    join.apply(
+        name,
+        load,
+        new_installs if joined and new_installs is not None else tables["installs"],
+        is_paid(settings) & F.col("day").between(0, settings.horizon),
+        lambda matched: matched.groupBy(*CELL).agg(*named(**ADD_SUMS)),
+    )
+    for entry in sorted({*joined, name} - merged):
+        cells = with_tier(join.matches.read_batch(entry), tables["country_tier"])
         table.accumulate(entry, summarise(cells), keep_greatest=["last_loaded_at"])
-        waiting.apply(entry, changes.where("install_pk IS NOT NULL"))
-
-    for unfinished in journal.applied() - waiting.applied():
-        carry_out(unfinished)
-    if name not in table.applied():
-        retried = waiting.read(among=None if new_installs is None else key_set(new_installs.select("install_pk")))
-        journal.apply(name, _changes(name, load, retried, tables["installs"], settings))
-        carry_out(name)
-
-
-def _changes(name: str, load: DataFrame, waiting: DataFrame, installs: DataFrame, settings: Settings) -> DataFrame:
-    """Sums that now count in a ``CELL``, or start or stop waiting under a ``WAITING_KEY``, or both.
-
-    The load is read once and summed per install and date, which leaves no hot key. Only the installs that it or the
-    waiting sums name are joined.
-    """
-    arrived = daily_revenue(load, revenue_rows="count(*)", last_loaded_at="max(loaded_at)")
-    sums = materialize(arrived.withColumn("load", F.lit(name)).unionByName(waiting))
-    known = only_keys(installs, key_set(sums.select("install_pk"))).selectExpr("*", "true AS is_known")
-    joined = sums.join(known, "install_pk", "left").select("*", *named(day=cohort_age(), deleted="is_known IS TRUE"))
-    counts = is_paid(settings) & F.col("day").between(0, settings.horizon)
-    moves = (F.col("load") == name) != F.col("deleted")
-    cell = (F.when(counts, F.col(column)).alias(column) for column in CELL)
-    waiting_key = (F.when(moves, F.col(column)).alias(column) for column in WAITING_KEY)
-    return joined.where(counts | moves).groupBy(*cell, *waiting_key, "deleted").agg(*named(**ADD_SUMS))
 
 
 def monthly_loads(rows: DataFrame, settings: Settings) -> list[tuple[str, DataFrame]]:
@@ -163,6 +139,18 @@ def monthly_loads(rows: DataFrame, settings: Settings) -> list[tuple[str, DataFr
     ]
 
 
+def loads_by_arrival(tables: Warehouse, settings: Settings) -> Iterator[tuple[str, DataFrame, DataFrame]]:
+    """The ``monthly_loads`` of revenue, each with the installs first delivered in it.
+
+    An install that the load log lacks counts as there from the start.
+    """
+    delivered = tables["install_arrivals"].groupBy("install_pk").agg(*named(loaded_at="min(loaded_at)"))
+    arrival = F.expr("coalesce(loaded_at, timestamp_seconds(0))")
+    installs = materialize(tables["installs"].join(delivered, "install_pk", "left").withColumn("loaded_at", arrival))
+    new_installs = dict(monthly_loads(installs, settings))
+    return ((name, load, new_installs[name]) for name, load in monthly_loads(tables["user_revenue"], settings))
+
+
 def checkpoint_revenue_incremental(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Build a new table of cumulative checkpoint revenue load by load, and return it.
 
@@ -179,21 +167,34 @@ def checkpoint_revenue_incremental(spark: SparkSession, source: Source, settings
 def checkpoint_revenue_by_arrival(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Build a new table of cumulative checkpoint revenue with the installs, too, arriving load by load.
 
-    A load sees only the installs delivered by its end, so earlier revenue has to wait for them. An install that the
-    load log lacks counts as there from the start. The result equals one computation over everything.
+    A load sees only the installs delivered by its end, so earlier revenue has to wait for them. The result equals one
+    computation over everything.
     """
     tables = Warehouse.open(spark, source)
     table = checkpoint_revenue_table(spark, output_folder(spark))
-    delivered = tables["install_arrivals"].groupBy("install_pk").agg(*named(loaded_at="min(loaded_at)"))
-    arrival = F.expr("coalesce(loaded_at, timestamp_seconds(0))")
-    installs = materialize(tables["installs"].join(delivered, "install_pk", "left").withColumn("loaded_at", arrival))
-    new_installs, known = dict(monthly_loads(installs, settings)), installs.where("false")
-    for name, load in monthly_loads(tables["user_revenue"], settings):
-        known = known.union(new_installs[name])
-        merge_checkpoint_revenue(table, name, load, tables.replacing(installs=known), settings, new_installs[name])
+    for name, load, installs in loads_by_arrival(tables, settings):
+        merge_checkpoint_revenue(table, name, load, tables.replacing(installs=installs), settings)
     return table.read()
 
 
+def revenue_wait_by_load(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """How much of each load's revenue found its install at once, in a later load, or not yet.
+
+    That shows how far cohort sums lag behind the revenue feed. ``matched_in`` is null for what still waits. Rows
+    without an install key or a date can never count and are left out.
+    """
+    folder, loads = output_folder(spark), ("arrived_in", "matched_in")
+    matches = BatchTable(spark, f"{folder}/matches", {**dict.fromkeys(loads, "STRING"), **SUMS})
+    join = InstallJoin(folder, matches, settings.buckets)
+
+    def by_load(name: str | None, sums: DataFrame) -> DataFrame:
+        return sums.withColumn("matched_in", F.lit(name).cast("string")).groupBy(*loads).agg(*named(**ADD_SUMS))
+
+    for name, load, installs in loads_by_arrival(Warehouse.open(spark, source), settings):
+        join.apply(name, load, installs, F.lit(True), partial(by_load, name))
+    return matches.read().unionByName(by_load(None, join.waiting())).select(*loads, "revenue_rows", "revenue")
+
+
 def payback_report_incremental(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Build a new table of cohort revenue load by load, and run the report from it instead of the revenue rows."""
     tables, folder = Warehouse.open(spark, source), output_folder(spark)

@@ -49,6 +49,8 @@ class Settings:
         decay_start: Number of early day-on-day ratios left out of the decay estimate.
         season_year: The year whose weeks supply the growth for a campaign's season.
         batch_size: Most report rows per stored file or database batch.
+        buckets: Into how many buckets a new merge or stream divides what it stores per install. One task reads a
+            bucket, so choose it for the size that the history will reach. 0 takes the session's shuffle partitions.
     """
 
     run_date: date = date(2022, 10, 15)
@@ -67,6 +69,7 @@ class Settings:
     decay_start: int = 20
     season_year: int = 2021
     batch_size: int = 10_000
+    buckets: int = 0
 
     def __post_init__(self) -> None:
         days = list(self.report_days)
@@ -78,8 +81,8 @@ class Settings:
             raise ValueError(f"{self.young_app!r} cannot be both young and mature")
         if min(self.young_lookback, self.campaign_lookback, self.batch_size) < 1:
             raise ValueError("lookbacks and the batch size must be positive")
-        if min(self.min_installs, self.decay_start) < 0:
-            raise ValueError("min_installs and decay_start must not be negative")
+        if min(self.min_installs, self.decay_start, self.buckets) < 0:
+            raise ValueError("min_installs, decay_start and buckets must not be negative")
 
     @property
     def apps(self) -> tuple[str, ...]:

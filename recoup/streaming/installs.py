@@ -1,9 +1,9 @@
 """Jobs that follow single installs through the revenue feed.
 
 Every batch is summed per install and date before anything is keyed by install alone, so a catch-all id with
-a large share of the rows never lands in one task. Stored tables are narrowed to the installs of the batch before
-anything is shuffled, so what a batch shuffles and writes does not grow with the history. Their files are sorted by
-install, so a batch also skips the pages that lie in the wide gaps between its installs.
+a large share of the rows never lands in one task. What the jobs remember per install is bucketed by install, so a batch
+of any size shuffles none of it. Its files are also sorted by install, so a small batch skips the pages that lie in the
+wide gaps between its installs.
 """
 
 from pyspark.sql import DataFrame
@@ -16,13 +16,13 @@ from recoup.functions.windows import in_order
 from recoup.operators.joins import key_set
 from recoup.operators.revenue import daily_revenue
 from recoup.operators.scope import is_paid
-from recoup.runtime import materialize
+from recoup.plans.install_join import InstallJoin
 from recoup.sources.batches import BatchTable, KeyedTable
+from recoup.sources.bucketed import BucketedTable, bucketed_folder
 from recoup.sources.schemas import INSTALLS
 from recoup.streaming.job import StreamJob
 
 INSTALL_DAY = {"install_pk": "BIGINT", "date": "DATE", "revenue": MONEY}
-COUNTED_INSTALL_DAY = {**INSTALL_DAY, "revenue_rows": "BIGINT"}
 FIRST_WEEK_DAYS = (1, 3, 7)
 
 
@@ -36,20 +36,11 @@ class FirstWeekRevenue(StreamJob):
     feeds = ("installs", "user_revenue")
 
     @property
-    def installs(self) -> BatchTable:
-        """Every install that has arrived, paid or not."""
-        return BatchTable(self.spark, f"{self.folder}/installs", INSTALLS, sorted_by="install_pk")
-
-    @property
-    def waiting(self) -> KeyedTable:
-        """Daily revenue whose install has not arrived, by the batch that brought it."""
-        schema, key = {**COUNTED_INSTALL_DAY, "batch": "STRING"}, ("install_pk", "date", "batch")
-        return KeyedTable(self.spark, f"{self.folder}/waiting_revenue", schema, key, sorted_by="install_pk")
-
-    @property
-    def matches(self) -> BatchTable:
-        """First-week revenue beside its paid install."""
-        return BatchTable(self.spark, f"{self.folder}/matches", {**INSTALLS, **COUNTED_INSTALL_DAY})
+    def join(self) -> InstallJoin:
+        """The installs, the waiting revenue, and as matches the first-week revenue beside its paid install."""
+        schema = {**INSTALLS, **INSTALL_DAY, "revenue_rows": "BIGINT"}
+        matches = BatchTable(self.spark, f"{self.folder}/matches", schema, condense=lambda rows: rows)
+        return InstallJoin(self.folder, matches, self.settings.buckets)
 
     def prepare(self, installs: DataFrame, revenue: DataFrame) -> DataFrame:
         """Both feeds as one stream, so that they share one saved position."""
@@ -57,26 +48,14 @@ class FirstWeekRevenue(StreamJob):
         return tagged.unionByName(revenue.selectExpr("*", "false AS is_install"), allowMissingColumns=True)
 
     def apply(self, name: str, batch: DataFrame) -> None:
-        """Store new installs, then new matches, then who still waits; a replay resumes at the first one missing."""
-        self.installs.apply(name, batch.where("is_install"))
-        arrived = daily_revenue(batch.where("NOT is_install"), revenue_rows="count(*)", batch=f"'{name}'")
-        released = self.waiting.read(among=key_set(self.installs.read_batch(name).select("install_pk")))
-        revenue = materialize(arrived.unionByName(released))
-        known = self.installs.read(among=key_set(revenue.select("install_pk"))).selectExpr("*", "true AS is_known")
-        is_match = is_paid(self.settings) & F.expr(f"{cohort_age()} BETWEEN 0 AND {FIRST_WEEK_DAYS[-1]}")
-        # A row changes the waiting table if it is new and unknown, or was waiting and is now known.
-        outcomes = materialize(
-            revenue.join(known, "install_pk", "left")
-            .select("*", is_match.alias("is_match"), *named(moves=f"(batch = '{name}') = (is_known IS NULL)"))
-            .where("is_match OR moves")
-        )
-        self.matches.apply(name, outcomes.where("is_match"))
-        self.waiting.apply(name, outcomes.where("moves").selectExpr("*", "is_known IS NOT NULL AS deleted"))
+        """Store the matches that the batch's installs and revenue complete."""
+        is_match = is_paid(self.settings) & F.col("day").between(0, FIRST_WEEK_DAYS[-1])
+        self.join.apply(name, batch.where("NOT is_install"), batch.where("is_install").select(*INSTALLS), is_match)
 
     def read(self) -> DataFrame:
         """One row per paid install that has first-week revenue so far."""
         through = {f"revenue_{day}": money_total("revenue", f"{cohort_age()} <= {day}") for day in FIRST_WEEK_DAYS}
-        installs = self.matches.read().groupBy("install_pk", "install_date", "app_name", "source")
+        installs = self.join.matches.read().groupBy("install_pk", "install_date", "app_name", "source")
         return installs.agg(*named(revenue_rows="sum(revenue_rows)", **through))
 
 
@@ -91,10 +70,10 @@ class ValueMilestones(StreamJob):
     milestones = (1, 5, 20)
 
     @property
-    def ledger(self) -> BatchTable:
-        """Revenue per install and date."""
-        path = f"{self.folder}/ledger"
-        return BatchTable(self.spark, path, INSTALL_DAY, condense=daily_revenue, sorted_by="install_pk")
+    def ledger(self) -> BucketedTable:
+        """Revenue per install and date, by batch. A batch counts once ``table`` has taken it."""
+        folder, buckets = bucketed_folder(self.spark, self.folder, self.settings.buckets)
+        return BucketedTable(self.spark, f"{folder}/ledger", INSTALL_DAY, buckets)
 
     @property
     def table(self) -> KeyedTable:
@@ -105,29 +84,33 @@ class ValueMilestones(StreamJob):
 
     def apply(self, name: str, batch: DataFrame) -> None:
         """Book the batch, then upsert the milestones that changed and withdraw those that no longer hold."""
-        self.ledger.apply(name, daily_revenue(batch))
-        touched = key_set(self.ledger.read_batch(name).select("install_pk"))
-        reached = self._reached(self.ledger.read(among=touched))
-        stored = self.table.read(among=touched)
-        stored = stored.selectExpr(*self.table.key, "reached_date AS stored_date", "revenue_to_date AS stored_revenue")
-        changes = (
-            reached.join(stored, list(self.table.key), "full")
-            .where("NOT (reached_date <=> stored_date AND revenue_to_date <=> stored_revenue)")
-            .selectExpr("*", "reached_date IS NULL AS deleted")
-        )
-        self.table.apply(name, changes)
+        if name in (finished := self.table.applied()):
+            return
+        ledger = self.ledger
+        ledger.compact(finished, daily_revenue)
+        ledger.write(name, daily_revenue(batch))
+        entries = ledger.read({*finished, name}, among=key_set(ledger.read([name]).select("install_pk")))
+        self.table.apply(name, self._changes(entries.withColumn("is_new", F.col("load") == name)))
 
     def read(self) -> DataFrame:
         """One row per install and milestone that it has reached."""
         return self.table.read()
 
-    def _reached(self, ledger: DataFrame) -> DataFrame:
-        to_date = money(f"sum(revenue) {in_order(['install_pk'], 'date', 'RANGE UNBOUNDED PRECEDING')}")
+    def _changes(self, entries: DataFrame) -> DataFrame:
+        """The ledger gives the milestones both with and without the new entries, so the stored ones are not read."""
+        to_date = in_order(["install_pk"], "date", "RANGE UNBOUNDED PRECEDING")
+        totals = named(now=money(f"sum(revenue) {to_date}"), before=money(f"sum(IF(is_new, 0, revenue)) {to_date}"))
+
+        def first(total: str, value: str) -> str:
+            return f"min_by({value}, date) FILTER (WHERE {total} >= milestone)"
+
+        reached = named(reached_date=first("now", "date"), revenue_to_date=first("now", "now"))
         return (
-            ledger.selectExpr("install_pk", "date", f"{to_date} AS to_date")
-            .where(f"to_date >= {min(self.milestones):d}")
+            entries.select("install_pk", "date", *totals)
+            .where(f"greatest(now, before) >= {min(self.milestones):d}")
             .selectExpr("*", f"explode(array({int_list(self.milestones)})) AS milestone")
-            .where("to_date >= milestone")
             .groupBy("install_pk", "milestone")
-            .agg(*named(reached_date="min(date)", revenue_to_date="min_by(to_date, date)"))
+            .agg(*reached, *named(earlier_date=first("before", "date"), earlier_revenue=first("before", "before")))
+            .where("NOT (reached_date <=> earlier_date AND revenue_to_date <=> earlier_revenue)")
+            .selectExpr("*", "reached_date IS NULL AS deleted")
         )

@@ -17,8 +17,8 @@ from recoup.streaming.job import AggregateJob, StreamJob
 class CohortRevenue(StreamJob):
     """Revenue per daily cohort and age, so that curves need no full recomputation.
 
-    Each batch is merged like a load. Installs and tiers are looked up as they are at that moment, and revenue
-    that arrives before its install is counted by the first batch that finds the install.
+    Each batch is merged like a load. It takes in the install files that have been added since the last one, and only
+    their installs' waiting revenue is looked at again. Tiers are looked up as they are at that moment.
     """
 
     feeds = ("user_revenue",)

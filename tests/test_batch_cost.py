@@ -1,10 +1,14 @@
-"""What a small batch costs must not depend on how much history is stored."""
+"""What a batch costs must not depend on how much history is stored."""
+
+from dataclasses import replace
 
 import pytest
 
+from recoup import Warehouse
 from recoup.operators.joins import key_set, only_keys
 from recoup.plans.incremental import checkpoint_revenue_table, merge_checkpoint_revenue
 from recoup.streaming.installs import FirstWeekRevenue, ValueMilestones
+from recoup.streaming.revenue import CohortRevenue
 from tests.metrics import traffic_of
 from tests.samples import SMALL, rows_of, warehouse
 
@@ -72,6 +76,7 @@ def test_a_merge_reads_only_the_install_pages_of_its_load(session, tmp_path):
         installs_of(session.range(history, numPartitions=1)).write.parquet(f"{folder}/installs")
         tables = warehouse(session).replacing(installs=session.read.parquet(f"{folder}/installs"))
         table, load = checkpoint_revenue_table(session, folder), revenue_of(oldest_and_newest(session, history))
+        merge_checkpoint_revenue(table, "history", load.limit(0), tables, SMALL)
         traffic = traffic_of(session, tmp_path, lambda: merge_checkpoint_revenue(table, "small", load, tables, SMALL))
         assert rows_of(table.read().where("day = 6"), "revenue_rows") == [(200,)]
         return traffic
@@ -79,6 +84,51 @@ def test_a_merge_reads_only_the_install_pages_of_its_load(session, tmp_path):
     assert_same_cost(*map(cost, HISTORIES))
 
 
+class CheckpointMerge(CohortRevenue):
+    """The merge into checkpoint revenue, in the shape of a streaming job."""
+
+    table = property(lambda self: checkpoint_revenue_table(self.spark, self.folder))
+
+    def apply(self, name, batch):
+        merge_checkpoint_revenue(self.table, name, batch, self.static, self.settings)
+
+
+@pytest.mark.parametrize(
+    ("job_type", "earnings"),
+    [
+        (CheckpointMerge, "max(revenue_rows)"),
+        (CohortRevenue, "sum(revenue_rows)"),
+        (FirstWeekRevenue, "sum(revenue_rows)"),
+        (ValueMilestones, "count(*)"),
+    ],
+)
+def test_a_batch_of_too_many_keys_to_broadcast_shuffles_nothing_stored(
+    shuffling_spark, tmp_path, monkeypatch, job_type, earnings
+):
+    spark = shuffling_spark
+    monkeypatch.setattr("recoup.operators.joins.FEW_KEYS", 0)
+
+    def cost(history):
+        folder = tmp_path / str(history)
+        job = job_type(spark, str(folder / "job"), Warehouse.open(spark, folder), replace(SMALL, buckets=3))
+        warehouse(spark)["country_tier"].write.parquet(f"{folder}/country_tier.parquet")
+
+        def batch_of(installed, earning):
+            installs_of(installed).write.parquet(f"{folder}/installs.parquet", mode="append")
+            return job.prepare(*[installs_of(installed), revenue_of(earning)][-len(job.feeds) :])
+
+        # A tenth of the history's revenue has to wait. The batch brings 50 of its installs and repeats 50 others.
+        job.apply("history", batch_of(spark.range(0, history, 1, 2), spark.range(0, history * 11 // 10, 1, 2)))
+        batch = batch_of(spark.range(history - 50, history + 50, 1, 1), oldest_and_newest(spark, history))
+        traffic = traffic_of(spark, tmp_path, lambda: job.apply("large", batch))
+        beyond_history = history // 10 if job_type is ValueMilestones else 50
+        assert rows_of(job.read(), earnings) == [(history + beyond_history + 200,)]
+        return traffic
+
+    short, long = map(cost, HISTORIES)
+    assert 0 < long.shuffled == short.shuffled < 2000 and long.written == short.written <= 3 * 200
+
+
 def test_a_merge_reads_its_load_once_and_sums_it_before_any_shuffle(session, tmp_path):
     rows, folder = 50_000, str(tmp_path / "load")
     revenue_of(session.range(rows, numPartitions=2).selectExpr("id % 10 AS id")).write.parquet(folder)

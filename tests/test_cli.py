@@ -4,7 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from recoup import cli
-from recoup.plans.incremental import checkpoint_revenue_table, waiting_revenue
+from recoup.plans.incremental import checkpoint_revenue_table, install_join
+from recoup.plans.release import ReleaseHeld
 from recoup.sources.schemas import SOURCE_TABLES
 from recoup.streaming.revenue import RevenueLanding
 from tests.samples import SMALL, arrow_table, rows_of, small_world
@@ -65,12 +66,22 @@ def test_new_installs_release_the_revenue_that_waited_for_them(spark, source, tm
         pq.write_table(arrow_table(SOURCE_TABLES[name], rows), early / f"{name}.parquet")
     table, common = checkpoint_revenue_table(spark, str(tmp_path)), f"--output {tmp_path} {OPTIONS}"
     cli.main(f"merge-revenue first {source}/user_revenue.parquet --source {early} {common}".split())
-    assert table.read().isEmpty() and not waiting_revenue(table).read().isEmpty()
+    assert table.read().isEmpty() and not install_join(table).waiting().isEmpty()
     arrived = f"--source {source} --new-installs {source}/installs.parquet"
     cli.main(f"merge-revenue second {early}/user_revenue.parquet {arrived} {common}".split())
     assert table.read().count() == 9
 
 
+def test_a_release_is_held_at_the_given_change_and_leaves_its_outputs_for_inspection(spark, source, tmp_path, capsys):
+    release = f"release --source {source} --output {tmp_path} {OPTIONS}"
+    cli.main(release.split())
+    with pytest.raises(ReleaseHeld, match="cost went from 150.0000 to 100.0000") as held:
+        cli.main(f"{release} --campaign-lookback 8 --allowed-change 0.3".split())
+    capsys.readouterr()
+    cli.main(f"settle --output {tmp_path}".split())
+    assert sorted(area.removeprefix("file:") in str(held.value) for area in capsys.readouterr().out.split()) == [0, 1]
+
+
 def test_stream(spark, source, tmp_path):
     spark.read.parquet(f"{source}/user_revenue.parquet").write.parquet(f"{tmp_path}/feeds/user_revenue")
     cli.main(f"stream revenue-landing --feeds {tmp_path}/feeds --output {tmp_path}".split())

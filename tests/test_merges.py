@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from recoup.operators.joins import key_set
-from recoup.plans.incremental import checkpoint_revenue_table, merge_checkpoint_revenue, waiting_revenue
+from recoup.plans.incremental import checkpoint_revenue_table, install_join, merge_checkpoint_revenue
 from recoup.plans.restatements import RestatedAttribution
 from recoup.sources.batches import BatchTable, KeyedTable
 from recoup.sources.schemas import ATTRIBUTION, RESTATEMENTS, USER_REVENUE
@@ -79,7 +79,8 @@ def test_late_revenue_changes_old_cohorts_once(spark, tmp_path):
     ]
 
 
-def test_revenue_waits_for_its_install_even_across_a_stop(shuffling_spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("stopped_write", ["cells", "checkpoint_revenue"])
+def test_revenue_waits_for_its_install_even_across_a_stop(shuffling_spark, tmp_path, monkeypatch, stopped_write):
     spark, apply = shuffling_spark, BatchTable.apply
     table = checkpoint_revenue_table(spark, str(tmp_path))
     installs = [install(1), install(2), install(3, source="Organic"), install(4), install(5)]
@@ -89,19 +90,19 @@ def test_revenue_waits_for_its_install_even_across_a_stop(shuffling_spark, tmp_p
         tables = warehouse(spark, installs=installs[:known])
         merge_checkpoint_revenue(table, name, frame(spark, USER_REVENUE, rows), tables, SMALL)
 
-    def stop_before_waiting(target, name, rows):
-        if target.path.endswith("waiting"):
+    def apply_or_stop(target, name, rows):
+        if target.path.endswith(stopped_write):
             raise RuntimeError("planned stop")
         apply(target, name, rows)
 
     merge("first", known=1, amount=1)
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="planned stop"):
-        patched.setattr(BatchTable, "apply", stop_before_waiting)
+        patched.setattr(BatchTable, "apply", apply_or_stop)
         merge("second", known=3, amount=2)
     merge("third", known=4, amount=0)
     merge("second", known=4, amount=2)
     assert rows_of(table.read().where("day = 6"), "revenue_cumulative", "revenue_rows") == [(30330, 6)]
-    assert rows_of(waiting_revenue(table).read(), "install_pk", "load") == [(5, "first"), (5, "second")]
+    assert rows_of(install_join(table).waiting(), "install_pk", "arrived_in") == [(5, "first"), (5, "second")]
 
 
 def test_named_installs_release_their_revenue_and_a_plain_merge_catches_up(spark, tmp_path):
@@ -111,10 +112,10 @@ def test_named_installs_release_their_revenue_and_a_plain_merge_catches_up(spark
     tables, nothing = warehouse(spark, installs=installs), frame(spark, USER_REVENUE, [])
     merge_checkpoint_revenue(table, "named", nothing, tables, SMALL, tables["installs"].where("install_pk = 1"))
     assert rows_of(table.read().where("day = 6"), "revenue_cumulative") == [(1,)]
-    assert rows_of(waiting_revenue(table).read(), "install_pk") == [(2,)]
+    assert rows_of(install_join(table).waiting(), "install_pk") == [(2,)]
     merge_checkpoint_revenue(table, "plain", nothing, tables, SMALL)
     assert rows_of(table.read().where("day = 6"), "revenue_cumulative") == [(11,)]
-    assert rows_of(waiting_revenue(table).read()) == []
+    assert rows_of(install_join(table).waiting()) == []
 
 
 def test_small_batches_are_merged_with_each_other_and_not_with_the_base(spark, tmp_path):

@@ -125,12 +125,12 @@ def test_first_week_revenue_matches_whichever_side_comes_first(spark, tmp_path,
     early, late, organic, unknown = install(1), install(2), install(3, source="Organic"), install(4)
     waiting = earnings(late, {-1: 9, 1: 1, 7: 2, 8: 9}) + earnings(organic, {0: 9}) + earnings(unknown, {0: 9})
     deliver(FirstWeekRevenue, installs=[early], user_revenue=waiting)
-    stop_once_before(monkeypatch, "waiting_revenue")
+    stop_once_before(monkeypatch, "matches")
     with pytest.raises(StreamingQueryException, match="planned stop"):
         deliver(FirstWeekRevenue, installs=[late, organic], user_revenue=earnings(early, {2: None}))
     result = deliver(FirstWeekRevenue, user_revenue=earnings(late, {1: 4}))
     assert rows_of(result, "install_pk", *result.columns[4:]) == [(1, 1, 0, 0, 0), (2, 3, 5, 5, 7)]
-    assert rows_of(FirstWeekRevenue(spark, str(tmp_path / "job")).waiting.read(), "install_pk") == [(4,)]
+    assert rows_of(FirstWeekRevenue(spark, str(tmp_path / "job")).join.waiting(), "install_pk") == [(4,)]
 
 
 def test_late_rows_move_and_undo_milestones(deliver, monkeypatch):
