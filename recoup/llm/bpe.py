@@ -3,6 +3,10 @@
 A word is a set of rows, one for each token and position. The rows join the merge table, each word contracts its
 leftmost pair of lowest rank, and that repeats until no word has a pair left to merge. Decoding concatenates the
 tokens' bytes in order. Nothing is shuffled: each partition is encoded where it lies.
+
+A step costs a word's length, so a long word is contracted in short stretches, and again around each seam where that
+made a difference. Tokens are a word's encoding exactly if every two neighbours, encoded by themselves, stay apart: the
+first merge across a seam in the whole word would be made between those two as well.
 """
 
 import base64
@@ -18,13 +22,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recoup.llm.columns import computed, flat_bytes, offsets_of, slices, whole_text, with_fields
+from recoup.llm.columns import computed, cut_bytes, flat_bytes, offsets_of, slices, whole_text, with_fields
 from recoup.llm.words import SPLIT_PATTERN, WordCache, join_lists
 
 # One statement works on this many token rows, plus at most one word or text.
 ROWS_PER_STATEMENT = 1 << 18
 
-LONG_WORD_BYTES = 48
+# The length of a first stretch, and how far the second one reaches to either side of a seam. That doubles each time.
+STRETCH_BYTES = 48
+FIRST_REACH = 6
 
 # Two tokens merge if their bytes, held as hexadecimal text, together are a token. Its id is the merge's rank.
 MERGE_TABLE = """
@@ -62,8 +68,8 @@ SELECT word, pos, token FROM state WHERE is_done
 """
 
 # One pair a step would take a million steps for a million equal letters. Where ranks only rise, the lowest pair's
-# other occurrences are bound to come next, from left to right, so a long word takes them all in the same step. In a
-# run of overlapping occurrences, every second row is absorbed by the one before it.
+# other occurrences are bound to come next, from left to right, so a long stretch takes them all in the same step. In
+# a run of overlapping occurrences, every second row is absorbed by the one before it.
 CONTRACT_REPEATED_PAIRS = """
 WITH RECURSIVE state(word, pos, token, is_done) AS (
     SELECT word, pos, token, false FROM given
@@ -131,6 +137,8 @@ class Codec:
         if any(bytes([byte]) not in self._ids for byte in range(256)):
             raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
         self._byte_ids = np.array([self._ids[bytes([byte])] for byte in range(256)], np.int32)
+        self._lengths = np.zeros(max(self._ids.values()) + 1, np.int64)
+        self._lengths[list(self._ids.values())] = list(map(len, self._ids))
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._cache = WordCache(self._encode_runs)
 
@@ -161,15 +169,42 @@ class Codec:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A word that is a token stays whole; any other is contracted from its bytes."""
         whole = np.array([self._ids.get(word, -1) for word in words.to_pylist()], np.int32)
-        is_long = pc.binary_length(words).to_numpy() > LONG_WORD_BYTES
+        kept, others = np.flatnonzero(whole >= 0), np.flatnonzero(whole < 0)
+        encoded = [pa.ListArray.from_arrays(np.arange(len(kept) + 1), whole[kept]), self._stitch(words.take(others))]
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([kept, others])))
+
+    def _stitch(self, words: pa.Array) -> pa.ListArray:
+        """Contract words stretch by stretch, until no seam within a word is left that two tokens would merge across."""
+        data, edges = flat_bytes(words)
+        place_in_word = np.arange(len(data)) - np.repeat(edges[:-1], np.diff(edges))
+        bounds = np.append(np.flatnonzero(place_in_word % STRETCH_BYTES == 0), len(data))
+        starts, stops, cuts, reach = bounds[:-1], bounds[1:], bounds, FIRST_REACH
+        token_at = np.full(len(data), -1, np.int32)
+        while len(starts):
+            places, ids = self._contract_stretches(data, starts, stops)
+            token_at[places] = -1
+            token_at[places[offsets_of(self._lengths[ids.flatten()])[:-1]]] = ids.flatten()
+            cuts = np.append(np.flatnonzero(token_at >= 0), len(data))
+
+            seams = cuts.searchsorted(np.setdiff1d([starts, stops], edges))
+            _, alone = self._contract_stretches(data, cuts[seams - 1], cuts[seams + 1])
+            broken = cuts[seams[pc.list_element(alone, 0).to_numpy() != token_at[cuts[seams - 1]]]]
+            (starts, stops), reach = _stretches_around(broken, reach, cuts, edges), 2 * reach
+        return pa.ListArray.from_arrays(cuts.searchsorted(edges), token_at[cuts[:-1]])
+
+    def _contract_stretches(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple:
+        """The places of all bytes in the stretches, and the ids of each stretch on its own."""
+        offsets = offsets_of(stops - starts)
+        places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], stops - starts)
+        coded = cut_bytes(data[places], offsets).dictionary_encode()
+        is_long = pc.binary_length(coded.dictionary).to_numpy() > STRETCH_BYTES
         is_long &= is_long.any() and self._ranks_only_rise
-        kept, short, long = map(np.flatnonzero, (whole >= 0, (whole < 0) & ~is_long, (whole < 0) & is_long))
+        short, long = np.flatnonzero(~is_long), np.flatnonzero(is_long)
         encoded = [
-            pa.ListArray.from_arrays(np.arange(len(kept) + 1), whole[kept]),
-            self._contract(words.take(short), CONTRACT_LEFTMOST_PAIRS),
-            self._contract(words.take(long), CONTRACT_REPEATED_PAIRS),
+            self._contract(coded.dictionary.take(short), CONTRACT_LEFTMOST_PAIRS),
+            self._contract(coded.dictionary.take(long), CONTRACT_REPEATED_PAIRS),
         ]
-        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([kept, short, long])))
+        return places, pa.concat_arrays(encoded).take(np.argsort(np.concatenate([short, long]))[coded.indices])
 
     def _contract(self, words: pa.Array, statement: str, merges: str = "merges") -> pa.ListArray:
         if not len(words):
@@ -207,6 +242,15 @@ class Codec:
         return self._database.sql(statement).to_arrow_table()
 
 
+def _stretches_around(seams: np.ndarray, reach: int, cuts: np.ndarray, edges: np.ndarray) -> tuple:
+    """Starts and stops of the whole tokens within ``reach`` of each seam and in its word. Overlapping ones join."""
+    word = edges.searchsorted(seams)
+    starts = cuts[cuts.searchsorted(np.maximum(seams - reach, edges[word - 1]), "right") - 1]
+    stops = cuts[cuts.searchsorted(np.minimum(seams + reach, edges[word]))]
+    overlaps = np.flatnonzero(starts[1:] < stops[:-1])
+    return np.delete(starts, overlaps + 1), np.delete(stops, overlaps)
+
+
 @lru_cache(maxsize=1)
 def _codec(ranks: bytes) -> Codec:
     """A Python worker keeps its tables and its words from one task to the next."""

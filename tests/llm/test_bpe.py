@@ -57,6 +57,27 @@ def test_long_words_and_tied_pairs(codec, expected):
     assert codec.encode(pa.array(texts)).to_pylist() == [expected(text) for text in texts]
 
 
+def test_the_steps_for_an_unbroken_text_do_not_grow_with_it(codec, expected, tables_dir, monkeypatch):
+    letters = regex.sub(r"\PL", "", "".join(row["text"] for row in stored_rows(tables_dir, "documents")))[:100_000]
+    contract, stretches = codec._contract, []
+
+    def measured(words, *statement):
+        stretches.extend(map(len, words.to_pylist()))
+        return contract(words, *statement)
+
+    assert codec._ranks_only_rise
+    monkeypatch.setattr(codec, "_contract", measured)
+    assert codec.encode(pa.array([letters])).to_pylist() == [expected(letters)]
+    assert sum(length**2 for length in stretches) < 100 * len(letters)
+
+
+@settings(deadline=None, max_examples=15)
+@given(st.lists(st.lists(st.tuples(st.sampled_from(["a", "ha", "the", "ing", "é", "漢"]), st.integers(1, 60)))))
+def test_seams_inside_repeats_are_mended(codec, expected, words):
+    texts = ["", *("".join(unit * count for unit, count in word) for word in words)]
+    assert codec.encode(pa.array(texts)).to_pylist() == [expected(text) for text in texts]
+
+
 def test_ranks_out_of_training_order_still_take_the_leftmost_lowest_pair():
     tokens = [*(bytes([byte]) for byte in range(256)), b"aba", b"ab", b"xyz"]
     ranks = b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
