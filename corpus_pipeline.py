@@ -5,12 +5,20 @@ return documents with the columns that they were given. Every stage accepts null
 texts, repeated rows, extra columns and an empty table.
 """
 
+import os
+import secrets
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from recoup.llm.columns import scratch_name, whole_text
 from recoup.llm.language import fit_languages, keep_known_languages
+from recoup.llm.packing import assemble_sequences
 from recoup.llm.pseudonyms import pseudonymise
 from recoup.llm.quality import fit_quality, keep_good
-from recoup.llm.queries import packing_plan, pseudonym_key, read_table
+from recoup.llm.queries import KEY_VARIABLE, packed_with_ids, read_table
+from recoup.llm.secret_scan import mask_secrets
 from recoup.llm.simhash import drop_near_duplicates
 from recoup.runtime import output_folder
 from recoup.sources.files import literal
@@ -33,13 +41,22 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with pseudonyms in its text. They keep the text's length, so ``n_chars`` stays true."""
-    return pseudonymise(docs, pseudonym_key(), spans=None)
+    """Keep every row, with its credentials masked and pseudonyms for its personal data. ``n_chars`` follows the text.
+
+    Without a key in the environment, a random one is used and thrown away.
+    """
+    if not (key := os.environ.get(KEY_VARIABLE, "").encode()):
+        warnings.warn(f"{KEY_VARIABLE} is not set, so no one can restore or repeat these pseudonyms", stacklevel=2)
+    before, length = scratch_name("length"), F.length(whole_text("text"))
+    replaced = pseudonymise(mask_secrets(docs.withColumn(before, length)), key or secrets.token_bytes(), spans=None)
+    if "n_chars" in docs.columns:
+        replaced = replaced.withColumn("n_chars", F.col("n_chars") + (length - F.col(before)))
+    return replaced.drop(before)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence. A null or empty text is a piece of one token."""
-    return packing_plan(docs)
+    """Place every piece of every document, with its ids, in a sequence. A null or empty text is one token."""
+    return packed_with_ids(docs)
 
 
 STAGES = [
@@ -52,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply ``STAGES`` to the folder's documents, and return the packing plan.
+    """Apply ``STAGES`` to the folder's documents, store the training ``sequences``, and return the packed pieces.
 
     Each stage's result is stored as Parquet under its name in ``output``, by default a new folder inside
     ``spark.checkpoint.dir``, and read back for the next. Nothing that is already there is overwritten.
@@ -61,4 +78,5 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(literal(f"{folder}/{name}"))
+    assemble_sequences(docs).write.parquet(f"{folder}/sequences")
     return docs

@@ -2,8 +2,8 @@
 
 A value that passes its format's validation is read as a number, moved on by a keyed Feistel permutation until it is
 valid again, and written back with the original's separators. So a card stays a card that passes its check digit,
-and a date a real date. The same value gets the same pseudonym in every document, with no table of values and no
-shuffle, and whoever holds the key can reverse it.
+and a date a real date. The same value gets the same pseudonym in every document and every spelling, with no table of
+values and no shuffle, and whoever holds the key can reverse it.
 """
 
 import ipaddress
@@ -13,14 +13,19 @@ import string
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.llm.columns import computed, scratch_name, whole_text
 from recoup.llm.feistel import Permutation
+from recoup.llm.letters import UNSPACED, alphabet_of, folded
+
+T = TypeVar("T")
 
 MIN_KEY_BYTES = 16
 
@@ -35,6 +40,9 @@ OCTETS = {width: [str(number) for number in range(256) if len(str(number)) == wi
 # A phone number keeps all but so many last digits, which leaves its country code and links its national spelling.
 NATIONAL_DIGITS = 10
 
+# A longer name or domain is permuted in stretches of so many characters, which keeps the work linear.
+STRETCH = 64
+
 # The countries whose IBANs have each length, as registered under ISO 13616.
 IBAN_COUNTRIES = {
     15: "NO",
@@ -68,7 +76,7 @@ class Cipher:
     key: bytes
     direction: int
 
-    def walk(self, tweak: str, number: int, size: int, write: Callable[[int], str], is_valid: Callable) -> str:
+    def walk(self, tweak: str, number: int, size: int, write: Callable[[int], T], is_valid: Callable) -> T:
         """The next valid value in the keyed order. The original is valid and on the same cycle, so this ends."""
         permutation = Permutation(self.key, tweak, size)
         while True:
@@ -112,13 +120,17 @@ def _digits(value: str) -> list[Field]:
 
 def _replace_email(cipher: Cipher, value: str) -> str:
     """The domain is permuted by itself, so colleagues stay colleagues. Its last label and all capitals stay."""
-    name, domain, ending = re.fullmatch(r"(.+)(@.+)(\.[a-z]+)", value.lower()).groups()
-    name, domain = (
-        cipher.permute(tweak, part, _characters(part, string.ascii_lowercase, string.digits))
-        for tweak, part in (("name", name), ("domain", domain))
-    )
-    pairs = zip(value, name + domain + ending, strict=True)
-    return "".join(new.upper() if old.isupper() else new for old, new in pairs)
+    lower = "".join(map(folded, value))
+    name, domain, ending = re.fullmatch(r"([^@]+)(@.+)(\.[^.]+)", lower).groups()
+    replaced = _replace_letters(cipher, "name", name) + _replace_letters(cipher, "domain", domain) + ending
+    return "".join(new if old == low else new.upper() for old, low, new in zip(value, lower, replaced, strict=True))
+
+
+def _replace_letters(cipher: Cipher, tweak: str, text: str) -> str:
+    def replace(stretch: str) -> str:
+        return cipher.permute(tweak, stretch, _characters(stretch, *set(map(alphabet_of, stretch))))
+
+    return "".join(replace(text[start : start + STRETCH]) for start in range(0, len(text), STRETCH))
 
 
 def _is_iban(value: str) -> bool:
@@ -172,7 +184,13 @@ def _replace_ipv4(cipher: Cipher, value: str) -> str:
 
 
 def _replace_ipv6(cipher: Cipher, value: str) -> str:
-    return cipher.permute("ipv6", value, _characters(value, string.digits, "abcdef", "ABCDEF"))
+    """Zeros that a shorter spelling leaves out take no part, so all spellings permute the same number."""
+    fields = []
+    for group in re.finditer("[^0:][^:]*", value):
+        for at in range(*group.span()):
+            alphabets = (string.digits[at == group.start() :], "abcdef", "ABCDEF")
+            fields += [(slice(at, at + 1), own) for own in alphabets if value[at] in own]
+    return cipher.permute("ipv6", value, fields)
 
 
 def _read_date(value: str) -> tuple[date, str] | None:
@@ -189,31 +207,42 @@ def _read_date(value: str) -> tuple[date, str] | None:
     return None
 
 
-def _replace_date(cipher: Cipher, value: str) -> str:
-    """Another date that has the same order and widths when it is written like this one."""
-    day, order = _read_date(value)
+def _spelling_traits(day: date) -> tuple[bool, ...]:
+    """What decides whether a date shows its padding, its order of day and month, and its length of month names."""
+    return day.day > 9, day.day > 12, day.month > 9, day.month == 5
 
-    def write(number: int) -> str:
-        new = FIRST_DATE + timedelta(number)
-        numbers = iter({"y": new.year, "m": new.month, "d": new.day}[field] for field in order)
 
-        def part(old: re.Match) -> str:
-            number, width = next(numbers), len(old[0])
-            return str(number).zfill(width) if old[0].isdigit() else MONTHS[number - 1][: 3 if width == 3 else None]
-
-        return re.sub(r"\w+", part, value)
+def _replace_date(cipher: Cipher, value: str) -> str:
+    """The next date with the same ``_spelling_traits``, written like this one. So the spelling can be restored too."""
+    day, order = _read_date(value)
+    new = cipher.walk(
+        "date",
+        (day - FIRST_DATE).days,
+        (LAST_DATE - FIRST_DATE).days + 1,
+        lambda number: FIRST_DATE + timedelta(number),
+        lambda other: _spelling_traits(other) == _spelling_traits(day),
+    )
+    numbers = ({"y": new.year, "m": new.month, "d": new.day}[field] for field in order)
 
-    def is_alike(written: str) -> bool:
-        return re.sub(r"\w", "0", written) == re.sub(r"\w", "0", value) and _read_date(written)[1] == order
+    def part(old: re.Match) -> str:
+        number, width = next(numbers), len(old[0])
+        return str(number).zfill(width) if old[0].isdigit() else MONTHS[number - 1][: 3 if width == 3 else None]
 
-    return cipher.walk("date", (day - FIRST_DATE).days, (LAST_DATE - FIRST_DATE).days + 1, write, is_alike)
+    return re.sub(r"\w+", part, value)
 
 
 # A value neither starts nor ends inside a word, a decimal number or a longer dotted number.
 STARTS = r"(?<!\w)(?<!\d\.)"
 ENDS = r"(?!\w|\.\d)"
 
-EMAIL = r"[\w%+-][\w.%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
+# An address may be in any script and of any length. Its name is a whole run of characters, so each run is tried once.
+LETTER = r"[\p{L}\p{M}]"
+NAME_CHARACTERS = (rf"[{LETTER}\p{{N}}_.%+\---{UNSPACED}]", rf"[[{LETTER}&&{UNSPACED}]\p{{N}}_.%+\-]")
+NAME = "|".join(f"(?<!{own}){own}++" for own in NAME_CHARACTERS)
+DOMAIN = rf"(?:[{LETTER}\p{{N}}\-]++\.)+(?:[{LETTER}--{UNSPACED}]{{2,}}|[{LETTER}&&{UNSPACED}]{{2,}})"
+EMAIL = Format("email", rf"(?:\G{NAME_CHARACTERS[0]}++|{NAME})@{DOMAIN}", bool, _replace_email)
+ANY_EMAIL = regex.compile(EMAIL.pattern, regex.V1)
+
 # A country's length tells where its IBAN ends when an amount or a currency follows it.
 SIZED_IBAN = "|".join(
     rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
@@ -222,16 +251,15 @@ SIZED_IBAN = "|".join(
 IBAN = r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?"
 CARD = r"[2-6](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{4,5})"
 SSN = r"\d{3}-\d\d-\d{4}"
-NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 INTERNATIONAL_PHONE = r"\+[1-9](?:\)?[ .-]?\(?\d){7,14}"
 IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}"
 IPV6 = r"[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7}"
 YEAR_FIRST_DATE = rf"{YEAR}(?:-\d\d-|/\d\d?/|\.\d\d\.)\d\d?"
 YEAR_LAST_DATE = rf"(?:\d\d?(?:-\d\d?-|/\d\d?/|\.\d\d?\.)|(?:{MONTH}) \d\d?,? |\d\d? (?:{MONTH}) ){YEAR}"
 
-# Where several formats match at one place, the first valid one counts.
+# The formats that are looked for between addresses. Where several match at one place, the first valid one counts.
 FORMATS = (
-    Format("email", EMAIL, bool, _replace_email),
     Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{SIZED_IBAN}){ENDS}", _is_iban, _replace_iban),
     Format("iban", IBAN + ENDS, _is_iban, _replace_iban),
     Format("card", CARD + ENDS, _passes_luhn, _replace_card),
@@ -251,10 +279,11 @@ TELLTALE = "[0-9@]|:[0-9A-Fa-f]*:"
 def pseudonymise(docs: DataFrame, key: bytes, text: str = "text", spans: str | None = "personal_data") -> DataFrame:
     """Replace the personal data in every whole ``text``, and list its ``kind``, ``start`` and ``end`` in ``spans``.
 
-    The kinds are email, iban, card, ssn, phone, ip and date. A pseudonym differs from its value but has its length,
-    so the offsets, in code points, hold before and after. Of overlapping values the leftmost counts. A null text
-    stays null and has no spans. All other text and columns, repeated rows and an empty table stay as they are, except
-    that a column named like ``spans`` is replaced; pass ``None`` for no such column.
+    The kinds are email, iban, card, ssn, phone, ip and date. Offsets count code points of the new text, whose length
+    differs only where a month is written out. In an address, each letter of any script becomes one of its own alphabet.
+    Of overlapping values an address counts, or else the leftmost. A null text stays null and has no spans. All other
+    text and columns, repeated rows and an empty table stay as they are, except that a column named like ``spans`` is
+    replaced; pass ``None`` for no such column.
     """
     return _rewritten(docs, Cipher(key, 1), text, spans)
 
@@ -266,20 +295,29 @@ def restore(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
 
 def rewrite(text: str, cipher: Cipher) -> tuple[str, list[tuple[str, int, int]]]:
     """One text with its personal data replaced, and the kind, start and end of each value."""
-    parts, spans, copied = [], [], 0
+    parts, spans, copied, end = [], [], 0, 0
     for known, match in _personal_data(text):
         parts += [text[copied : match.start()], known.replace(cipher, match[0])]
-        spans.append((known.kind, *match.span()))
-        copied = match.end()
+        start = end + len(parts[-2])
+        copied, end = match.end(), start + len(parts[-1])
+        spans.append((known.kind, start, end))
     return "".join([*parts, text[copied:]]), spans
 
 
 def _personal_data(text: str) -> Iterator[tuple[Format, re.Match]]:
     position = 0
-    while candidate := ANY_FORMAT.search(text, position):
+    for address in ANY_EMAIL.finditer(text) if "@" in text else ():
+        yield from _other_data(text, position, address.start())
+        yield EMAIL, address
+        position = address.end()
+    yield from _other_data(text, position, len(text))
+
+
+def _other_data(text: str, position: int, stop: int) -> Iterator[tuple[Format, re.Match]]:
+    while candidate := ANY_FORMAT.search(text, position, stop):
         position = candidate.start() + 1
         for matcher, known in MATCHERS:
-            if (match := matcher.match(text, candidate.start())) and known.is_valid(match[0]):
+            if (match := matcher.match(text, candidate.start(), stop)) and known.is_valid(match[0]):
                 yield known, match
                 position = match.end()
                 break

@@ -6,7 +6,6 @@ digests, so that two runs can be compared row by row.
 """
 
 import os
-import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from recoup.llm.pseudonyms import pseudonymise
 from recoup.llm.quality import fit_quality, score_quality
 from recoup.llm.secret_scan import GENERAL_RULES, find_secrets
 from recoup.llm.simhash import near_duplicate_texts
+from recoup.llm.tasks import stored
 from recoup.llm.token_files import read_token_files, write_token_files
 from recoup.llm.urls import judge_urls
 from recoup.llm.words import vocabulary_file
@@ -35,7 +35,6 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 KEY_VARIABLE = "RECOUP_PSEUDONYM_KEY"
-TRIAL_KEY = "a public key for trial runs only"
 
 # The crawl policy, as verdict, host and path.
 URL_RULES = (
@@ -98,10 +97,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def pseudonym_key() -> bytes:
-    """The secret in the environment variable ``KEY_VARIABLE``; without it, a public one and a warning."""
+    """The secret in the environment variable ``KEY_VARIABLE``. There is no default, as anyone could reverse that."""
     if not (key := os.environ.get(KEY_VARIABLE)):
-        warnings.warn(f"{KEY_VARIABLE} is not set, so anyone can reverse these pseudonyms", stacklevel=2)
-    return (key or TRIAL_KEY).encode()
+        raise ValueError(f"set {KEY_VARIABLE} to a secret key for the pseudonyms")
+    return key.encode()
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,14 +174,15 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``packing_plan`` of all documents."""
-    return packing_plan(read_table(spark, folder, "documents"))
+    """The sequence and offset of every piece of every document, with a checksum in place of its token ids."""
+    return pack_pieces(_pieces(read_table(spark, folder, "documents")).drop("ids"), CAPACITY)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The sequence and offset of every piece of every document, with a checksum in place of its token ids."""
-    pieces = cut_pieces(docs, vocabulary_file(PACKING_TOKENIZER), END_OF_DOCUMENT, CAPACITY.tokens)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CAPACITY)
+def packed_with_ids(docs: DataFrame) -> DataFrame:
+    """Like ``packed_documents``, and with each piece's ``ids``. Those are set aside while the lengths are packed."""
+    pieces = stored(_pieces(docs).withColumn("serial", F.monotonically_increasing_id()))
+    plan = pack_pieces(pieces.drop("ids"), CAPACITY)
+    return plan.hint("shuffle_hash").join(pieces.select("serial", "ids"), "serial").drop("serial")
 
 
 def stored_token_digests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -210,6 +210,11 @@ def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
     return aligned.documents.withColumnRenamed("groups", "groups_sha256")
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    pieces = cut_pieces(docs, vocabulary_file(PACKING_TOKENIZER), END_OF_DOCUMENT, CAPACITY.tokens)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document's id falls into one fold. A document without an id is never learned from either."""
     return F.expr(f"coalesce(crc32(string(doc_id)) % {folds} = {fold}, true) AS held_out")

@@ -49,11 +49,18 @@ FORMAT_RULES = (
     Rule("stripe_key", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("google_key", r"\bAIza[A-Za-z0-9_-]{35}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    Rule("url_password", r"://[^\s:/@]{1,64}:([^\s/@]{1,128})@", group=1, min_length=6),
+    Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)@", group=1, min_length=6),
 )
 
 RULES = (*GENERAL_RULES, *FORMAT_RULES)
 
+# What is taken out of a text. Digits alone are a number, such as a card's, and are left to the pseudonyms.
+MASKED_RULES = (
+    *(rule for rule in RULES if rule.kind != "hex"),
+    Rule("hex", r"(?<![0-9a-f])(?=[0-9]*+[a-f])[0-9a-f]{16,}"),
+)
+MASK = "[REDACTED]"
+
 
 def find_secrets(
     docs: DataFrame,
@@ -96,6 +103,28 @@ def find_secrets(
     return verified.withColumn("secrets", secrets).drop(block, bits, content, *lengths.values())
 
 
+def mask_secrets(
+    docs: DataFrame, rules: Sequence[Rule] = MASKED_RULES, key: str = "doc_id", text: str = "text", mask: str = MASK
+) -> DataFrame:
+    """Every row, with ``mask`` in its text for each span of ``find_secrets``. Spans that overlap or touch share one.
+
+    Texts without a secret, null ones included, stay as they are. So do all other columns and repeated rows.
+    """
+    row, characters = scratch_name("row"), scratch_name("characters")
+    found = find_secrets(docs.select(key, text, F.struct("*").dropFields(text).alias(row)), rules, key, text)
+    has_secrets = F.size("secrets") > 0
+    spelled = found.withColumn(characters, F.when(has_secrets, F.split(whole_text(text), "")))
+
+    # With starts and ends sorted apart, what lies between the nth end and the next start is in no span.
+    froms = F.array_prepend(F.sort_array("secrets.end"), F.lit(0).cast("long"))
+    tos = F.array_append(F.sort_array("secrets.start"), F.size(characters).cast("long"))
+    gaps = F.zip_with(froms, tos, lambda start, end: F.slice(characters, start + 1, F.greatest(start, end) - start))
+    kept = F.filter(gaps, lambda gap, place: (F.size(gap) > 0) | (place == 0) | (place == F.size("secrets")))
+    masked = F.array_join(F.transform(kept, lambda gap: F.array_join(gap, "")), mask)
+    new_text = F.when(has_secrets, masked).otherwise(F.col(text).cast("string"))
+    return spelled.select(*((new_text if name == text else F.col(row)[name]).alias(name) for name in docs.columns))
+
+
 def _match_lengths(text: Column, pattern: str, group: int) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(pattern), group), lambda match: F.length(match))
 

@@ -1,4 +1,10 @@
+import numpy as np
+import pytest
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from recoup.llm.queries import PACKING_TOKENIZER
+from recoup.llm.words import vocabulary_file
 from tests.llm.samples import DOCUMENTS, ODD_ROWS, SYLLABLES, prose, tuples, with_clashing_columns, write_corpus
 
 # The address is made up for the test.
@@ -28,6 +34,24 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path, pseudonym_ke
     assert [(key, ADDRESS in text, len(text) == length) for key, text, _, _, length in changed] == [(203, False, True)]
     assert sorted(key for (key,) in tuples(plan.where("piece = 0"), "doc_id")) == kept["personal_data"]
 
+    sequences = dict(tuples(spark.read.parquet(f"{output}/sequences"), "sequence_id", "ids"))
+    ids = {key: [] for key in kept["personal_data"]}
+    for key, _, sequence, offset, length in sorted(tuples(plan, "doc_id", "piece", "sequence_id", "offset", "length")):
+        ids[key] += np.frombuffer(sequences[sequence], "<u4")[offset : offset + length].tolist()
+    decode = Tokenizer.from_file(str(vocabulary_file(PACKING_TOKENIZER))).decode
+    assert all(decode(ids[key][:-1]) == text for key, text in tuples(stages["personal_data"], "doc_id", "text"))
+
+
+def test_credentials_are_masked_and_without_a_key_no_two_runs_share_pseudonyms(spark, tmp_path, monkeypatch):
+    # The credentials and the card are made up for the test.
+    text = f"password = {'madeup' * 3} and {'0a' * 16}, card 4111111111111111"
+    docs = spark.read.parquet(f"{write_corpus(tmp_path, [(1, text, None)], [])}/documents.parquet")
+    monkeypatch.delenv("RECOUP_PSEUDONYM_KEY", raising=False)
+    with pytest.warns(UserWarning, match="no one can restore"):
+        one, other = (corpus_pipeline.replace_personal_data(spark, docs, str(tmp_path)).first() for _ in range(2))
+    assert one.text[:-15] == "[REDACTED] and [REDACTED], card 4" and one.n_chars == len(one.text)
+    assert len({text[-15:], one.text[-15:], other.text[-15:]}) == 3
+
 
 def test_the_language_stage_drops_what_is_in_no_known_language(spark, tmp_path):
     rows = [(key, prose(key), "aa") for key in range(20)]

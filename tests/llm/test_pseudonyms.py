@@ -1,3 +1,6 @@
+import hashlib
+import ipaddress
+import math
 import re
 from datetime import date, datetime
 
@@ -17,9 +20,9 @@ VALUES = {
     "iban": ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"],
     "card": ["4111111111111111", "5500-0000-0000-0004", "3782 822463 10005"],
     "ssn": ["123-45-6789"],
-    "phone": ["+1 (202) 555-0143", "202.555.0143", "+44 20 7946 0958", "+49 (30) 901820"],
+    "phone": ["+1 (202) 555-0143", "202.555.0143", "202 555 0143", "+44 20 7946 0958", "+49 (30) 901820"],
     "ip": ["192.0.2.255", "1.2.3.4", "2001:db8::ff00:42", "dead:beef::cafe"],
-    "date": ["2020-02-29", "31.12.1999", "1/2/2003", "25/03/2020", "March 5, 1970", "12 Sep 2001"],
+    "date": ["2020-02-29", "31.12.1999", "1/2/2003", "25/03/2020", "Mar 5, 1970", "12 Sep 2001"],
 }
 EXAMPLES = [(kind, value) for kind, values in VALUES.items() for value in values]
 
@@ -62,9 +65,64 @@ def test_equal_values_stay_linked_across_spellings():
 
 @settings(deadline=None)
 @given(st.dates(date(1900, 1, 1), date(2099, 12, 31)))
-def test_a_date_gets_one_pseudonym_in_every_padded_spelling(day):
+def test_a_date_gets_one_pseudonym_in_every_spelling(day):
     moved = date.fromisoformat(pseudonym(day.isoformat()))
     assert day != moved == datetime.strptime(pseudonym(f"{day:%d.%m.%Y}"), "%d.%m.%Y").date()
+    styles = ["{0.month}/{0.day}/{0.year}", "{0:%m/%d/%Y}", "{0.day} {0:%b %Y}", "{0:%B} {0.day}, {0.year}"]
+    styles += ["{0.day}/{0.month}/{0.year}"] * (day.day > 12)
+    text = " or ".join(style.format(day) for style in styles * 2)
+    replaced, spans = rewrite(text, Cipher(KEY, 1))
+    assert [replaced[start:end] for _, start, end in spans] == [style.format(moved) for style in styles * 2]
+    assert rewrite(replaced, Cipher(KEY, -1))[0] == text
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([0, 0, 1, 0x10, 0xDB8, 0xFF00]) | st.integers(0, 0xFFFF), min_size=5, max_size=5))
+def test_an_ipv6_address_gets_one_pseudonym_in_every_spelling(groups):
+    address = ipaddress.ip_address(":".join(f"{group:x}" for group in (0x2001, 0xDB8, *groups, 0x42)))
+    [moved] = {ipaddress.ip_address(pseudonym(text)) for text in (address.compressed, address.exploded.upper())}
+    assert moved != address
+
+
+@pytest.mark.parametrize(
+    "address",
+    ["josé.garcía@example.com", "jo@münchen.de", "jose\u0301e\u0301@example.com", "Иван.ΣΊΣ@пример.рф", "李小龙@例子.中国"],
+)
+def test_an_address_in_any_script_is_replaced_whole(address):
+    replaced, spans = rewrite(f"à <{address}>", Cipher(KEY, 1))
+    assert spans == [("email", 3, 3 + len(address))]
+    assert not any(part in replaced for part in re.split("[.@]", address)[:-1])
+    assert rewrite(replaced, Cipher(KEY, -1)) == (f"à <{address}>", spans)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(st.characters(categories=["L", "M", "N"]), min_size=1, max_size=5), min_size=2, max_size=2))
+def test_any_letters_around_an_at_sign_make_the_round_trip(parts):
+    replaced, spans = rewrite(text := "{}@{}.com".format(*parts), Cipher(KEY, 1))
+    assert len(spans) == 1 and rewrite(replaced, Cipher(KEY, -1)) == (text, spans)
+
+
+def test_addresses_have_no_length_limit_and_end_at_unspaced_text():
+    for length in (65, 100_000):
+        replaced, spans = rewrite(f"{'n' * length}@example.com {'a.' * length} {'@b' * length}", Cipher(KEY, 1))
+        assert spans == [("email", 0, length + 12)] and "n" * 10 not in replaced
+    assert pseudonym("请写信给jo@example.com谢谢") == f"请写信给{pseudonym('jo@example.com')}谢谢"
+
+
+def test_a_pseudonym_is_the_next_value_in_the_order_of_a_plain_feistel_network():
+    values = [f"{a}.{b}.{c}.{d}" for a in range(10) for b in range(10) for c in range(10) for d in range(10)]
+    seed = hashlib.sha3_256(hashlib.sha3_256(KEY).digest() + b"%x:ipv4" % len(values)).digest()
+    side = math.isqrt(len(values))
+
+    def encrypted(number):
+        halves = [number // side, number % side]
+        for turn in range(10):
+            scrambled = int(hashlib.shake_256(seed + b"%d:%x" % (turn, halves[-1])).hexdigest(16), 16)
+            halves.append((halves[-2] + scrambled) % side)
+        return halves[-2:]
+
+    order = [values[number] for number in sorted(range(len(values)), key=encrypted)]
+    assert [pseudonym(value) for value in order[-50:]] == [*order[-49:], order[0]]
 
 
 def test_look_alikes_stay():
@@ -100,11 +158,11 @@ def test_odd_rows_make_the_round_trip(spark):
     assert tuples(pseudonymise(documents(spark, []), KEY)) == []
 
 
-def test_a_short_key_is_refused_and_a_missing_one_warned_of(spark, tables_dir, monkeypatch):
+def test_a_short_or_missing_key_is_refused(spark, tables_dir, monkeypatch):
     with pytest.raises(ValueError, match="at least 16"):
         pseudonymise(documents(spark, []), b"short")
     monkeypatch.delenv("RECOUP_PSEUDONYM_KEY", raising=False)
-    with pytest.warns(UserWarning, match="anyone can reverse"):
+    with pytest.raises(ValueError, match="set RECOUP_PSEUDONYM_KEY"):
         pseudonymised_documents(spark, tables_dir)
 
 

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from recoup.llm.queries import document_secrets
-from recoup.llm.secret_scan import RULES, Rule, find_secrets
+from recoup.llm.secret_scan import RULES, Rule, find_secrets, mask_secrets
 from recoup.llm.trigrams import ANYTHING, STRETCH, Query, candidates, trigram_index, trigram_query
 from tests.compare import plan_of
 from tests.llm.samples import ODD_ROWS, documents, in_order, stored_rows, tuples
@@ -98,3 +98,21 @@ def test_the_stored_documents_equal_a_full_scan(spark, tables_dir):
         counts = (sum(span.startswith(kind) for span in spans) for kind in kinds)
         wanted.append((row["doc_id"], *counts, digest, ",".join(spans)))
     assert tuples(document_secrets(spark, tables_dir)) == in_order(wanted)
+
+
+def test_a_password_of_any_length_is_found(spark):
+    text = f"db://{'u' * 99}:{'p' * 5000}@host"
+    assert tuples(find_secrets(documents(spark, [(1, text)])), "secrets.kind") == [(["url_password"],)]
+
+
+def test_masking_takes_out_exactly_the_characters_of_the_spans(spark):
+    def plainly(text):
+        hidden = {place for span in plain_scan(text) for place in range(span["start"], span["end"])}
+        marked = "".join("\ue000" if place in hidden else character for place, character in enumerate(text or ""))
+        return re.sub("\ue000+", "[REDACTED]", marked) if hidden else text
+
+    docs = documents(spark, ROWS).selectExpr("*", "1 AS secrets")
+    masked = mask_secrets(docs, RULES)
+    assert masked.dtypes == docs.dtypes
+    assert tuples(masked, "doc_id", "text", "secrets") == in_order((key, plainly(text), 1) for key, text in ROWS)
+    assert tuples(mask_secrets(documents(spark, []))) == []
