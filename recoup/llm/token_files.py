@@ -116,8 +116,9 @@ def write_token_files(
     found = dict(in_tasks(_shards(spark, folder), _part_sizes, "part int, n long").groupBy("part").sum("n").collect())
     if sum(found.values()) != counts.sum():
         raise OSError(f"{folder} holds {sum(found.values())} of {counts.sum()} tokens")
-    manifest = [ids_by_rank[: np.count_nonzero(counts)]], [[found.get(part, 0) for part in range(parts)]]
-    spark.createDataFrame(pa.table(manifest, ["ids_by_rank", "part_tokens"])).write.json(f"{folder}/manifest")
+    part_tokens = [found.get(part, 0) for part in range(max(found, default=0) + 1)]
+    manifest = pa.table({"ids_by_rank": [ids_by_rank[: np.count_nonzero(counts)]], "part_tokens": [part_tokens]})
+    spark.createDataFrame(manifest).write.json(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
