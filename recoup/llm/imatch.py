@@ -1,10 +1,12 @@
 """I-Match fingerprints (Chowdhury et al. 2002) with randomised lexicons (Kołcz et al. 2004), in Spark SQL functions.
 
-The lexicon holds the terms of middling inverse document frequency: common terms say nothing about a text, and very
-rare ones are mostly typos and numbers. A signature hashes a text's sorted distinct terms from the lexicon, so word
-order, repetition and all other terms do not change it. One edited lexicon term does, which is why a fingerprint also
-has a signature for each of several random subsets of the lexicon. Large subsets survive small edits, and small ones
-still agree in part when half the text is replaced.
+A lexicon holds the terms within a band of inverse document frequency. A signature hashes a text's sorted distinct terms
+from the lexicon, so word order, repetition and all other terms do not change it. One edited lexicon term does, which is
+why a fingerprint also has a signature for each of several random subsets of the lexicon. Large subsets survive small
+edits, and small ones still agree in part when half the text is replaced.
+
+Every text is signed under every band. The narrow band leaves out common terms, which say nothing about a text, and very
+rare ones, which are mostly typos and numbers. A short text has few terms left there, and rests on the wide band.
 
 A large group of near copies makes all its own terms common, which would leave only its edits to be signed. Its members
 show as stock texts, those made mostly of common terms, and a term that is common only through them stays in.
@@ -23,46 +25,77 @@ from recoup.runtime import materialize
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 
-# Terms that occur in at most one text of 20 and at least one of 2,000.
-IDF_BAND = (math.log(20), math.log(2000))
-
-# A text is a stock text if at least this share of its distinct terms is common.
+# A text is a stock text if at least this share of its distinct terms is too common for the first band.
 STOCK_SHARE = 0.75
 
-# Each pair deals the lexicon at random into so many subsets, of which so many get a signature.
-DEALS = ((2, 2), (8, 8), (32, 12), (128, 12), (512, 12))
-
 BYTES_PER_TERM = 32
 
 
+@dataclass(frozen=True)
+class Band:
+    """The terms for which ln(texts / texts with the term) lies between ``low`` and ``high``, ends included.
+
+    Each of the ``deals`` parts them at random into so many subsets, of which so many get a signature. A band without
+    an upper end also holds the terms that the corpus does not have.
+    """
+
+    low: float
+    high: float
+    deals: Sequence[tuple[int, int]]
+
+    @property
+    def largest_share(self) -> float:
+        """Of the texts that a term may occur in."""
+        return math.exp(1e-12 - self.low)
+
+    @property
+    def smallest_share(self) -> float:
+        """Of the texts that a term must occur in."""
+        return math.exp(-1e-12 - self.high)
+
+
+NARROW = Band(math.log(20), math.log(2000), ((2, 2), (8, 8), (32, 12), (128, 12), (512, 12)))
+WIDE = Band(math.log(2), math.inf, ((2, 2), (8, 8), (32, 8)))
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """One column of ``size`` term hashes."""
+    """``size`` rows of a ``term`` hash and its ``marks``, a bit for each of the ``bands`` that holds it.
+
+    Terms that are too rare for every band with an upper end are not listed.
+    """
 
+    bands: Sequence[Band]
     terms: DataFrame
     size: int
 
 
-def fit_lexicon(docs: DataFrame, text: str = "text", idf_band: tuple[float, float] = IDF_BAND) -> Lexicon:
-    """The terms for which ln(texts / texts with the term), over distinct texts, lies in ``idf_band``, ends included.
+def fit_lexicon(docs: DataFrame, text: str = "text", bands: Sequence[Band] = (NARROW, WIDE)) -> Lexicon:
+    """Place the terms in the bands, by their frequency among distinct texts. The texts are read once.
 
-    A term that is too common for the band is left out only if it is also too common once stock texts are set aside.
+    A term that is too common for a band is left out only if it is also too common once stock texts are set aside.
 
-    A term is a run of letters and digits, in lower case. The band's upper end bounds the lexicon whatever the number
-    of texts: by default at 2,000 times the mean number of distinct terms in a text.
+    A term is a run of letters and digits, in lower case. The bands' upper ends bound the list whatever the number of
+    texts: by default at 2,000 times the mean number of distinct terms in a text.
     """
-    texts = docs.select(whole_text(text).alias("text")).withColumn("digest", F.xxhash64("text"))
+    if not (least := min((band.smallest_share for band in bands if band.smallest_share), default=0)):
+        raise ValueError("at least one band needs an upper end")
+    texts = materialize(docs.select(F.xxhash64(whole_text(text)).alias("digest"), _distinct_terms(text).alias("terms")))
     distinct = materialize(texts.groupBy("digest").agg(F.count("*").alias("copies")))
     total, copied = distinct.count(), counted_numbers(distinct.where("copies > 1"))
-    most, least = math.exp(1e-12 - idf_band[0]), math.exp(-1e-12 - idf_band[1])
-    candidates = materialize(_frequencies(texts, copied).where(F.col("holders") >= least * total))
+    listed = materialize(_frequencies(texts, copied).where(F.col("holders") >= least * total))
 
-    is_common = F.col("holders") > most * total
-    stock = materialize(_stock_digests(texts, candidates.where(is_common)))
+    stock = materialize(_stock_digests(texts, listed.where(F.col("holders") > bands[0].largest_share * total)))
     in_stock = _frequencies(texts.join(counted_numbers(stock), "digest", "semi"), copied).toDF("term", "in_stock")
-    stays_common = F.expr("holders - coalesce(in_stock, 0)") > most * (total - stock.count())
-    terms = materialize(candidates.join(in_stock, "term", "left").where(~(is_common & stays_common)).select("term"))
-    return Lexicon(terms, terms.count())
+    holders, other_holders, others = F.col("holders"), F.expr("holders - coalesce(in_stock, 0)"), total - stock.count()
+
+    def mark(number: int, band: Band) -> Column:
+        is_common = (holders > band.largest_share * total) & (other_holders > band.largest_share * others)
+        return ((holders >= band.smallest_share * total) & ~is_common).cast("int") * (1 << number)
+
+    marks = sum(mark(number, band) for number, band in enumerate(bands))
+    terms = materialize(listed.join(in_stock, "term", "left").select("term", marks.alias("marks")))
+    return Lexicon(bands, terms, terms.count())
 
 
 def fingerprint_texts(
@@ -70,34 +103,38 @@ def fingerprint_texts(
     lexicon: Lexicon,
     keys: Sequence[str] = ("doc_id",),
     text: str = "text",
-    deals: Sequence[tuple[int, int]] = DEALS,
-    min_terms: int = 5,
+    carried: Sequence[str] = (),
     seed: int = 0,
 ) -> DataFrame:
-    """The ``keys`` and ``signatures`` of each whole text: first for the lexicon, then for each subset of ``deals``.
+    """The ``keys`` and ``signatures`` of each whole text: per band, one for its lexicon and one for each subset.
 
-    A subset that holds none of the text's terms has signature 0. A text with fewer than ``min_terms`` lexicon terms
-    is signed from all its distinct terms instead, through the same subsets. One without any term gets the hash of its
-    characters as its first signature, so that such texts are not all taken for copies.
+    A lexicon or subset that holds none of the text's terms has signature 0. A text without a term in any band gets the
+    hash of its characters as its first signature, so that such texts are not all taken for copies.
 
-    Null is the empty text. Rows equal in keys and text, nulls included, give one row; other columns are ignored; and
-    an empty table gives an empty result. Texts that are already partitioned by one of the keys are not shuffled.
+    Null is the empty text. Rows equal in keys and text, nulls included, give one row, with the ``carried`` columns of
+    one of them. Other columns are ignored, and an empty table gives an empty result. Texts that are already
+    partitioned by one of the keys are not shuffled.
     """
-    digest, term, listed, rest = map(scratch_name, ("digest", "term", "listed", "rest"))
-    occurrences = docs.select(*keys, F.xxhash64(whole_text(text)).alias(digest), _distinct_terms(text).alias(term))
-    occurrences = occurrences.select(*keys, digest, F.explode_outer(term).alias(term))
-    marks = lexicon.terms.toDF(term).withColumn(listed, F.lit(True))
-    marked = lookup(occurrences, marks, term, [*keys, digest], lexicon.size * BYTES_PER_TERM)
-
-    gathered = marked.groupBy(*keys, digest).agg(
-        F.collect_set(F.when(F.col(listed), F.col(term))).alias(term),
-        F.collect_set(F.when(F.col(listed).isNull(), F.col(term))).alias(rest),
+    digest, term, place, marks, rest = map(scratch_name, ("digest", "term", "place", "marks", "rest"))
+    split = docs.select(*keys, *carried, F.xxhash64(whole_text(text)).alias(digest), _distinct_terms(text).alias(term))
+    # Only a text's first term takes the carried columns along, which keeps the rows that are gathered small.
+    occurrences = split.select(*keys, *carried, digest, F.posexplode_outer(term).alias(place, term)).select(
+        *keys, digest, term, F.when(F.coalesce(place, F.lit(0)) == 0, F.struct(digest, *carried)).alias(rest)
     )
-    signed = f"sort_array(if(size({term}) >= {min_terms}, {term}, concat({term}, {rest})))"
-    whole = f"if(size(terms) > 0, xxhash64(terms), {digest})"
-    subsets = (_subset_signatures(f"{seed}, {number}", *deal) for number, deal in enumerate(deals))
-    signatures = f"transform(array({signed}), terms -> concat({', '.join([f'array({whole})', *subsets])}))[0]"
-    return gathered.select(*keys, F.expr(signatures).alias("signatures"))
+    marked = lookup(occurrences, lexicon.terms.toDF(term, marks), term, [*keys, digest], lexicon.size * BYTES_PER_TERM)
+
+    unlisted = sum(1 << number for number, band in enumerate(lexicon.bands) if not band.smallest_share)
+    gathered, parts = [], []
+    for number, band in enumerate(lexicon.bands):
+        is_held = f"coalesce({marks}, {unlisted}) & {1 << number} > 0"
+        gathered.append(F.expr(f"sort_array(collect_set({term}) FILTER (WHERE {is_held})) AS {term}{number}"))
+        subsets = (_subset_signatures(f"{seed}, {turn}", *deal) for turn, deal in enumerate(band.deals))
+        each = ", ".join([f"array({_signature('terms')})", *subsets])
+        parts.append(f"transform(array({term}{number}), terms -> concat({each}))[0]")
+    never_blank = f"own -> if(exists(own, one -> one != 0), own, concat(array({digest}), slice(own, 2, size(own))))"
+    signatures = F.expr(f"transform(array(concat({', '.join(parts)})), {never_blank})[0] AS signatures")
+    texts = marked.groupBy(*keys, digest).agg(*gathered, F.max(rest).alias(rest))
+    return texts.select(*keys, *(F.col(rest)[name].alias(name) for name in carried), signatures)
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -118,22 +155,27 @@ def _distinct_terms(text: str) -> Column:
 
 def _frequencies(texts: DataFrame, copied: DataFrame) -> DataFrame:
     """Each ``term`` with its ``holders`` among the distinct texts. Copies share one vote, which spares a shuffle."""
-    votes = texts.join(copied, "digest", "left").select("copies", F.explode(_distinct_terms("text")).alias("term"))
+    votes = texts.join(copied, "digest", "left").select("copies", F.explode("terms").alias("term"))
     return votes.groupBy("term").agg(F.expr("rint(sum(1 / coalesce(copies, 1)))").alias("holders"))
 
 
 def _stock_digests(texts: DataFrame, common: DataFrame) -> DataFrame:
     """The ``digest`` of each text of whose distinct terms at least ``STOCK_SHARE`` are ``common``."""
-    occurrences = texts.select("digest", F.explode(_distinct_terms("text")).alias("term"))
+    occurrences = texts.select("digest", F.explode("terms").alias("term"))
     marks = common.selectExpr("term", "true AS is_common")
     marked = lookup(occurrences, marks, "term", ["digest"], common.count() * BYTES_PER_TERM)
     shares = marked.groupBy("digest").agg(F.expr("count(is_common) / count(*)").alias("share"))
     return shares.where(F.col("share") >= STOCK_SHARE).select("digest")
 
 
+def _signature(terms: str) -> str:
+    """SQL for the hash of a sorted array. Hashing no terms gives ``xxhash64(NULL)``, so this is then 0."""
+    return f"xxhash64({terms}) ^ xxhash64(NULL)"
+
+
 def _subset_signatures(salt: str, subsets: int, used: int) -> str:
-    """SQL for one deal's signatures of the sorted array ``terms``. Hashing no terms gives ``xxhash64(NULL)``."""
+    """SQL for one deal's signatures of the sorted array ``terms``."""
     subset_of = f"pmod(xxhash64(term, {salt}), {subsets})"
-    signature = f"xxhash64(filter(dealt, term -> {subset_of} = subset)) ^ xxhash64(NULL)"
+    signature = _signature(f"filter(dealt, term -> {subset_of} = subset)")
     each = f"dealt -> transform(sequence(0L, {used - 1}L), subset -> {signature})"
     return f"transform(array(filter(terms, term -> {subset_of} < {used})), {each})[0]"

@@ -1,18 +1,27 @@
+import hashlib
 import math
 import re
 from collections import Counter
+from dataclasses import replace
+from statistics import median
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from recoup.llm.imatch import DEALS, as_string, fingerprint_texts, fit_lexicon, likeness
+from recoup.llm.imatch import NARROW, WIDE, as_string, fingerprint_texts, fit_lexicon, likeness
+from recoup.llm.neighbours import compare_revisions
 from tests.compare import plan_of
 from tests.llm.samples import ODD_ROWS, documents, in_order, prose, tuples
 
 CORPUS = [(key, prose(key, 200)) for key in range(200)]
-BAND = (math.log(10), math.log(100))
+BANDS = (replace(NARROW, low=math.log(10), high=math.log(100)), WIDE)
+NARROW_SIGNATURES = 1 + sum(used for _, used in NARROW.deals)
+
+HOLDERS = Counter(term for _, text in CORPUS for term in set(text.split()))
+IN_NARROW = {term for term, count in HOLDERS.items() if 2 <= count <= 20}
+BEYOND_WIDE = {term for term, count in HOLDERS.items() if count > 100}
 
 
 def chained_hash(*parts: bytes) -> int:
@@ -23,43 +32,48 @@ def chained_hash(*parts: bytes) -> int:
     return value
 
 
-def plain_signatures(text: str, lexicon: set[str]) -> list[int]:
-    words = set(regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower()))
-    signed = words & lexicon if len(words & lexicon) >= 5 else words
-    hashes = (chained_hash(term.encode()).to_bytes(8, "little") for term in signed)
-    terms = sorted(hashes, key=lambda term: int.from_bytes(term, "little", signed=True))
-    signatures = [chained_hash(*terms) if terms else chained_hash(text.encode())]
-    for deal, (subsets, used) in enumerate(DEALS):
-        dealt = [chained_hash(term, bytes(4), deal.to_bytes(4, "little")) % subsets for term in terms]
-        for subset in range(used):
-            members = (term for term, own in zip(terms, dealt, strict=True) if own == subset)
-            signatures.append(chained_hash(*members) ^ chained_hash())
-    return signatures
+def as_long(number: int) -> int:
+    return number - (number >> 63 << 64)
+
+
+def plain_signatures(text: str, in_narrow: set[str] = IN_NARROW, beyond_wide: set[str] = BEYOND_WIDE) -> list[int]:
+    words, signatures = set(regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())), []
+    for band, kept in ((NARROW, words & in_narrow), (WIDE, words - beyond_wide)):
+        terms = [one.to_bytes(8, "little") for one in sorted((chained_hash(t.encode()) for t in kept), key=as_long)]
+        groups = [terms]
+        for deal, (subsets, used) in enumerate(band.deals):
+            dealt = {term: chained_hash(term, bytes(4), deal.to_bytes(4, "little")) % subsets for term in terms}
+            groups += [[term for term in terms if dealt[term] == subset] for subset in range(used)]
+        signatures += [chained_hash(*group) ^ chained_hash() for group in groups]
+    return signatures if any(signatures) else [chained_hash(text.encode()), *signatures[1:]]
+
+
+def plain_likeness(one: list[int], other: list[int]) -> float:
+    verdicts = [a == b for a, b in zip(one, other, strict=True) if a or b]
+    return sum(verdicts) / len(verdicts)
 
 
 @pytest.fixture(scope="module")
 def lexicon(spark):
-    return fit_lexicon(documents(spark, CORPUS), idf_band=BAND)
+    return fit_lexicon(documents(spark, CORPUS), bands=BANDS)
 
 
 @pytest.mark.parametrize("is_broadcast", [True, False])
 def test_signatures_equal_a_plain_calculation(spark, lexicon, request, is_broadcast):
     if not is_broadcast:
         request.getfixturevalue("nothing_is_small")
-    holders = Counter(term for _, text in CORPUS for term in set(text.split()))
-    in_band = {term for term, count in holders.items() if 2 <= count <= 20}
-    assert lexicon.size == len(in_band)
+    assert lexicon.terms.where("marks & 1 > 0").count() == len(IN_NARROW)
 
     rows = CORPUS[:20] + ODD_ROWS
     signed = fingerprint_texts(documents(spark, rows), lexicon)
     assert not re.search("Python|Pandas|Arrow", plan_of(signed))
     found = in_order((key, [one % 2**64 for one in signatures]) for key, signatures in tuples(signed))
-    assert found == in_order((key, plain_signatures(text or "", in_band)) for key, text in set(rows))
+    assert found == in_order((key, plain_signatures(text or "")) for key, text in set(rows))
 
 
 def test_likeness_falls_as_more_is_edited(spark, lexicon):
     words, other = CORPUS[0][1].split(), CORPUS[1][1].split()
-    versions = [words, [*sorted(words * 2), "ka", "unheard"], words[8:], words[:100] + other[:100], other]
+    versions = [words, [*sorted(words * 2), "ka"], words[8:], words[:100] + other[:100], other]
     rows = [(key, ", ".join(version).upper()) for key, version in enumerate(versions)]
     signed = fingerprint_texts(documents(spark, rows), lexicon)
     original = F.lit(tuples(signed)[0][1]).cast("array<long>")
@@ -69,6 +83,41 @@ def test_likeness_falls_as_more_is_edited(spark, lexicon):
     assert found[0][2] == found[1][2] != found[2][2]
 
 
+def test_a_typo_changes_no_signature_of_the_narrow_band(spark, lexicon):
+    rows = [CORPUS[0], (1, f"{CORPUS[0][1]} unheard")]
+    (_, before), (_, after) = tuples(fingerprint_texts(documents(spark, rows), lexicon))
+    assert before[:NARROW_SIGNATURES] == after[:NARROW_SIGNATURES] and 0.9 < plain_likeness(before, after) < 1
+
+
+def test_one_added_word_costs_about_the_same_however_few_lexicon_terms_a_text_has(spark, lexicon):
+    telling, filler = sorted(IN_NARROW), sorted(HOLDERS.keys() - IN_NARROW)
+    texts = {(n, size): [*telling[8 * n :][:size], *filler[n::400]] for n in range(40) for size in range(3, 8)}
+    rows = [(10 * n + size, " ".join(words)) for (n, size), words in texts.items()]
+    prints = dict(tuples(fingerprint_texts(documents(spark, rows), lexicon)))
+    steps = [[plain_likeness(prints[key], prints[key + 1]) for key in range(size, 400, 10)] for size in range(3, 7)]
+    assert max(map(median, steps)) - min(map(median, steps)) < 0.1 and min(map(min, steps)) > 0.45
+
+
+@pytest.mark.parametrize("rows", [[], CORPUS[:1], [(None, "a"), (None, "b")], [*CORPUS, *ODD_ROWS]], ids=len)
+def test_revisions_and_next_documents_equal_a_plain_calculation(spark, lexicon, rows):
+    def place(row):
+        return row[0] is None, -(row[0] or 0), as_long(chained_hash(row[1].encode()))
+
+    ordered, wanted = sorted(((key, text or "") for key, text in rows), key=place), []
+    for (key, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1], strict=True):
+        edited = text[50:] + following[:100]
+        own, *others = map(plain_signatures, (text, edited, following))
+        written = (":".join(f"{one:x}" for one in signatures) for signatures in (own, others[0]))
+        digest = hashlib.sha256(edited.encode()).hexdigest()
+        wanted.append((key, len(text), digest, *written, *(plain_likeness(own, other) for other in others)))
+
+    def revise(text, following):
+        return F.concat(F.substr(text, F.lit(51)), following.substr(1, 100))
+
+    compared = compare_revisions(documents(spark, rows), lexicon, revise)
+    assert tuples(compared) == in_order(wanted) and not re.search("Python|Pandas|Arrow", plan_of(compared))
+
+
 def likeness_to_first(spark, texts: list[str], lexicon) -> list[float]:
     signed = fingerprint_texts(documents(spark, list(enumerate(texts))), lexicon)
     first = F.lit(tuples(signed)[0][1]).cast("array<long>")
@@ -90,17 +139,18 @@ def test_near_copies_match_when_they_hold_a_third_of_the_rows(spark, language, c
     total = len(CORPUS) + len(set(copies))
     wanted = {term for term in overall if 20 * overall[term] <= total or 20 * outside[term] <= len(CORPUS)}
     signed = tuples(fingerprint_texts(documents(spark, list(enumerate(copies[:6]))), lexicon))
-    assert lexicon.size == len(wanted)
+    too_common = {term for term in overall if 2 * overall[term] > total and 2 * outside[term] > len(CORPUS)}
+    assert lexicon.terms.where("marks & 1 > 0").count() == len(wanted)
     for key, signatures in signed:
-        assert [one % 2**64 for one in signatures] == plain_signatures(copies[key], wanted)
+        assert [one % 2**64 for one in signatures] == plain_signatures(copies[key], wanted, too_common)
 
 
 def test_exact_copies_do_not_change_the_lexicon(spark, lexicon):
     copied = CORPUS + CORPUS[:1] * 100 + CORPUS[1:30] * 2
-    assert tuples(fit_lexicon(documents(spark, copied), idf_band=BAND).terms) == tuples(lexicon.terms)
+    assert tuples(fit_lexicon(documents(spark, copied), bands=BANDS).terms) == tuples(lexicon.terms)
 
 
-def test_texts_outside_the_lexicon_are_compared_by_all_their_terms(spark, lexicon):
+def test_texts_outside_the_narrow_band_are_compared_in_the_wide_one(spark, lexicon):
     text = prose(0, 200, "cc")
     near, unrelated = likeness_to_first(spark, [text, f"{text} unheard", prose(1, 200, "bb")], lexicon)
     assert 1 > near > 0.8 and unrelated == 0
