@@ -1,14 +1,15 @@
 """Links that the windows of the projection passes cannot reach.
 
 A cell is the run of one pass's order whose keys share their leading bits. The chance that a pair shares a cell depends
-on its angle alone, however the other vectors lie, but a window spans only cells up to its own size. Larger cells are
-compared whole, tile by tile.
+on its angle alone, however the other vectors lie, but a window spans only cells up to its own size. A larger cell holds
+a cluster, which hyperplanes through the origin hardly part. So it is sorted again, by fresh hyperplanes through its own
+mean, and its vectors meet only the same bounded window in each of those orders.
 
-Pairs within a cell's largest component are connected already and are skipped, so a crowd of near copies costs in
-proportion to its size. A crowd that stays below the threshold costs the square of its size, spread over many tasks.
+Comparing all crowded vectors with each other is there as an exact option. It costs the square of their number.
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,19 @@ from pyspark.sql import functions as F
 
 from recoup.functions import named
 from recoup.llm.balanced import counted_numbers, lookup
-from recoup.llm.components import EDGE, connected_components, star_edges
-from recoup.llm.projection_passes import KEY_BITS, with_sketch
-from recoup.llm.vector_codes import unit_vectors
+from recoup.llm.components import EDGE, star_edges
+from recoup.llm.projection_passes import ENTRY, KEY_BITS, links_in_order, passes_needed, sort_keys
+from recoup.llm.tasks import Batches, in_tasks
+from recoup.llm.vector_codes import decode, unit_vectors
 from recoup.runtime import materialize
 
+# A cell gets so many orders that a pair at the threshold meets in one of them with this chance. The pair shares cells
+# in many passes, so if those alone would miss it once in 10,000 times, it is now missed about once in 100.
+CELL_RECALL = 0.5
+
+# In a cell so tight that most of its pairs link, the orders only have to tie its few outliers to the crowd.
+TIGHT_ORDERS = 4
+
 TILE_ROWS = 4096
 ROWS_AT_ONCE = 256
 BYTES_PER_CELL = 96
@@ -32,44 +41,86 @@ def cell_bits(count: int, window: int) -> int:
     return 0 if count <= window else math.ceil(math.log2(2 * count / window))
 
 
-def with_crowded_links(
-    edges: DataFrame, vectors: DataFrame, threshold: float, window: int, bits: int, passes: int, seed: int
-) -> DataFrame:
-    """The components ``edges`` of the windows, united over every link within a cell of more than ``window`` vectors."""
+def crowded_entries(entries: DataFrame, window: int, bits: int) -> DataFrame | None:
+    """The entries in cells of more than ``window`` vectors, with their ``cell`` and its ``size``; None if none are."""
     if not bits:
-        return edges
-    rooted = vectors.join(counted_numbers(edges), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    keys = with_sketch(rooted, passes, seed).selectExpr(
-        "node", "root", "size(vector) AS length", "posexplode(sketch.keys) AS (pass, key)"
+        return None
+    placed = entries.selectExpr("*", f"xxhash64(length, pass, shiftright(key, {KEY_BITS - bits})) AS cell")
+    cells = materialize(placed.groupBy("cell").agg(*named(size="count(*)")).where(f"size > {window}"))
+    if not (count := cells.count()):
+        return None
+    return lookup(placed, cells, "cell", ["node"], count * BYTES_PER_CELL).where("size IS NOT NULL").drop("pass", "key")
+
+
+def resorted_entries(crowded: DataFrame, threshold: float, window: int, seed: int) -> DataFrame:
+    """An ``ENTRY`` for each crowded vector in each new order of its cell. Every order is a pass of its own."""
+    shares = in_tasks(crowded.select("cell", "size", "code"), _mean_shares, "cell long, share array<double>")
+    axes = shares.select("cell", F.posexplode("share").alias("axis", "x")).groupBy("cell", "axis")
+    means = axes.agg(*named(x="float(sum(x))")).groupBy("cell")
+    means = materialize(means.agg(*named(mean="sort_array(collect_list(struct(axis, x))).x")))
+    size = means.selectExpr(f"sum(4 * size(mean) + {BYTES_PER_CELL})").first()[0]
+    resort = partial(_new_orders, threshold=threshold, window=window, seed=seed)
+    return in_tasks(lookup(crowded, means, "cell", ["node"], size), resort, ENTRY)
+
+
+def resorted_links(crowded: DataFrame, vectors: DataFrame, threshold: float, window: int, seed: int) -> DataFrame:
+    """Edges for the verified pairs in the windows of the new orders."""
+    return links_in_order(resorted_entries(crowded, threshold, window, seed), vectors, threshold, window)
+
+
+def all_crowded_links(crowded: DataFrame, vectors: DataFrame, edges: DataFrame, threshold: float) -> DataFrame:
+    """Edges for all links among crowded vectors, each pair compared once. ``edges`` are the components known so far.
+
+    Pairs within the largest of those are skipped, so a crowd of near copies costs in proportion to its size.
+    """
+    members = vectors.join(crowded, "node", "semi").join(counted_numbers(edges), "node", "left")
+    members = materialize(members.select("node", "vector", *named(root="coalesce(root, node)", length="size(vector)")))
+    sizes = members.groupBy("length", "root").agg(*named(size="count(*)"))
+    tilings = sizes.groupBy("length").agg(
+        *named(
+            main_root="max(struct(size, root)).root",
+            main_tiles=f"ceil(max(size) / {TILE_ROWS})",
+            side_tiles=f"ceil((sum(size) - max(size)) / {TILE_ROWS})",
+        )
     )
-    cell = f"struct(length, pass, shiftright(key, {KEY_BITS - bits}) AS prefix) AS cell"
-    entries = keys.selectExpr("node", "root", cell)
-    crowded = materialize(_crowded_cells(entries, window))
-    if not (count := crowded.count()):
-        return edges
-
-    members = lookup(entries, crowded, "cell", ["node"], count * BYTES_PER_CELL).where("main_root IS NOT NULL")
     tile = "if(root = main_root, side_tiles + pmod(xxhash64(node), main_tiles), pmod(xxhash64(node), side_tiles))"
     partners = "side_tiles + if(root = main_root, 0, main_tiles)"
-    placed = members.selectExpr("node", "root", "cell", f"{tile} AS tile", f"{partners} AS partners")
-    links = _tile_links(vectors.select("node", "vector").join(counted_numbers(materialize(placed)), "node"), threshold)
-    return edges if links.isEmpty() else connected_components(edges.union(links))
-
-
-def _crowded_cells(entries: DataFrame, window: int) -> DataFrame:
-    """Each overflowing cell of several components: the largest one's root, and the tiles for it and for the rest."""
-    sizes = entries.groupBy("cell", "root").agg(*named(size="count(*)"))
-    cells = sizes.groupBy("cell").agg(*named(total="sum(size)", main="max(struct(size, root))"))
-    return cells.where(f"total > {window} AND total > main.size").selectExpr(
-        "cell",
-        "main.root AS main_root",
-        f"ceil(main.size / {TILE_ROWS}) AS main_tiles",
-        f"ceil((total - main.size) / {TILE_ROWS}) AS side_tiles",
-    )
+    tiled = lookup(members, tilings, "length", ["node"]).where("side_tiles > 0")
+    return _tile_links(tiled.select("length", "root", "vector", *named(tile=tile, partners=partners)), threshold)
+
+
+def _by_cell(batches: Batches) -> Batches:
+    for batch in batches:
+        ordered = batch.sort_by("cell")
+        _, starts, counts = np.unique(ordered["cell"].to_numpy(), return_index=True, return_counts=True)
+        yield from map(ordered.slice, starts, counts)
+
+
+def _mean_shares(batches: Batches) -> Batches:
+    for rows in _by_cell(batches):
+        share = decode(rows["code"]).sum(axis=0, dtype=float) / rows["size"][0].as_py()
+        yield pa.record_batch({"cell": rows["cell"][:1], "share": [share]})
+
+
+def _new_orders(batches: Batches, threshold: float, window: int, seed: int) -> Batches:
+    for rows in _by_cell(batches):
+        cell, size, mean = rows["cell"][0].as_py(), rows["size"][0].as_py(), rows["mean"][0].values.to_numpy()
+        around_mean = decode(rows["code"]) - mean
+        for order in range(_orders_needed(size, 1 - float(mean @ mean), threshold, window)):
+            keys = sort_keys(around_mean, [seed, cell % 2**64, order])
+            own = rows.select(["node", "length", "code", "error"])
+            yield own.append_column("pass", pa.repeat(cell ^ order, len(rows))).append_column("key", keys)
+
+
+def _orders_needed(size: int, spread: float, threshold: float, window: int) -> int:
+    """The tighter a cell, the wider a linked pair looks from its mean, and the more orders it takes."""
+    if spread <= 1 - threshold:
+        return TIGHT_ORDERS
+    return passes_needed(size, 1 - (1 - threshold) / spread, window, CELL_RECALL)
 
 
 def _tile_links(placed: DataFrame, threshold: float) -> DataFrame:
-    """Edges between the roots of linked vectors, where each ``tile`` meets the first ``partners`` tiles of its cell."""
+    """Edges between the roots of linked vectors, where each ``tile`` meets the first ``partners`` of its length."""
 
     def compare_tiles(pair: pa.Table) -> pa.Table:
         units = unit_vectors(pair["vector"])
@@ -82,6 +133,6 @@ def _tile_links(placed: DataFrame, threshold: float) -> DataFrame:
         return pa.Table.from_batches(edges)
 
     meetings = placed.withColumn("partner", F.expr("explode(sequence(0, partners - 1))")).selectExpr(
-        "cell", "root", "vector", "tile", "least(tile, partner) AS low", "greatest(tile, partner) AS high"
+        "length", "root", "vector", "tile", "least(tile, partner) AS low", "greatest(tile, partner) AS high"
     )
-    return materialize(meetings.groupBy("cell", "low", "high").applyInArrow(compare_tiles, EDGE))
+    return meetings.groupBy("length", "low", "high").applyInArrow(compare_tiles, EDGE)

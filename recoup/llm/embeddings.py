@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from recoup.functions import named
 from recoup.llm.balanced import counted_numbers, lookup
 from recoup.llm.components import connected_components
-from recoup.llm.crowded_cells import cell_bits, with_crowded_links
-from recoup.llm.projection_passes import passes_needed, window_links
+from recoup.llm.crowded_cells import all_crowded_links, cell_bits, crowded_entries, resorted_links
+from recoup.llm.projection_passes import links_in_order, pass_entries, passes_needed
 from recoup.llm.vector_codes import unit_vectors
 from recoup.runtime import materialize
 
@@ -37,13 +37,15 @@ def near_duplicate_vectors(
     window: int = 512,
     recall: float = 0.9999,
     seed: int = 0,
+    exact_crowds: bool = False,
 ) -> DataFrame:
     """Each row's ``key``, ``n_links``, ``component_id`` and ``kept``.
 
     Rows link if their cosine, in double precision, is at least ``threshold``. ``n_links`` counts the other rows
     linked directly, ``component_id`` is the smallest key reachable, and that key's rows are ``kept``. There are as
-    many passes as it takes to find a pair right at the threshold with probability ``recall``. That holds in dense
-    clusters too: where more than ``window`` vectors share their leading key bits, all of them are compared.
+    many passes as it takes to find a pair right at the threshold with probability ``recall``. Dense clusters are
+    sorted again around their own means, and there the chance of a miss is about the square root of the usual one. With
+    ``exact_crowds`` it is the usual one, since all crowded vectors are compared with each other, at quadratic cost.
 
     Vectors that are null, empty, zero or hold a null or non-finite number link with nothing, and so do vectors of
     different lengths. Copies and repeated rows link with each other. A row with a null key links but is never kept.
@@ -57,8 +59,14 @@ def near_duplicate_vectors(
 
     bits = cell_bits(distinct.count(), window)
     passes = passes_needed(window << bits, threshold, window, recall)
-    edges = connected_components(window_links(distinct, threshold, window, passes, seed))
-    edges = with_crowded_links(edges, distinct, threshold, window, bits, passes, seed)
+    entries = pass_entries(distinct, passes, seed)
+    links, crowded = links_in_order(entries, distinct, threshold, window), crowded_entries(entries, window, bits)
+    if crowded is not None and exact_crowds:
+        links = connected_components(links)
+        links = links.union(all_crowded_links(crowded, distinct, links, threshold))
+    elif crowded is not None:
+        links = links.union(resorted_links(crowded, distinct, threshold, window, seed))
+    edges = connected_components(links)
     roots = counted_numbers(edges.union(edges.selectExpr("root AS node", "root").distinct()))
     linked = _count_links(materialize(distinct.join(roots, "node")), threshold)
     only_copied = distinct.where("copies > 1").join(roots, "node", "anti")

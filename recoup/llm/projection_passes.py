@@ -27,9 +27,12 @@ from recoup.runtime import materialize
 KEY_BITS = 64
 WINDOWS_PER_BLOCK = 8
 
+# An entry is one vector in one pass.
+ENTRY = "node long, length int, code binary, error float, pass long, key long"
+
 # A finding is a certain link from a node to a root, or else the place of a node that needs the exact check.
 PLACE = ["node", "length", "pass", "position"]
-FINDING = "node long, length int, pass int, position long, root long"
+FINDING = "node long, length int, pass long, position long, root long"
 
 
 def passes_needed(count: int, threshold: float, window: int, recall: float) -> int:
@@ -42,17 +45,23 @@ def passes_needed(count: int, threshold: float, window: int, recall: float) -> i
     return 1 if chance >= recall else math.ceil(math.log(1 - recall) / math.log(1 - chance))
 
 
-def with_sketch(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
-    """Add ``sketch``: the ``keys`` of a ``vector`` in all passes, its ``code`` and that code's ``error``."""
-    fields = "keys array<long>, code binary, error float"
-    return vectors.withColumn("sketch", computed(F.col("vector"), fields, partial(_sketches, passes=passes, seed=seed)))
+def sort_keys(directions: np.ndarray, seed: list[int]) -> np.ndarray:
+    """For each row, on which side it lies of each of ``KEY_BITS`` random hyperplanes."""
+    planes = np.random.default_rng(seed).standard_normal((directions.shape[1], KEY_BITS))
+    return np.packbits(directions @ planes > 0, axis=1).view(">i8")[:, 0].astype(np.int64)
+
+
+def pass_entries(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
+    """An ``ENTRY`` for each ``node`` and ``vector`` in each pass. Codes and keys are computed once."""
+    sketch = partial(_sketches, passes=passes, seed=seed)
+    fields = computed(F.col("vector"), "keys array<long>, code binary, error float", sketch)
+    sketches = materialize(vectors.select("node", F.size("vector").alias("length"), fields.alias("own")))
+    entries = sketches.selectExpr("node", "length", "own.code", "own.error", "posexplode(own.keys) AS (pass, key)")
+    return entries.withColumn("pass", F.col("pass").cast("long"))
 
 
-def window_links(vectors: DataFrame, threshold: float, window: int, passes: int, seed: int) -> DataFrame:
-    """For a stored table of ``node`` and ``vector``: edges that connect whatever the pairs of any pass connect."""
-    entries = with_sketch(vectors, passes, seed).selectExpr(
-        "node", "size(vector) AS length", "sketch.code", "sketch.error", "posexplode(sketch.keys) AS (pass, key)"
-    )
+def links_in_order(entries: DataFrame, vectors: DataFrame, threshold: float, window: int) -> DataFrame:
+    """Edges that connect whatever the windows of any pass connect. ``vectors`` has each ``node`` and ``vector``."""
     ordered = entries.orderBy("length", "pass", "key", F.xxhash64("code", "error", "pass"))
     screen = partial(_screen_range, threshold=threshold, window=window)
     findings = materialize(ordered.withColumn("position", F.monotonically_increasing_id()).mapInArrow(screen, FINDING))
@@ -73,8 +82,7 @@ def _sketches(vectors: pa.Array, passes: int, seed: int) -> tuple:
         own_codes, errors[rows] = encode(units)
         codes[rows] = own_codes.to_numpy(zero_copy_only=False)
         for number in range(passes):
-            planes = np.random.default_rng([seed, number]).standard_normal((length, KEY_BITS))
-            keys[rows, number] = np.packbits(units @ planes > 0, axis=1).view(">i8")[:, 0]
+            keys[rows, number] = sort_keys(units, [seed, number])
     return pa.ListArray.from_arrays(offsets_of([passes] * len(keys)), keys.ravel()), codes, errors
 
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from recoup.llm.embeddings import near_duplicate_vectors
-from recoup.llm.projection_passes import KEY_BITS, passes_needed, window_links
+from recoup.llm.projection_passes import KEY_BITS, links_in_order, pass_entries, passes_needed
 from recoup.llm.queries import embedding_near_duplicates
 from recoup.llm.vector_codes import decode, encode, possible_links, unit_vectors
 from tests.llm.samples import in_order, smallest_reachable, stored_rows, tuples, with_clashing_columns
@@ -49,22 +49,27 @@ def around_first_axis(units: np.ndarray, cosine: float) -> np.ndarray:
     return np.column_stack([np.full(len(units), math.sqrt(cosine)), units * math.sqrt(1 - cosine)])
 
 
-def test_a_cluster_just_below_the_threshold_loses_no_links(scattered_spark):
+@pytest.mark.parametrize(("exact_crowds", "least_recall"), [(True, 1), (False, 0.97)])
+def test_links_are_found_in_a_cluster_just_below_the_threshold(scattered_spark, exact_crowds, least_recall):
     rng = np.random.default_rng(0)
     cluster = around_first_axis(pairs_at(np.full(500, 0.51), 63, rng), 0.9)
     matrix = np.vstack([cluster, rng.normal(size=(2000, 64))])
-    found = near_duplicate_vectors(vectors(scattered_spark, list(enumerate(matrix.tolist()))), window=8)
-    missed = set(by_all_pairs(list(range(len(matrix))), matrix)) - set(rows := tuples(found))
-    assert (len(rows), len(missed)) == (len(matrix), 0)
+    table = vectors(scattered_spark, list(enumerate(matrix.tolist())))
+    found = tuples(near_duplicate_vectors(table, window=8, exact_crowds=exact_crowds))
+    wanted = by_all_pairs(list(range(len(matrix))), matrix)
+    assert all(own[1] <= true[1] for own, true in zip(sorted(found), sorted(wanted), strict=True))
+    assert len(set(wanted) - set(found)) <= (1 - least_recall) * len(cluster)
 
 
-def test_a_single_link_into_a_crowd_is_found_across_tiles(scattered_spark, nothing_is_small, monkeypatch):
+@pytest.mark.parametrize("exact_crowds", [True, False])
+def test_a_single_link_into_a_crowd_is_found(scattered_spark, nothing_is_small, monkeypatch, exact_crowds):
     monkeypatch.setattr("recoup.llm.crowded_cells.TILE_ROWS", 64)
     directions = unit_vectors(pa.array(np.random.default_rng(0).normal(size=(600, 63)).tolist()))
     crowd = around_first_axis(directions, math.cos(0.05) ** 2)
     outliers = around_first_axis(directions[:200], math.cos(0.05 + math.acos(0.951)) ** 2)
     matrix = np.vstack([crowd, outliers])
-    found = near_duplicate_vectors(vectors(scattered_spark, list(enumerate(matrix.tolist()))), window=8)
+    table = vectors(scattered_spark, list(enumerate(matrix.tolist())))
+    found = near_duplicate_vectors(table, window=8, exact_crowds=exact_crowds)
     assert tuples(found) == by_all_pairs(list(range(len(matrix))), matrix)
 
 
@@ -99,7 +104,7 @@ def test_passes_link_exactly_their_windows_however_the_order_is_cut(spark, parti
         order = np.packbits(units @ planes > 0, axis=1).view(">i8")[:, 0].argsort().tolist()
         links += [(a, b) for at, a in enumerate(order) for b in order[at + 1 : at + 1 + window] if is_close[a, b]]
     table = session.createDataFrame(list(enumerate(units.tolist())), "node long, vector array<double>").coalesce(2)
-    found = window_links(table, 0.95, window, passes=2, seed=0).collect()
+    found = links_in_order(pass_entries(table, passes=2, seed=0), table, 0.95, window).collect()
     assert links and smallest_reachable(nodes, found) == smallest_reachable(nodes, links)
 
 
