@@ -2,10 +2,11 @@ import zlib
 
 import numpy as np
 import pytest
+import zstandard
 
 from recoup.llm.quality import fit_quality, keep_good, score_quality
-from recoup.llm.queries import document_quality
-from tests.llm.samples import ODD_ROWS, documents, prose, stored_rows, tuples
+from recoup.llm.queries import document_languages, document_quality
+from tests.llm.samples import ODD_ROWS, documents, prose, stored_rows, tuples, write_corpus
 
 LABELS = "doc_id long, quality int"
 
@@ -36,6 +37,34 @@ def test_odd_rows_each_get_a_score(spark, model):
     assert tuples(kept, "doc_id") == [(key,) for key, score, *_ in found if score >= 0.5]
 
 
+def test_sizes_and_scores_equal_a_plain_calculation(spark, model):
+    def size(dictionary, text):
+        blocks = [text[start : start + 512] for start in range(0, len(text), 512)]
+        tuned = zstandard.ZstdCompressionParameters.from_level(
+            3, source_size=512, dict_size=len(dictionary), write_content_size=False
+        )
+        own = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), compression_params=tuned)
+        return sum(len(own.compress(block).removeprefix(zstandard.FRAME_HEADER)) for block in blocks)
+
+    rows = [*ODD_ROWS[2:], *((key, prose(key, key) + junk(key)) for key in range(0, 200, 10))]
+    scored = score_quality(documents(spark, rows), model)
+    for text, *found in tuples(scored, "text", "good_bytes", "bad_bytes", "score"):
+        good, bad = size(model.dictionaries.good, text.encode()), size(model.dictionaries.bad, text.encode())
+        ratio = min((1 + max(good, bad)) / (1 + len(text.encode())), 1)
+        log_odds = model.coefficients @ [1, (bad - good) / (bad + good + 200), np.log(ratio)]
+        assert found == [good, bad, pytest.approx(1 / (1 + np.exp(-log_odds)))]
+
+
+@pytest.mark.parametrize(("query", "folds", "fold"), [(document_quality, 3, 1), (document_languages, 5, 0)])
+def test_held_out_labels_change_nothing(spark, tmp_path_factory, query, folds, fold):
+    def result(is_swapped):
+        side = {key: key % 2 ^ (is_swapped and zlib.crc32(b"%d" % key) % folds == fold) for key in range(60)}
+        rows = [(key, prose(key) if key % 2 else junk(key), ("zz", "aa")[own]) for key, own in side.items()]
+        return tuples(query(spark, write_corpus(tmp_path_factory.mktemp("corpus"), rows, side.items())))
+
+    assert result(False) == result(True)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 0)], 1 / 3)])
 def test_without_both_labels_every_text_scores_the_share_of_good_ones(spark, labels, score):
     docs = documents(spark, [(1, prose(1)), (2, junk(2))])
