@@ -4,9 +4,10 @@ The stored tables grow with the calendar and not with the installs. A report tha
 to read the revenue table again. The tables of one folder share an ``InstallJoin``, so a load is joined once for all of
 them, and they must share their settings. Revenue whose install has not arrived waits there until it does.
 
-A merge finds new installs in the files that have been added to the installs table. If that table is no plain table of
-files, such as one in a database, every merge would take it in whole. Give it ``new_installs`` then, the rows that have
-arrived since the merge before. A later merge without them catches up on any that such a list left out.
+A merge finds new installs in the files that have been added to the installs table. If that is no plain table of files,
+it has to be scanned, and all installs of any date that has changed are taken in again. To spare that, give the merge
+``new_installs``, the rows that have arrived since the merge before. A later merge without them catches up on any that
+such a list left out.
 """
 
 import math
@@ -115,12 +116,14 @@ def _merge(
     join, merged = install_join(table, settings), table.applied()
     if strange := sorted(merged - (joined := join.matches.applied())):
         raise ValueError(f"{table.path} holds loads that the join beside it has not seen: {strange}")
+    is_whole_table = new_installs is None or not joined
     join.apply(
         name,
         load,
-        new_installs if joined and new_installs is not None else tables["installs"],
+        tables["installs"] if is_whole_table else new_installs,
         is_paid(settings) & F.col("day").between(0, settings.horizon),
         lambda matched: matched.groupBy(*CELL).agg(*named(**ADD_SUMS)),
+        is_whole_table,
     )
     for entry in sorted({*joined, name} - merged):
         cells = with_tier(join.matches.read_batch(entry), tables["country_tier"])
@@ -173,7 +176,7 @@ def checkpoint_revenue_by_arrival(spark: SparkSession, source: Source, settings:
     tables = Warehouse.open(spark, source)
     table = checkpoint_revenue_table(spark, output_folder(spark))
     for name, load, installs in loads_by_arrival(tables, settings):
-        merge_checkpoint_revenue(table, name, load, tables.replacing(installs=installs), settings)
+        merge_checkpoint_revenue(table, name, load, tables.replacing(installs=installs), settings, installs)
     return table.read()
 
 

@@ -17,7 +17,7 @@ from recoup.functions.amounts import MONEY
 from recoup.operators.joins import KeySet, key_set
 from recoup.operators.revenue import AGE, daily_revenue
 from recoup.runtime import materialize
-from recoup.sources.arrivals import FILE_VERSION, file_versions, rows_in_files
+from recoup.sources.arrivals import PART_VERSION, parts_of
 from recoup.sources.batches import BatchTable
 from recoup.sources.bucketed import BucketedTable, bucketed_folder
 from recoup.sources.schemas import INSTALLS
@@ -38,7 +38,7 @@ class InstallJoin:
         folder, buckets = bucketed_folder(self.spark, folder, buckets)
         self._installs = BucketedTable(self.spark, f"{folder}/installs", INSTALLS, buckets)
         self._early_revenue = BucketedTable(self.spark, f"{folder}/early_revenue", DAILY_SUMS, buckets)
-        self._files_read = BucketedTable(self.spark, f"{folder}/files_read", FILE_VERSION, 1, key="file_path")
+        self._parts_read = BucketedTable(self.spark, f"{folder}/parts_read", PART_VERSION, 1, key="part")
 
     def installs(self) -> DataFrame:
         """All installs so far, paid or not. Any join on ``install_pk`` leaves them where they are."""
@@ -55,10 +55,11 @@ class InstallJoin:
         installs: DataFrame,
         is_wanted: Column,
         summarise: Callable[[DataFrame], DataFrame] = lambda matched: matched,
+        is_whole_table: bool = False,
     ) -> None:
         """Take one load of revenue rows and installs, unless one of that name has been taken.
 
-        ``installs`` may repeat earlier ones, and may be a whole table: of a table of files, only new files are read.
+        ``installs`` may repeat earlier ones. If it ``is_whole_table``, only the parts that have changed are taken in.
         ``summarise`` makes the batch for ``matches`` from those ``DAILY_SUMS`` that have just found their install and
         meet ``is_wanted``. Both also see the install's columns and the age, ``day``.
         """
@@ -66,9 +67,11 @@ class InstallJoin:
             return
         self._installs.compact(finished, lambda rows: rows.distinct())
         self._early_revenue.compact(finished, self._unreleased)
-        self._files_read.compact(finished, lambda rows: rows.distinct())
+        self._parts_read.compact(finished, lambda rows: rows.distinct())
 
-        released = self._add_installs(name, self._unread(name, installs, finished), finished)
+        self._parts_read.set_aside(name)
+        delivered = self._changed_parts(name, installs, finished) if is_whole_table else installs
+        released = self._add_installs(name, delivered, finished)
         arrived = daily_revenue(revenue, revenue_rows="count(*)", last_loaded_at="max(loaded_at)")
         sums = materialize(arrived.withColumn("arrived_in", F.lit(name)).unionByName(released))
         known = self._installs.read({*finished, name}, among=_keys_of(sums))
@@ -77,19 +80,18 @@ class InstallJoin:
         self._early_revenue.write(name, outcomes.where("load IS NULL"))
         self.matches.apply(name, summarise(outcomes.where("load IS NOT NULL")))
 
-    def _unread(self, name: str, installs: DataFrame, finished: set[str]) -> DataFrame:
-        """The installs, less those in files that an earlier load has read."""
-        if (files := file_versions(installs)) is None:
-            self._files_read.set_aside(name)
-            return installs
-        self._files_read.write(name, files.join(self._files_read.read(finished), list(FILE_VERSION), "anti"))
-        return rows_in_files(installs, self._files_read.read([name]))
+    def _changed_parts(self, name: str, installs: DataFrame, finished: set[str]) -> DataFrame:
+        parts = parts_of(installs, "install_pk", otherwise_by="install_date")
+        self._parts_read.write(name, parts.versions.join(self._parts_read.read(finished), list(PART_VERSION), "anti"))
+        return parts.rows_in(self._parts_read.read([name])) if finished else installs
 
     def _add_installs(self, name: str, delivered: DataFrame, finished: set[str]) -> DataFrame:
         """Store the installs that are new, and return the revenue that has waited for them."""
-        distinct = self._installs.aligned(delivered.where("install_pk IS NOT NULL").dropDuplicates(["install_pk"]))
-        keys = _keys_of(delivered) if finished else None
-        self._installs.write(name, distinct.join(self._installs.read(finished, keys), "install_pk", "anti"))
+        distinct, keys = delivered.select(*INSTALLS).dropna(subset="install_pk").dropDuplicates(["install_pk"]), None
+        if finished:
+            keys = _keys_of(distinct := materialize(distinct))
+        stored = self._installs.read(finished, keys)
+        self._installs.write(name, self._installs.aligned(distinct).join(stored, "install_pk", "anti"))
         early = self._early_revenue.read(finished, keys).drop("load")
         return early.join(self._installs.read([name]), "install_pk", "semi")
 

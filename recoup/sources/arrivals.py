@@ -1,36 +1,52 @@
-"""Finding what has been added to a table of files from its listing alone, without reading the rest again."""
+"""Telling which parts of a table have changed, so that the rest need not be taken in again.
 
+The parts of a plain table of files are its files, and their listing is enough. Any other table, such as one in a
+database, is parted by a column of few values, and one scan without a shuffle of rows sums up each part.
+"""
+
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from recoup.functions import named
 from recoup.sources.files import literal
-from recoup.sources.schemas import empty_frame
 
-# What tells one version of a file from another, under the names of Spark's file metadata.
-FILE_VERSION = {"file_path": "STRING", "file_size": "BIGINT", "file_modification_time": "TIMESTAMP"}
+PART_VERSION = {"part": "STRING", "size": "BIGINT", "version": "BIGINT"}
+
+
+class Parts(NamedTuple):
+    """A ``table``, the ``part`` that each of its rows is in, and the ``PART_VERSION`` of all parts."""
+
+    table: DataFrame
+    part: Column
+    versions: DataFrame
+
+    def rows_in(self, changed: DataFrame) -> DataFrame:
+        """The rows in some of the ``versions``. Other files are not opened.
+
+        The names are collected. Those of files are only a part of the listing that Spark holds for any scan.
+        """
+        return self.table.where(self.part.isin(changed.select("part").toArrow()["part"].to_pylist()))
+
+
+def parts_of(table: DataFrame, key: str, otherwise_by: str) -> Parts:
+    """A table by file, with each file's size and time; or else by ``otherwise_by``, with a digest of the keys."""
+    if _is_whole_files(table) and (paths := [literal(unquote(address)) for address in table.inputFiles()]):
+        listing = table.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        versions = named(part="_metadata.file_path", size="length", version="unix_micros(modificationTime)")
+        return Parts(table, table.metadataColumn("_metadata")["file_path"], listing.select(*versions))
+    part = F.expr(f"coalesce(string({otherwise_by}), '')")
+    digests = named(size="count(*)", version=f"xxhash64(sum(CAST(xxhash64({key}) AS DECIMAL(28, 0))))")
+    return Parts(table, part, table.groupBy(part.alias("part")).agg(*digests))
 
 
-def file_versions(table: DataFrame) -> DataFrame | None:
-    """The ``FILE_VERSION`` of each file of a table. None unless the frame has all rows of those files and no others."""
-    plan = table._jdf.queryExecution().optimizedPlan()
+def _is_whole_files(table: DataFrame) -> bool:
+    """Whether a frame has all rows of one table of files and no others."""
+    execution = table._jdf.queryExecution()
+    plan = execution.optimizedPlan()
     while plan.nodeName() == "Project":
         plan = plan.child()
-    has_metadata = table._jdf.queryExecution().analyzed().getMetadataAttributeByNameOpt("_metadata").isDefined()
-    if plan.nodeName() != "LogicalRelation" or not has_metadata:
-        return None
-    if not (paths := [literal(unquote(address)) for address in table.inputFiles()]):
-        return empty_frame(table.sparkSession, FILE_VERSION)
-    listing = table.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return listing.select(*(f"_metadata.{name}" for name in FILE_VERSION))
-
-
-def rows_in_files(table: DataFrame, files: DataFrame) -> DataFrame:
-    """A table's rows from some of its ``file_versions``; the other files are not opened.
-
-    The paths are collected, but they are only a part of the listing that Spark holds for any scan.
-    """
-    paths = files.select("file_path").toArrow()["file_path"].to_pylist()
-    if len(paths) == len(table._jdf.inputFiles()):
-        return table
-    return table.where(table.metadataColumn("_metadata")["file_path"].isin(paths))
+    has_metadata = execution.analyzed().getMetadataAttributeByNameOpt("_metadata").isDefined()
+    return has_metadata and plan.nodeName() == "LogicalRelation"

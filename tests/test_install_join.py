@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from recoup.operators.revenue import join_installs
 from recoup.plans import incremental
 from recoup.plans.install_join import DAILY_SUMS, InstallJoin
-from recoup.sources.arrivals import file_versions
 from recoup.sources.batches import BatchTable
 from recoup.sources.bucketed import BucketedTable
 from recoup.sources.files import literal
@@ -29,6 +28,10 @@ def revenue(spark, keys):
     return frame(spark, USER_REVENUE, [row for key in keys for row in earnings(install(key), {0: 1})]).coalesce(1)
 
 
+def take_in(join, name, installs):
+    join.apply(name, revenue(join.spark, []), installs, F.lit(True), is_whole_table=True)
+
+
 def forget_catalog(spark):
     """As for a new process whose catalog lives in memory. The tables are external, so their files stay."""
     for table in spark.sql("SHOW TABLES LIKE 'recoup_*'").collect():
@@ -74,14 +77,23 @@ def test_only_new_or_rewritten_install_files_are_read(spark, tmp_path):
     def deliver(name, file, keys):
         pq.write_table(arrow_table(INSTALLS, map(install, keys)), source / f"{file}.parquet")
         table = warehouse(spark).replacing(installs=spark.read.parquet(literal(str(source))))["installs"]
-        assert file_versions(table.where("install_pk > 0")) is None
-        return traffic_of(spark, tmp_path, lambda: join.apply(name, revenue(spark, []), table, F.lit(True))).read
+        return traffic_of(spark, tmp_path, lambda: take_in(join, name, table)).read
 
     assert deliver("first", "large", range(5000)) >= 5000
     assert deliver("second", "small", [-1]) < 50 and deliver("third", "small", [-1, -2]) < 50
     assert join.installs().count() == 5002
 
 
+def test_of_a_filtered_table_only_the_changed_dates_are_taken_in(shuffling_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("recoup.operators.joins.FEW_KEYS", 0)
+    rows = [*map(install, range(5000)), install(-1, "2022-08-01"), install(-2, None)]
+    pq.write_table(arrow_table(INSTALLS, rows), tmp_path / "installs.parquet")
+    table, join = shuffling_spark.read.parquet(f"{tmp_path}/installs.parquet"), open_join(shuffling_spark, tmp_path)
+    take_in(join, "first", table.where("install_pk >= 0"))
+    traffic = traffic_of(shuffling_spark, tmp_path, lambda: take_in(join, "second", table.where("install_pk >= -2")))
+    assert traffic.shuffled < 50 and join.installs().count() == 5002
+
+
 def test_other_joins_leave_the_stored_installs_in_place_too(shuffling_spark, tmp_path):
     spark, join = shuffling_spark, open_join(shuffling_spark, tmp_path, buckets=8)
     join.apply("all", revenue(spark, []), frame(spark, INSTALLS, map(install, range(5000))), F.lit(True))
