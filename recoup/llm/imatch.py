@@ -13,7 +13,7 @@ show as stock texts, those made mostly of common terms, and a term that is commo
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -35,14 +35,18 @@ BYTES_PER_TERM = 32
 class Band:
     """The terms for which ln(texts / texts with the term) lies between ``low`` and ``high``, ends included.
 
-    Each of the ``deals`` parts them at random into so many subsets, of which so many get a signature. A band without
-    an upper end also holds the terms that the corpus does not have.
+    Each of the ``deals`` parts them at random into a power of two of subsets, of which so many get a signature. A band
+    without an upper end also holds the terms that the corpus does not have.
     """
 
     low: float
     high: float
     deals: Sequence[tuple[int, int]]
 
+    def __post_init__(self) -> None:
+        if (combinations := math.prod(subsets for subsets, _ in self.deals)).bit_count() != 1 or combinations >= 2**63:
+            raise ValueError("each deal needs a power of two of subsets, and all together fewer than 63 bits")
+
     @property
     def largest_share(self) -> float:
         """Of the texts that a term may occur in."""
@@ -127,9 +131,9 @@ def fingerprint_texts(
     gathered, parts = [], []
     for number, band in enumerate(lexicon.bands):
         is_held = f"coalesce({marks}, {unlisted}) & {1 << number} > 0"
-        gathered.append(F.expr(f"sort_array(collect_set({term}) FILTER (WHERE {is_held})) AS {term}{number}"))
-        subsets = (_subset_signatures(f"{seed}, {turn}", *deal) for turn, deal in enumerate(band.deals))
-        each = ", ".join([f"array({_signature('terms')})", *subsets])
+        held = f"collect_set(xxhash64({term}, {seed:d})) FILTER (WHERE {term} IS NOT NULL AND {is_held})"
+        gathered.append(F.expr(f"sort_array({held}) AS {term}{number}"))
+        each = ", ".join([f"array({_signature('terms')})", *_subset_signatures(band)])
         parts.append(f"transform(array({term}{number}), terms -> concat({each}))[0]")
     never_blank = f"own -> if(exists(own, one -> one != 0), own, concat(array({digest}), slice(own, 2, size(own))))"
     signatures = F.expr(f"transform(array(concat({', '.join(parts)})), {never_blank})[0] AS signatures")
@@ -173,9 +177,12 @@ def _signature(terms: str) -> str:
     return f"xxhash64({terms}) ^ xxhash64(NULL)"
 
 
-def _subset_signatures(salt: str, subsets: int, used: int) -> str:
-    """SQL for one deal's signatures of the sorted array ``terms``."""
-    subset_of = f"pmod(xxhash64(term, {salt}), {subsets})"
-    signature = _signature(f"filter(dealt, term -> {subset_of} = subset)")
-    each = f"dealt -> transform(sequence(0L, {used - 1}L), subset -> {signature})"
-    return f"transform(array(filter(terms, term -> {subset_of} < {used})), {each})[0]"
+def _subset_signatures(band: Band) -> Iterator[str]:
+    """SQL for each deal's signatures of the sorted array ``terms``. A deal goes by bits of its own in a term's hash."""
+    step = 1
+    for subsets, used in band.deals:
+        subset_of, last = f"term & {(subsets - 1) * step}L", (used - 1) * step
+        signature = _signature(f"filter(dealt, term -> {subset_of} = subset)")
+        each = f"dealt -> transform(sequence(0L, {last}L, {step}L), subset -> {signature})"
+        yield f"transform(array(filter(terms, term -> {subset_of} <= {last}L)), {each})[0]"
+        step *= subsets

@@ -39,12 +39,12 @@ def as_long(number: int) -> int:
 def plain_signatures(text: str, in_narrow: set[str] = IN_NARROW, beyond_wide: set[str] = BEYOND_WIDE) -> list[int]:
     words, signatures = set(regex.findall(r"[\p{L}\p{M}\p{N}]+", text.lower())), []
     for band, kept in ((NARROW, words & in_narrow), (WIDE, words - beyond_wide)):
-        terms = [one.to_bytes(8, "little") for one in sorted((chained_hash(t.encode()) for t in kept), key=as_long)]
-        groups = [terms]
-        for deal, (subsets, used) in enumerate(band.deals):
-            dealt = {term: chained_hash(term, bytes(4), deal.to_bytes(4, "little")) % subsets for term in terms}
-            groups += [[term for term in terms if dealt[term] == subset] for subset in range(used)]
-        signatures += [chained_hash(*group) ^ chained_hash() for group in groups]
+        seeded = (chained_hash(chained_hash(term.encode()).to_bytes(8, "little"), bytes(4)) for term in kept)
+        groups, step = [terms := sorted(seeded, key=as_long)], 1
+        for subsets, used in band.deals:
+            groups += [[term for term in terms if term // step % subsets == subset] for subset in range(used)]
+            step *= subsets
+        signatures += [chained_hash(*(one.to_bytes(8, "little") for one in own)) ^ chained_hash() for own in groups]
     return signatures if any(signatures) else [chained_hash(text.encode()), *signatures[1:]]
 
 
