@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from recoup.functions.amounts import MONEY
 from recoup.operators.joins import KeySet, key_set
 from recoup.operators.revenue import AGE, daily_revenue
-from recoup.runtime import materialize
+from recoup.runtime import materialize, run_together
 from recoup.sources.arrivals import PART_VERSION, parts_of
 from recoup.sources.batches import BatchTable
 from recoup.sources.bucketed import BucketedTable, bucketed_folder
@@ -71,14 +71,18 @@ class InstallJoin:
 
         self._parts_read.set_aside(name)
         delivered = self._changed_parts(name, installs, finished) if is_whole_table else installs
-        released = self._add_installs(name, delivered, finished)
         arrived = daily_revenue(revenue, revenue_rows="count(*)", last_loaded_at="max(loaded_at)")
-        sums = materialize(arrived.withColumn("arrived_in", F.lit(name)).unionByName(released))
+        released, sums = run_together(
+            self.spark,
+            lambda: self._add_installs(name, delivered, finished).selectExpr("*", AGE),
+            lambda: materialize(arrived.withColumn("arrived_in", F.lit(name))),
+        )
         known = self._installs.read({*finished, name}, among=_keys_of(sums))
         joined = self._installs.aligned(sums).join(known, "install_pk", "left").selectExpr("*", AGE)
-        outcomes = materialize(joined.where(F.col("load").isNull() | is_wanted))
-        self._early_revenue.write(name, outcomes.where("load IS NULL"))
-        self.matches.apply(name, summarise(outcomes.where("load IS NOT NULL")))
+        is_early = F.col("load").isNull()
+        outcomes = materialize(joined.where(is_early | is_wanted))
+        self._early_revenue.write(name, outcomes.where(is_early))
+        self.matches.apply(name, summarise(outcomes.where(~is_early).unionByName(released.where(is_wanted))))
 
     def _changed_parts(self, name: str, installs: DataFrame, finished: set[str]) -> DataFrame:
         parts = parts_of(installs, "install_pk", otherwise_by="install_date")
@@ -86,14 +90,14 @@ class InstallJoin:
         return parts.rows_in(self._parts_read.read([name])) if finished else installs
 
     def _add_installs(self, name: str, delivered: DataFrame, finished: set[str]) -> DataFrame:
-        """Store the installs that are new, and return the revenue that has waited for them."""
+        """Store the installs that are new, and return them joined to the revenue that has waited for them."""
         distinct, keys = delivered.select(*INSTALLS).dropna(subset="install_pk").dropDuplicates(["install_pk"]), None
         if finished:
             keys = _keys_of(distinct := materialize(distinct))
         stored = self._installs.read(finished, keys)
         self._installs.write(name, self._installs.aligned(distinct).join(stored, "install_pk", "anti"))
         early = self._early_revenue.read(finished, keys).drop("load")
-        return early.join(self._installs.read([name]), "install_pk", "semi")
+        return early.join(self._installs.read([name]), "install_pk")
 
     def _unreleased(self, early_revenue: DataFrame) -> DataFrame:
         return early_revenue.join(self.installs(), "install_pk", "anti")
