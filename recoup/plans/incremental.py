@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from recoup.functions import named
 from recoup.functions.amounts import MONEY, money_total, total
-from recoup.functions.dates import int_list, next_checkpoint
+from recoup.functions.dates import date_literal, int_list, next_checkpoint
 from recoup.keys import COHORT
 from recoup.operators.lookups import with_tier
 from recoup.operators.scope import is_paid
@@ -126,8 +126,20 @@ def _merge(
         is_whole_table,
     )
     for entry in sorted({*joined, name} - merged):
-        cells = with_tier(join.matches.read_batch(entry), tables["country_tier"])
-        table.accumulate(entry, summarise(cells), keep_greatest=["last_loaded_at"])
+        cells = join.matches.read_batch(entry)
+        dates = [date_literal(row.install_date) for row in cells.select("install_date").distinct().collect()]
+        touched = table.read().where(f"install_date IN ({', '.join(dates) or 'NULL'})")
+        table.apply(entry, _added(summarise(with_tier(cells, tables["country_tier"])), touched))
+
+
+def _added(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """The cells of ``new`` with the stored sums added, and the later of their arrival times."""
+    sums = {
+        name: f"max({name})" if kind == "timestamp" else f"CAST(sum({name}) AS {kind})"
+        for name, kind in stored.drop(*COHORT_DAY).dtypes
+    }
+    both = new.selectExpr("*", "true AS is_new").unionByName(stored, allowMissingColumns=True)
+    return both.groupBy(*COHORT_DAY).agg(*named(**sums, is_new="any(is_new)")).where("is_new")
 
 
 def monthly_loads(rows: DataFrame, settings: Settings) -> list[tuple[str, DataFrame]]:

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from recoup.functions.windows import in_order
-from recoup.operators.joins import KeySet, join_nulls_equal, only_keys, without_keys
+from recoup.operators.joins import KeySet, only_keys, without_keys
 from recoup.sources.files import find, literal
 from recoup.sources.schemas import Schema, ddl, empty_frame
 
@@ -173,18 +173,6 @@ class KeyedTable(BatchTable):
         untouched = without_keys(base, changes.selectExpr(*self.key))
         return untouched.unionByName(newest.where("NOT deleted").selectExpr(*self.schema))
 
-    def accumulate(self, name: str, totals: DataFrame, keep_greatest: Sequence[str] = ()) -> None:
-        """Add a batch's per-key ``totals`` to the stored ones. Columns in ``keep_greatest`` are not added."""
-        measures = {column: kind for column, kind in self.schema.items() if column not in self.key}
-        stored = self.read().withColumnsRenamed({column: f"stored_{column}" for column in measures})
-        merged = (
-            f"greatest({column}, stored_{column}) AS {column}"
-            if column in keep_greatest
-            else f"CAST({column} + coalesce(stored_{column}, 0) AS {kind}) AS {column}"
-            for column, kind in measures.items()
-        )
-        self.apply(name, join_nulls_equal(totals, stored, self.key, "left").selectExpr(*self.key, *merged))
-
     def _as_stored(self, rows: DataFrame, version: int) -> DataFrame:
         deleted = "deleted" if "deleted" in rows.columns else "false AS deleted"
         return rows.selectExpr(*self.schema, deleted, f"{version:d}L AS version")

@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from recoup import Warehouse
 from recoup.operators.joins import key_set, only_keys
@@ -129,6 +130,20 @@ def test_a_batch_of_too_many_keys_to_broadcast_shuffles_nothing_stored(
     assert 0 < long.shuffled == short.shuffled < 2000 and long.written == short.written <= 3 * 200
 
 
+def test_a_merge_shuffles_only_the_stored_sums_of_its_own_install_dates(session, tmp_path):
+    def cost(dates):
+        earlier, keys = F.expr("date_sub(DATE '2022-08-01', int(install_pk))"), session.range(dates, numPartitions=1)
+        tables = warehouse(session).replacing(installs=installs_of(keys).withColumn("install_date", earlier))
+        table, history = checkpoint_revenue_table(session, f"{tmp_path}/{dates}"), revenue_of(keys)
+        merge_checkpoint_revenue(table, "history", history.withColumn("date", earlier), tables, SMALL)
+        load = (history.where("install_pk = 0"), tables, SMALL, tables["installs"].limit(0))
+        traffic = traffic_of(session, tmp_path, lambda: merge_checkpoint_revenue(table, "small", *load))
+        assert rows_of(table.read().where("day = 6"), "sum(revenue_rows)") == [(dates + 1,)]
+        return traffic.shuffled, traffic.written
+
+    assert cost(100) == cost(1000)
+
+
 def test_a_merge_reads_its_load_once_and_sums_it_before_any_shuffle(session, tmp_path):
     rows, folder = 50_000, str(tmp_path / "load")
     revenue_of(session.range(rows, numPartitions=2).selectExpr("id % 10 AS id")).write.parquet(folder)

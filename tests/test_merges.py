@@ -40,14 +40,14 @@ def test_upserts_replace_delete_and_revive_keys(spark, tmp_path, compact_after):
 
 def test_a_stop_during_a_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
-    table.accumulate("one", frame(spark, PAIR, [("a", 1)]))
+    table.apply("one", frame(spark, PAIR, [("a", 1)]))
     failing = spark.range(8).selectExpr("string(id) AS key", "IF(id < 7, id, raise_error('stopped')) AS value")
     with pytest.raises(Exception, match="stopped"):
         table.apply("two", failing)
     unmarked = frame(spark, PAIR, [("a", 99)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unmarked.parquet(str(tmp_path / "00000002-batch-deadbeef-two"))
     assert rows_of(table.read()) == [("a", 1)]
-    table.accumulate("two", frame(spark, PAIR, [("a", 2), ("b", 4)]))
+    table.apply("two", frame(spark, PAIR, [("a", 3), ("b", 4)]))
     assert rows_of(table.read()) == [("a", 3), ("b", 4)]
 
 
