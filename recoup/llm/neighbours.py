@@ -13,6 +13,9 @@ from recoup.llm.columns import whole_text
 from recoup.llm.imatch import Lexicon, as_string, fingerprint_texts, likeness
 from recoup.operators.joins import shuffle_width
 
+# As rows, the terms of both versions take some thirty times a text's memory, so the texts are spread more thinly.
+SPREAD = 3
+
 RANGES_PER_PARTITION = 32
 MAX_RANGES = 1 << 16
 
@@ -64,7 +67,8 @@ def compare_revisions(
 def _with_next_text(docs: DataFrame) -> DataFrame:
     """Add ``range``, ``place`` within it and ``next_text``, and the rows that are marked ``is_guest``."""
     ranked = docs.withColumn("rank", F.coalesce("id", F.lit(-(2**63))))
-    tops = _range_tops(ranked)
+    partitions = SPREAD * shuffle_width(docs)
+    tops = _range_tops(ranked, min(RANGES_PER_PARTITION * partitions, MAX_RANGES))
     listed = f"CAST(array({', '.join(f'{top}L' for top in tops)}) AS array<long>)"
     visits = ranked.withColumn("home", _count_below(listed, len(tops))).selectExpr(
         "*", f"explode(if(rank = get({listed}, home), array(false, true), array(false))) AS is_guest"
@@ -72,12 +76,12 @@ def _with_next_text(docs: DataFrame) -> DataFrame:
     ranged = visits.selectExpr("id", "text", "is_guest", f"(home + int(is_guest)) % {max(len(tops), 1)} AS range")
     descending = Window.partitionBy("range").orderBy("is_guest", F.desc("id"), F.xxhash64("text"))
     place, next_text = F.row_number().over(descending).cast("long"), F.lead("text", 1, "").over(descending)
-    return ranged.withColumns({"place": place, "next_text": next_text})
+    return ranged.repartition(partitions, "range").withColumns({"place": place, "next_text": next_text})
 
 
-def _range_tops(ranked: DataFrame) -> list[int]:
-    """The largest rank of each range, ascending: the largest of all, and one drawn from each of so many lots."""
-    lots = ranked.groupBy(F.pmod(F.xxhash64("rank"), min(RANGES_PER_PARTITION * shuffle_width(ranked), MAX_RANGES)))
+def _range_tops(ranked: DataFrame, count: int) -> list[int]:
+    """The largest rank of each range, ascending: the largest of all, and one drawn from each of ``count`` lots."""
+    lots = ranked.groupBy(F.pmod(F.xxhash64("rank"), count))
     found = lots.agg(F.expr("min_by(rank, xxhash64(rank)) AS drawn"), F.max("rank").alias("largest")).collect()
     return sorted({*(lot.drawn for lot in found), max(lot.largest for lot in found)}) if found else []
 
