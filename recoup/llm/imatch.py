@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from recoup.llm.balanced import counted_numbers, lookup
 from recoup.llm.columns import scratch_name, whole_text
+from recoup.llm.tasks import stored
 from recoup.runtime import materialize
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -84,7 +85,7 @@ def fit_lexicon(docs: DataFrame, text: str = "text", bands: Sequence[Band] = (NA
     """
     if not (least := min((band.smallest_share for band in bands if band.smallest_share), default=0)):
         raise ValueError("at least one band needs an upper end")
-    texts = materialize(docs.select(F.xxhash64(whole_text(text)).alias("digest"), _distinct_terms(text).alias("terms")))
+    texts = stored(docs.select(F.xxhash64(whole_text(text)).alias("digest"), _distinct_terms(text).alias("terms")))
     distinct = materialize(texts.groupBy("digest").agg(F.count("*").alias("copies")))
     total, copied = distinct.count(), counted_numbers(distinct.where("copies > 1"))
     listed = materialize(_frequencies(texts, copied).where(F.col("holders") >= least * total))
