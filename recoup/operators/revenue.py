@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from recoup.functions import named
 from recoup.functions.amounts import money_total
 from recoup.functions.dates import cohort_age
-from recoup.operators.joins import broadcast_limit, estimated_bytes, hot_key_pieces, in_ranges, salt_hot_keys
+from recoup.operators.joins import (
+    FEW_ROWS,
+    KeySet,
+    broadcast_limit,
+    estimated_bytes,
+    hot_key_pieces,
+    in_ranges,
+    only_keys,
+    salt_hot_keys,
+)
 from recoup.operators.lookups import with_tier
 
 AGE = f"{cohort_age()} AS day"
@@ -50,6 +59,19 @@ def join_installs(
     return dealt.join(repeated, ["install_pk", *salt], how).drop(*salt)
 
 
+def join_in_place(bucketed: DataFrame, spread: DataFrame, spread_keys: KeySet, installs: DataFrame) -> DataFrame:
+    """Inner-join revenue that is ``bucketed`` like the installs, and the ``spread`` rows of the hot ones.
+
+    Nothing is shuffled as long as the hot installs are few enough to broadcast. Beyond that, their rows are salted.
+    """
+    _, ranges = _measure(installs)
+    usual = bucketed.where(in_ranges("install_pk", ranges)).join(installs, "install_pk")
+    hot = only_keys(installs, spread_keys)
+    if spread_keys.values.count() <= FEW_ROWS:
+        return usual.unionByName(spread.join(F.broadcast(hot), "install_pk"))
+    return usual.unionByName(join_installs(spread, hot))
+
+
 def _join_load(load: DataFrame, installs: DataFrame) -> DataFrame:
     """Join a load that is smaller than the installs. Installs bucketed by their key are not shuffled at all.
 

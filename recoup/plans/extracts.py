@@ -6,7 +6,6 @@ from recoup.functions.labels import DAY_LABEL
 from recoup.keys import CAMPAIGN_COHORT
 from recoup.operators.cohorts import buy_actuals, cohort_revenue, cohort_sizes, label_actuals, large_cohorts
 from recoup.operators.reshape import pivot_days
-from recoup.operators.revenue import install_revenue
 from recoup.operators.scope import is_mature, is_young, paid_installs
 from recoup.settings import DEFAULTS, Settings
 from recoup.sources.warehouse import Source, Warehouse
@@ -17,14 +16,14 @@ def paid_revenue(
 ) -> DataFrame:
     """``install_revenue`` of the paid installs, narrowed by a condition on ``installs`` and one on revenue ``rows``."""
     selected = paid_installs(tables["installs"], settings).where(installs)
-    return install_revenue(selected, tables["user_revenue"].where(rows))
+    return tables.revenue_of(selected, rows)
 
 
 def tiered_revenue(tables: Warehouse, settings: Settings, installs: Column) -> DataFrame:
     """``paid_revenue`` with each install's tier."""
     tables.checked("installs", "user_revenue", "country_tier")
     selected = paid_installs(tables["installs"], settings).where(installs)
-    return install_revenue(selected, tables["user_revenue"], tables["country_tier"])
+    return tables.revenue_of(selected, country_tier=tables["country_tier"])
 
 
 def mature_cohort_revenue(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -29,6 +29,7 @@ from recoup.plans.report import payback_report
 from recoup.runtime import materialize, output_folder
 from recoup.settings import DEFAULTS, Settings
 from recoup.sources.batches import BatchTable, KeyedTable
+from recoup.sources.revenue_store import RevenueStore
 from recoup.sources.schemas import COHORT_COLUMNS
 from recoup.sources.warehouse import Source, Warehouse
 
@@ -217,3 +218,12 @@ def payback_report_incremental(spark: SparkSession, source: Source, settings: Se
     for name, load in monthly_loads(tables["user_revenue"], settings):
         merge_cohort_revenue(table, name, load, tables, settings)
     return payback_report(spark, tables, settings, folder, cohort_revenue=table.read())
+
+
+def payback_report_bucketed(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Fill a new bucketed store of installs and revenue as they arrived, and run the report without shuffling them."""
+    tables, folder = Warehouse.open(spark, source), output_folder(spark)
+    store = RevenueStore(spark, f"{folder}/revenue_store", settings.buckets)
+    for name, load, installs in loads_by_arrival(tables, settings):
+        store.add(name, load, installs)
+    return payback_report(spark, store.beside(tables), settings, folder)

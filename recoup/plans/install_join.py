@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions.amounts import MONEY
-from recoup.operators.joins import KeySet, key_set
+from recoup.operators.joins import key_set
 from recoup.operators.revenue import AGE, daily_revenue
 from recoup.runtime import materialize, run_together
 from recoup.sources.arrivals import PART_VERSION, parts_of
@@ -35,9 +35,9 @@ class InstallJoin:
 
     def __init__(self, folder: str, matches: BatchTable, buckets: int = 0) -> None:
         self.spark, self.matches = matches.spark, matches
-        folder, buckets = bucketed_folder(self.spark, folder, buckets)
-        self._installs = BucketedTable(self.spark, f"{folder}/installs", INSTALLS, buckets)
-        self._early_revenue = BucketedTable(self.spark, f"{folder}/early_revenue", DAILY_SUMS, buckets)
+        by_install, buckets = bucketed_folder(self.spark, folder, buckets)
+        self._installs = BucketedTable(self.spark, f"{by_install}/installs", INSTALLS, buckets)
+        self._early_revenue = BucketedTable(self.spark, f"{by_install}/early_revenue", DAILY_SUMS, buckets)
         self._parts_read = BucketedTable(self.spark, f"{folder}/parts_read", PART_VERSION, 1, key="part")
 
     def installs(self) -> DataFrame:
@@ -77,7 +77,7 @@ class InstallJoin:
             lambda: self._add_installs(name, delivered, finished).selectExpr("*", AGE),
             lambda: materialize(arrived.withColumn("arrived_in", F.lit(name))),
         )
-        known = self._installs.read({*finished, name}, among=_keys_of(sums))
+        known = self._installs.read({*finished, name}, among=key_set(sums.select("install_pk")))
         joined = self._installs.aligned(sums).join(known, "install_pk", "left").selectExpr("*", AGE)
         is_early = F.col("load").isNull()
         outcomes = materialize(joined.where(is_early | is_wanted))
@@ -91,17 +91,9 @@ class InstallJoin:
 
     def _add_installs(self, name: str, delivered: DataFrame, finished: set[str]) -> DataFrame:
         """Store the installs that are new, and return them joined to the revenue that has waited for them."""
-        distinct, keys = delivered.select(*INSTALLS).dropna(subset="install_pk").dropDuplicates(["install_pk"]), None
-        if finished:
-            keys = _keys_of(distinct := materialize(distinct))
-        stored = self._installs.read(finished, keys)
-        self._installs.write(name, self._installs.aligned(distinct).join(stored, "install_pk", "anti"))
+        keys = self._installs.write_unseen(name, delivered, finished)
         early = self._early_revenue.read(finished, keys).drop("load")
         return early.join(self._installs.read([name]), "install_pk")
 
     def _unreleased(self, early_revenue: DataFrame) -> DataFrame:
         return early_revenue.join(self.installs(), "install_pk", "anti")
-
-
-def _keys_of(rows: DataFrame) -> KeySet:
-    return key_set(rows.select("install_pk"))

@@ -10,15 +10,16 @@ partition of a load that stopped is therefore never read, and is set aside when
 import hashlib
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoup.operators.joins import KeySet, only_keys
+from recoup.operators.joins import KeySet, key_set, only_keys
+from recoup.runtime import materialize
 from recoup.sources.batches import BATCH_NAME
-from recoup.sources.files import FileSystem, find
+from recoup.sources.files import FileSystem, find, literal
 from recoup.sources.schemas import Schema, ddl, empty_frame, quoted
 from recoup.sources.staging import Staging, settle
 
@@ -66,6 +67,14 @@ class BucketedTable:
         self.set_aside(load)
         self._insert(load, self.aligned(rows))
 
+    def write_unseen(self, load: str, rows: DataFrame, finished: Collection[str]) -> KeySet | None:
+        """``write`` one row for each key that no ``finished`` load has. Returns the keys looked up in those, if any."""
+        distinct, keys = rows.select(*self.schema).dropna(subset=self.key).dropDuplicates([self.key]), None
+        if finished:
+            keys = key_set((distinct := materialize(distinct)).select(self.key))
+        self.write(load, self.aligned(distinct).join(self.read(finished, keys), self.key, "anti"))
+        return keys
+
     def set_aside(self, load: str) -> None:
         """Move whatever an earlier attempt at a load has written out of the table."""
         if self._present([load]):
@@ -94,6 +103,14 @@ class BucketedTable:
                 if self._present([merged]):
                     staging.replace(self._partition(small[-1]), self._partition(merged))
 
+    def copy(self, loads: Collection[str], path: str, buckets: int) -> None:
+        """Write the named loads as the files of a table at ``path``, with a multiple of these buckets."""
+        copy = replace(self, path=path, buckets=buckets)
+        try:
+            self.read(loads).write.insertInto(copy._name)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {copy._name}")
+
     @cached_property
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.path)
@@ -122,11 +139,36 @@ class BucketedTable:
 
 
 def bucketed_folder(spark: SparkSession, folder: str, buckets: int = 0) -> tuple[str, int]:
-    """Where a job keeps its bucketed tables, and their number of buckets, which is fixed once anything is stored.
+    """Where a job keeps its tables that are bucketed by install, and their number of buckets.
 
-    A new job gets ``buckets``, or for 0 as many as the session has shuffle partitions.
+    A new job gets ``buckets``, or for 0 as many as the session has shuffle partitions. Once anything is stored, only
+    ``split_buckets`` changes the number.
     """
     if existing := find(spark, folder, "buckets-*"):
-        buckets = int(existing[0].rpartition("-")[2])
+        buckets = max(int(path.rpartition("-")[2]) for path in existing)
     buckets = buckets or min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
     return f"{folder}/buckets-{buckets}", buckets
+
+
+def split_buckets(spark: SparkSession, folder: str, factor: int) -> str:
+    """Give a job whose history has outgrown its buckets ``factor`` times as many. Returns the folder left behind.
+
+    The rows of one bucket can only land in ``factor`` new ones, so the tables are copied without a shuffle. All copies
+    appear in one rename, and until then the job is as it was. The job must not be running meanwhile.
+    """
+    old, buckets = bucketed_folder(spark, folder)
+    if not buckets < buckets * factor <= MAX_BUCKETS:
+        raise ValueError(f"{buckets} buckets cannot be split {factor} ways")
+    names = FileSystem(spark, folder).names(old)
+    for name in names:
+        settle(spark, f"{old}/{name}", [f"{old}/{name}"])
+    if not (tables := {name: found for name in names if (found := find(spark, f"{old}/{name}", f"{PARTITION}*"))}):
+        raise ValueError(f"{folder} holds no bucketed tables")
+    with Staging(spark, folder) as staging:
+        for name, partitions in tables.items():
+            schema = dict(spark.read.parquet(literal(partitions[0])).dtypes)
+            table = BucketedTable(spark, f"{old}/{name}", schema, buckets)
+            loads = [path.rpartition(PARTITION)[2] for path in partitions]
+            table.copy(loads, staging.path(f"tables/{name}"), buckets * factor)
+        staging.replace(f"{folder}/buckets-{buckets * factor}", staging.path("tables"))
+    return old
