@@ -1,8 +1,9 @@
 """A tokenized corpus as compact binary files, in the order of its documents' keys.
 
 Each id is stored as its rank by corpus-wide frequency, in the coding of ``vbyte``, so the 256 commonest take one byte.
-A folder holds ``shards``, whose files follow each other by name, and a one-line JSON ``manifest`` with
-``ids_by_rank`` and ``part_tokens``. The manifest is written last, once every shard has been read back and checked.
+A folder holds ``shards``, whose files follow each other by name; a Parquet ``index`` with each file's size and tokens;
+and a one-line JSON ``manifest`` with ``ids_by_rank`` and ``part_tokens``. The manifest is written last, once every
+shard has been read back and checked.
 
 A part is the range of keys that one task wrote, into one or more files. A file is a series of little-endian blocks:
 
@@ -36,12 +37,14 @@ from recoup.llm import vbyte
 from recoup.llm.columns import computed, cut_bytes, flat_bytes, offsets_of, slices, whole_text
 from recoup.llm.pieces import TOKEN, text_encoder
 from recoup.llm.tasks import Batches, in_tasks, stored
+from recoup.runtime import materialize
 from recoup.sources.files import literal
 
 MAGIC = b"TKV1"
 ENVELOPE = struct.Struct("<4sIQ")
 HEADER = struct.Struct("<IIQ")
 MANIFEST = "ids_by_rank array<long>, part_tokens array<long>"
+INDEX = "file string, size long, start long, n_tokens long"
 
 # A task sorts about so many tokens. A block holds one slice of them, so a file has some 25 MB.
 TOKENS_PER_PART = 1 << 24
@@ -113,21 +116,29 @@ def write_token_files(
     blocks = in_tasks(ordered, code, "block binary").selectExpr("string(block)")
     blocks.write.option("maxRecordsPerFile", BLOCKS_PER_FILE).text(f"{folder}/shards", "none", "\n")
 
-    found = dict(in_tasks(_shards(spark, folder), _part_sizes, "part int, n long").groupBy("part").sum("n").collect())
-    if sum(found.values()) != counts.sum():
-        raise OSError(f"{folder} holds {sum(found.values())} of {counts.sum()} tokens")
-    part_tokens = [found.get(part, 0) for part in range(max(found, default=0) + 1)]
+    if sum(part_tokens := _write_index(spark, folder)) != counts.sum():
+        raise OSError(f"{folder} holds {sum(part_tokens)} of {counts.sum()} tokens")
     manifest = pa.table({"ids_by_rank": [ids_by_rank[: np.count_nonzero(counts)]], "part_tokens": [part_tokens]})
     spark.createDataFrame(manifest).write.json(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id", starts: range | None = None) -> DataFrame:
     """Each stored document's ``key``, ``start`` (the ids before it), ``n_tokens`` and ``ids`` (little-endian 32-bit).
 
-    Nothing is shuffled. A folder without its manifest fails at once, and a damaged block when it is read.
+    With ``starts``, only the documents whose ``start`` lies in that range, and only their files are opened. Adjoining
+    ranges thus share out the corpus by tokens, as among trainers or for resuming one.
+
+    No tokens are shuffled. A folder fails at once if its manifest is missing or if any file has been lost, added or cut
+    short, and a damaged block fails when it is read.
     """
+    if starts is not None and starts.step != 1:
+        raise ValueError("starts must be a range without gaps")
     manifest = spark.read.schema(MANIFEST).json(literal(f"{folder}/manifest"), mode="FAILFAST").first()
     ids_by_rank, part_starts = np.array(manifest.ids_by_rank, TOKEN), offsets_of(manifest.part_tokens)
+    index, shards = spark.read.schema(INDEX).parquet(literal(f"{folder}/index")), _shards(spark, folder)
+    listings = index.select("file", "size").union(shards.select("file", "size"))
+    if stray := listings.groupBy("file", "size").count().where("count != 2").first():
+        raise OSError(f"{folder}/shards/{stray.file} has been lost, added or resized")
 
     def documents(files: Batches) -> Batches:
         for block in _blocks_of(files):
@@ -136,8 +147,13 @@ def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> D
             starts = part_starts[block.part] + block.start + offsets[:-1]
             yield pa.record_batch({"key": block.keys, "start": starts, "n_tokens": np.diff(offsets), "ids": ids})
 
-    rows = in_tasks(_shards(spark, folder), documents, "key long, start long, n_tokens long, ids binary")
-    return rows.withColumnRenamed("key", key)
+    is_wanted = F.lit(True)
+    if starts is not None:
+        is_wanted = F.col("start").between(starts.start, starts.stop - 1)
+        holding = index.where(f"start < {starts.stop:d} AND start + n_tokens > {starts.start:d}")
+        shards = shards.where(F.col("file").between(*holding.selectExpr("min(file)", "max(file)").first()))
+    rows = in_tasks(shards.select("content"), documents, "key long, start long, n_tokens long, ids binary")
+    return rows.where(is_wanted).withColumnRenamed("key", key)
 
 
 def read_blocks(content: bytes | pa.Buffer) -> Iterator[Block]:
@@ -179,13 +195,31 @@ def _coded_blocks(batches: Batches, width: np.dtype, rank_of: np.ndarray) -> Bat
             start += len(ranks)
 
 
-def _part_sizes(files: Batches) -> Batches:
-    for block in _blocks_of(files):
-        yield pa.record_batch({"part": pa.array([block.part], pa.int32()), "n": [int(block.lengths.sum())]})
+def _write_index(spark: SparkSession, folder: str) -> list[int]:
+    """Read every shard back, store the ``INDEX`` of what was found, and return the number of tokens in each part."""
+    files = materialize(in_tasks(_shards(spark, folder), _file_entries, f"{INDEX}, part long"))
+    found = dict(files.groupBy("part").sum("n_tokens").collect())
+    part_tokens = [found.get(part, 0) for part in range(max(found, default=0) + 1)]
+    parts = pa.table({"part": np.arange(len(part_tokens)), "part_start": offsets_of(part_tokens)[:-1]})
+    placed = files.join(F.broadcast(spark.createDataFrame(parts)), "part")
+    index = placed.selectExpr("file", "size", "part_start + start AS start", "n_tokens")
+    index.hint("rebalance").write.parquet(f"{folder}/index")
+    return part_tokens
+
+
+def _file_entries(files: Batches) -> Batches:
+    """A row of the ``INDEX`` for each file, with ``start`` still counted from the beginning of its part."""
+    for batch in files:
+        for row, content in enumerate(batch["content"]):
+            first, *_ = blocks = list(read_blocks(content.as_buffer()))
+            tokens = sum(int(block.lengths.sum()) for block in blocks)
+            listed = batch.select(["file", "size"]).slice(row, 1).to_pydict()
+            yield pa.record_batch({**listed, "start": [first.start], "n_tokens": [tokens], "part": [first.part]})
 
 
 def _shards(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(literal(f"{folder}/shards")).select("content")
+    files = spark.read.format("binaryFile").load(literal(f"{folder}/shards"))
+    return files.selectExpr("_metadata.file_name AS file", "length AS size", "content")
 
 
 def _blocks_of(files: Batches) -> Iterator[Block]:
