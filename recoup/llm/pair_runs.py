@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from recoup.llm.tasks import Batches, in_tasks
+from recoup.operators.joins import shuffle_width
 
 # A record is one number: from the top, the radix, the rest of the major id, the minor id and the document's slot.
 ID_BITS, RADIX_BITS, SLOT_BITS = 21, 6, 20
@@ -68,12 +69,26 @@ def merged_totals(runs: DataFrame, spills: int) -> DataFrame:
 
 def document_sums(runs: DataFrame, totals: DataFrame, spills: int) -> DataFrame:
     """Per ``spill`` and ``slot``: ``n_best`` records of a major id's commonest pair, and the ``count_sum`` of all."""
-    copies = totals.selectExpr("radix", f"explode(sequence(0L, {_group_count(spills) - 1}L)) AS merge", "pairs")
+    copies = fanned_out(totals, _group_count(spills))
     beside = _grouped(runs, spills).groupBy("radix", "merge").cogroup(copies.groupBy("radix", "merge"))
     contributions = beside.applyInArrow(_contribute, "spill long, sums binary")
     return contributions.groupBy("spill").applyInArrow(_add_up, "spill long, slot long, n_best long, count_sum long")
 
 
+def fanned_out(totals: DataFrame, merges: int) -> DataFrame:
+    """Each row of totals once for every ``merge`` from 0.
+
+    There are only as many rows as radixes, whose tasks would have to write all the copies. So a row makes ``FAN_IN``
+    copies at most, and those are spread over the cluster before they are copied in turn.
+    """
+    if merges > FAN_IN:
+        parents = fanned_out(totals, _group_count(merges)).repartition(shuffle_width(totals), "radix", "merge")
+    else:
+        parents = totals.selectExpr("*", "0L AS merge")
+    children = f"sequence(merge * {FAN_IN}, least((merge + 1) * {FAN_IN}, {merges}L) - 1)"
+    return parents.selectExpr("radix", f"explode({children}) AS merge", "pairs")
+
+
 def pair_counts(totals: DataFrame) -> DataFrame:
     """``merged_totals`` as rows of ``minor``, ``major``, ``count`` and whether that ``is_best`` for the major id."""
 
