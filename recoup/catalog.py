@@ -21,7 +21,7 @@ from recoup.analytics import (
 )
 from recoup.models import downloads, early_signals, factors, fits, payback_odds, shapes, uplift
 from recoup.plans import extracts, history, incremental, report, restatements, targets
-from recoup.quality import attribution, coverage, revenue
+from recoup.quality import attribution, coverage, publication, revenue
 from recoup.settings import DEFAULTS
 from recoup.trace import growth as growth_steps
 from recoup.trace import inputs, scores
@@ -30,7 +30,7 @@ Query = Callable[..., DataFrame]
 
 MODULES = (
     *(report, targets, extracts, history, incremental, restatements),
-    *(revenue, attribution, coverage),
+    *(revenue, attribution, coverage, publication),
     *(payback, budget, spend, stops, growth, bootstrap, backtests, tiers, installs, lifecycle, sketches),
     *(fits, factors, early_signals, shapes, payback_odds, uplift, downloads),
     *(inputs, growth_steps, scores),

@@ -15,10 +15,13 @@ from recoup.plans.loading import ReportStore
 from recoup.plans.release import ALLOWED_CHANGE, release_report
 from recoup.plans.report import payback_report, upload_snapshot
 from recoup.plans.restatements import RestatedAttribution
-from recoup.runtime import build_session
+from recoup.quality.publication import Publication, tally
+from recoup.runtime import build_session, materialize
 from recoup.settings import DEFAULTS, Settings, WeekRange
+from recoup.sources.bucketed import split_buckets
 from recoup.sources.database import Database
 from recoup.sources.layout import Layout
+from recoup.sources.revenue_store import RevenueStore
 from recoup.sources.schemas import INSTALLS, REVENUE_MEASURES, USER_REVENUE, conform
 from recoup.sources.staging import leftovers
 from recoup.sources.tables import publish
@@ -69,7 +72,11 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     to_database = {"action": "store_true", "help": "load the report into the database at RECOUP_DB_URL"}
-    report, release = command("report", _report), command("release", _release)
+    in_database = {"action": "store_true", "help": "the report was loaded into the database at RECOUP_DB_URL"}
+    report, release, query = command("report", _report), command("release", _release), command("query", _query)
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="see 'recoup list'")
+    for job in (report, release, query):
+        job.add_argument("--revenue-store", metavar="FOLDER", help="use the two tables that store-revenue keeps there")
     for job in (report, release):
         job.add_argument(
             "--cohort-revenue", metavar="FOLDER", help="learn from the sums that merge-revenue or the stream keep there"
@@ -85,17 +92,19 @@ def build_parser() -> argparse.ArgumentParser:
         help=f"how far total cost and forecast may move; 'inf' releases any report (default: {ALLOWED_CHANGE})",
     )
     command("settle", _settle, reads_warehouse=False).add_argument("--to-database", **to_database)
+    command("verify", _verify, reads_warehouse=False).add_argument("--to-database", **in_database)
     upload = command("upload", _upload, reads_warehouse=False)
     upload.add_argument("snapshot", help="a scored_campaigns CSV folder")
     upload.add_argument("--to-database", **to_database)
     command("backfill", _backfill).add_argument("dates", nargs="+", type=date.fromisoformat, help="the run dates")
-    command("query", _query).add_argument("name", choices=QUERIES, metavar="NAME", help="see 'recoup list'")
     command("load-exports", _load_exports, reads_warehouse=False).add_argument("exports", help="one folder per table")
     command("merge-restatements", _merge_restatements)
-    load = command("merge-revenue", _merge_revenue)
-    load.add_argument("name", help="identifies the load; a name is applied only once")
-    load.add_argument("load", help="Parquet files of new user_revenue rows")
-    load.add_argument("--new-installs", metavar="FILES", help="Parquet files of all installs since the last load")
+    for load in (command("merge-revenue", _merge_revenue), command("store-revenue", _store_revenue)):
+        load.add_argument("name", help="identifies the load; a name is applied only once")
+        load.add_argument("load", help="Parquet files of new user_revenue rows")
+        load.add_argument("--new-installs", metavar="FILES", help="Parquet files of all installs since the last load")
+    split = command("split-buckets", _split_buckets, reads_warehouse=False)
+    split.add_argument("factor", type=int, help="how many buckets each one in OUTPUT/buckets-N becomes")
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("--feeds", required=True, metavar="FOLDER", help="files arrive in FOLDER/<table>")
@@ -177,6 +186,15 @@ def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
     raise SystemExit(NO_SOURCE)
 
 
+def _with_revenue_store(tables: Warehouse, arguments: Arguments) -> Warehouse:
+    return RevenueStore(tables.spark, arguments.revenue_store).beside(tables) if arguments.revenue_store else tables
+
+
+def _delivery(spark: SparkSession, arguments: Arguments) -> tuple[DataFrame, DataFrame | None]:
+    load, files = conform(spark.read.parquet(arguments.load), USER_REVENUE, arguments.load), arguments.new_installs
+    return load, conform(spark.read.parquet(files), INSTALLS, files) if files else None
+
+
 def _store(spark: SparkSession, arguments: Arguments, settings: Settings) -> ReportStore:
     if arguments.to_database:
         return database_store(spark, Database.from_environment(), settings, arguments.output)
@@ -199,16 +217,17 @@ def _cohort_revenue(spark: SparkSession, arguments: Arguments) -> DataFrame | No
 
 def _report(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
     """Run the whole forecast, publish its snapshots and load the report."""
-    tables, store = _report_inputs(spark, arguments, settings), _store(spark, arguments, settings)
-    summed = _cohort_revenue(spark, arguments)
+    tables = _with_revenue_store(_report_inputs(spark, arguments, settings), arguments)
+    store, summed = _store(spark, arguments, settings), _cohort_revenue(spark, arguments)
     payback_report(spark, tables, settings, arguments.output, store, arguments.replace, summed)
     _show_loads(store, settings.run_date)
 
 
 def _release(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
     """Run the whole forecast, and publish it only if its totals are near those of the last release."""
-    tables, store = _report_inputs(spark, arguments, settings), _store(spark, arguments, settings)
-    log = release_report(spark, tables, settings, store, arguments.allowed_change, _cohort_revenue(spark, arguments))
+    tables = _with_revenue_store(_report_inputs(spark, arguments, settings), arguments)
+    store, summed = _store(spark, arguments, settings), _cohort_revenue(spark, arguments)
+    log = release_report(spark, tables, settings, store, arguments.allowed_change, summed)
     log.orderBy("run", ascending=False).show()
 
 
@@ -218,6 +237,15 @@ def _settle(spark: SparkSession, arguments: Arguments, settings: Settings) -> No
     print("\n".join(leftovers(spark, arguments.output)))
 
 
+def _verify(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
+    """Check that the run date's report rows, the five snapshots and the audit agree, and fail if they do not."""
+    compared = materialize(Publication.read(_store(spark, arguments, settings), settings).compared())
+    tally(compared).orderBy("output").show(truncate=False)
+    if count := (faults := compared.where("finding != 'agreeing'")).count():
+        faults.show(truncate=200, vertical=True)
+        raise SystemExit(f"recoup: {count} published rows disagree")
+
+
 def _upload(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
     """Load the report from a scored snapshot."""
     store = _store(spark, arguments, settings)
@@ -236,7 +264,7 @@ def _query(spark: SparkSession, arguments: Arguments, settings: Settings) -> Non
     """Run one query and store its result as Parquet in OUTPUT/results/NAME."""
     query = QUERIES[arguments.name]
     own_output = {"output": arguments.output} if stores_output(query) else {}
-    result = query(spark, _warehouse(spark, arguments), settings, **own_output)
+    result = query(spark, _with_revenue_store(_warehouse(spark, arguments), arguments), settings, **own_output)
     publish(result, f"{arguments.output}/results", arguments.name).show()
 
 
@@ -254,14 +282,25 @@ def _merge_restatements(spark: SparkSession, arguments: Arguments, settings: Set
 
 def _merge_revenue(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
     """Add one load of revenue rows to the stored cohort and checkpoint revenue."""
-    load = conform(spark.read.parquet(arguments.load), USER_REVENUE, arguments.load)
-    files = arguments.new_installs
-    new_installs = conform(spark.read.parquet(files), INSTALLS, files) if files else None
+    load, new_installs = _delivery(spark, arguments)
     merge = (arguments.name, load, _warehouse(spark, arguments), settings, new_installs)
     incremental.merge_cohort_revenue(incremental.cohort_revenue_table(spark, arguments.output), *merge)
     incremental.merge_checkpoint_revenue(incremental.checkpoint_revenue_table(spark, arguments.output), *merge)
 
 
+def _store_revenue(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
+    """Add one load of revenue rows and installs to the bucketed store, from which jobs join them without a shuffle."""
+    store, (load, installs) = RevenueStore(spark, arguments.output, settings.buckets), _delivery(spark, arguments)
+    if installs is None or not store.loads():
+        installs = _warehouse(spark, arguments)["installs"]
+    store.add(arguments.name, load, installs)
+
+
+def _split_buckets(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
+    """Give a stopped job more buckets, and print the folder of the old ones, which is no longer needed."""
+    print(split_buckets(spark, arguments.output, arguments.factor))
+
+
 def _stream(spark: SparkSession, arguments: Arguments, settings: Settings) -> None:
     """Run a streaming job on the files that arrive."""
     tables = Warehouse(spark, lambda table: _warehouse(spark, arguments)[table])

@@ -6,7 +6,7 @@ are extended by geometric decay, and the mature apps lend it their seasons.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +28,7 @@ from recoup.operators.scoring import season_growth
 from recoup.plans.extracts import cohort_install_counts, sized_cohort_revenue, tiered_revenue
 from recoup.runtime import materialize, output_folder, run_together
 from recoup.settings import DEFAULTS, Settings
+from recoup.sources.schemas import Schema
 from recoup.sources.snapshots import read_csv, stage_csv, write_csv
 from recoup.sources.staging import Staging
 from recoup.sources.warehouse import Source, Warehouse
@@ -169,6 +170,24 @@ class GrowthModel:
         return self
 
 
+def snapshot_schemas(settings: Settings) -> dict[str, Schema]:
+    """The columns of each of the ``GROWTH_SNAPSHOTS``, for reading them back."""
+
+    def keyed(key: Sequence[str]) -> dict[str, str]:
+        return {name: "DATE" if name == "install_week" else "STRING" for name in key}
+
+    def per_day(label: str, days: Sequence[int] = settings.checkpoints) -> dict[str, str]:
+        return dict.fromkeys(map(label.format, days), "DOUBLE")
+
+    growth = growth_label(settings.horizon)
+    return {
+        "growth_targets": keyed(TARGET) | per_day(growth),
+        "completed_curves": keyed(CURVE) | {"installs": "BIGINT"} | per_day(DAY_LABEL, settings.curve_days),
+        "young_growth": keyed(CURVE) | per_day(DAY_LABEL, settings.report_days) | per_day(growth),
+        "baseline_join": keyed(TARGET) | per_day(growth) | per_day(f"baseline_{growth}"),
+    }
+
+
 def growth_rows(targets: DataFrame, settings: Settings) -> DataFrame:
     """Targets with one row per checkpoint."""
     return unpack_days(targets, TARGET, settings.checkpoints, growth="growth[day]")

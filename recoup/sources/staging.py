@@ -6,7 +6,8 @@ into their places, and last of all runs the database's one transaction. If a ste
 
 The renames are noted down before the first is made. So if the process dies among them, the next writer of any of
 those outputs can ``settle`` the switch: one whose last step was made stands, and any other is taken back. Until then,
-and for the moment that the renames take, a reader may miss an output or see old and new ones side by side.
+and for the moment that the renames take, a plain reader may miss an output or see old and new ones side by side.
+One that goes through ``between_switches`` never does.
 
 Each output takes one writer at a time, and must lie on the file system of ``folder``. That file system must rename a
 folder in one step, as HDFS, local disks and object stores with real folders do.
@@ -16,10 +17,11 @@ from __future__ import annotations
 
 import json
 import logging
+import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from typing import Protocol
+from typing import Protocol, TypeVar
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,12 @@ log = logging.getLogger(__name__)
 STAGING = "_staging"
 PENDING, SETTLED = "pending.json", "settled.json"
 
+# A reader looks so many times for a stretch without a switch, and pauses so long whenever one is under way.
+READ_TRIES = 30
+PAUSE_SECONDS = 1.0
+
+T = TypeVar("T")
+
 # What a writer needs to recognise its own switch later, and its way of asking the database whether that committed.
 Receipt = dict[str, str | int]
 IsCommitted = Callable[[Receipt], bool]
@@ -152,6 +160,32 @@ def settle(
     return undone
 
 
+def between_switches(spark: SparkSession, folder: str, read: Callable[[], T]) -> T:
+    """The result of a call of ``read`` that no switch in ``folder`` overlapped, so that it saw one version throughout.
+
+    ``read`` must be done with the outputs when it returns. It is called again, also after an error, if a switch came in
+    between. A switch that stays pending, as after a death, is raised. This writes nothing and holds up no writer.
+    """
+
+    def notes() -> list[str]:
+        return find(spark, f"{folder}/{STAGING}", f"*/{{{PENDING},{SETTLED}}}")
+
+    for _ in range(READ_TRIES):
+        before = notes()
+        if any(note.endswith(PENDING) for note in before):
+            time.sleep(PAUSE_SECONDS)
+            continue
+        try:
+            result = read()
+        except Exception:
+            if notes() == before:
+                raise
+        else:
+            if notes() == before:
+                return result
+    raise UnsettledSwitch(f"the outputs in {folder} are still being switched; if their writer has died, settle them")
+
+
 def leftovers(spark: SparkSession, folder: str) -> list[str]:
     """The folders of replaced versions and of outputs that were never published. Between runs, none is needed."""
     pending = {note.rpartition("/")[0] for note in find(spark, f"{folder}/{STAGING}", f"*/{PENDING}")}

@@ -82,6 +82,18 @@ def test_a_release_is_held_at_the_given_change_and_leaves_its_outputs_for_inspec
     assert sorted(area.removeprefix("file:") in str(held.value) for area in capsys.readouterr().out.split()) == [0, 1]
 
 
+def test_a_report_from_the_bucketed_store_verifies_for_its_own_date_only(spark, source, tmp_path):
+    store, common = tmp_path / "store", f"--output {tmp_path} {OPTIONS}"
+    cli.main(f"store-revenue all {source}/user_revenue.parquet --source {source} --output {store} --buckets 1".split())
+    cli.main(f"split-buckets 2 --output {store}".split())
+    cli.main(f"report --source {source} --revenue-store {store} {common}".split())
+    stored = spark.read.parquet(f"{tmp_path}/payback_report")
+    assert rows_of(stored.where("day = 6"), "predicted_cumulative_revenue") == [(35.625,), (60,)]
+    cli.main(f"verify {common}".split())
+    with pytest.raises(SystemExit, match="6 published rows disagree"):
+        cli.main(f"verify {common} --run-date 2022-08-11".split())
+
+
 def test_stream(spark, source, tmp_path):
     spark.read.parquet(f"{source}/user_revenue.parquet").write.parquet(f"{tmp_path}/feeds/user_revenue")
     cli.main(f"stream revenue-landing --feeds {tmp_path}/feeds --output {tmp_path}".split())
