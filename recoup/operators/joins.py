@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recoup.functions import named
+from recoup.functions.bits import bit_of, word_of
 from recoup.runtime import materialize
 
 # A table of short labels or growth targets is always broadcast if it is within either of these bounds.
@@ -17,6 +19,12 @@ FEW_ROWS = 50_000
 # So many whole-number keys, and nothing else, make a broadcast of under 100 MB.
 FEW_KEYS = 2_000_000
 
+# A task can hash so many short rows in about 100 MB.
+ROWS_PER_TASK = 800_000
+
+# A sieve has at most so many 64-bit words, however many keys it stands for.
+SIEVE_WORDS = 2_000_000
+
 # The most ranges of keys by which a scan is told where a set of few keys lies.
 SCAN_RANGES = 32
 
@@ -49,6 +57,18 @@ def shuffle_width(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: int) -> int:
+    """The fewest tasks that can hold so many short rows in memory between them."""
+    return math.ceil(rows / ROWS_PER_TASK)
+
+
+def hash_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, tasks: int) -> DataFrame:
+    """Stream the facts past a smaller lookup that needs so many ``tasks``. They are not sorted, so they never spill."""
+    if tasks > shuffle_width(facts):
+        facts, lookup = facts.repartition(tasks, *keys), lookup.repartition(tasks, *keys)
+    return facts.join(lookup.hint("shuffle_hash"), list(keys), how)
+
+
 def broadcast_if_few(frame: DataFrame) -> DataFrame:
     """Mark a small stored table for broadcast once its size is confirmed, and leave a large one as it is.
 
@@ -85,6 +105,16 @@ def only_keys(rows: DataFrame, keys: KeySet | None) -> DataFrame:
     return rows.where(keys.condition).join(keys.values, keys.values.columns, "semi").selectExpr(*rows.columns)
 
 
+def key_sieve(keys: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """A broadcast of bounded size and a condition, for a semi or anti join on the whole-number expression ``key``.
+
+    Every row whose key is among ``keys`` matches, and so may some others. An exact join has to follow.
+    """
+    word = f"pmod({word_of(key)}, {SIEVE_WORDS:d})"
+    words = materialize(keys.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit_of(key)})")))
+    return F.broadcast(words), F.expr(f"_word = {word} AND (_bits & {bit_of(key)}) != 0")
+
+
 def in_ranges(key: str, ranges: Sequence[tuple[int, int]]) -> str:
     """SQL for whether ``key`` lies in any of the ranges, ends included, in a form that reaches the scan."""
     return " OR ".join(f"`{key}` BETWEEN {low:d} AND {high:d}" for low, high in ranges) or "false"
@@ -98,18 +128,25 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match no row of ``keys`` in its columns, nulls equal. One key may hold most rows."""
-    names, salt = keys.columns, []
-    if min(estimated_bytes(rows), estimated_bytes(keys)) > max(broadcast_limit(rows.sparkSession), 0):
-        rows, keys, salt = salt_hot_keys(rows, keys.distinct(), f"xxhash64({', '.join(names)})", *rows.columns)
-    return join_nulls_equal(rows, keys, [*names, *salt], "anti").drop(*salt)
+    """The rows that match no row of ``keys`` in its columns, nulls equal. One key may hold most rows.
+
+    Those columns must have the same types on both sides. Of two large sides, only the rows that a ``key_sieve`` leaves
+    in doubt are shuffled, and only once however often the result is used.
+    """
+    names = keys.columns
+    if min(estimated_bytes(rows), estimated_bytes(keys)) <= max(broadcast_limit(rows.sparkSession), 0):
+        return join_nulls_equal(rows, keys, names, "anti")
+    sieve = key_sieve(keys, digest := f"xxhash64({', '.join(names)})")
+    dealt, repeated, salt = salt_hot_keys(rows, keys.distinct(), digest, *rows.columns)
+    cleared = join_nulls_equal(dealt.join(*sieve, "semi"), repeated, [*names, *salt], "anti").drop(*salt)
+    return rows.join(*sieve, "anti").unionByName(materialize(cleared))
 
 
 def salt_hot_keys(
-    facts: DataFrame, lookup: DataFrame, key: str, *spread_by: str
+    facts: DataFrame, lookup: DataFrame, key: str, *spread_by: str, tasks: int = 0
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join on the whole-number expression ``key``, and the salt column, if any, to join on too."""
-    if not (hot := hot_key_pieces(facts, key)):
+    if not (hot := hot_key_pieces(facts, key, tasks)):
         return facts, lookup, []
     pieces = _pieces_of(F.expr(key), hot)
     # The input split parts even exact copies of a row and, unlike a random salt, is the same when a task reruns.
@@ -118,9 +155,9 @@ def salt_hot_keys(
     return dealt, repeated, ["_salt"]
 
 
-def hot_key_pieces(facts: DataFrame, key: str) -> dict[int | None, int]:
+def hot_key_pieces(facts: DataFrame, key: str, tasks: int = 0) -> dict[int | None, int]:
     """The keys, null included, that would fill half a partition or more, and into how many pieces to cut each."""
-    width = shuffle_width(facts)
+    width = max(shuffle_width(facts), tasks)
     probe = _keys_of_drawn_files(facts, key).sample(PROBE_FRACTION, seed=0)
     seen = probe.groupBy("key").agg(F.count("*").alias("count"), F.sum("weight").alias("weight"))
     # Naming both sums keeps the total on the same shuffle, where a pruned copy of it would scan the files again.

@@ -15,10 +15,13 @@ from recoup.operators.joins import (
     KeySet,
     broadcast_limit,
     estimated_bytes,
+    hash_join,
     hot_key_pieces,
     in_ranges,
+    key_sieve,
     only_keys,
     salt_hot_keys,
+    tasks_for,
 )
 from recoup.operators.lookups import with_tier
 
@@ -27,6 +30,9 @@ AGE = f"{cohort_age()} AS day"
 # What one field of an install is taken to occupy when a row count is compared with a limit in bytes.
 BYTES_PER_FIELD = 16
 
+# Installs take at least so many times more room in memory than in compressed files, from which estimates come.
+UNPACKING = 10
+
 # The most ranges of keys that the revenue scan is filtered by.
 KEY_RANGES = 3
 
@@ -37,15 +43,16 @@ def join_installs(
     """Inner- or left-join revenue rows to their installs in at most one shuffle.
 
     A side within the broadcast limit, by estimate or by count, needs no shuffle. Beyond it, only the hot
-    installs are salted, and rows that none of the installs can match are skipped at the scan. Filter the revenue
-    first: later filters stop short of the scan. ``country_tier`` adds the tier.
+    installs are salted, and rows that none of the installs can match are dropped at the scan. The revenue is not
+    sorted, and more installs are joined in more tasks. Filter the revenue first: later filters stop short of the
+    scan. ``country_tier`` adds the tier.
     """
 
     def tiered(rows: DataFrame) -> DataFrame:
         return rows if country_tier is None else with_tier(rows, country_tier)
 
-    limit = broadcast_limit(revenue.sparkSession)
-    if estimated_bytes(installs) <= limit or (how == "inner" and estimated_bytes(revenue) <= limit):
+    limit, tasks = broadcast_limit(revenue.sparkSession), 0
+    if estimated_bytes(installs) * UNPACKING <= limit or (how == "inner" and estimated_bytes(revenue) <= limit):
         return tiered(revenue.join(installs, "install_pk", how))
     if how == "inner":
         if estimated_bytes(revenue) < estimated_bytes(installs):
@@ -54,9 +61,13 @@ def join_installs(
         revenue = revenue.where(in_ranges("install_pk", ranges))
         if count * len(installs.columns) * BYTES_PER_FIELD <= limit:
             return tiered(revenue.join(F.broadcast(installs), "install_pk"))
+        tasks = tasks_for(count)
     # Here no size has to hold, so the tier is looked up once per install instead of once per revenue row.
-    dealt, repeated, salt = salt_hot_keys(revenue, tiered(installs), "install_pk", "date")
-    return dealt.join(repeated, ["install_pk", *salt], how).drop(*salt)
+    dealt, repeated, salt = salt_hot_keys(revenue, tiered(installs), "install_pk", "date", tasks=tasks)
+    if how != "inner":
+        return dealt.join(repeated, ["install_pk", *salt], how).drop(*salt)
+    dealt = dealt.join(*key_sieve(installs, "install_pk"), "semi")
+    return hash_join(dealt, repeated, ["install_pk", *salt], how, tasks).drop(*salt)
 
 
 def join_in_place(bucketed: DataFrame, spread: DataFrame, spread_keys: KeySet, installs: DataFrame) -> DataFrame:
