@@ -9,7 +9,7 @@ from recoup.functions import named
 from recoup.functions.amounts import money, money_total, money_type
 from recoup.functions.dates import date_literal, week_start
 from recoup.keys import BUY, COHORT, LABELLED_BUY
-from recoup.operators.joins import join_nulls_equal
+from recoup.operators.joins import condense_hot_keys, has_many_rows, join_nulls_equal
 from recoup.operators.lookups import with_campaign_label, with_tier
 from recoup.operators.scope import is_recent_campaign, on_days, paid_attribution
 from recoup.settings import Settings
@@ -51,8 +51,16 @@ def recent_checkpoint_rows(attribution: DataFrame, country_tier: DataFrame, sett
 
 
 def buy_actuals(attribution: DataFrame, country_tier: DataFrame, settings: Settings) -> DataFrame:
-    """``cost``, ``installs`` and ``revenue_cumulative`` per recent buy and checkpoint."""
-    return buy_totals(recent_checkpoint_rows(attribution, country_tier, settings))
+    """``cost``, ``installs`` and ``revenue_cumulative`` per recent buy and checkpoint.
+
+    A large table is shuffled by buy alone, so that gathering a buy's checkpoints later takes no second shuffle.
+    """
+    rows = recent_checkpoint_rows(attribution, country_tier, settings)
+    if not has_many_rows(attribution):
+        return buy_totals(rows)
+    columns, buy = (*BUY, "day", "cost", "users", "revenue"), f"xxhash64({', '.join(BUY)})"
+    even = condense_hot_keys(rows.select(*columns), buy, lambda hot: buy_totals(hot).toDF(*columns))
+    return buy_totals(even.repartition(*BUY))
 
 
 def buy_totals(tiered_rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Joins for keys that may be null, repeated or very unevenly used. Nothing is broadcast unmeasured."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,9 @@ FEW_ROWS = 50_000
 # So many whole-number keys, and nothing else, make a broadcast of under 100 MB.
 FEW_KEYS = 2_000_000
 
+# Beyond so many rows, a look at a table that spares it a shuffle pays off.
+MANY_ROWS = 2_000_000
+
 # A task can hash so many short rows in about 100 MB.
 ROWS_PER_TASK = 800_000
 
@@ -57,6 +60,11 @@ def shuffle_width(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def has_many_rows(frame: DataFrame) -> bool:
+    """Whether a frame has more than ``MANY_ROWS``. One that is plainly small is not counted."""
+    return estimated_bytes(frame) > FEW_BYTES and frame.count() > MANY_ROWS
+
+
 def tasks_for(rows: int) -> int:
     """The fewest tasks that can hold so many short rows in memory between them."""
     return math.ceil(rows / ROWS_PER_TASK)
@@ -155,6 +163,16 @@ def salt_hot_keys(
     return dealt, repeated, ["_salt"]
 
 
+def condense_hot_keys(
+    rows: DataFrame, key: str, condense: Callable[[DataFrame], DataFrame], tasks: int = 0
+) -> DataFrame:
+    """Rows that can be shuffled by ``key`` as they are, since ``condense`` has summed up those of the hot keys."""
+    if not (hot := hot_key_pieces(rows, key, tasks)):
+        return rows
+    is_hot = _pieces_of(F.expr(key), hot) > 1
+    return rows.where(~is_hot).unionByName(condense(rows.where(is_hot)))
+
+
 def hot_key_pieces(facts: DataFrame, key: str, tasks: int = 0) -> dict[int | None, int]:
     """The keys, null included, that would fill half a partition or more, and into how many pieces to cut each."""
     width = max(shuffle_width(facts), tasks)

@@ -4,9 +4,10 @@ import pytest
 
 from recoup.operators.joins import estimated_bytes, without_keys
 from recoup.operators.revenue import join_installs
+from recoup.plans.report import recent_cohorts
 from tests.compare import plan_of
 from tests.metrics import traffic_of
-from tests.samples import rows_of
+from tests.samples import SMALL, rows_of, small_world, warehouse
 
 ROWS, INSTALLS = 20_000, 1000
 
@@ -25,6 +26,11 @@ def revenue(spark):
     return numbers.selectExpr(f"id % {INSTALLS} - 100 AS install_pk", f"{date} AS date", amount, arrival)
 
 
+def treat_tables_as_large(monkeypatch):
+    monkeypatch.setattr("recoup.operators.joins.FEW_BYTES", 0)
+    monkeypatch.setattr("recoup.operators.joins.MANY_ROWS", 0)
+
+
 def test_revenue_of_other_installs_is_not_shuffled(shuffling_spark, tmp_path):
     joined = join_installs(revenue(shuffling_spark), installs(shuffling_spark).where("install_pk % 4 = 0"))
     assert traffic_of(shuffling_spark, tmp_path, joined.collect).shuffled < 0.3 * ROWS
@@ -55,3 +61,14 @@ def test_a_sieve_that_is_far_too_small_changes_no_result(shuffling_spark, monkey
     rows, some = revenue(shuffling_spark), installs(shuffling_spark).where("install_pk % 25 = 0")
     assert join_installs(rows, some).count() == ROWS // 25
     assert without_keys(rows, some.select("install_pk")).count() == ROWS - ROWS // 25
+
+
+def test_a_large_attribution_table_becomes_cohorts_in_one_shuffle(spark, tmp_path, monkeypatch):
+    tables = warehouse(spark, **small_world())
+    repeated = tables.replacing(attribution=spark.range(5000).crossJoin(tables["attribution"].hint("broadcast")))
+    expected = [rows_of(recent_cohorts(own, SMALL)) for own in (tables, repeated)]
+    treat_tables_as_large(monkeypatch)
+    usual, hot = recent_cohorts(tables, SMALL), recent_cohorts(repeated, SMALL)
+    assert plan_of(usual).count("hashpartitioning(install_date") == 1
+    assert traffic_of(spark, tmp_path, hot.collect).shuffled < 200
+    assert all(expected) and [rows_of(usual), rows_of(hot)] == expected
