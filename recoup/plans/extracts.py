@@ -19,11 +19,11 @@ def paid_revenue(
     return tables.revenue_of(selected, rows)
 
 
-def tiered_revenue(tables: Warehouse, settings: Settings, installs: Column) -> DataFrame:
-    """``paid_revenue`` with each install's tier."""
+def tiered_revenue(tables: Warehouse, settings: Settings, installs: Column, **derived: str) -> DataFrame:
+    """``paid_revenue`` with each install's tier, and with columns ``derived`` from those of the revenue table."""
     tables.checked("installs", "user_revenue", "country_tier")
     selected = paid_installs(tables["installs"], settings).where(installs)
-    return tables.revenue_of(selected, country_tier=tables["country_tier"])
+    return tables.revenue_of(selected, country_tier=tables["country_tier"], **derived)
 
 
 def mature_cohort_revenue(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -12,7 +12,6 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoup.functions import named
 from recoup.functions.dates import next_checkpoint
 from recoup.functions.labels import DAY_LABEL, growth_label
 from recoup.functions.windows import whole
@@ -47,12 +46,12 @@ def growth_history(tables: Warehouse, settings: Settings, selection: Column, **b
 
     Only the young app needs single days. Other ages are moved up to the next report day before the
     shuffle, which leaves a dozen rows per cohort instead of hundreds. ``by`` names further expressions over
-    revenue rows to keep apart.
+    the revenue table's columns to keep apart.
     """
     coarse_day = F.expr(next_checkpoint("day", settings.report_days))
     fine_day = F.expr(f"IF(day BETWEEN 0 AND {settings.horizon:d}, day, NULL)")
     day = F.when(F.col("app_name") == settings.young_app, fine_day).otherwise(coarse_day)
-    revenue = tiered_revenue(tables, settings, selection).withColumn("day", day).select("*", *named(**by))
+    revenue = tiered_revenue(tables, settings, selection, **by).withColumn("day", day)
     sizes = cohort_install_counts(tables.spark, tables, settings)
     return large_cohorts(cohort_revenue(revenue, list(by)), sizes, settings)
 

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recoup.functions import named
 from recoup.operators.joins import KeySet, hot_key_pieces, key_set
 from recoup.operators.lookups import with_tier
 from recoup.operators.revenue import AGE, join_in_place
@@ -85,8 +86,11 @@ class _BucketedWarehouse(Warehouse):
         super().__init__(others.spark, lambda name: own[name] if name in own else others[name], is_conformed=True)
         self._bucketed, self._spread = bucketed, spread
 
-    def revenue_of(self, installs: DataFrame, rows: str = "true", country_tier: DataFrame | None = None) -> DataFrame:
-        joined = join_in_place(self._bucketed.where(rows), self._spread.where(rows), self._spread_keys, installs)
+    def revenue_of(
+        self, installs: DataFrame, rows: str = "true", country_tier: DataFrame | None = None, **derived: str
+    ) -> DataFrame:
+        bucketed, spread = (own.where(rows).select("*", *named(**derived)) for own in (self._bucketed, self._spread))
+        joined = join_in_place(bucketed, spread, self._spread_keys, installs)
         return (joined if country_tier is None else with_tier(joined, country_tier)).selectExpr("*", AGE)
 
     @cached_property

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recoup.functions import named
 from recoup.operators.revenue import install_revenue
 from recoup.runtime import run_together
 from recoup.sources.schemas import SOURCE_TABLES, conform, empty_frame
@@ -63,9 +64,14 @@ class Warehouse:
             self.spark, lambda name: _declared(name, frames[name]) if name in frames else self[name], is_conformed=True
         )
 
-    def revenue_of(self, installs: DataFrame, rows: str = "true", country_tier: DataFrame | None = None) -> DataFrame:
-        """``install_revenue`` for a selection of this warehouse's installs, and a condition on its revenue ``rows``."""
-        return install_revenue(installs, self["user_revenue"].where(rows), country_tier)
+    def revenue_of(
+        self, installs: DataFrame, rows: str = "true", country_tier: DataFrame | None = None, **derived: str
+    ) -> DataFrame:
+        """``install_revenue`` for a selection of this warehouse's installs, and a condition on its revenue ``rows``.
+
+        ``derived`` columns are worked out on the revenue before the join, so that their inputs need not be shuffled.
+        """
+        return install_revenue(installs, self["user_revenue"].where(rows).select("*", *named(**derived)), country_tier)
 
     def query(self, text: str, **parameters: object) -> DataFrame:
         """Run stored Spark SQL that names tables as ``{attribution}`` and parameters as ``:name``.

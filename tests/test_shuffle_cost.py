@@ -1,10 +1,12 @@
 """Large tables are shuffled once, no wider than needed and without being sorted. All rows here are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from recoup.operators.joins import estimated_bytes, without_keys
 from recoup.operators.revenue import join_installs
 from recoup.plans.report import recent_cohorts
+from recoup.plans.targets import growth_history
 from tests.compare import plan_of
 from tests.metrics import traffic_of
 from tests.samples import SMALL, rows_of, small_world, warehouse
@@ -72,3 +74,11 @@ def test_a_large_attribution_table_becomes_cohorts_in_one_shuffle(spark, tmp_pat
     assert plan_of(usual).count("hashpartitioning(install_date") == 1
     assert traffic_of(spark, tmp_path, hot.collect).shuffled < 200
     assert all(expected) and [rows_of(usual), rows_of(hot)] == expected
+
+
+def test_arrival_times_that_only_split_the_history_are_not_shuffled(shuffling_spark):
+    spark = shuffling_spark
+    tables = warehouse(spark, **small_world()).replacing(installs=installs(spark), user_revenue=revenue(spark))
+    plan = plan_of(growth_history(tables, SMALL, F.lit(True), is_late="loaded_at > TIMESTAMP '2021-08-05'"))
+    shuffles = [node for node in plan.split("\n\n") if "hashpartitioning(install_pk" in node]
+    assert len(shuffles) == 2 and not any("loaded_at" in node for node in shuffles)
