@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from recoup.operators.joins import estimated_bytes, without_keys
 from recoup.operators.revenue import join_installs
+from recoup.plans.loading import ReportStore
 from recoup.plans.report import recent_cohorts
 from recoup.plans.targets import growth_history
+from recoup.sources.schemas import REPORT, cast_to
 from tests.compare import plan_of
 from tests.metrics import traffic_of
 from tests.samples import SMALL, rows_of, small_world, warehouse
@@ -82,3 +84,12 @@ def test_arrival_times_that_only_split_the_history_are_not_shuffled(shuffling_sp
     plan = plan_of(growth_history(tables, SMALL, F.lit(True), is_late="loaded_at > TIMESTAMP '2021-08-05'"))
     shuffles = [node for node in plan.split("\n\n") if "hashpartitioning(install_pk" in node]
     assert len(shuffles) == 2 and not any("loaded_at" in node for node in shuffles)
+
+
+def test_a_repeated_report_is_compared_with_the_stored_one_once(shuffling_spark, tmp_path):
+    values = dict.fromkeys(REPORT, F.lit(None)) | {"campaign": F.col("id"), "upload_date": F.lit(SMALL.run_date)}
+    rows = cast_to(shuffling_spark.range(1000, numPartitions=2).withColumns(values), REPORT)
+    store = ReportStore.in_folder(shuffling_spark, str(tmp_path / "report"), SMALL)
+    store.load(rows, SMALL)
+    assert traffic_of(shuffling_spark, tmp_path, lambda: store.load(rows, SMALL)).shuffled < 2100
+    assert rows_of(store.audit.read(), "status", "stored_rows") == [("success", 1000)] * 2
