@@ -8,8 +8,9 @@ from recoup.operators.revenue import join_installs
 from recoup.plans.loading import ReportStore
 from recoup.plans.report import recent_cohorts
 from recoup.plans.targets import growth_history
-from recoup.sources.schemas import REPORT, cast_to
-from tests.compare import plan_of
+from recoup.sources.schemas import REPORT, USER_REVENUE, cast_to
+from recoup.sources.snapshots import read_csv, write_csv
+from tests.compare import assert_same_table, plan_of
 from tests.metrics import traffic_of
 from tests.samples import SMALL, rows_of, small_world, warehouse
 
@@ -93,3 +94,13 @@ def test_a_repeated_report_is_compared_with_the_stored_one_once(shuffling_spark,
     store.load(rows, SMALL)
     assert traffic_of(shuffling_spark, tmp_path, lambda: store.load(rows, SMALL)).shuffled < 2100
     assert rows_of(store.audit.read(), "status", "stored_rows") == [("success", 1000)] * 2
+
+
+def test_a_compressed_export_is_far_smaller_and_loses_nothing(spark, tmp_path):
+    labels = F.array(*map(F.lit, [None, "", "NULL", ' "é🎯", \\ ', "two\nlines"]))
+    rows = revenue(spark).withColumn("label", labels[F.expr("int(pmod(install_pk, 5))")])
+    write_csv(rows, str(tmp_path), "plain")
+    packed = write_csv(rows, str(tmp_path), "packed", compress=True)
+    sizes = [sum(file.stat().st_size for file in tmp_path.glob(f"{name}/part-*")) for name in ("packed", "plain")]
+    assert 0 < 4 * sizes[0] < sizes[1]
+    assert_same_table(read_csv(spark, packed, {**USER_REVENUE, "label": "STRING"}).toArrow(), rows.toArrow())
