@@ -51,22 +51,26 @@ def join_installs(
     def tiered(rows: DataFrame) -> DataFrame:
         return rows if country_tier is None else with_tier(rows, country_tier)
 
-    limit, tasks = broadcast_limit(revenue.sparkSession), 0
+    limit = broadcast_limit(revenue.sparkSession)
     if estimated_bytes(installs) * UNPACKING <= limit or (how == "inner" and estimated_bytes(revenue) <= limit):
         return tiered(revenue.join(installs, "install_pk", how))
+    is_load = estimated_bytes(revenue) < estimated_bytes(installs)
     if how == "inner":
-        if estimated_bytes(revenue) < estimated_bytes(installs):
+        if is_load:
             return tiered(_join_load(revenue, installs))
         count, ranges = _measure(installs)
         revenue = revenue.where(in_ranges("install_pk", ranges))
-        if count * len(installs.columns) * BYTES_PER_FIELD <= limit:
-            return tiered(revenue.join(F.broadcast(installs), "install_pk"))
-        tasks = tasks_for(count)
+    else:
+        count = installs.count()
+    if count * len(installs.columns) * BYTES_PER_FIELD <= limit:
+        return tiered(revenue.join(F.broadcast(installs), "install_pk", how))
+    tasks = tasks_for(count)
     # Here no size has to hold, so the tier is looked up once per install instead of once per revenue row.
     dealt, repeated, salt = salt_hot_keys(revenue, tiered(installs), "install_pk", "date", tasks=tasks)
-    if how != "inner":
+    if is_load:
         return dealt.join(repeated, ["install_pk", *salt], how).drop(*salt)
-    dealt = dealt.join(*key_sieve(installs, "install_pk"), "semi")
+    if how == "inner":
+        dealt = dealt.join(*key_sieve(installs, "install_pk"), "semi")
     return hash_join(dealt, repeated, ["install_pk", *salt], how, tasks).drop(*salt)
 
 
