@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recoup.functions import named
-from recoup.functions.amounts import MONEY, money_total
+from recoup.functions.amounts import MONEY, money_total, total
+from recoup.functions.bits import bit_of, word_of
 from recoup.functions.dates import date_literal, month_start, utc_date
-from recoup.operators.joins import join_nulls_equal
+from recoup.operators.joins import condense_hot_keys, join_nulls_equal, tasks_for
 from recoup.plans.incremental import cohort_revenue_table, merge_cohort_revenue
 from recoup.sources.batches import KeyedTable
 from recoup.sources.schemas import USER_REVENUE
@@ -58,25 +59,45 @@ class RevenueLanding(StreamJob):
         return stream.select("*", *named(load_date=load_date, load_month=month_start(load_date)))
 
     def apply(self, name: str, batch: DataFrame) -> None:
-        """Append the batch's different rows that are not stored yet."""
-        dates = {row.load_date for row in batch.select("load_date").distinct().collect()}
+        """Append the batch's different rows that are not stored yet.
+
+        One shuffle brings each row to its copies, new or stored. It goes by ranges of arrival, so that rows which were
+        loaded together stay together and compress as well as they did.
+        """
+        dates = dict(batch.groupBy("load_date").count().collect())
         if not dates:
             return
         months = {day.replace(day=1) for day in dates}
         stored = self.table.read()
         for column, values in (("load_month", months), ("load_date", dates)):
             stored = stored.where(f"{column} IN ({', '.join(map(date_literal, sorted(values)))})")
-        fresh = join_nulls_equal(batch.distinct(), stored, list(self.table.schema), "anti")
-        self.table.append(fresh.sortWithinPartitions("load_month", "loaded_at"))
+        tasks = max(tasks_for(sum(dates.values()) + stored.count()), batch.rdd.getNumPartitions())
+        arrived = condense_hot_keys(batch, f"xxhash64({', '.join(USER_REVENUE)})", lambda hot: hot.distinct(), tasks)
+        fresh = (
+            arrived.selectExpr(*USER_REVENUE, "false AS is_stored")
+            .unionByName(stored.selectExpr(*USER_REVENUE, "true AS is_stored"))
+            .repartitionByRange(tasks, "loaded_at", "install_pk", "date", "revenue")
+            .groupBy(*USER_REVENUE)
+            .agg(*named(is_stored="any(is_stored)"))
+            .where("NOT is_stored")
+        )
+        self.table.append(self.prepare(fresh).sortWithinPartitions("load_month", "loaded_at"))
 
     def read(self) -> DataFrame:
         """The landed rows."""
         return self.table.read().selectExpr(*USER_REVENUE)
 
     def daily_summary(self) -> DataFrame:
-        """Landed rows, earning installs and revenue per date."""
-        measures = named(revenue_rows="count(*)", installs="count(DISTINCT install_pk)", revenue=money_total("revenue"))
-        return self.read().groupBy("date").agg(*measures)
+        """Landed rows, earning installs and revenue per date.
+
+        Installs are counted exactly, as bits, so that up to 64 of them share one row in the shuffle.
+        """
+        rows = self.read()
+        sums = rows.groupBy("date").agg(*named(revenue_rows="count(*)", revenue=money_total("revenue")))
+        by_word = rows.groupBy("date", *named(word=word_of("install_pk")))
+        words = by_word.agg(*named(bits=f"bit_or({bit_of('install_pk')})"))
+        installs = words.groupBy("date").agg(*named(installs=total("bit_count(bits)")))
+        return join_nulls_equal(sums, installs, ["date"]).select("date", "revenue_rows", "installs", "revenue")
 
 
 class LoadMonitor(AggregateJob):

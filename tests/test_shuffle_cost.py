@@ -10,6 +10,7 @@ from recoup.plans.report import recent_cohorts
 from recoup.plans.targets import growth_history
 from recoup.sources.schemas import REPORT, USER_REVENUE, cast_to
 from recoup.sources.snapshots import read_csv, write_csv
+from recoup.streaming.revenue import RevenueLanding
 from tests.compare import assert_same_table, plan_of
 from tests.metrics import traffic_of
 from tests.samples import SMALL, rows_of, small_world, warehouse
@@ -31,6 +32,12 @@ def revenue(spark):
     return numbers.selectExpr(f"id % {INSTALLS} - 100 AS install_pk", f"{date} AS date", amount, arrival)
 
 
+def with_hot_row(rows):
+    """The rows, and as many copies again of the first."""
+    copies = rows.sparkSession.range(ROWS, numPartitions=2).crossJoin(F.broadcast(rows.coalesce(1).limit(1)))
+    return rows.unionByName(copies.drop("id"))
+
+
 def treat_tables_as_large(monkeypatch):
     monkeypatch.setattr("recoup.operators.joins.FEW_BYTES", 0)
     monkeypatch.setattr("recoup.operators.joins.MANY_ROWS", 0)
@@ -104,3 +111,12 @@ def test_a_compressed_export_is_far_smaller_and_loses_nothing(spark, tmp_path):
     sizes = [sum(file.stat().st_size for file in tmp_path.glob(f"{name}/part-*")) for name in ("packed", "plain")]
     assert 0 < 4 * sizes[0] < sizes[1]
     assert_same_table(read_csv(spark, packed, {**USER_REVENUE, "label": "STRING"}).toArrow(), rows.toArrow())
+
+
+def test_landing_shuffles_a_row_once_and_its_summary_far_fewer(shuffling_spark, tmp_path):
+    spark, job = shuffling_spark, RevenueLanding(shuffling_spark, str(tmp_path / "landing"))
+    job.apply("first", job.prepare(revenue(spark).where("install_pk % 100 = 0")))
+    batch = job.prepare(with_hot_row(revenue(spark)))
+    assert traffic_of(spark, tmp_path, lambda: job.apply("second", batch)).shuffled < 1.1 * ROWS
+    assert traffic_of(spark, tmp_path, job.daily_summary().collect).shuffled < 0.1 * ROWS
+    assert rows_of(job.daily_summary().drop("date")) == [(INSTALLS, INSTALLS, 3 * INSTALLS)] * 20
