@@ -24,7 +24,7 @@ from recoup.functions.dates import date_literal, int_list, next_checkpoint
 from recoup.keys import COHORT
 from recoup.operators.lookups import with_tier
 from recoup.operators.scope import is_paid
-from recoup.plans.install_join import SUMS, InstallJoin
+from recoup.plans.install_join import ADD_SUMS, SUMS, InstallJoin
 from recoup.plans.report import payback_report
 from recoup.runtime import materialize, output_folder
 from recoup.settings import DEFAULTS, Settings
@@ -35,12 +35,6 @@ from recoup.sources.warehouse import Source, Warehouse
 
 COHORT_DAY = (*COHORT, "day")
 
-ADD_SUMS = {
-    "revenue": money_total("revenue"),
-    "revenue_rows": "sum(revenue_rows)",
-    "last_loaded_at": "max(last_loaded_at)",
-}
-
 # Where sums count once their install is known.
 CELL = {"install_date": "DATE", "app_name": "STRING", "platform": "STRING", "country_code": "STRING", "day": "INT"}
 
@@ -207,7 +201,7 @@ def revenue_wait_by_load(spark: SparkSession, source: Source, settings: Settings
         return sums.withColumn("matched_in", F.lit(name).cast("string")).groupBy(*loads).agg(*named(**ADD_SUMS))
 
     for name, load, installs in loads_by_arrival(Warehouse.open(spark, source), settings):
-        join.apply(name, load, installs, F.lit(True), partial(by_load, name))
+        join.apply(name, load, installs, F.lit(True), partial(by_load, name), sum_by=["arrived_in"])
     return matches.read().unionByName(by_load(None, join.waiting())).select(*loads, "revenue_rows", "revenue")
 
 

@@ -1,20 +1,22 @@
 """Joining revenue to installs load by load, whichever of the two comes first and by whatever margin.
 
 The join keeps its own copy of the installs, and the revenue that waits for one, both bucketed by install. A load is
-summed per install and date, which leaves no hot key, and is then sent to the buckets. So what a load shuffles depends
-on that load alone, however large it is and however much history there is.
+summed per install and date, which leaves no hot key, and is then sent to the buckets. Of a large load only the hot
+installs are summed first, so that the other rows are shuffled once. So what a load shuffles depends on that load alone,
+however large it is and however much history there is.
 
 An install is stored once, as it was first delivered. That is also the one moment at which revenue that waited for it is
 released, so nothing stored ever has to be changed or marked as used.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recoup.functions.amounts import MONEY
-from recoup.operators.joins import key_set
+from recoup.functions import named
+from recoup.functions.amounts import MONEY, money_total
+from recoup.operators.joins import KeySet, condense_hot_keys, has_many_rows, key_set
 from recoup.operators.revenue import AGE, daily_revenue
 from recoup.runtime import materialize, run_together
 from recoup.sources.arrivals import PART_VERSION, parts_of
@@ -25,6 +27,12 @@ from recoup.sources.schemas import INSTALLS
 SUMS = {"revenue": MONEY, "revenue_rows": "BIGINT", "last_loaded_at": "TIMESTAMP"}
 DAILY_SUMS = {"install_pk": "BIGINT", "date": "DATE", "arrived_in": "STRING", **SUMS}
 
+ADD_SUMS = {
+    "revenue": money_total("revenue"),
+    "revenue_rows": "sum(revenue_rows)",
+    "last_loaded_at": "max(last_loaded_at)",
+}
+
 
 class InstallJoin:
     """The join's state in ``folder``, with its results in ``matches``.
@@ -56,12 +64,14 @@ class InstallJoin:
         is_wanted: Column,
         summarise: Callable[[DataFrame], DataFrame] = lambda matched: matched,
         is_whole_table: bool = False,
+        sum_by: Sequence[str] = (),
     ) -> None:
         """Take one load of revenue rows and installs, unless one of that name has been taken.
 
         ``installs`` may repeat earlier ones. If it ``is_whole_table``, only the parts that have changed are taken in.
         ``summarise`` makes the batch for ``matches`` from those ``DAILY_SUMS`` that have just found their install and
-        meet ``is_wanted``. Both also see the install's columns and the age, ``day``.
+        meet ``is_wanted``. Both also see the install's columns and the age, ``day``. With ``sum_by``,
+        ``summarise`` gets only the ``SUMS`` per value of those columns, and no match is ever stored by itself.
         """
         if name in (finished := self.matches.applied()):
             return
@@ -71,18 +81,35 @@ class InstallJoin:
 
         self._parts_read.set_aside(name)
         delivered = self._changed_parts(name, installs, finished) if is_whole_table else installs
-        arrived = daily_revenue(revenue, revenue_rows="count(*)", last_loaded_at="max(loaded_at)")
-        released, sums = run_together(
+        released, (sums, keys) = run_together(
             self.spark,
             lambda: self._add_installs(name, delivered, finished).selectExpr("*", AGE),
-            lambda: materialize(arrived.withColumn("arrived_in", F.lit(name))),
+            lambda: self._in_buckets(revenue, is_summed_later=bool(sum_by)),
         )
-        known = self._installs.read({*finished, name}, among=key_set(sums.select("install_pk")))
-        joined = self._installs.aligned(sums).join(known, "install_pk", "left").selectExpr("*", AGE)
-        is_early = F.col("load").isNull()
-        outcomes = materialize(joined.where(is_early | is_wanted))
+        known = self._installs.read({*finished, name}, among=keys)
+        joined = sums.join(known, "install_pk", "left").withColumn("arrived_in", F.lit(name)).selectExpr("*", AGE)
+        is_early = F.col("is_early")
+        outcomes = joined.unionByName(released).selectExpr("*", "load IS NULL AS is_early").where(is_early | is_wanted)
+        outcomes = materialize(_with_matches_summed(outcomes, sum_by) if sum_by else outcomes)
         self._early_revenue.write(name, outcomes.where(is_early))
-        self.matches.apply(name, summarise(outcomes.where(~is_early).unionByName(released.where(is_wanted))))
+        self.matches.apply(name, summarise(outcomes.where(~is_early)))
+
+    def _in_buckets(self, revenue: DataFrame, is_summed_later: bool) -> tuple[DataFrame, KeySet | None]:
+        """A load's ``SUMS`` per install and date, aligned with the buckets; and its keys, unless it is large.
+
+        A large load that ``is_summed_later`` may keep several rows per install and date.
+        """
+        if not has_many_rows(revenue):
+            sums = materialize(daily_revenue(revenue, revenue_rows="count(*)", last_loaded_at="max(loaded_at)"))
+            return self._installs.aligned(sums), key_set(sums.select("install_pk"))
+
+        def per_date(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("install_pk", "date").agg(*named(**ADD_SUMS))
+
+        dated = revenue.where("install_pk IS NOT NULL AND date IS NOT NULL")
+        single = dated.selectExpr("install_pk", "date", "revenue", "1L AS revenue_rows", "loaded_at AS last_loaded_at")
+        placed = self._installs.aligned(condense_hot_keys(single, "install_pk", per_date, self._installs.buckets))
+        return placed if is_summed_later else per_date(placed), None
 
     def _changed_parts(self, name: str, installs: DataFrame, finished: set[str]) -> DataFrame:
         parts = parts_of(installs, "install_pk", otherwise_by="install_date")
@@ -97,3 +124,9 @@ class InstallJoin:
 
     def _unreleased(self, early_revenue: DataFrame) -> DataFrame:
         return early_revenue.join(self.installs(), "install_pk", "anti")
+
+
+def _with_matches_summed(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The matches summed ``by`` some columns, and in the same pass the early revenue as ``DAILY_SUMS``."""
+    early_keys = {name: f"IF(is_early, {name}, NULL)" for name in DAILY_SUMS if name not in (*SUMS, *by)}
+    return outcomes.groupBy("is_early", *named(**early_keys), *by).agg(*named(**ADD_SUMS))

@@ -1,13 +1,17 @@
 """Large tables are shuffled once, no wider than needed and without being sorted. All rows here are made up."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
 from recoup.operators.joins import estimated_bytes, without_keys
 from recoup.operators.revenue import join_installs
+from recoup.plans.install_join import DAILY_SUMS, SUMS, InstallJoin
 from recoup.plans.loading import ReportStore
 from recoup.plans.report import recent_cohorts
 from recoup.plans.targets import growth_history
+from recoup.sources.batches import BatchTable
 from recoup.sources.schemas import REPORT, USER_REVENUE, cast_to
 from recoup.sources.snapshots import read_csv, write_csv
 from recoup.streaming.revenue import RevenueLanding
@@ -120,3 +124,21 @@ def test_landing_shuffles_a_row_once_and_its_summary_far_fewer(shuffling_spark,
     assert traffic_of(spark, tmp_path, lambda: job.apply("second", batch)).shuffled < 1.1 * ROWS
     assert traffic_of(spark, tmp_path, job.daily_summary().collect).shuffled < 0.1 * ROWS
     assert rows_of(job.daily_summary().drop("date")) == [(INSTALLS, INSTALLS, 3 * INSTALLS)] * 20
+
+
+@pytest.mark.parametrize(("sum_by", "schema"), [((), DAILY_SUMS), (["day"], {"day": "INT", **SUMS})])
+def test_a_large_load_is_shuffled_once_and_matched_like_a_small_one(spark, tmp_path, monkeypatch, sum_by, schema):
+    load = with_hot_row(revenue(spark)).withColumn("revenue", F.expr("IF(install_pk % 7 = 0, NULL, revenue)"))
+    load = load.union(revenue(spark).where("install_pk IN (5, 899)"))
+
+    def outcome(name):
+        join = InstallJoin(f"{tmp_path}/{name}", BatchTable(spark, f"{tmp_path}/{name}/matches", schema), 2)
+        apply = partial(join.apply, is_wanted=F.expr("day < 15"), sum_by=sum_by)
+        traffic = traffic_of(spark, tmp_path, lambda: apply("first", load, installs(spark, INSTALLS - 10)))
+        apply("second", load.limit(0), installs(spark, INSTALLS - 5))
+        return traffic.shuffled, rows_of(join.matches.read()), rows_of(join.waiting())
+
+    _, *expected = outcome("small")
+    treat_tables_as_large(monkeypatch)
+    shuffled, *found = outcome("large")
+    assert shuffled < 1.2 * ROWS and all(expected) and found == expected
