@@ -117,8 +117,8 @@ def _merge(
         load,
         tables["installs"] if is_whole_table else new_installs,
         is_paid(settings) & F.col("day").between(0, settings.horizon),
-        lambda matched: matched.groupBy(*CELL).agg(*named(**ADD_SUMS)),
-        is_whole_table,
+        is_whole_table=is_whole_table,
+        sum_by=tuple(CELL),
     )
     for entry in sorted({*joined, name} - merged):
         cells = join.matches.read_batch(entry)

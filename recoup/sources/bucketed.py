@@ -69,7 +69,8 @@ class BucketedTable:
 
     def write_unseen(self, load: str, rows: DataFrame, finished: Collection[str]) -> KeySet | None:
         """``write`` one row for each key that no ``finished`` load has. Returns the keys looked up in those, if any."""
-        distinct, keys = rows.select(*self.schema).dropna(subset=self.key).dropDuplicates([self.key]), None
+        keyed = rows.select(*self.schema).dropna(subset=self.key)
+        distinct, keys = self.aligned(keyed).dropDuplicates([self.key]), None
         if finished:
             keys = key_set((distinct := materialize(distinct)).select(self.key))
         self.write(load, self.aligned(distinct).join(self.read(finished, keys), self.key, "anti"))

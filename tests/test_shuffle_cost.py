@@ -11,10 +11,12 @@ from recoup.plans.install_join import DAILY_SUMS, SUMS, InstallJoin
 from recoup.plans.loading import ReportStore
 from recoup.plans.report import recent_cohorts
 from recoup.plans.targets import growth_history
+from recoup.runtime import materialize
 from recoup.sources.batches import BatchTable
+from recoup.sources.bucketed import BucketedTable
 from recoup.sources.schemas import REPORT, USER_REVENUE, cast_to
 from recoup.sources.snapshots import read_csv, write_csv
-from recoup.streaming.revenue import RevenueLanding
+from recoup.streaming.revenue import CohortRevenue, RevenueLanding
 from tests.compare import assert_same_table, plan_of
 from tests.metrics import traffic_of
 from tests.samples import SMALL, rows_of, small_world, warehouse
@@ -142,3 +144,23 @@ def test_a_large_load_is_shuffled_once_and_matched_like_a_small_one(spark, tmp_p
     treat_tables_as_large(monkeypatch)
     shuffled, *found = outcome("large")
     assert shuffled < 1.2 * ROWS and all(expected) and found == expected
+
+
+def kept_by_a_large_merge(spark, folder, monkeypatch):
+    """Merge one large batch into a new table, and return the frames that its join stored on the way."""
+    treat_tables_as_large(monkeypatch)
+    kept = []
+    monkeypatch.setattr("recoup.plans.install_join.materialize", lambda rows: kept.append(rows) or materialize(rows))
+    job = CohortRevenue(spark, str(folder), warehouse(spark).replacing(installs=installs(spark)), SMALL)
+    job.apply("large", revenue(spark))
+    assert rows_of(job.read(), "day", "revenue_on_day") == [(day, 3 * INSTALLS) for day in range(SMALL.horizon + 1)]
+    return kept
+
+
+def test_a_large_merge_stores_cells_and_no_single_matches(spark, tmp_path, monkeypatch):
+    assert [rows.count() for rows in kept_by_a_large_merge(spark, tmp_path, monkeypatch)] == [SMALL.horizon + 1]
+
+
+def test_first_installs_reach_any_number_of_buckets_in_one_shuffle(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "installs"), dict(installs(spark).dtypes), 3)
+    assert traffic_of(spark, tmp_path, lambda: table.write_unseen("first", installs(spark), [])).shuffled == INSTALLS
