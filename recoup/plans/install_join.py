@@ -43,17 +43,17 @@ class InstallJoin:
 
     def __init__(self, folder: str, matches: BatchTable, buckets: int = 0) -> None:
         self.spark, self.matches = matches.spark, matches
-        by_install, buckets = bucketed_folder(self.spark, folder, buckets)
-        self._installs = BucketedTable(self.spark, f"{by_install}/installs", INSTALLS, buckets)
-        self._early_revenue = BucketedTable(self.spark, f"{by_install}/early_revenue", DAILY_SUMS, buckets)
+        self._folder, self._buckets = folder, buckets
         self._parts_read = BucketedTable(self.spark, f"{folder}/parts_read", PART_VERSION, 1, key="part")
 
     def installs(self) -> DataFrame:
         """All installs so far, paid or not. Any join on ``install_pk`` leaves them where they are."""
+        self._open()
         return self._installs.read(self.matches.applied()).drop("load")
 
     def waiting(self) -> DataFrame:
         """The ``DAILY_SUMS`` whose install has not arrived."""
+        self._open()
         return self._unreleased(self._early_revenue.read(self.matches.applied()).drop("load"))
 
     def apply(
@@ -75,6 +75,7 @@ class InstallJoin:
         """
         if name in (finished := self.matches.applied()):
             return
+        self._open(0 if finished or self._buckets else installs.count())
         self._installs.compact(finished, lambda rows: rows.distinct())
         self._early_revenue.compact(finished, self._unreleased)
         self._parts_read.compact(finished, lambda rows: rows.distinct())
@@ -86,7 +87,8 @@ class InstallJoin:
             lambda: self._add_installs(name, delivered, finished).selectExpr("*", AGE),
             lambda: self._in_buckets(revenue, is_summed_later=bool(sum_by)),
         )
-        known = self._installs.read({*finished, name}, among=keys)
+        loads = {*finished, name}
+        known = self._installs.read(loads, among=keys) if keys else self._installs.lookup(loads)
         joined = sums.join(known, "install_pk", "left").withColumn("arrived_in", F.lit(name)).selectExpr("*", AGE)
         is_early = F.col("is_early")
         outcomes = joined.unionByName(released).selectExpr("*", "load IS NULL AS is_early").where(is_early | is_wanted)
@@ -94,6 +96,12 @@ class InstallJoin:
         self._early_revenue.write(name, outcomes.where(is_early))
         self.matches.apply(name, summarise(outcomes.where(~is_early)))
 
+    def _open(self, first_installs: int = 0) -> None:
+        """Find the bucketed tables. Where they lie is not settled before the first load."""
+        by_install, buckets = bucketed_folder(self.spark, self._folder, self._buckets, first_installs)
+        self._installs = BucketedTable(self.spark, f"{by_install}/installs", INSTALLS, buckets)
+        self._early_revenue = BucketedTable(self.spark, f"{by_install}/early_revenue", DAILY_SUMS, buckets)
+
     def _in_buckets(self, revenue: DataFrame, is_summed_later: bool) -> tuple[DataFrame, KeySet | None]:
         """A load's ``SUMS`` per install and date, aligned with the buckets; and its keys, unless it is large.
 

@@ -51,6 +51,7 @@ class Settings:
         batch_size: Most report rows per stored file or database batch.
         buckets: Into how many buckets a new merge or stream divides what it stores per install. One task reads a
             bucket, so choose it for the size that the history will reach. 0 takes the session's shuffle partitions.
+            With 0, a join of revenue to installs takes more if the installs of its first load need them.
     """
 
     run_date: date = date(2022, 10, 15)

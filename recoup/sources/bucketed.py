@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoup.operators.joins import KeySet, key_set, only_keys
+from recoup.operators.joins import KeySet, key_set, only_keys, tasks_for
 from recoup.runtime import materialize
 from recoup.sources.batches import BATCH_NAME
 from recoup.sources.files import FileSystem, find, literal
@@ -28,6 +28,9 @@ PARTITION = "load="
 # With so many partitions, the small ones are merged.
 MERGE_AT = 20
 
+# A bucket is still hashed when it has grown to so many times the size that a new job gives it.
+HASHED_GROWTH = 2
+
 # The most that Spark accepts by default.
 MAX_BUCKETS = 100_000
 
@@ -56,6 +59,11 @@ class BucketedTable:
             among = among._replace(values=self.aligned(among.values).hint("shuffle_hash"))
         return only_keys(self.spark.table(self._name).where(F.col("load").isin(present)), among)
 
+    def lookup(self, loads: Collection[str]) -> DataFrame:
+        """All rows of the named loads, to be hashed in a join as long as a bucket fits into a task's memory."""
+        rows = self.read(loads)
+        return rows.hint("shuffle_hash") if tasks_for(rows.count()) <= HASHED_GROWTH * self.buckets else rows
+
     def aligned(self, rows: DataFrame) -> DataFrame:
         """Rows partitioned like the buckets, so that Spark has no reason to move the stored side of a join."""
         return rows.repartition(self.buckets, self.key)
@@ -139,15 +147,15 @@ class BucketedTable:
         rows.select(*self.schema, F.lit(load)).write.insertInto(self._name)
 
 
-def bucketed_folder(spark: SparkSession, folder: str, buckets: int = 0) -> tuple[str, int]:
+def bucketed_folder(spark: SparkSession, folder: str, buckets: int = 0, installs: int = 0) -> tuple[str, int]:
     """Where a job keeps its tables that are bucketed by install, and their number of buckets.
 
-    A new job gets ``buckets``, or for 0 as many as the session has shuffle partitions. Once anything is stored, only
-    ``split_buckets`` changes the number.
+    A new job gets ``buckets``, or for 0 as many as the session has shuffle partitions, and more if its first
+    ``installs`` would not fit into so many tasks. Once anything is stored, only ``split_buckets`` changes the number.
     """
     if existing := find(spark, folder, "buckets-*"):
         buckets = max(int(path.rpartition("-")[2]) for path in existing)
-    buckets = buckets or min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
+    buckets = buckets or min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_for(installs)), MAX_BUCKETS)
     return f"{folder}/buckets-{buckets}", buckets
 
 

@@ -164,3 +164,17 @@ def test_a_large_merge_stores_cells_and_no_single_matches(spark, tmp_path, monke
 def test_first_installs_reach_any_number_of_buckets_in_one_shuffle(spark, tmp_path):
     table = BucketedTable(spark, str(tmp_path / "installs"), dict(installs(spark).dtypes), 3)
     assert traffic_of(spark, tmp_path, lambda: table.write_unseen("first", installs(spark), [])).shuffled == INSTALLS
+
+
+def test_a_new_merge_gets_buckets_that_it_can_hash(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("recoup.operators.joins.ROWS_PER_TASK", INSTALLS // 10)
+    [outcomes] = kept_by_a_large_merge(spark, tmp_path, monkeypatch)
+    assert "ShuffledHashJoin LeftOuter" in plan_of(outcomes)
+    assert [folder.name for folder in tmp_path.glob("install_join/buckets-*")] == ["buckets-10"]
+
+
+def test_buckets_that_have_outgrown_a_task_are_not_hashed(shuffling_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("recoup.operators.joins.ROWS_PER_TASK", INSTALLS // 10)
+    table = BucketedTable(shuffling_spark, str(tmp_path / "installs"), {"install_pk": "BIGINT"}, 2)
+    table.write("first", installs(shuffling_spark))
+    assert "SortMergeJoin" in plan_of(revenue(shuffling_spark).join(table.lookup(["first"]), "install_pk"))
