@@ -3,9 +3,11 @@
 import pytest
 
 from recoup.plans.loading import ReportStore, SnapshotConflict
-from recoup.plans.report import Report, payback_report, summed_revenue
+from recoup.plans.release import Releases
+from recoup.plans.report import SCORED_SNAPSHOT, Report, payback_report, summed_revenue
 from recoup.sources.schemas import REPORT_INPUTS
 from recoup.sources.warehouse import Warehouse
+from tests.faults import breaking
 from tests.samples import SMALL, earnings, install, reported, rows_of, small_world, warehouse
 
 
@@ -63,3 +65,18 @@ def test_a_refused_report_replaces_the_stored_one_without_its_source_tables(spar
     assert rows_of(payback_report(spark, report, SMALL, folder, replace=True)) == rows_of(report.rows)
     audit = ReportStore.in_folder(spark, folder, SMALL).audit.read()
     assert rows_of(audit, "attempt", "status") == [(1, "success"), (2, "failed"), (3, "success")]
+
+
+@pytest.mark.parametrize("world", [odd_world(), {}], ids=["odd", "empty"])
+def test_a_report_whose_write_broke_is_released_like_one_built_afresh(spark, tmp_path, world):
+    tables, releases = warehouse(spark, **world), Releases(ReportStore.in_folder(spark, str(tmp_path), SMALL))
+    report = Report.build(spark, tables, SMALL)
+    broken = {**report.snapshots, SCORED_SNAPSHOT: breaking(report.snapshots[SCORED_SNAPSHOT])}
+    with pytest.raises(Exception, match="broke off"):
+        releases.release(lambda: report._replace(snapshots=broken), SMALL)
+    releases.release(lambda: report, SMALL)
+
+    fresh = Report.build(spark, tables, SMALL)
+    assert rows_of(releases.store.report.read()) == rows_of(fresh.rows)
+    assert rows_of(releases.published(SMALL), "snapshot_rows") == [(fresh.snapshots[SCORED_SNAPSHOT].count(),)]
+    assert rows_of(releases.log.read(), "run", "status") == [(1, "failed"), (2, "released")]
