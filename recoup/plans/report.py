Let matched cohorts share revenue that is already summed

Symptom: report_corrected_reload joined all revenue to the installs twice under the same settings, for the earlier report and again for the day's runs.
Evidence: On ten times sf0.1, the profiler's event log shows 4 revenue and 6 install scans, 108.0 million rows read, 192 stages, 428 MB shuffled and 294 executor CPU seconds.
Fix: matched_cohorts takes an optional cohort_revenue, as payback_report does, and all loads of the query use one stored sum.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3687 -> 2246 s, shuffle 7.90 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 10.54 -> 3.72 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 330 -> 330 MB; at 6 GB of input CPU 12952 -> 7709 s, shuffle 53.06 -> 20.89 GB, spill 0.00 -> 0.00 GB, read 66.14 -> 23.75 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 986 -> 986 MB; with hot keys, at 1 GB of input CPU 3110 -> 2684 s, shuffle 8.22 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 10.72 -> 4.11 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 367 -> 367 MB.

@@ -27,10 +27,15 @@ def recent_cohorts(tables: Warehouse, settings: Settings) -> DataFrame:
     return scoring.campaign_cohorts(campaign_checkpoint_actuals(tables.spark, tables, settings), settings)
 
 
-def matched_cohorts(spark: SparkSession, source: Source, settings: Settings, how: str = "inner") -> DataFrame:
-    """Recent campaign cohorts with the growth of their season; ``how="left"`` keeps those without one."""
+def matched_cohorts(
+    spark: SparkSession, source: Source, settings: Settings, how: str = "inner", cohort_revenue: DataFrame | None = None
+) -> DataFrame:
+    """Recent campaign cohorts with the growth of their season; ``how="left"`` keeps those without one.
+
+    With ``cohort_revenue``, from ``summed_revenue``, neither the installs nor the revenue table is scanned.
+    """
     tables = Warehouse.open(spark, source).checked(*REPORT_INPUTS)
-    growth = GrowthModel.learn(spark, tables, settings).by_season()
+    growth = GrowthModel.learn(spark, tables, settings, cohort_revenue).by_season()
     return scoring.match_season(recent_cohorts(tables, settings), growth, settings, how)
 
 

@@ -2,9 +2,10 @@
 
 import pytest
 
+from recoup.operators.scoring import score_wide
 from recoup.plans.loading import ReportStore, SnapshotConflict
 from recoup.plans.release import Releases
-from recoup.plans.report import SCORED_SNAPSHOT, Report, payback_report, summed_revenue
+from recoup.plans.report import SCORED_SNAPSHOT, Report, matched_cohorts, payback_report, summed_revenue
 from recoup.sources.schemas import REPORT_INPUTS
 from recoup.sources.warehouse import Warehouse
 from tests.faults import breaking
@@ -47,6 +48,15 @@ def test_revenue_summed_before_a_correction_serves_the_corrected_report(shufflin
     assert outputs_of(Report.build(spark, without_revenue, SMALL, revenue)) == expected
 
 
+@pytest.mark.parametrize(("world", "how"), [(odd_world(), "inner"), (odd_world(), "left"), ({}, "inner")])
+def test_summed_revenue_matches_the_same_cohorts_without_the_revenue_table(shuffling_spark, world, how):
+    spark, given = shuffling_spark, warehouse(shuffling_spark, **world)
+    expected = rows_of(score_wide(matched_cohorts(spark, given, SMALL, how), SMALL))
+    without_revenue = warehouse(spark, **world | {"installs": [], "user_revenue": []})
+    matched = matched_cohorts(spark, without_revenue, SMALL, how, summed_revenue(spark, given, SMALL))
+    assert bool(expected) == bool(world) and rows_of(score_wide(matched, SMALL)) == expected
+
+
 def test_empty_tables_give_empty_sums_and_an_empty_report(spark):
     tables = Warehouse.from_frames(spark)
     revenue = summed_revenue(spark, tables, SMALL)
